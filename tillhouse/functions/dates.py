@@ -14,6 +14,11 @@ CALENDAR_END = date(2030, 1, 1)
 OPEN_END = date(5999, 12, 31)
 
 
+def day_literal(day: date | None) -> Column:
+    """A day as a column. Unlike lit(), this also takes years before 1000, which bad clocks give."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def in_calendar(day: Column | str) -> Column:
     """True for days that the calendar dimension holds, null for undated rows."""
     return F.to_date(day).between(CALENDAR_START, CALENDAR_END)

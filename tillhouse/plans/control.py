@@ -11,7 +11,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR_END, in_calendar
+from tillhouse.functions.dates import CALENDAR_END, day_literal, in_calendar
 from tillhouse.session import side_by_side
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -55,7 +55,7 @@ class LoadPlan:
         """True for the invoices to load. Only a full load takes undated ones."""
         if self.mode is Mode.FULL:
             return F.lit(True)
-        return F.col("invoice_date").between(self.start, self.end) if self.has_days else F.lit(False)
+        return F.col("invoice_date").between(day_literal(self.start), day_literal(self.end))
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def plan_lookback(invoices: DataFrame, log: DataFrame, days: int) -> LoadPlan:
     """
     mark = loaded_through(log)
     start = None if mark is None else mark - timedelta(days=days - 1)
-    dated = F.col("invoice_date").between(start or date.min, CALENDAR_END)
+    dated = F.col("invoice_date").between(day_literal(start or date.min), CALENDAR_END)
     first, last = date_range(invoices.where(dated))
     return LoadPlan(Mode.BACKFILL, start or first, last)
 
@@ -130,8 +130,8 @@ def size_load(daily: DataFrame, plan: LoadPlan) -> DataFrame:
     """One row that says what a load would do, from the number of invoices per day."""
     return daily.where(plan.takes()).agg(
         F.lit(plan.mode.value).alias("mode"),
-        F.lit(plan.start).cast("date").alias("start_date"),
-        F.lit(plan.end).cast("date").alias("end_date"),
+        day_literal(plan.start).alias("start_date"),
+        day_literal(plan.end).alias("end_date"),
         F.zeroifnull(F.sum("invoices")).alias("fact_rows"),
         F.zeroifnull(F.sum(F.when(in_calendar("invoice_date"), F.col("invoices")))).alias("mart_rows"),
     )

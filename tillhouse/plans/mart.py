@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, month_numbers
+from tillhouse.functions.dates import date_key, day_literal, month_numbers
 from tillhouse.operators.lookup import lookup, lookup_each
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.dimensions import branch_rows, calendar_rows, customer_rows, product_rows
@@ -75,7 +75,8 @@ def stage_mart_range(
     """Upsert into the mart the fact rows dated from `start` through `end`; by default the stored."""
     star = Star(tx.read)
     source = tx.read(FACT, month_numbers(start, end)) if facts is None else facts
-    in_range = source.where(F.col("date_id").between(date_key(F.lit(start)), date_key(F.lit(end))))
+    first, last = (date_key(day_literal(day)) for day in (start, end))
+    in_range = source.where(F.col("date_id").between(first, last))
     upsert(tx, MART, star.mart_rows(in_range), grouped=facts is None and star.joins_in_place())
 
 
