@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import differing_fields, first_label
-from tillhouse.operators.merge import stored_matches
 from tillhouse.operators.sequence import in_sequence
 from tillhouse.sources.warehouse import open_tables
 from tillhouse.tables import INVOICE_DETAILS, INVOICE_FEED, NDS_INVOICE
@@ -20,7 +19,8 @@ def invoice_change_log(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     feed = tables.read(INVOICE_FEED).where(F.isnotnull("invoice_id")).drop("received_at")
-    stored = stored_matches(tables, NDS_INVOICE, feed.select("invoice_id").distinct())
+    ids = feed.select("invoice_id").distinct()
+    stored = tables.read(NDS_INVOICE).join(ids, "invoice_id", "left_semi")
     versions = feed.distinct().unionByName(stored, allowMissingColumns=True)
     counted = versions.withColumn("staged", F.isnotnull("feed_id").cast("int"))
     ordered = in_sequence(

@@ -31,9 +31,10 @@ def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:
     One pass counts the values of all columns; the patterns then run once per distinct value.
     """
     fields = list(SALE_FIELDS)
-    cells = open_tables(spark, location).read(RAW_INVOICES).unpivot([], fields, "column_name", "value")
+    raw = open_tables(spark, location).read(RAW_INVOICES)
+    cells = raw.unpivot([], fields, "column_name", "value")
     every_column = literal_rows(
-        spark, [(name, None, 0) for name in fields], "column_name string, value string, count bigint"
+        spark, [(name, None, 0) for name in fields], "column_name string, value string, count long"
     )
     counts = cells.groupBy("column_name", "value").count().unionByName(every_column)
 
@@ -80,7 +81,10 @@ def duplicate_invoice_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def functional_dependency_audit(spark: SparkSession, location: str) -> DataFrame:
-    """How often each of DEPENDENCIES fails in the export. All are tested in one pass."""
+    """How often each dependency that normalising relies on fails in the export.
+
+    All DEPENDENCIES are tested in one pass.
+    """
     used = {column for causes, effect in DEPENDENCIES for column in (*causes, effect)}
     raw = open_tables(spark, location).read(RAW_INVOICES)
     typed = raw.select(*(typed_field(name).cast("string").alias(name) for name in sorted(used)))
@@ -124,14 +128,14 @@ def export_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         "invoice_id", F.struct(*RECONCILED_FIELDS).alias("stored")
     )
 
-    differences = F.nullif(differing_fields(RECONCILED_FIELDS, "stored"), F.lit(""))
-    compared = lookup(exported, stored, "invoice_id", spread="row_id", keys_from=raw).withColumn(
-        "differing", F.when(F.isnotnull("stored"), differences)
+    compared = lookup(exported, stored, "invoice_id", keys_from=raw).withColumn(
+        "differing", differing_fields(RECONCILED_FIELDS, "stored")
     )
     statuses = {
         "no_id": F.isnull(typed_field("invoice_id")),
         "not_loaded": F.isnull("stored"),
-        "differs": F.isnotnull("differing"),
+        "differs": F.col("differing") != "",
     }
-    status = first_label(statuses, "same").alias("status")
-    return compared.select("row_id", "invoice_id", status, "differing")
+    status = first_label(statuses, "same")
+    differing = F.when(status == "differs", F.col("differing")).alias("differing")
+    return compared.select("row_id", "invoice_id", status.alias("status"), differing)

@@ -82,14 +82,14 @@ def validity_window_audit(spark: SparkSession, location: str) -> DataFrame:
         for entity, table in entities.items()
     }
     dated = tables.read(NDS_INVOICE).where(F.isnotnull("invoice_date"))
-    joined = lookup_each(dated, validity, spread="invoice_id")
+    joined = lookup_each(dated, validity)
     checks = joined.select("invoice_id", F.inline(F.array(*map(_validity_check, entities))))
     return checks.where(F.isnotnull("problem"))
 
 
 def _count_violations(feed: Table, rows: DataFrame) -> DataFrame:
     rules = [(column, "not_null", is_missing(column)) for column in REQUIRED_OF_FEEDS[feed]]
-    rules += [(column, "check", breaks_check(column)) for column in feed.columns if column in CHECKS]
+    rules += [(name, "check", breaks_check(name)) for name in feed.columns if name in CHECKS]
 
     # Only the id and one flag per rule are shuffled to drop the redeliveries.
     flags = [broken.alias(f"{column}_{rule}") for column, rule, broken in rules]

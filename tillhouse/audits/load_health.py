@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of_key, month_start
+from tillhouse.functions.dates import day_literal, day_of_key, month_start
 from tillhouse.functions.rules import first_label
 from tillhouse.operators.lookup import lookup, narrowed
 from tillhouse.plans.control import is_ok
-from tillhouse.plans.loads import fully_loaded
+from tillhouse.plans.trials import fully_loaded
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, open_tables
 from tillhouse.tables import AMOUNT_SUM, FACT, INVOICE_FEED, LOAD_LOG, MART, NDS_INVOICE
@@ -41,7 +41,8 @@ def load_log_summary(spark: SparkSession, location: str) -> DataFrame:
         F.min(F.when(~is_ok(), F.struct(-runs, "status"))).status.alias("top_error"),
         F.max(F.when(is_ok(), F.col("last_end"))).alias("loaded_through"),
     )
-    marked = months.withColumn("loaded_through", F.max("loaded_through").over(Window.orderBy("month")))
+    by_month = Window.orderBy("month")
+    marked = months.withColumn("loaded_through", F.max("loaded_through").over(by_month))
 
     # Waiting = invoices through the month's end - invoices through the mark. Both are read off
     # one running count, into which each month puts a probe at either date.
@@ -116,10 +117,10 @@ def late_invoices_missed(spark: SparkSession, location: str) -> DataFrame:
         "invoice_id",
         "invoice_date",
         F.datediff(received, "invoice_date").alias("days_late"),
-        F.least(received, F.lit(marks.agg(F.max("day")).first()[0])).alias("day"),
+        F.least(received, day_literal(marks.agg(F.max("day")).first()[0])).alias("day"),
     )
     missed = (
-        lookup(arrivals, marks, "day", "inner", spread="feed_id")
+        lookup(arrivals, marks, "day", "inner")
         .where(F.col("invoice_date") <= F.col("mark"))
         .groupBy("invoice_date", "invoice_id")
         .agg(F.count_distinct("feed_id").alias("rows"), F.max("days_late").alias("days_late"))
@@ -180,9 +181,14 @@ def reconcile_layers(tables: Snapshot) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """`reconcile_layers` for a warehouse, or after a trial full load where there is no fact yet."""
+    """Rows and money per month in each layer, and why the mart lacks some.
+
+    Where the location has no fact yet, the layers are those after a trial full load.
+    """
     tables = open_tables(spark, location)
-    return reconcile_layers(tables if tables.has(FACT) else fully_loaded(tables).snapshot())
+    if not tables.has(FACT):
+        tables = fully_loaded(spark, location).snapshot()
+    return reconcile_layers(tables)
 
 
 def _covers_days() -> Column:

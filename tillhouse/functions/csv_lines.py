@@ -10,17 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_BEFORE_COMMA = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if the line breaks the quoting rules."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The line's fields without their outer quotes; null if the line breaks the quoting rules."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA), 1)
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(line.rlike(_LINE), quoted)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a well-formed field stands for."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text that a split field stands for, in which inner quotes are no longer doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))

@@ -19,6 +19,11 @@ def day_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def between_days(day: str, start: date | None, end: date | None) -> Column:
+    """True from `start` through `end`. A bound of None lets no day pass."""
+    return F.col(day).between(day_literal(start), day_literal(end))
+
+
 def in_calendar(day: Column | str) -> Column:
     """True for days that the calendar dimension holds, null for undated rows."""
     return F.to_date(day).between(CALENDAR_START, CALENDAR_END)

@@ -33,9 +33,10 @@ def expected_traffic(daily: DataFrame, tables: Snapshot, cut: date, last: date)
     sees one row for each of at most TRAFFIC_DAYS days.
     """
     spark = tables.spark
-    counts = daily.where(F.col("date") < cut).groupBy("date").agg(F.sum("invoices").alias("invoices"))
+    counts = daily.where(F.col("date") < cut).groupBy("date").sum("invoices")
     calendar = with_holiday_flag(calendar_days(spark, cut - timedelta(TRAFFIC_DAYS), last), tables)
-    days, holiday, invoices = zip(*sorted(calendar.join(counts, "date", "left").fillna(0).collect()))
+    chain = calendar.join(counts, "date", "left").fillna(0)
+    days, holiday, invoices = zip(*sorted(chain.collect()))
 
     ahead = np.array([(day - cut).days for day in days])
     known = (ahead < 0) & (np.cumsum(invoices) > 0)

@@ -77,4 +77,5 @@ def customer_lapse_prediction(
     else:
         # With a single outcome there is nothing to learn, and everyone gets the smoothed rate.
         chance = F.lit((lapses + 1) / (examples + 2))
-    return current.select("customer_id", "recency_days", "lapsed", chance.alias("lapse_probability"))
+    probability = chance.alias("lapse_probability")
+    return current.select("customer_id", "recency_days", "lapsed", probability)

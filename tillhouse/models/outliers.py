@@ -2,109 +2,80 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from dataclasses import dataclass
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TAX_RATE, cogs
+from tillhouse.functions.money import cogs, with_tax
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import open_tables
+from tillhouse.tables import AMOUNT
 from tillhouse.views import priced_sales, with_line_name
 
-TOTAL_PER_CENT = (1 + TAX_RATE) / 100
-RESULT_SCHEMA = (
-    "product_line_name string, invoices bigint, removed bigint, rounds int, "
-    "lowest_kept decimal(18,4), highest_kept decimal(18,4), mean_kept double, sd_kept double"
-)
-
-
-@dataclass(frozen=True)
-class Moments:
-    """Exact sums over costs in cents, so that a value right on a limit is judged correctly."""
-
-    count: int
-    sum: int
-    sum_of_squares: int
-    lowest: int
-    highest: int
-
-    @property
-    def scatter(self) -> int:
-        """The population variance times the square of the count."""
-        return self.count * self.sum_of_squares - self.sum**2
-
-    def kept_range(self, deviations: int) -> tuple[int, int]:
-        """The present range, narrowed to that many standard deviations around the mean."""
-        reach = math.isqrt(deviations**2 * self.scatter)
-        low, high = -((reach - self.sum) // self.count), (self.sum + reach) // self.count
-        return max(low, self.lowest), min(high, self.highest)
-
-    def as_totals(self) -> tuple[Decimal, Decimal, float, float]:
-        """Lowest, highest, mean and standard deviation of the invoice totals."""
-        per_cent = float(TOTAL_PER_CENT) / self.count
-        ends = (self.lowest * TOTAL_PER_CENT, self.highest * TOTAL_PER_CENT)
-        return *ends, self.sum * per_cent, math.sqrt(self.scatter) * per_cent
+# Widens a limit by more than doubles can be off, so that a total right on it stays.
+ROUNDING_SLACK = 1 + 1e-13
 
 
 def invoice_outlier_clipping(
-    spark: SparkSession, location: str, deviations: int = 4, most_rounds: int = 10
+    spark: SparkSession, location: str, deviations: float = 4, most_passes: int = 10
 ) -> DataFrame:
-    """Per product line, what remains after extreme totals have been set aside round by round.
+    """Per product line, what remains after extreme totals have been set aside again and again.
 
-    The invoices are read once, into a histogram of costs. Each round aggregates the histogram for
-    the lines that have not settled, and only one row per line comes back to set the next limits.
+    The invoices are read once, into a histogram of costs; tax scales all of them alike. Each pass
+    aggregates the histogram for the lines that have not settled. `rounds` counts the passes that
+    removed something.
     """
     tables = open_tables(spark, location)
-    # As an array, the name of the unknown line matches itself in a join, which a null would not.
-    line = F.array("product_line_name").alias("line")
-    cents = (cogs() * 100).cast("bigint").alias("cents")
     sold = with_line_name(priced_sales(tables, "inner"), tables)
-    counted = sold.groupBy("product_line_name", cents).count()
-    histogram = materialise(counted.select(line, "cents", "count"))
+    counted = sold.groupBy("product_line_name", cogs().alias("cost")).count()
+    # As an array, the name of the unknown line matches itself in a join, which a null would not.
+    histogram = materialise(counted.selectExpr("array(product_line_name) AS line", "cost", "count"))
+
+    def in_reach(cost: str) -> Column:
+        distance = F.abs((F.col(cost) - F.col("centre")).cast("double") - F.col("offset"))
+        return distance <= F.col("sd") * (deviations * ROUNDING_SLACK)
 
-    at_first = _moments(histogram)
-    remaining, rounds = dict(at_first), Counter()
-    for _ in range(most_rounds):
-        limits = [
-            ([name], *kept)
-            for name, moments in remaining.items()
-            if (kept := moments.kept_range(deviations)) != (moments.lowest, moments.highest)
-        ]
-        if not limits:
+    settled = in_reach("lowest") & in_reach("highest")
+    stays = in_reach("cost") & F.expr("cost BETWEEN lowest AND highest")
+
+    lines = materialise(_describe(histogram).selectExpr("*", "kept AS invoices", "0 AS rounds"))
+    for number in range(1, most_passes + 1):
+        unsettled = lines.where(~settled)
+        if unsettled.isEmpty():
             break
-        ranges = literal_rows(spark, limits, "line array<string>, low bigint, high bigint")
-        inside = lookup(histogram, ranges, "line", "inner").where("cents BETWEEN low AND high")
-        clipped = _moments(inside)
-        remaining.update(clipped)
-        rounds.update(clipped.keys())
+        remaining = lookup(histogram, unsettled, "line", "inner").where(stays)
+        clipped = _describe(remaining, "invoices").withColumn("rounds", F.lit(number))
+        lines = materialise(clipped.unionByName(lines.where(settled)))
+
+    return lines.select(
+        F.col("line")[0].alias("product_line_name"),
+        "invoices",
+        (F.col("invoices") - F.col("kept")).alias("removed"),
+        "rounds",
+        with_tax(F.col("lowest")).cast(AMOUNT).alias("lowest_kept"),
+        with_tax(F.col("highest")).cast(AMOUNT).alias("highest_kept"),
+        with_tax(F.col("centre") + F.col("offset")).alias("mean_kept"),
+        with_tax(F.col("sd")).alias("sd_kept"),
+    )
 
-    rows = [
-        (name, at_first[name].count, at_first[name].count - kept.count, rounds[name], *kept.as_totals())
-        for name, kept in remaining.items()
-    ]
-    return literal_rows(spark, rows, RESULT_SCHEMA)
 
+def _describe(histogram: DataFrame, *carried: str) -> DataFrame:
+    """Per line: `kept`, `lowest`, `highest`, `sd`, and the mean as `centre` plus `offset`.
 
-def _moments(histogram: DataFrame) -> dict[str | None, Moments]:
-    # Squares are summed in parts, by billions and the rest, as they could outgrow 38 digits.
-    base = 10**9
-    weight = F.col("count").cast("decimal(38,0)")
-    high, low = F.expr(f"cents div {base}"), F.col("cents") % base
-    sums = histogram.groupBy("line").agg(
-        F.sum("count"),
-        *(F.sum(term) for term in (weight * F.col("cents"), weight * high * high)),
-        *(F.sum(term) for term in (weight * high * low, weight * low * low)),
-        F.min("cents"),
-        F.max("cents"),
+    The sums are exact, and are moved to a centre within a cent of the mean before they become
+    doubles. So no precision is lost even where the costs are large and close together.
+    """
+    sums = histogram.groupBy("line", *carried).agg(
+        F.sum("count").alias("kept"),
+        F.min("cost").alias("lowest"),
+        F.max("cost").alias("highest"),
+        F.expr("sum(count * cost) AS costs"),
+        F.expr("sum(count * cost * cost) AS squares"),
     )
-    moments = {}
-    for (name,), count, total, highs, mixed, lows, lowest, highest in sums.collect():
-        squares = int(highs) * base**2 + 2 * int(mixed) * base + int(lows)
-        moments[name] = Moments(count, int(total), squares, lowest, highest)
-    return moments
+    return sums.selectExpr(
+        "* EXCEPT (costs, squares)",
+        "CAST(costs / kept AS decimal(21, 2)) AS centre",
+        "costs - centre * kept AS rest",
+        "double(rest) / kept AS offset",
+        "sqrt(double(squares - centre * (costs + rest)) / kept - offset * offset) AS sd",
+    ).drop("rest")

@@ -24,20 +24,20 @@ FACTORS = ("branch_id", "product_line_id", "customer_type", "payment", "hour")
 PRIOR_RATINGS = 5
 
 
-def sales_with_factors(tables: Snapshot) -> DataFrame:
-    """Sales with the FACTORS as text, where a missing value is a level of its own."""
+def with_factors(sold: DataFrame, tables: Snapshot) -> DataFrame:
+    """The sales with the FACTORS as text, where a missing value is a level of its own."""
     parents = {
         "product_id": tables.read(NDS_PRODUCT).select("product_id", "product_line_id"),
         "customer_id": tables.read(NDS_CUSTOMER).select("customer_id", "customer_type"),
     }
-    described = lookup_each(sales(tables), parents, spread="invoice_id").withColumns(
+    described = lookup_each(sold, parents).withColumns(
         {
             "hour": hour_of("invoice_time"),
             "payment": F.when(F.col("payment").isin(*PAYMENTS), F.col("payment")),
         }
     )
     levels = (f"coalesce(string({factor}), 'none') AS {factor}" for factor in FACTORS)
-    return described.selectExpr("invoice_id", "invoice_date", "rating", *levels)
+    return described.selectExpr("invoice_id", "rating", *levels)
 
 
 def fit_rating_model(cells: DataFrame, ratings: int) -> PipelineModel:
@@ -61,11 +61,14 @@ def fit_rating_model(cells: DataFrame, ratings: int) -> PipelineModel:
     return Pipeline(stages=stages).fit(cells)
 
 
-def rating_prediction(spark: SparkSession, location: str, cut: date = date(2021, 7, 1)) -> DataFrame:
+def rating_prediction(
+    spark: SparkSession, location: str, cut: date = date(2021, 7, 1)
+) -> DataFrame:
     """The predicted rating of every sale from `cut` on, learnt from the rated sales before it."""
-    described = sales_with_factors(open_tables(spark, location))
+    tables = open_tables(spark, location)
+    sold, is_earlier = sales(tables), F.col("invoice_date") < cut
     cells = materialise(
-        described.where((F.col("invoice_date") < cut) & F.isnotnull("rating"))
+        with_factors(sold.where(is_earlier & F.isnotnull("rating")), tables)
         .withColumn("rating", F.col("rating").cast("double"))
         .groupBy(*FACTORS)
         .agg(
@@ -75,8 +78,9 @@ def rating_prediction(spark: SparkSession, location: str, cut: date = date(2021,
             F.max("rating").alias("highest"),
         )
     )
-    ratings, lowest, highest = cells.agg(F.sum("ratings"), F.min("lowest"), F.max("highest")).first()
-    later = described.where(F.col("invoice_date") >= cut)
+    overall = cells.agg(F.sum("ratings"), F.min("lowest"), F.max("highest"))
+    ratings, lowest, highest = overall.first()
+    later = with_factors(sold.where(~is_earlier), tables)
     if ratings:
         scored = fit_rating_model(cells, ratings).transform(later)
     else:

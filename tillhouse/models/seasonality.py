@@ -29,7 +29,8 @@ def seasonal_sales_factors(spark: SparkSession, location: str, rounds: int = 20)
     )
     cells = (
         with_holiday_flag(fill_days(daily, ["branch_id"]), tables)
-        .groupBy("branch_id", F.month("date").alias("month"), iso_weekday("date").alias("day"), "holiday")
+        .withColumns({"month": F.month("date"), "day": iso_weekday("date")})
+        .groupBy("branch_id", "month", "day", "holiday")
         .agg(F.count("*").alias("days"), F.sum("invoices").alias("invoices"))
     )
 

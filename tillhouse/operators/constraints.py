@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rules import CHECKS, all_labels, breaks_check, is_missing
-from tillhouse.sources.scratch import fits_broadcast
+from tillhouse.functions.rules import CHECKS, any_of, breaks_check, first_label, is_missing
+from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.tables import Table
 
 
@@ -19,41 +19,44 @@ class ConstraintError(ValueError):
 
 def require_key(table: Table, rows: DataFrame) -> None:
     """Raise ConstraintError if the table's key is null or repeated among the rows."""
-    counts = rows.groupBy(*table.key).count()
-    broken = counts.where(is_missing(*table.key) | (F.col("count") > 1))
-    keys, example = broken.agg(F.count("*"), F.min(F.struct(*table.key))).first()
-    if keys:
-        raise ConstraintError(
-            f"{table.name}: {keys} keys are null or repeated, such as {example.asDict()}"
-        )
+    _require(table, rows, {})
 
 
-def require_values(table: Table, rows: DataFrame) -> None:
-    """Raise ConstraintError if a required column is null or a coded column is out of its domain."""
+def require_constraints(table: Table, rows: DataFrame) -> None:
+    """`require_key`, and also raise if a required column is null or a value is not allowed."""
     rules = {f"{column} is null": is_missing(column) for column in table.required}
     rules |= {f"{c} is not allowed": breaks_check(c) for c in table.columns if c in CHECKS}
-    broken = rows.select(all_labels(rules).alias("faults")).where(F.col("faults") != "")
-    count, example = broken.agg(F.count("*"), F.min("faults")).first()
-    if count:
-        raise ConstraintError(f"{table.name}: {count} rows break a rule, such as: {example}")
+    _require(table, rows, rules)
 
 
 def find_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """(column_name, missing_key, orphan_rows) for every id that has no parent. Null passes.
 
-    `parents` maps columns of `rows` to one-column frames of the ids that exist. The rows are read
-    once for all columns. If the parents are too large to broadcast, references are counted before
-    the join, so a hot id reaches it as a single row.
+    `parents` maps columns of `rows` to one-column frames of the distinct ids that exist. The rows
+    are read once for all columns. Ids of a parent that is small enough to broadcast are settled
+    on the spot. The others are counted before their join, so a hot id reaches it as a single row.
     """
     pair = ["column_name", "missing_key"]
-    ids = rows.select(*(F.col(column).cast("bigint") for column in parents))
-    references = ids.unpivot([], list(parents), *pair).dropna()
-    labelled = (
-        parent.select(F.lit(column), parent[0].cast("bigint")).toDF(*pair)
-        for column, parent in parents.items()
-    )
-    known = reduce(DataFrame.union, labelled)
-    count = F.count("*").alias("orphan_rows")
-    if fits_broadcast(known):
-        return references.join(F.broadcast(known), pair, "left_anti").groupBy(*pair).agg(count)
-    return references.groupBy(*pair).agg(count).join(known, pair, "left_anti")
+    open_ids, large = {}, []
+    for column, parent in parents.items():
+        open_ids[column] = F.col(column).cast("bigint")
+        if fits_broadcast(parent):
+            found = f"_found_{column}"
+            rows = rows.join(F.broadcast(parent.toDF(found)), F.col(column) == F.col(found), "left")
+            open_ids[column] = F.when(F.isnull(found), open_ids[column])
+        else:
+            large.append(parent.select(F.lit(column), parent[0].cast("bigint")).toDF(*pair))
+
+    suspects = rows.withColumns(open_ids).where(any_of(map(F.isnotnull, parents)))
+    references = suspects.select(*parents).unpivot([], list(parents), *pair).dropna()
+    counts = references.groupBy(*pair).agg(F.count("*").alias("orphan_rows"))
+    return counts.join(reduce(DataFrame.union, large), pair, "left_anti") if large else counts
+
+
+def _require(table: Table, rows: DataFrame, rules: Mapping[str, Column]) -> None:
+    faults = {"the key is null": is_missing(*table.key), "the key is repeated": F.count("*") > 1}
+    faults |= {fault: F.bool_or(broken) for fault, broken in rules.items()}
+    judged = rows.groupBy(*table.key).agg(first_label(faults).alias("_fault"))
+    if example := judged.dropna(subset="_fault").orderBy(*table.key).first():
+        key = ", ".join(f"{column} = {example[column]!r}" for column in table.key)
+        raise ConstraintError(f"{table.name}: {example['_fault']} where {key}")

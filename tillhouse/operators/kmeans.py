@@ -31,10 +31,10 @@ DIGITS = 9
 def standardise(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale each feature to mean 0 and population deviation 1; a constant one becomes 0."""
     moments = [F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in features]
-    scaled = {
-        name: (F.col(name) - round(mean, DIGITS)) / float(f"{sd:.{DIGITS}e}") if varies else F.lit(0.0)
-        for name, (mean, sd, varies) in zip(features, rows.agg(*moments).first())
-    }
+    scaled = dict.fromkeys(features, F.lit(0.0))
+    for name, (mean, sd, varies) in zip(features, rows.agg(*moments).first()):
+        if varies:
+            scaled[name] = (F.col(name) - round(mean, DIGITS)) / float(f"{sd:.{DIGITS}e}")
     return rows.withColumns(scaled)
 
 
@@ -64,7 +64,7 @@ def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = SEED
         centres, before = [c.mean for c in clusters], cluster
         if len(centres) < k:
             # Split a cluster that still holds different points between its two extremes.
-            ends = points.groupBy(cluster).agg(F.min(point).alias("low"), F.max(point).alias("high"))
+            ends = points.groupBy(cluster).agg(F.min(point), F.max(point))
             for place, (_, low, high) in enumerate(sorted(ends.collect())):
                 if low != high and len(centres) < k:
                     centres[place], before = low, F.lit(-1)
@@ -81,7 +81,9 @@ def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Col
     return F.expr(f"int(array_position(array({', '.join(distances)}), {shortest})) - 1")
 
 
-def _seed_centres(points: DataFrame, features: Sequence[str], k: int, seed: int) -> list[list[float]]:
+def _seed_centres(
+    points: DataFrame, features: Sequence[str], k: int, seed: int
+) -> list[list[float]]:
     """The best of several k-means runs on the grid's cells, weighted by their points."""
     reach = F.lit(GRID_REACH)
     cell = [F.floor(F.least(F.greatest(name, -reach), reach) / CELL_WIDTH) for name in features]

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.frames import literal_rows
-from tillhouse.sources.scratch import fits_broadcast
+from tillhouse.sources.sizes import fits_broadcast, size_in_bytes
 
-# A key with more rows than this setting says is hot, and is cut into pieces of that size.
+# A key with more rows than this setting says is hot, and is cut into pieces of about that size.
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
@@ -19,6 +19,9 @@ HOT_KEY_ROWS = 50_000
 MOST_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_PIECE = 100
 
+# Filtering a table by broadcast keys pays once it has this many times as many keys.
+NARROWING_RATIO = 20
+
 
 def lookup(
     rows: DataFrame,
@@ -26,24 +29,25 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread: str | None = None,
     where: Column | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key, as a left, inner, semi or anti join.
 
-    A table that is checked to be small is broadcast. Otherwise both sides are shuffled, with the
-    rows of each hot key dealt out over several tasks by the hash of the `spread` column (default:
-    of all columns). A hash, unlike a random salt, sends a row to the same task when its stage is
-    repeated.
+    A table that is checked to be small is broadcast. Otherwise both sides are shuffled, and the
+    rows of each hot key are dealt out over several tasks.
 
-    `where` is a further join condition. `keys_from` is a frame with the same keys as `rows` that
-    is cheaper to sample.
+    `where` is a further join condition. `keys_from` is a frame with at least the keys of `rows`
+    that is cheaper to read. Filter the rows before the lookup, as Spark will not always push a
+    later filter through it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, where)
-    hot = hot_keys(rows if keys_from is None else keys_from, keys)
+
+    wanted = (rows if keys_from is None else keys_from).select(*keys)
+    table = narrowed(table, wanted)
+    hot = hot_keys(wanted)
     if not hot:
         return _join(rows, table, keys, how, where)
 
@@ -55,40 +59,45 @@ def lookup(
         counted = side.withColumn("_key", key_hash).join(pieces, "_key", "left")
         return counted.select(*side.columns, salt.alias("_salt"))
 
-    one_piece = F.pmod(F.hash(*([spread] if spread else rows.columns)), count)
+    # The number of the task that holds a row makes a good salt. Unlike a random number it is the
+    # same when a lost task is repeated, and unlike a hash of the row it also parts exact copies.
+    one_piece = F.spark_partition_id() % count
     every_piece = F.explode(F.sequence(F.lit(0), count - 1))
     left, right = salted(rows, one_piece), salted(table, every_piece)
     return _join(left, right, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def lookup_each(
-    rows: DataFrame, tables: Mapping[str, DataFrame], *, spread: str | None = None
+    rows: DataFrame, tables: Mapping[str, DataFrame], keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Left-join several tables, each on the column under which it is listed: a star join."""
     joined = rows
     for key, table in tables.items():
-        joined = lookup(joined, table, key, spread=spread, keys_from=rows)
+        joined = lookup(joined, table, key, keys_from=rows if keys_from is None else keys_from)
     return joined
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A large table without the rows that `keys` will not ask for, where that is cheap.
+    """A large table without the rows that a small frame of `keys` will not ask for.
 
     When a day's feed is looked up in the whole history, this keeps the history out of the shuffle.
+    If the keys are not small, the table is returned as it is.
     """
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if not fits_broadcast(keys):
+        return table
+    if size_in_bytes(table.select(*keys.columns)) < NARROWING_RATIO * size_in_bytes(keys):
         return table
     return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(keys: DataFrame) -> dict[int, int]:
     """The hashes of the hot keys, found in a sample, with the number of pieces for each."""
-    conf = rows.sparkSession.conf
+    conf = keys.sparkSession.conf
     piece_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     most_pieces = 8 * int(conf.get("spark.sql.shuffle.partitions"))
     sampled = min(piece_rows, SAMPLED_ROWS_PER_PIECE)
-    sample = rows.select(*keys).sample(sampled / piece_rows, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > sampled)
+    sample = keys.sample(sampled / piece_rows, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys.columns)).count().where(F.col("count") > sampled)
     hottest = counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
     return {key: min(math.ceil(count / sampled), most_pieces) for key, count in hottest}
 

@@ -1,114 +1,169 @@
 """Changing stored tables by key, which Parquet itself cannot do.
 
 Only folders that hold an affected key are rewritten. They are found by a scan of the key columns,
-so a row is also replaced when its new version belongs to another month. Null keys match each other.
+so a row is also replaced when its new version belongs to another month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container
+import zlib
+from collections.abc import Container
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import narrowed
-from tillhouse.sources.scratch import fits_broadcast, materialise, measured
-from tillhouse.sources.warehouse import Snapshot, Transaction
+from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.sources.scratch import measured
+from tillhouse.sources.sizes import fits_broadcast, size_in_bytes
+from tillhouse.sources.warehouse import Snapshot, Transaction, is_adopted, is_patch, partition_of
 from tillhouse.tables import Table
 
+# Patches are folded into their table once they reach this share of its size.
+MOST_PATCH_SHARE = 0.1
 
-def stored_matches(tables: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that equal a row of `keys` in all of its columns."""
-    return _match(tables.scan(table, _likely_folders(tables, table, keys)), keys, "left_semi")
 
+def delete(tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()) -> None:
+    """Take out the stored rows that equal one of the distinct `keys` in all of its columns.
 
-def delete(tx: Transaction, table: Table, keys: DataFrame) -> None:
-    """Take out the stored rows that equal a row of `keys` in all of its columns."""
-    likely = _likely_folders(tx, table, keys)
-    touched = tx.folders_with(table, likely, lambda rows: _match(rows, keys, "left_semi"))
-    if touched:
-        survivors = _match(tx.scan(table, touched), keys, "left_anti")
-        tx.set_folders(table, sorted(set(tx.folders(table)) - set(touched)))
-        adopted = any(not folder.startswith(f"{tx.root}/") for folder in touched)
-        tx.append(table, survivors, grouped=fits_broadcast(keys) and not adopted)
+    `disjoint` names folders that are known to hold none of the keys and need no scan.
+    """
+    if touched := _folders_holding(tx, table, keys, disjoint):
+        survivors = _match(table, tx.scan(table, touched), keys, "left_anti")
+        tx.swap(table, touched, tx.write(table, survivors, _stays_grouped(touched, keys)))
 
 
-def upsert(tx: Transaction, table: Table, rows: DataFrame, grouped: bool = False) -> DataFrame:
-    """Add rows with distinct keys, replacing stored rows of the same key; return them as written.
+def upsert(
+    tx: Transaction,
+    table: Table,
+    rows: DataFrame,
+    grouped: bool = False,
+    disjoint: Container[str] = (),
+) -> list[str]:
+    """Add rows with distinct keys in place of stored rows of the same key; return their folders.
 
     The rows are written first, so they are computed once and their keys have a known size.
     """
     added = tx.write(table, rows, grouped)
-    written = tx.scan(table, added)
-    if added:
-        delete(tx, table, written.select(*table.key))
-    tx.set_folders(table, tx.folders(table) + added)
-    return written
+    if added and tx.folders(table):
+        delete(tx, table, tx.scan(table, added).select(*table.key), disjoint)
+    tx.swap(table, [], added)
+    return added
 
 
 def insert_new(
-    tx: Transaction, table: Table, rows: DataFrame, disjoint: Container[str] = ()
+    tx: Transaction,
+    table: Table,
+    rows: DataFrame,
+    grouped: bool = False,
+    disjoint: Container[str] = (),
 ) -> list[str]:
-    """Add the rows whose key is not stored yet, and return the folders added.
-
-    `disjoint` names folders that are known to hold none of the keys and need no scan.
-    """
-    added = tx.write(table, rows)
-    stored = [folder for folder in tx.folders(table) if folder not in disjoint]
-    if added and stored:
+    """Add those of the rows whose key is not stored yet, and return their folders."""
+    added = tx.write(table, rows, grouped)
+    if added and tx.folders(table):
         written = tx.scan(table, added)
         keys = written.select(*table.key)
-        holding = tx.folders_with(table, stored, lambda old: _match(old, keys, "left_semi"))
-        if holding:
-            taken = tx.scan(table, holding).select(*table.key)
-            added = tx.write(table, _match(written, taken, "left_anti"))
-    tx.set_folders(table, tx.folders(table) + added)
+        if holding := _folders_holding(tx, table, keys, disjoint):
+            taken = narrowed(tx.scan(table, holding), keys)
+            added = tx.write(table, written.join(taken, keys.columns, "left_anti"))
+    tx.swap(table, [], added)
     return added
 
 
+def update(tx: Transaction, table: Table, changes: DataFrame) -> None:
+    """Give stored rows the values that `changes` has for their key. Other columns stay."""
+    key = list(table.key)
+    columns = [column for column in changes.columns if column not in key]
+    if touched := _folders_holding(tx, table, changes.select(*key)):
+        values = changes.select(*key, F.struct(*columns).alias("_new"))
+        rows = tx.scan(table, touched).join(values, key, "left")
+        newest = F.coalesce("_new", F.struct(*columns))
+        updated = rows.withColumns({column: newest[column] for column in columns})
+        tx.swap(table, touched, tx.write(table, updated, _stays_grouped(touched, values)))
+
+
+def patch(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    """Let the rows stand in for all stored rows with the same first key column.
+
+    This is for tables per customer or product. Their changes are scattered over all files, so an
+    upsert would rewrite the whole table for every batch. Here they go to small folders of their
+    own, which are folded into the table only once they have grown.
+    """
+    earlier = list(filter(is_patch, tx.folders(table)))
+    whole = [folder for folder in tx.folders(table) if folder not in earlier]
+    if not whole:
+        tx.replace(table, rows)
+        return
+    added = tx.write(table, rows, kind="patch")
+    if earlier:
+        pending = tx.scan(table, earlier)
+        if size_in_bytes(pending) >= MOST_PATCH_SHARE * size_in_bytes(tx.scan(table, whole)):
+            tx.replace(table, tx.read(table))
+        else:
+            still_current = pending.join(tx.scan(table, added), table.key[0], "left_anti")
+            added += tx.write(table, still_current.hint("rebalance"), kind="patch")
+    tx.swap(table, earlier, added)
+
+
+def accumulate(tx: Transaction, table: Table, rows: DataFrame, keep: Column | None = None) -> None:
+    """Add the figures of rows with distinct keys to those of a stored summary.
+
+    The table's key must decide the partition, so only the rows' own partitions are read and
+    rewritten. Sums that fail `keep` are dropped.
+    """
+    added = tx.write(table, rows)
+    touched = tx.folders(table, set(map(partition_of, added))) if added else []
+    if touched:
+        figures = (F.sum(c).alias(c) for c in table.columns if c not in table.key)
+        sums = tx.scan(table, touched + added).groupBy(*table.key).agg(*figures)
+        added = tx.write(table, sums if keep is None else sums.where(keep))
+    tx.swap(table, touched, added)
+
+
 def unseen(tables: Snapshot, rows: DataFrame, key: str, *journals: Table) -> DataFrame:
-    """The rows whose `key` is in none of the journal tables."""
+    """Of rows that differ in `key`, those whose key is in none of the journal tables."""
     for journal in filter(tables.folders, journals):
         rows = rows.join(narrowed(tables.read(journal), rows.select(key)), key, "left_anti")
     return rows
 
 
-def with_actions(after: DataFrame, before: DataFrame, merged_keys: DataFrame) -> DataFrame:
-    """A table after a merge, with `action`: whether a row was inserted, updated or kept."""
-    key = merged_keys.columns
-    stored = narrowed(before.select(*key), merged_keys).withColumn("action", F.lit("updated"))
-    actions = merged_keys.join(stored, key, "left").fillna({"action": "inserted"})
-    return after.join(measured(actions), key, "left").fillna({"action": "kept"})
+def label_merged(merged: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """Merged rows with `action`: 'updated' if the table held their key before, else 'inserted'."""
+    stored = narrowed(before.select(key), merged.select(key)).withColumn("action", F.lit("updated"))
+    return merged.join(stored, key, "left").fillna({"action": "inserted"})
 
 
-def fold(
-    tx: Transaction, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge rows into the stored ones of the same key.
+def label_table(after: DataFrame, merged: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """A whole table after a merge, with the `action` of `label_merged` or else 'kept'."""
+    actions = measured(label_merged(merged.select(key), before, key))
+    return after.join(actions, key, "left").fillna({"action": "kept"})
 
-    `combine` reduces rows with the table's columns to at most one per key, for instance by adding
-    them up or by keeping the newest. It must give the same result when applied in stages.
-    """
-    rows = combine(rows)
-    if tx.folders(table):
-        rows = materialise(rows.select(*table.columns))
-        keys = rows.select(*table.key)
-        rows = combine(rows.unionByName(stored_matches(tx, table, keys)))
-        delete(tx, table, keys)
-    tx.append(table, rows)
-
-
-def _likely_folders(tables: Snapshot, table: Table, keys: DataFrame) -> list[str]:
-    """If the keys decide the partition, only those partitions can hold them."""
-    folders = tables.folders(table)
-    if not folders or table.layout is None or table.layout.column not in keys.columns:
-        return folders
-    partitions = keys.selectExpr(table.layout.expression).distinct().collect()
-    return tables.folders(table, {number for (number,) in partitions})
-
-
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    twins = {column: f"_key_{column}" for column in keys.columns}
-    wanted = keys.withColumnsRenamed(twins)
-    equal = [F.equal_null(column, twin) for column, twin in twins.items()]
-    return rows.join(F.broadcast(wanted) if fits_broadcast(keys) else wanted, equal, how)
+
+def _folders_holding(
+    tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()
+) -> list[str]:
+    """The table's folders that hold one of the keys. Adopted files count as a single folder."""
+    folders = [folder for folder in tx.folders(table) if folder not in disjoint]
+    if not folders:
+        return []
+    # A checksum stands for the last two names of a folder's path, which keeps a shuffle narrow.
+    # Should two folders share one, the second is merely rewritten for nothing.
+    names = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    rows = tx.scan(table, folders).select(*keys.columns, F.crc32(names).alias("_tag"))
+    tags = _match(table, rows, keys, "left_semi").select("_tag").distinct()
+    found = {tag for (tag,) in tags.collect()}
+
+    written = (folder for folder in folders if not is_adopted(folder))
+    own = {folder: zlib.crc32("/".join(folder.split("/")[-2:]).encode()) for folder in written}
+    in_adopted = bool(found - set(own.values()))
+    return [f for f in folders if (own[f] in found if f in own else in_adopted)]
+
+
+def _match(table: Table, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Stored rows differ in the table's key; on other columns they may be skewed."""
+    if set(keys.columns) == set(table.key):
+        return rows.join(keys, keys.columns, how)
+    return lookup(rows, keys, keys.columns, how)
+
+
+def _stays_grouped(folders: list[str], joined: DataFrame) -> bool:
+    return fits_broadcast(joined) and not any(map(is_adopted, folders))

@@ -9,36 +9,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED, draw
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sequence import in_sequence
+from tillhouse.operators.sequence import in_sequence, number_rows
 from tillhouse.sources.scratch import materialise, measured
 
 # A stratum's draws are counted in 2**BAND_BITS bands to find where its sample ends.
 BAND_BITS = 10
 
 
-def pool_sizes(candidates: DataFrame, on: Sequence[str], name: str = "candidates") -> DataFrame:
-    """How many candidates there are for each value of the `on` columns."""
-    return measured(candidates.groupBy(*on).agg(F.count("*").alias(name)))
+class Pools:
+    """Candidates with a unique `pick` id, pooled by their values in the `on` columns.
 
+    Rows are never paired with their whole pool: the candidates of a pool get consecutive numbers,
+    and a row draws one of them.
+    """
 
-def assign_at_random(
-    rows: DataFrame,
-    candidates: DataFrame,
-    on: Sequence[str],
-    pick: str,
-    row_id: str,
-    seed: int = SEED,
-) -> DataFrame:
-    """Give each row the `pick` id of one candidate that equals it in `on`, each equally likely.
+    def __init__(self, candidates: DataFrame, on: Sequence[str], pick: str) -> None:
+        self.on, self.pick = on, pick
+        numbered = number_rows(candidates.select(*on, pick), [*on, pick], "_number")
+        self.members = numbered.select("_number", pick)
+        extent = F.count("*").alias("candidates"), F.min("_number").alias("_lowest")
+        self.extents = measured(numbered.groupBy(*on).agg(*extent))
 
-    Also adds `candidates`, the size of the row's pool; the id is null where that is 0. Rows are
-    never paired with their whole pool: candidates are numbered, and a row draws a number.
-    """
-    numbered = in_sequence(candidates.select(*on, pick), [pick], on)
-    pooled = lookup(rows, pool_sizes(candidates, on), on, spread=row_id)
-    drawn = pooled.withColumn("position", F.pmod(draw(pick, seed, row_id), "candidates") + 1)
-    assigned = lookup(drawn, measured(numbered), [*on, "position"], spread=row_id)
-    return assigned.select(*rows.columns, F.zeroifnull("candidates").alias("candidates"), pick)
+    def assign(
+        self, rows: DataFrame, row_id: str, seed: int = SEED, keys_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Give each row the id of one candidate from its pool, each equally likely.
+
+        Also adds `candidates`, the size of the pool; the id is null where that is 0.
+        """
+        number = F.col("_lowest") + F.pmod(draw(self.pick, seed, row_id), "candidates")
+
+        def drawn(frame: DataFrame) -> DataFrame:
+            pooled = lookup(frame, self.extents, self.on, keys_from=keys_from)
+            return pooled.withColumn("_number", number)
+
+        numbers = None if keys_from is None else drawn(keys_from)
+        assigned = lookup(drawn(rows), self.members, "_number", keys_from=numbers)
+        candidates = F.zeroifnull("candidates").alias("candidates")
+        return assigned.select(*rows.columns, candidates, self.pick)
 
 
 def stratified_sample(
@@ -68,7 +76,7 @@ def stratified_sample(
         .groupBy(name.alias("_stratum"), "stratum_rows", "_wanted")
         .agg(F.min("_band").alias("_last_band"))
     )
-    limited = lookup(drawn, last_bands, "_stratum", "inner", spread=row_id)
+    limited = lookup(drawn, last_bands, "_stratum", "inner")
     shortlist = measured(limited.where(F.col("_band") <= F.col("_last_band")))
     ranked = in_sequence(shortlist, ["_ticket", row_id], [stratum])
     weight = F.col("stratum_rows") / F.col("_wanted")

@@ -1,8 +1,10 @@
 """Row numbers, running sums and predecessors in groups of any size.
 
 A window function sends a whole group through one task, and the whole table if there are no
-groups. Here the rows are cut into consecutive blocks, the window runs within each block, and what
-precedes a block is added from a summary that has one row per block.
+groups. Here the rows are cut into consecutive blocks, one per shuffle partition. Each block is
+worked on by itself, and what precedes it is added from a summary that has one row per block.
+
+The bounds of the blocks come from a sample, so they are written down before they are used twice.
 """
 
 from __future__ import annotations
@@ -15,6 +17,26 @@ from pyspark.sql import functions as F
 from tillhouse.sources.scratch import materialise
 
 
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+) -> DataFrame:
+    """Add the column `name`, which counts all rows in `order` on from `after`, without gaps.
+
+    The order must have no ties. The result is cheap to read several times.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counters = {"_block": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    blocks = materialise(ranged.withColumns(counters))
+
+    sizes = sorted(blocks.groupBy("_block").agg(F.count("*"), F.max("_counter")).collect())
+    shifts = [0] * (max((block for block, _, _ in sizes), default=0) + 1)
+    for block, size, last_counter in sizes:
+        after += size
+        shifts[block] = after - last_counter
+    number = F.col("_counter") + F.get(F.lit(shifts), "_block")
+    return blocks.select(*rows.columns, number.alias(name))
+
+
 def in_sequence(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -29,7 +51,6 @@ def in_sequence(
     also add `previous`: a struct of those columns in the row before, null for a group's first row.
     The order must have no ties within a group, and the `running` column no nulls.
     """
-    # Range bounds come from a sample, so the blocks are written down before they are used twice.
     ranged = rows.repartitionByRange(*within, *order)
     blocks = materialise(ranged.withColumn("_block", F.spark_partition_id()))
 
@@ -78,7 +99,7 @@ def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int)
     )
     size = max(rows.count(), 1)
     cuts_passed = F.expr(f"running * {levels} div {size} - (running - count) * {levels} div {size}")
-    steps = histogram.select("score", "merit", cuts_passed.alias("rise")).where("rise > 0").collect()
+    steps = histogram.withColumn("rise", cuts_passed).where("rise > 0").collect()
 
     def score(name: str) -> Column:
         own = (step for step in steps if step.score == name)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import OPEN_END
 from tillhouse.operators.lookup import lookup, narrowed
-from tillhouse.sources.scratch import measured
+from tillhouse.sources.scratch import materialise
+from tillhouse.sources.sizes import fits_broadcast
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,26 +24,25 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def flag_duplicates(
-    rows: DataFrame, key: str, order: str, eligible: Column, stored: DataFrame | None = None
+    rows: DataFrame, key: str, order: str, eligible: Column, stored: DataFrame
 ) -> DataFrame:
     """Add `duplicate`: true for an eligible row whose key is stored or on an earlier eligible row.
 
     Only the keys are shuffled to find the contested ones. Those are usually few, and the rows
-    themselves then stay where they are.
+    themselves then stay where they are. Like `rows`, the result is meant to be read several times.
     """
-    claims = rows.where(eligible).select(key, order)
-    if stored is not None:
-        taken = narrowed(stored.select(key), claims.select(key))
-        claims = claims.unionByName(taken, allowMissingColumns=True)
+    own = rows.where(eligible).select(key, order)
+    taken = narrowed(stored.select(key), own.select(key))
+    claims = own.unionByName(taken, allowMissingColumns=True)
     is_free = F.count(order) == F.count("*")
-    contested = (
+    contested = materialise(
         claims.groupBy(key)
         .agg(F.count("*").alias("_claims"), F.when(is_free, F.min(order)).alias("_winner"))
         .where(F.col("_claims") > 1)
     )
     lost = eligible & F.isnotnull("_claims") & ~F.equal_null(order, "_winner")
-    judged = lookup(rows, measured(contested), key, spread=order)
-    return judged.select(*rows.columns, lost.alias("duplicate"))
+    judged = lookup(rows, contested, key).select(*rows.columns, lost.alias("duplicate"))
+    return judged if fits_broadcast(contested) else materialise(judged)
 
 
 def build_history(
@@ -58,7 +58,7 @@ def build_history(
     States are reduced to one per day before the windows, so the calendar bounds their size.
     """
     untracked = [c for c in originals.columns if c not in (key, "effective_from", *tracked)]
-    changes = updates.select(key, F.col("changed_on").alias("effective_from"), "update_id", *tracked)
+    changes = updates.selectExpr(key, "changed_on AS effective_from", "update_id", *tracked)
     state = F.max_by(F.struct(*tracked), F.struct("update_id")).alias("_state")
     daily = (
         originals.unionByName(changes, allowMissingColumns=True)

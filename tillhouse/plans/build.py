@@ -8,64 +8,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED
-from tillhouse.operators.versions import flag_duplicates
 from tillhouse.plans.control import OK, LoadPlan, Mode, Outcome, date_range, log_run, run_job
-from tillhouse.plans.dimensions import DIMENSIONS
-from tillhouse.plans.ingest import sale_outcome, type_sales
-from tillhouse.plans.invoices import attach_keys
+from tillhouse.plans.dimensions import DIMENSIONS, calendar_rows
+from tillhouse.plans.ingest import ingest_lines, ingested_sales, raw_sales, sale_fault
+from tillhouse.plans.invoices import is_loaded, screen_sales
 from tillhouse.plans.loads import stage_load
-from tillhouse.plans.master_data import INVENTED_CUSTOMERS, derive_master_data, stage_master_data
+from tillhouse.plans.master_data import INVENTED_CUSTOMERS, stage_master_data
+from tillhouse.plans.matching import attach_keys
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialise
-from tillhouse.sources.warehouse import Transaction, Warehouse, open_tables, trial_warehouse
+from tillhouse.sources.warehouse import Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     DIM_DATE,
+    EXPORT_LINES,
     HOLIDAYS,
-    LOADED_SALES,
+    INVOICE_KEYS,
     MART,
     NDS_INVOICE,
+    NORMALISED_LAYER,
+    PRODUCT_KEYS,
     RAW_INVOICES,
     REJECTED_SALES,
+    SCREENED_SALES,
 )
 
 
-def screen_sales(sales: DataFrame) -> DataFrame:
-    """Add `status` to typed sales: 'loaded' for each invoice's first valid row, else the reason."""
-    judged = materialise(sales.withColumn("status", sale_outcome()).drop("unreadable"))
-    valid = F.col("status") == "clean"
-    flagged = flag_duplicates(judged, "invoice_id", "row_id", valid)
-    status = F.when(F.col("duplicate"), "duplicate").when(valid, "loaded").otherwise(F.col("status"))
-    return flagged.withColumn("status", status).drop("duplicate")
-
-
 def build_warehouse(
     warehouse: Warehouse,
     sales: DataFrame,
     customers: int = INVENTED_CUSTOMERS,
     seed: int = SEED,
+    *,
+    through: date | None = None,
     run_date: date | None = None,
 ) -> Outcome:
     """Replace quarantine, normalised layer, dimensions, fact and mart, and log the run.
 
     `sales` are typed sales with a `row_id`. Everything is one commit, and all random choices
-    follow from the seed, so a rerun gives the same layers.
+    follow from the seed, so a rerun gives the same layers. For `through`, see `load_facts`.
     """
 
     def stage(tx: Transaction) -> None:
-        tx.drop(LOADED_SALES, REJECTED_SALES, DIM_DATE, *DIMENSIONS.values(), MART)
-        tx.route(screen_sales(sales), F.col("status") == "loaded", LOADED_SALES, REJECTED_SALES)
-        loaded = tx.read(LOADED_SALES)
-
-        def normalise() -> None:
-            stage_master_data(tx, derive_master_data(loaded, customers, seed))
-            tx.replace(NDS_INVOICE, attach_keys(loaded, tx, seed))
+        tx.drop(SCREENED_SALES, PRODUCT_KEYS, *NORMALISED_LAYER, *DIMENSIONS.values(), MART)
+        without_keys = sales.withColumns(dict.fromkeys(INVOICE_KEYS, F.lit(None)))
+        verdicts = screen_sales(tx, without_keys, sale_fault())
+        loaded = verdicts.where(is_loaded()).drop(*INVOICE_KEYS)
 
         def plan_and_log() -> LoadPlan:
-            plan = LoadPlan(Mode.FULL, *date_range(loaded))
+            plan = LoadPlan(Mode.FULL, *date_range(loaded, through))
             log_run(tx, plan, OK, run_date)
             return plan
 
-        _, plan = side_by_side(tx.spark, normalise, plan_and_log)
+        def normalise() -> None:
+            stage_master_data(tx, loaded, customers, seed)
+            tx.replace(NDS_INVOICE, attach_keys(loaded, tx, seed))
+
+        plan, *_ = side_by_side(
+            tx.spark,
+            plan_and_log,
+            normalise,
+            lambda: tx.replace(REJECTED_SALES, verdicts.where(~is_loaded())),
+            lambda: tx.replace(DIM_DATE, calendar_rows(tx)),
+        )
         stage_load(tx, plan)
 
     return run_job(warehouse, "warehouse build", stage, run_date)
@@ -73,10 +76,21 @@ def build_warehouse(
 
 def warehouse_build_from_export(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """The main columns of the mart that a build from the sales export ends with."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, HOLIDAYS)
-    build_warehouse(warehouse, type_sales(source.read(RAW_INVOICES)), seed=seed).require()
-    return warehouse.read(MART).select(
+    warehouse = trial_warehouse(spark, location, RAW_INVOICES, HOLIDAYS)
+    build_warehouse(warehouse, raw_sales(warehouse.snapshot()), seed=seed).require()
+    return _main_columns(warehouse.read(MART))
+
+
+def warehouse_build_from_csv(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
+    """The main columns of the mart that a build from the tills' CSV files ends with."""
+    warehouse = trial_warehouse(spark, location, EXPORT_LINES, HOLIDAYS)
+    ingest_lines(warehouse, warehouse.read(EXPORT_LINES))
+    build_warehouse(warehouse, ingested_sales(warehouse.snapshot()), seed=seed).require()
+    return _main_columns(warehouse.read(MART))
+
+
+def _main_columns(mart: DataFrame) -> DataFrame:
+    return mart.select(
         "invoice_id",
         "branch_name",
         "branch_city",

@@ -9,18 +9,15 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of_key
-from tillhouse.operators.merge import insert_new
 from tillhouse.plans.control import LoadPlan, Mode, is_ok, loaded_through, run_load
-from tillhouse.plans.dimensions import stage_missing_dimensions
-from tillhouse.plans.facts import fact_rows
-from tillhouse.plans.mart import stage_mart_range
-from tillhouse.sources.warehouse import Transaction, Warehouse, open_tables, trial_warehouse
-from tillhouse.tables import AMOUNT_SUM, FACT, LOAD_LOG, NDS_INVOICE, NDS_PRODUCT
+from tillhouse.plans.loads import stage_load
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
+from tillhouse.tables import AMOUNT_SUM, FACT, LOAD_LOG, MART, NDS_INVOICE, NDS_PRODUCT
 
 
-def quarters_with_invoices(invoices: DataFrame) -> list[Row]:
+def quarters_with_invoices(invoices: DataFrame, through: date = date.max) -> list[Row]:
     """(quarter_end, first, last) in date order. The calendar bounds the list: four rows a year."""
-    days = invoices.select("invoice_date").dropna().distinct()
+    days = invoices.select("invoice_date").where(F.col("invoice_date") <= through).distinct()
     quarter_end = F.last_day(F.add_months(F.trunc("invoice_date", "quarter"), 2))
     quarters = days.groupBy(quarter_end.alias("quarter_end")).agg(
         F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")
@@ -38,39 +35,44 @@ def next_slice(quarters: list[Row], mark: date | None) -> LoadPlan | None:
 
 
 def load_slices(
-    warehouse: Warehouse, with_mart: bool = True, run_date: date | None = None
+    warehouse: Warehouse,
+    *,
+    through: date = date.max,
+    with_mart: bool = True,
+    run_date: date | None = None,
 ) -> Iterator[LoadPlan]:
     """Load one slice per step and yield it once it is committed with its log row.
 
     Each step reads its start from the log, so the job can be stopped anywhere and started again.
     """
-    invoices = warehouse.read(NDS_INVOICE)
-    quarters = quarters_with_invoices(invoices)
-    # Slices of one snapshot share no invoice, so they need not be checked against each other.
+    at_first = warehouse.snapshot()
+    quarters = quarters_with_invoices(at_first.read(NDS_INVOICE), through)
+    # While the invoices stay as they are, slices share none and need no check against each other.
     own_folders: set[str] = set()
 
-    def stage(tx: Transaction, plan: LoadPlan) -> None:
-        rows = fact_rows(invoices.where(plan.takes()), tx)
-        own_folders.update(insert_new(tx, FACT, rows, disjoint=own_folders))
-        if with_mart:
-            stage_missing_dimensions(tx)
-            stage_mart_range(tx, plan.start, plan.end)
+    def stage(tx: Transaction, plan: LoadPlan) -> DataFrame:
+        if tx.folders(NDS_INVOICE) != at_first.folders(NDS_INVOICE):
+            own_folders.clear()
+        facts = stage_load(tx, plan, with_mart=with_mart, disjoint=own_folders)
+        before, after = _star_folders(tx.base), _star_folders(tx)
+        if before <= after:
+            # No folder was rewritten, so the new ones hold nothing but this slice.
+            own_folders.update(after - before)
+        return facts
 
     while plan := next_slice(quarters, loaded_through(warehouse.read(LOAD_LOG))):
         run_load(warehouse, lambda _: plan, stage, run_date).require()
         yield plan
 
 
-def catch_up(
-    warehouse: Warehouse, with_mart: bool = True, run_date: date | None = None
-) -> list[LoadPlan]:
+def catch_up(warehouse: Warehouse, with_mart: bool = True) -> list[LoadPlan]:
     """Load slices until no dated invoice lies beyond the mark, and return them."""
-    return list(load_slices(warehouse, with_mart, run_date))
+    return list(load_slices(warehouse, with_mart=with_mart))
 
 
 def catch_up_in_slices(spark: SparkSession, location: str) -> DataFrame:
     """Each slice of a catch-up into an empty fact, with the size of the fact after it."""
-    warehouse = trial_warehouse(open_tables(spark, location), NDS_INVOICE, NDS_PRODUCT)
+    warehouse = trial_warehouse(spark, location, NDS_INVOICE, NDS_PRODUCT)
     catch_up(warehouse, with_mart=False)
 
     stored = warehouse.snapshot()
@@ -89,3 +91,7 @@ def catch_up_in_slices(spark: SparkSession, location: str) -> DataFrame:
         F.sum("rows_loaded").over(in_order).alias("fact_rows"),
         F.sum("total").over(in_order).cast(AMOUNT_SUM).alias("fact_total"),
     )
+
+
+def _star_folders(tables: Snapshot) -> set[str]:
+    return {*tables.folders(FACT), *tables.folders(MART)}

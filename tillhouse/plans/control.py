@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CALENDAR_END, day_literal, in_calendar
+from tillhouse.functions.dates import (
+    CALENDAR_END,
+    between_days,
+    day_literal,
+    in_calendar,
+    month_numbers,
+)
+from tillhouse.operators.compaction import compact
 from tillhouse.session import side_by_side
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -47,30 +54,47 @@ class LoadPlan:
     start: date | None = None
     end: date | None = None
 
+    def __str__(self) -> str:
+        days = f"{self.start} through {self.end}" if self.has_days else "no days"
+        return f"{self.mode} load of {days}"
+
     @property
     def has_days(self) -> bool:
         return self.start is not None and self.end is not None and self.start <= self.end
 
+    @property
+    def months(self) -> range | None:
+        """The partitions that can hold invoices to load; None stands for all."""
+        if self.mode is Mode.FULL:
+            return None
+        return month_numbers(self.start, self.end) if self.has_days else range(0)
+
     def takes(self) -> Column:
         """True for the invoices to load. Only a full load takes undated ones."""
         if self.mode is Mode.FULL:
             return F.lit(True)
-        return F.col("invoice_date").between(day_literal(self.start), day_literal(self.end))
+        return between_days("invoice_date", self.start, self.end)
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a load reports to its caller: true if it succeeded, else false with the error text."""
+    """What a load reports to its caller: true if it succeeded, else false with the error text.
+
+    A fact load also gives its plan and, after a success, the fact rows that it wrote.
+    """
 
     status: str
     plan: LoadPlan | None = None
+    facts: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def __bool__(self) -> bool:
         return self.status == OK
 
-    def require(self) -> None:
+    def require(self) -> Outcome:
+        """The outcome of a load that succeeded; raises LoadError for any other."""
         if not self:
             raise LoadError(self.status)
+        return self
 
 
 def is_ok() -> Column:
@@ -79,22 +103,30 @@ def is_ok() -> Column:
 
 def loaded_through(log: DataFrame) -> date | None:
     """The mark: the highest end of any good run."""
-    return log.where(is_ok()).agg(F.max("end_date_nds")).first()[0]
+    latest = log.where(is_ok()).orderBy(F.desc("end_date_nds")).first()
+    return latest and latest.end_date_nds
 
 
-def date_range(invoices: DataFrame) -> tuple[date | None, date | None]:
+def date_range(invoices: DataFrame, through: date | None = None) -> tuple[date | None, date | None]:
+    """The lowest and the highest invoice date, not counting any after `through`."""
+    if through is not None:
+        invoices = invoices.where(F.col("invoice_date") <= day_literal(through))
     return tuple(invoices.agg(F.min("invoice_date"), F.max("invoice_date")).first())
 
 
 def choose_mode(initial: str = "0", start: date | None = None, end: date | None = None) -> Mode:
-    """Initial '1' is a full load, whatever the dates; else two dates a backfill, none incremental."""
+    """Initial '1' is full, whatever the dates. Else two dates are a backfill, none incremental."""
     if initial not in ("0", "1"):
         raise RefusedLoad(f"initial must be '0' or '1', not {initial!r}")
     if initial == "1":
         return Mode.FULL
-    if (start is None) != (end is None):
+    if start is None and end is None:
+        return Mode.INCREMENTAL
+    if start is None or end is None:
         raise RefusedLoad("a backfill needs both a start and an end date")
-    return Mode.INCREMENTAL if start is None else Mode.BACKFILL
+    if start > end:
+        raise RefusedLoad(f"a backfill cannot run from {start} back to {end}")
+    return Mode.BACKFILL
 
 
 def plan_load(
@@ -103,37 +135,45 @@ def plan_load(
     initial: str = "0",
     start: date | None = None,
     end: date | None = None,
+    through: date | None = None,
 ) -> LoadPlan:
-    """Resolve a load's arguments. Without a good run, an incremental load starts at the first day."""
+    """Resolve a load's arguments. With no good run, an incremental load starts at the first day."""
     mode = choose_mode(initial, start, end)
     if mode is Mode.BACKFILL:
         return LoadPlan(mode, start, end)
-    first, last = date_range(invoices)
-    if mode is Mode.INCREMENTAL and (mark := loaded_through(log)) is not None:
-        first = mark + timedelta(days=1) if mark < date.max else None
-    return LoadPlan(mode, first, last)
+    mark = loaded_through(log) if mode is Mode.INCREMENTAL else None
+    if mark is None:
+        return LoadPlan(mode, *date_range(invoices, through))
+
+    # Looking beyond the mark first lets Parquet's statistics skip the days that are loaded.
+    start = mark + timedelta(days=1) if mark < date.max else None
+    _, end = date_range(invoices.where(between_days("invoice_date", start, date.max)), through)
+    return LoadPlan(mode, start, end or date_range(invoices, through)[1])
 
 
-def plan_lookback(invoices: DataFrame, log: DataFrame, days: int) -> LoadPlan:
-    """A backfill of the last `days` loaded days and all later ones in the calendar.
+def plan_lookback(
+    invoices: DataFrame, log: DataFrame, days: int, through: date = CALENDAR_END
+) -> LoadPlan:
+    """A backfill of the last `days` loaded days and all later ones up to `through`.
 
     It ends on the last day that has an invoice, so the mark never passes a day still to come.
     """
     mark = loaded_through(log)
     start = None if mark is None else mark - timedelta(days=days - 1)
-    dated = F.col("invoice_date").between(day_literal(start or date.min), CALENDAR_END)
-    first, last = date_range(invoices.where(dated))
+    reopened = invoices.where(between_days("invoice_date", start or date.min, through))
+    first, last = date_range(reopened)
     return LoadPlan(Mode.BACKFILL, start or first, last)
 
 
 def size_load(daily: DataFrame, plan: LoadPlan) -> DataFrame:
     """One row that says what a load would do, from the number of invoices per day."""
+    for_mart = F.when(in_calendar("invoice_date"), F.col("invoices"))
     return daily.where(plan.takes()).agg(
         F.lit(plan.mode.value).alias("mode"),
         day_literal(plan.start).alias("start_date"),
         day_literal(plan.end).alias("end_date"),
         F.zeroifnull(F.sum("invoices")).alias("fact_rows"),
-        F.zeroifnull(F.sum(F.when(in_calendar("invoice_date"), F.col("invoices")))).alias("mart_rows"),
+        F.zeroifnull(F.sum(for_mart)).alias("mart_rows"),
     )
 
 
@@ -171,34 +211,34 @@ def run_job(
 def run_load(
     warehouse: Warehouse,
     decide: Callable[[Snapshot], LoadPlan],
-    stage: Callable[[Transaction, LoadPlan], object],
+    stage: Callable[[Transaction, LoadPlan], DataFrame],
     run_date: date | None = None,
 ) -> Outcome:
     """Commit a load together with its log row, or else only a log row with the error as status.
 
-    The plan is decided inside the transaction, so a load that is repeated after a conflict takes
-    the other writer's work into account.
+    `stage` returns the fact rows that it wrote. The plan is decided inside the transaction, so a
+    load that is repeated after a conflict takes the other writer's work into account.
     """
-    plan = None
+    plan = facts = None
 
     def attempt(tx: Transaction) -> None:
-        nonlocal plan
+        nonlocal plan, facts
         plan = decide(tx)
-        side_by_side(tx.spark, lambda: stage(tx, plan), lambda: log_run(tx, plan, OK, run_date))
+        facts, _ = side_by_side(
+            tx.spark, lambda: stage(tx, plan), lambda: log_run(tx, plan, OK, run_date)
+        )
 
     def log_failure(tx: Transaction, message: str) -> None:
         log_run(tx, plan, message, run_date)
 
     outcome = run_job(warehouse, "fact load", attempt, run_date, log_failure)
-    return Outcome(outcome.status, plan)
+    return Outcome(outcome.status, plan, facts if outcome else None)
 
 
 def _append_to_log(tx: Transaction, log: Table, row: tuple) -> None:
-    entry = literal_rows(tx.spark, [row], log.schema)
-    if len(tx.folders(log)) < LOG_FOLDERS:
-        tx.append(log, entry)
-    else:
-        tx.replace(log, tx.read(log).union(entry).hint("rebalance"))
+    tx.append(log, literal_rows(tx.spark, [row], log.schema))
+    if len(tx.folders(log)) >= LOG_FOLDERS:
+        compact(tx, log)
 
 
 def _error_text(error: Exception) -> str:

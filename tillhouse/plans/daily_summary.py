@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.money import revenue
-from tillhouse.functions.rules import any_of
-from tillhouse.operators.merge import fold, stored_matches
-from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialise
-from tillhouse.sources.warehouse import (
-    Snapshot,
-    Transaction,
-    Warehouse,
-    open_tables,
-    trial_warehouse,
-)
+from tillhouse.operators.lookup import narrowed
+from tillhouse.operators.merge import accumulate, unseen
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     DAILY_SUMMARY,
     INVOICE_FEED,
@@ -29,17 +21,18 @@ from tillhouse.views import attach, current_versions
 
 # The commit whose invoices and prices the summary was built from.
 BASIS_MARK = "daily summary basis"
-FIGURES = ("invoices", "units", "total")
+COUNTED_COLUMNS = ("branch_id", "product_id", "invoice_date", "quantity")
 
 
 def summarise(invoices: DataFrame, tables: Snapshot) -> DataFrame:
-    """Invoices, units and total per branch and calendar day."""
+    """Invoices, units and total per branch and calendar day, each invoice times its `sign`."""
     dated = invoices.where(in_calendar("invoice_date"))
     return (
         attach(dated, tables, NDS_PRODUCT, "unit_price")
+        .withColumn("quantity", F.col("quantity").cast("bigint") * F.col("sign"))
         .groupBy("branch_id", F.col("invoice_date").alias("date"))
         .agg(
-            F.count("*").alias("invoices"),
+            F.sum("sign").alias("invoices"),
             F.zeroifnull(F.sum("quantity")).alias("units"),
             F.zeroifnull(revenue()).alias("total"),
         )
@@ -50,7 +43,7 @@ def build_daily_summary(warehouse: Warehouse) -> None:
     """Replace the summary by one of `nds_invoice` as it is now."""
 
     def stage(tx: Transaction) -> None:
-        tx.replace(DAILY_SUMMARY, summarise(tx.read(NDS_INVOICE), tx))
+        tx.replace(DAILY_SUMMARY, summarise(tx.read(NDS_INVOICE).withColumn("sign", F.lit(1)), tx))
         tx.drop(SUMMARY_CORRECTIONS)
         tx.marks[BASIS_MARK] = tx.version
 
@@ -67,32 +60,22 @@ def correct_daily_summary(warehouse: Warehouse, feed: DataFrame) -> None:
         if BASIS_MARK not in tx.marks:
             raise ValueError("there is no daily summary to correct; build it first")
         basis = warehouse.snapshot(tx.marks[BASIS_MARK])
-        offered = materialise(current_versions(feed))
-        ids = offered.select("invoice_id")
-        applied = stored_matches(tx, SUMMARY_CORRECTIONS, ids)
-        originals = stored_matches(basis, NDS_INVOICE, ids)
-
-        def adjust() -> None:
-            known = applied.unionByName(originals, allowMissingColumns=True)
-            counted = materialise(current_versions(known))
-            added = summarise(current_versions(counted.unionByName(offered)), basis)
-            removed = summarise(counted, basis).withColumns({f: -F.col(f) for f in FIGURES})
-            fold(tx, DAILY_SUMMARY, added.unionByName(removed), _net_figures)
-
-        side_by_side(
-            tx.spark, adjust, lambda: fold(tx, SUMMARY_CORRECTIONS, offered, current_versions)
-        )
+        applied = tx.read(SUMMARY_CORRECTIONS)
+        known = applied.unionByName(basis.read(NDS_INVOICE), allowMissingColumns=True)
+        fresh = unseen(tx, current_versions(feed), "feed_id", SUMMARY_CORRECTIONS)
+        offered = tx.scan(SUMMARY_CORRECTIONS, tx.append(SUMMARY_CORRECTIONS, fresh))
+        changes = summarise(_replacements(known, offered), basis)
+        accumulate(tx, DAILY_SUMMARY, changes, keep=F.col("invoices") != 0)
 
     warehouse.transact(stage)
 
 
 def daily_summary_upkeep(spark: SparkSession, location: str) -> DataFrame:
     """The daily summary after the feed's corrections, with each group's count before them."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, NDS_INVOICE, NDS_PRODUCT)
+    warehouse = trial_warehouse(spark, location)
     build_daily_summary(warehouse)
     before = warehouse.read(DAILY_SUMMARY)
-    correct_daily_summary(warehouse, source.read(INVOICE_FEED))
+    correct_daily_summary(warehouse, warehouse.read(INVOICE_FEED))
     after = warehouse.read(DAILY_SUMMARY)
     same_group = [after[key].eqNullSafe(before[key]) for key in DAILY_SUMMARY.key]
     return after.join(before, same_group, "left").select(
@@ -100,7 +83,17 @@ def daily_summary_upkeep(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _net_figures(rows: DataFrame) -> DataFrame:
-    """Add up each group, and drop those in which nothing is left."""
-    sums = rows.groupBy(*DAILY_SUMMARY.key).agg(*(F.sum(name).alias(name) for name in FIGURES))
-    return sums.where(any_of(F.col(name) != 0 for name in FIGURES))
+def _replacements(known: DataFrame, offered: DataFrame) -> DataFrame:
+    """Offered versions that are newer than all known, with `sign` 1; those they oust, with -1."""
+
+    def signed(name: str, sign: int) -> Column:
+        return F.struct("feed_id", *COUNTED_COLUMNS, F.lit(sign).alias("sign")).alias(name)
+
+    ids = offered.select("invoice_id")
+    counted = current_versions(narrowed(known, ids).join(ids, "invoice_id", "left_semi"))
+    return (
+        offered.select("invoice_id", signed("new", 1))
+        .join(counted.select("invoice_id", signed("old", -1)), "invoice_id", "left")
+        .where(F.isnull("old.feed_id") | (F.col("old.feed_id") < F.col("new.feed_id")))
+        .select(F.inline(F.array("new", "old")))
+    )

@@ -11,22 +11,14 @@ from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, date_key, is
 from tillhouse.functions.tiers import TIERS, Tiers
 from tillhouse.plans.control import Outcome, run_job
 from tillhouse.session import side_by_side
-from tillhouse.sources.warehouse import (
-    Snapshot,
-    Transaction,
-    Warehouse,
-    open_tables,
-    trial_warehouse,
-)
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     DIM_BRANCH,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
-    HOLIDAYS,
     NDS_BRANCH,
     NDS_PRODUCT,
-    NORMALISED_LAYER,
     VALIDITY,
 )
 from tillhouse.views import customers_with_units, stacked, with_holiday_flag, with_line_name
@@ -66,8 +58,10 @@ def calendar_rows(
     return calendar.coalesce(1).sortWithinPartitions("date")
 
 
-def customer_rows(tables: Snapshot, tiers: Tiers = TIERS) -> DataFrame:
-    return customers_with_units(tables).withColumn("customer_category", tiers.category(F.col("ltv")))
+def customer_rows(tables: Snapshot, tiers: Tiers = TIERS, as_of: date | None = None) -> DataFrame:
+    """The customers, tiered by their lifetime units; with `as_of`, by those through that day."""
+    category = tiers.category(F.col("ltv"))
+    return customers_with_units(tables, as_of).withColumn("customer_category", category)
 
 
 def branch_rows(tables: Snapshot) -> DataFrame:
@@ -80,10 +74,10 @@ def product_rows(tables: Snapshot) -> DataFrame:
     return with_line_name(tables.read(NDS_PRODUCT), tables)
 
 
-def stage_dimensions(tx: Transaction, tiers: Tiers = TIERS) -> None:
+def stage_dimensions(tx: Transaction, tiers: Tiers = TIERS, as_of: date | None = None) -> None:
     side_by_side(
         tx.spark,
-        lambda: tx.replace(DIM_CUSTOMER, customer_rows(tx, tiers)),
+        lambda: tx.replace(DIM_CUSTOMER, customer_rows(tx, tiers, as_of)),
         lambda: tx.replace(DIM_BRANCH, branch_rows(tx)),
         lambda: tx.replace(DIM_PRODUCT, product_rows(tx)),
     )
@@ -107,26 +101,33 @@ def load_calendar(
 
 
 def load_dimensions(
-    warehouse: Warehouse, tiers: Tiers = TIERS, run_date: date | None = None
+    warehouse: Warehouse,
+    tiers: Tiers = TIERS,
+    *,
+    as_of: date | None = None,
+    run_date: date | None = None,
 ) -> Outcome:
     """Replace the three dimensions together. On failure none changes and the error is logged."""
-    return run_job(warehouse, "dimension load", lambda tx: stage_dimensions(tx, tiers), run_date)
+    return run_job(
+        warehouse, "dimension load", lambda tx: stage_dimensions(tx, tiers, as_of), run_date
+    )
 
 
 def calendar_dim_build(
     spark: SparkSession, location: str, first: date = CALENDAR_START, last: date = CALENDAR_END
 ) -> DataFrame:
     """The calendar dimension with its date key, ISO week fields, weekday and holiday flags."""
-    warehouse = trial_warehouse(open_tables(spark, location), HOLIDAYS)
+    warehouse = trial_warehouse(spark, location)
     load_calendar(warehouse, first, last)
     return warehouse.read(DIM_DATE)
 
 
 def dimension_load(spark: SparkSession, location: str) -> DataFrame:
     """The rows of the customer, branch and product dimensions after a load."""
-    warehouse = trial_warehouse(open_tables(spark, location), *NORMALISED_LAYER)
+    warehouse = trial_warehouse(spark, location)
     load_dimensions(warehouse).require()
-    return stacked(warehouse.snapshot(), "dimension", DIMENSIONS).select(
+    stored = warehouse.snapshot()
+    return stacked("dimension", {kind: stored.read(t) for kind, t in DIMENSIONS.items()}).select(
         "dimension",
         "id",
         "customer_type",

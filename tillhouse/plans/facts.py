@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import cogs, gross_income, tax_on, with_tax
 from tillhouse.operators.constraints import ConstraintError, find_orphans, require_key
-from tillhouse.operators.merge import insert_new, stored_matches, upsert
+from tillhouse.operators.lookup import lookup
+from tillhouse.operators.merge import insert_new, upsert
 from tillhouse.plans.control import LoadPlan, Mode
+from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.warehouse import Snapshot, Transaction
 from tillhouse.tables import (
     DIM_BRANCH,
@@ -21,7 +25,6 @@ from tillhouse.tables import (
     NDS_PRODUCT,
     PRICING,
 )
-from tillhouse.views import attach
 
 FACT_PARENTS = {
     "branch_id": DIM_BRANCH,
@@ -44,39 +47,57 @@ def fact_rows(invoices: DataFrame, tables: Snapshot) -> DataFrame:
         "total": with_tax(cogs()),
         "gross_income": gross_income(),
     }
-    return attach(invoices, tables, NDS_PRODUCT, *PRICING).withColumns(measures).to(FACT.schema)
+    return lookup(invoices, _prices(tables), "product_id").withColumns(measures).to(FACT.schema)
+
+
+def planned_facts(tables: Snapshot, plan: LoadPlan) -> tuple[DataFrame, bool]:
+    """Fact rows for the stored invoices that a plan takes, and whether they are grouped by month.
+
+    They are if the prices can be broadcast. The rows then reach the fact without a shuffle.
+    """
+    grouped = fits_broadcast(_prices(tables))
+    invoices = (tables.read_grouped if grouped else tables.read)(NDS_INVOICE, plan.months)
+    return fact_rows(invoices.where(plan.takes()), tables), grouped
 
 
-def stage_facts(tx: Transaction, plan: LoadPlan, invoices: DataFrame | None = None) -> None:
-    """Put the invoices that the plan takes into the fact; by default those of `nds_invoice`.
+def stage_facts(
+    tx: Transaction,
+    plan: LoadPlan,
+    invoices: DataFrame | None = None,
+    disjoint: Container[str] = (),
+) -> DataFrame:
+    """Put the invoices that the plan takes into the fact, and return the rows as written.
 
     A full load replaces the table, an incremental one adds the invoices not stored yet, and a
-    backfill adds or replaces. Invoices from elsewhere are checked for a sound key.
+    backfill adds or replaces. By default the invoices are those of `nds_invoice`; others are
+    checked for a sound key. `disjoint` names fact folders that are known to hold none of them.
     """
-    source = tx.read(NDS_INVOICE) if invoices is None else invoices
-    taken = source.where(plan.takes())
-    if invoices is not None:
+    if invoices is None:
+        rows, grouped = planned_facts(tx, plan)
+    else:
+        taken = invoices.where(plan.takes())
         require_key(FACT, taken)
-    rows = fact_rows(taken, tx)
+        rows, grouped = fact_rows(taken, tx), False
     if plan.mode is Mode.FULL:
-        tx.replace(FACT, rows)
-    elif plan.mode is Mode.INCREMENTAL:
-        insert_new(tx, FACT, rows)
-    else:
-        upsert(tx, FACT, rows)
+        return tx.scan(FACT, tx.replace(FACT, rows, grouped))
+    merge = insert_new if plan.mode is Mode.INCREMENTAL else upsert
+    return tx.scan(FACT, merge(tx, FACT, rows, grouped, disjoint))
 
 
-def stage_strict_append(tx: Transaction, invoices: DataFrame) -> None:
+def stage_strict_append(tx: Transaction, invoices: DataFrame) -> DataFrame:
     """Append all of the invoices; raise ConstraintError if an id is null, repeated or stored."""
     require_key(FACT, invoices)
-    clashes = stored_matches(tx, FACT, invoices.select("invoice_id"))
-    count, example = clashes.agg(F.count("*"), F.min("invoice_id")).first()
-    if count:
-        raise ConstraintError(f"{FACT.name}: {count} keys are stored already, such as {example!r}")
-    tx.append(FACT, fact_rows(invoices, tx))
+    clashes = tx.read(FACT).select("invoice_id").join(invoices, "invoice_id", "left_semi")
+    if clash := clashes.orderBy("invoice_id").first():
+        raise ConstraintError(f"{FACT.name}: invoice {clash.invoice_id!r} is stored already")
+    return tx.scan(FACT, tx.append(FACT, fact_rows(invoices, tx)))
 
 
 def fact_orphans(tables: Snapshot) -> DataFrame:
     """The fact's keys that lack a dimension or calendar row, and how many rows hold each."""
     parents = {key: tables.read(dim).select(*dim.key) for key, dim in FACT_PARENTS.items()}
     return find_orphans(tables.read(FACT), parents)
+
+
+def _prices(tables: Snapshot) -> DataFrame:
+    return tables.read(NDS_PRODUCT).select("product_id", *PRICING)

@@ -5,15 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_lines import split_fields, unquote
+from tillhouse.functions.csv_lines import split_fields, unescape
 from tillhouse.functions.rules import all_labels, breaks_check, first_label, is_missing
 from tillhouse.functions.text_forms import FORMS, typed_field
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import delete
+from tillhouse.operators.sequence import number_rows
+from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import read_lines
-from tillhouse.sources.scratch import measured
-from tillhouse.sources.warehouse import Transaction, Warehouse, open_tables, trial_warehouse
-from tillhouse.tables import EXPORT_LINES, EXPORT_SALES, RAW_INVOICES, REJECTED_LINES, SALE_FIELDS
+from tillhouse.sources.scratch import materialise, measured
+from tillhouse.sources.warehouse import (
+    Snapshot,
+    Transaction,
+    Warehouse,
+    open_tables,
+    trial_warehouse,
+)
+from tillhouse.tables import (
+    EXPORT_FILES,
+    EXPORT_LINES,
+    EXPORT_SALES,
+    RAW_INVOICES,
+    REJECTED_LINES,
+    SALE_FIELDS,
+)
+from tillhouse.views import highest_key
 
 # The header name, trimmed and in lower case, under which the tills export each field.
 HEADERS = {
@@ -33,6 +49,9 @@ HEADERS = {
 }
 OPTIONAL_FIELDS = ("invoice_date", "invoice_time", "payment", "rating")
 
+# The row id of a CSV line is its file's number times this, plus its line number.
+ROW_IDS_PER_FILE = 10**11
+
 
 def type_sales(texts: DataFrame) -> DataFrame:
     """Replace the text fields of exported sales by their values.
@@ -40,23 +59,20 @@ def type_sales(texts: DataFrame) -> DataFrame:
     Adds `unreadable`, the names of the fields that could not be read joined by commas, and
     `bad_text`, what those fields held.
     """
-    typed = texts.withColumns({"_sent": F.struct(*FORMS), **{f: typed_field(f) for f in SALE_FIELDS}})
-    failed = {name: (F.col(f"_sent.{name}") != "") & F.isnull(name) for name in FORMS}
-    entries = [
-        F.when(fails, F.create_map(F.lit(name), f"_sent.{name}")).otherwise(F.create_map())
-        for name, fails in failed.items()
-    ]
-    bad_text = F.when(F.col("unreadable") != "", F.map_concat(*entries))
-    judged = typed.withColumn("unreadable", all_labels(failed))
-    return judged.withColumn("bad_text", bad_text).drop("_sent")
+    sent = {f"_{name}": F.col(name) for name in FORMS}
+    typed = texts.withColumns(sent | {name: typed_field(name) for name in SALE_FIELDS})
+    failed = typed.withColumns({f"_{n}": F.when(F.isnull(n), F.col(f"_{n}")) for n in FORMS})
+    judged = failed.withColumn("unreadable", all_labels({n: F.col(f"_{n}") != "" for n in FORMS}))
+    bad_text = F.to_json(F.struct(*(F.col(f"_{name}").alias(name) for name in FORMS)))
+    return judged.withColumn("bad_text", F.when(F.col("unreadable") != "", bad_text)).drop(*sent)
 
 
 def bad_invoice_id() -> Column:
     return is_missing("invoice_id") | breaks_check("invoice_id")
 
 
-def sale_outcome() -> Column:
-    """'clean' for a typed sale that can be loaded on its own, else the first reason why not."""
+def sale_fault() -> Column:
+    """The first reason why a typed sale cannot be loaded on its own; null if there is none."""
     required = [name for name in SALE_FIELDS if name not in OPTIONAL_FIELDS]
     faults = {
         "unreadable": F.col("unreadable") != "",
@@ -64,12 +80,12 @@ def sale_outcome() -> Column:
         "incomplete": is_missing(*required),
         "bad_value": breaks_check("customer_type", "gender", "payment", "rating"),
     }
-    return first_label(faults, "clean")
+    return first_label(faults)
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file, the header's number of fields and the index of each known field (-1 if absent)."""
-    names = F.transform(split_fields(F.col("line_text")), lambda f: F.lower(F.trim(unquote(f))))
+    names = F.transform(split_fields(F.col("line_text")), lambda name: F.lower(F.trim(name)))
     headers = lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
     indexes = [
         (F.array_position("names", header) - 1).cast("int").alias(field)
@@ -86,14 +102,12 @@ def parse_export(lines: DataFrame) -> DataFrame:
     length is parsed by many tasks. `line_text` is kept for the lines that are not ok.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    split = lookup(data, measured(file_layouts(lines)), "file_name", spread="line_no").withColumn(
-        "_split", split_fields(F.col("line_text"))
-    )
+    described = lookup(data, measured(file_layouts(lines)), "file_name")
     fitting = F.when(F.array_size("_split") == F.col("_width"), F.col("_split"))
     texts = (
-        split.withColumn("_fields", fitting)
-        .withColumns({name: F.get("_fields", f"_index.{name}") for name in HEADERS})
-        .withColumns({name: unquote(F.col(name)) for name in HEADERS})
+        described.withColumn("_split", split_fields(F.col("line_text")))
+        .withColumn("_fields", fitting)
+        .withColumns({name: unescape(F.get("_fields", f"_index.{name}")) for name in HEADERS})
     )
     faults = {"malformed": F.isnull("_fields"), "unreadable": F.col("unreadable") != ""}
     judged = type_sales(texts).withColumn("status", first_label(faults, "ok"))
@@ -106,15 +120,26 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     A file that is sent again replaces its earlier lines.
     """
+    files = lines.select("file_name").distinct()
+
+    def store_lines(tx: Transaction) -> DataFrame:
+        if tx.has(EXPORT_FILES):
+            sent_again = materialise(files.join(tx.read(EXPORT_FILES), "file_name", "left_semi"))
+            if not sent_again.isEmpty():
+                delete(tx, EXPORT_SALES, sent_again)
+                delete(tx, REJECTED_LINES, sent_again)
 
-    def stage(tx: Transaction) -> DataFrame:
-        if tx.has(EXPORT_SALES):
-            files = measured(lines.select("file_name").distinct())
-            delete(tx, EXPORT_SALES, files)
-            delete(tx, REJECTED_LINES, files)
-        return tx.route(parse_export(lines), F.col("status") == "ok", EXPORT_SALES, REJECTED_LINES)
+        def number_files() -> None:
+            numbered = number_rows(files, ["file_name"], "file_no", highest_key(tx, EXPORT_FILES))
+            tx.append(EXPORT_FILES, numbered)
 
-    return warehouse.transact(stage).drop("line_text")
+        def parse() -> DataFrame:
+            is_ok = F.col("status") == "ok"
+            return tx.route(parse_export(lines), is_ok, EXPORT_SALES, REJECTED_LINES)
+
+        return side_by_side(tx.spark, parse, number_files)[0]
+
+    return warehouse.transact(store_lines).drop("line_text")
 
 
 def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -122,13 +147,31 @@ def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     return ingest_lines(warehouse, read_lines(warehouse.spark, folder))
 
 
+def ingested_sales(tables: Snapshot) -> DataFrame:
+    """The good CSV lines as typed sales for the loads, with row ids in order of arrival.
+
+    The lines of a file that was sent again get new ids, so that the loads judge them anew.
+    """
+    files = tables.read(EXPORT_FILES).groupBy("file_name").agg(F.max("file_no").alias("file_no"))
+    return lookup(tables.read(EXPORT_SALES), files, "file_name").select(
+        (F.col("file_no") * ROW_IDS_PER_FILE + F.col("line_no")).alias("row_id"),
+        *SALE_FIELDS,
+        F.lit("").alias("unreadable"),
+        F.lit(None).cast("string").alias("bad_text"),
+    )
+
+
+def raw_sales(tables: Snapshot) -> DataFrame:
+    """The records of `raw_invoices`, which arrive already split into fields, as typed sales."""
+    return type_sales(tables.read(RAW_INVOICES))
+
+
 def export_csv_ingest(spark: SparkSession, location: str) -> DataFrame:
     """The CSV files held in `export_lines` as one typed table, with a status for each line."""
-    source = open_tables(spark, location)
-    return ingest_lines(trial_warehouse(source), source.read(EXPORT_LINES))
+    warehouse = trial_warehouse(spark, location)
+    return ingest_lines(warehouse, warehouse.read(EXPORT_LINES))
 
 
 def raw_invoice_typing(spark: SparkSession, location: str) -> DataFrame:
     """Exported sales with typed columns and the names of the fields that could not be read."""
-    typed = type_sales(open_tables(spark, location).read(RAW_INVOICES))
-    return typed.select("row_id", *SALE_FIELDS, "unreadable")
+    return raw_sales(open_tables(spark, location)).select("row_id", *SALE_FIELDS, "unreadable")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED
@@ -16,36 +16,25 @@ from tillhouse.functions.rules import (
 from tillhouse.operators.lookup import lookup, lookup_each, narrowed
 from tillhouse.operators.merge import unseen, upsert
 from tillhouse.operators.versions import flag_duplicates
-from tillhouse.plans.ingest import bad_invoice_id, type_sales
-from tillhouse.plans.matching import (
-    CUSTOMER_TRAITS,
-    assign_branches,
-    assign_customers,
-    pick_product_per_price,
-)
+from tillhouse.plans.ingest import bad_invoice_id, raw_sales
+from tillhouse.plans.matching import attach_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.scratch import materialise, measured
-from tillhouse.sources.warehouse import (
-    Snapshot,
-    Transaction,
-    Warehouse,
-    open_tables,
-    trial_warehouse,
-)
+from tillhouse.sources.scratch import materialise
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     INVOICE_DETAILS,
     INVOICE_FEED,
     INVOICE_FIELDS,
+    INVOICE_KEYS,
     INVOICE_PARENTS,
-    LOADED_INVOICES,
-    LOADED_SALES,
     NDS_INVOICE,
-    NORMALISED_LAYER,
-    RAW_INVOICES,
     REJECTED_CORRECTIONS,
     REJECTED_INVOICES,
     REJECTED_SALES,
+    SCREENED_INVOICES,
+    SCREENED_SALES,
+    VALID_CORRECTIONS,
     Table,
 )
 from tillhouse.views import current_versions
@@ -54,51 +43,52 @@ from tillhouse.views import current_versions
 INVOICE_EXPORT = Table("invoice_export", NDS_INVOICE.schema)
 
 
-def attach_keys(sales: DataFrame, tables: Snapshot, seed: int = SEED) -> DataFrame:
-    """Add a customer, branch and product id to typed sales; null where nothing matches."""
-    picks = measured(pick_product_per_price(tables, seed).select("unit_price", "product_id"))
-    keyed = assign_customers(sales, tables, seed).drop("candidates")
-    keyed = assign_branches(keyed, tables, seed).drop("candidates")
-    return lookup(keyed, picks, "unit_price", spread="row_id")
+def is_loaded() -> Column:
+    return F.col("status") == "loaded"
+
+
+def screen_sales(tx: Transaction, sales: DataFrame, fault: Column) -> DataFrame:
+    """Journal sales with their `fault`, and return them with `status`.
 
+    That is the fault, or else 'duplicate' if the invoice is stored or on an earlier row without a
+    fault, or else 'loaded'.
+    """
+    added = tx.append(SCREENED_SALES, sales.withColumn("fault", fault))
+    journalled, stored = tx.scan(SCREENED_SALES, added), tx.read(NDS_INVOICE)
+    flagged = flag_duplicates(journalled, "invoice_id", "row_id", F.isnull("fault"), stored)
+    status = F.coalesce("fault", first_label({"duplicate": F.col("duplicate")}, "loaded"))
+    return flagged.withColumn("status", status).drop("fault", "duplicate")
 
-def judge_sales(sales: DataFrame, tables: Snapshot, seed: int = SEED) -> DataFrame:
-    """Add `status` to typed sales: 'loaded', with the three ids, or the first reason why not."""
+
+def stage_sales(tx: Transaction, sales: DataFrame, seed: int = SEED) -> DataFrame:
+    """The steps of `load_sales`."""
     faults = {
         # An invoice takes its margin from its product, so the exported one may be unreadable.
         "unreadable": ~F.col("unreadable").isin("", "gross_margin_percentage"),
         "bad_id": bad_invoice_id(),
         "constraint": is_missing("quantity") | breaks_check("payment", "rating"),
-        "no_match": is_missing(*INVOICE_PARENTS),
+        "no_match": is_missing(*INVOICE_KEYS),
     }
-    screened = materialise(attach_keys(sales, tables, seed).withColumn("fault", first_label(faults)))
-    stored = tables.read(NDS_INVOICE)
-    flagged = flag_duplicates(screened, "invoice_id", "row_id", F.isnull("fault"), stored)
-    status = F.coalesce("fault", first_label({"duplicate": F.col("duplicate")}, "loaded"))
-    ids = {key: F.when(status == "loaded", F.col(key)) for key in INVOICE_PARENTS}
-    return flagged.withColumns({"status": status, **ids}).drop("fault", "duplicate", "unreadable")
+    fresh = unseen(tx, sales, "row_id", SCREENED_SALES)
+    verdicts = screen_sales(tx, attach_keys(fresh, tx, seed), first_label(faults))
+    _append_or_quarantine(tx, verdicts, is_loaded(), REJECTED_SALES)
+    return verdicts.withColumns({key: F.when(is_loaded(), F.col(key)) for key in INVOICE_KEYS})
 
 
-def load_sales(warehouse: Warehouse, raw: DataFrame, seed: int = SEED) -> DataFrame:
-    """Append exported sales to `nds_invoice` and quarantine those that cannot go there.
+def load_sales(warehouse: Warehouse, sales: DataFrame, seed: int = SEED) -> DataFrame:
+    """Append typed sales to `nds_invoice` and quarantine those that cannot go there.
 
     Returns the rows with their status. A row_id that an earlier run judged is passed over, so a
     second run changes nothing; to retry a repaired sale, land it again.
     """
+    return warehouse.transact(lambda tx: stage_sales(tx, sales, seed))
 
-    def stage(tx: Transaction) -> DataFrame:
-        fresh = unseen(tx, raw, "row_id", LOADED_SALES, REJECTED_SALES)
-        loaded = F.col("status") == "loaded"
-        verdicts = judge_sales(type_sales(fresh), tx, seed)
-        written = tx.route(verdicts, loaded, LOADED_SALES, REJECTED_SALES)
-        tx.append(NDS_INVOICE, written.where(loaded))
-        return written
-
-    return warehouse.transact(stage)
 
+def check_feed(feed: DataFrame, tables: Snapshot, *journals: Table) -> DataFrame:
+    """The feed's rows with `reasons`: every rule of `nds_invoice` that the row breaks, or ''.
 
-def check_feed(feed: DataFrame, tables: Snapshot) -> DataFrame:
-    """The feed with `reasons`: every rule of `nds_invoice` that the row breaks, or ''."""
+    Redeliveries count once, and not at all if one of the journals holds the row already.
+    """
     parents = {
         key: tables.read(parent).select(key, F.lit(True).alias(f"_has_{key}"))
         for key, parent in INVOICE_PARENTS.items()
@@ -112,7 +102,8 @@ def check_feed(feed: DataFrame, tables: Snapshot) -> DataFrame:
         "payment": breaks_check("payment"),
         "rating": breaks_check("rating"),
     }
-    joined = lookup_each(feed, parents, spread="feed_id")
+    fresh = unseen(tables, feed.distinct(), "feed_id", *journals)
+    joined = lookup_each(fresh, parents, keys_from=feed)
     return joined.select(*feed.columns, all_labels(rules).alias("reasons"))
 
 
@@ -123,15 +114,15 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
 
     def stage(tx: Transaction) -> DataFrame:
-        fresh = unseen(tx, feed.distinct(), "feed_id", LOADED_INVOICES, REJECTED_INVOICES)
-        checked = materialise(check_feed(fresh, tx))
+        added = tx.append(SCREENED_INVOICES, check_feed(feed, tx, SCREENED_INVOICES))
         passes = F.col("reasons") == ""
-        flagged = flag_duplicates(checked, "invoice_id", "feed_id", passes, tx.read(NDS_INVOICE))
+        flagged = flag_duplicates(
+            tx.scan(SCREENED_INVOICES, added), "invoice_id", "feed_id", passes, tx.read(NDS_INVOICE)
+        )
         reasons = F.when(F.col("duplicate"), "duplicate").otherwise(F.col("reasons"))
         verdicts = flagged.withColumn("reasons", reasons).drop("duplicate")
-        written = tx.route(verdicts, passes, LOADED_INVOICES, REJECTED_INVOICES)
-        tx.append(NDS_INVOICE, written.where(passes))
-        return written.withColumn("accepted", passes)
+        _append_or_quarantine(tx, verdicts, passes, REJECTED_INVOICES)
+        return verdicts.withColumn("accepted", passes)
 
     return warehouse.transact(stage)
 
@@ -139,28 +130,27 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert each invoice's latest valid version into `nds_invoice`; quarantine invalid rows.
 
-    Returns (invoice_id, action) for those versions. One that equals the stored row is
-    'unchanged' and causes no rewrite.
+    Returns those versions with their `action`. One that equals the stored row is 'unchanged' and
+    causes no rewrite. Valid rows are journalled, so an older version that only arrives with a
+    later run does not undo a newer one.
     """
 
     def stage(tx: Transaction) -> DataFrame:
-        checked = materialise(check_feed(feed.distinct(), tx))
-        valid = checked.where(F.col("reasons") == "")
-
-        def merge_valid() -> DataFrame:
-            stored = narrowed(tx.read(NDS_INVOICE), valid.select("invoice_id"))
-            before = stored.select("invoice_id", F.struct(*INVOICE_DETAILS).alias("before"))
-            changed = differing_fields(INVOICE_DETAILS, "before") != ""
-            action = first_label({"inserted": F.isnull("before"), "updated": changed}, "unchanged")
-            compared = current_versions(valid).join(before, "invoice_id", "left")
-            winners = materialise(compared.select(*INVOICE_FIELDS, action.alias("action")))
-            upsert(tx, NDS_INVOICE, winners.where(F.col("action") != "unchanged"))
-            return winners.select("invoice_id", "action")
-
-        def quarantine() -> None:
-            upsert(tx, REJECTED_CORRECTIONS, checked.where(F.col("reasons") != ""))
-
-        return side_by_side(tx.spark, merge_valid, quarantine)[0]
+        journals, earlier = (VALID_CORRECTIONS, REJECTED_CORRECTIONS), tx.read(VALID_CORRECTIONS)
+        passes = F.col("reasons") == ""
+        valid = tx.route(check_feed(feed, tx, *journals), passes, *journals).where(passes)
+        ids = valid.select("invoice_id")
+        rivals = lookup(earlier, ids.distinct(), "invoice_id", "left_semi")
+        versions = current_versions(valid.drop("reasons").unionByName(rivals))
+
+        stored = narrowed(tx.read(NDS_INVOICE), ids)
+        before = stored.select("invoice_id", F.struct(*INVOICE_DETAILS).alias("before"))
+        changed = differing_fields(INVOICE_DETAILS, "before") != ""
+        action = first_label({"inserted": F.isnull("before"), "updated": changed}, "unchanged")
+        compared = versions.join(before, "invoice_id", "left")
+        winners = materialise(compared.select(*INVOICE_FIELDS, action.alias("action")))
+        upsert(tx, NDS_INVOICE, winners.where(F.col("action") != "unchanged"))
+        return winners
 
     return warehouse.transact(stage)
 
@@ -175,7 +165,7 @@ def export_invoices(warehouse: Warehouse) -> str:
     def stage(tx: Transaction) -> str:
         folder = tx.new_folder(INVOICE_EXPORT)
         write_csv(tx.read(NDS_INVOICE), folder)
-        tx.set_folders(INVOICE_EXPORT, [folder])
+        tx.swap(INVOICE_EXPORT, tx.folders(INVOICE_EXPORT), [folder])
         return folder
 
     return warehouse.transact(stage)
@@ -183,29 +173,37 @@ def export_invoices(warehouse: Warehouse) -> str:
 
 def nds_invoice_load(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """Each exported sale as a normalised invoice, or with the reason why it was not loaded."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, *NORMALISED_LAYER)
-    verdicts = load_sales(warehouse, source.read(RAW_INVOICES), seed)
+    warehouse = trial_warehouse(spark, location)
+    verdicts = load_sales(warehouse, raw_sales(warehouse.snapshot()), seed)
     return verdicts.select("row_id", "status", *INVOICE_FIELDS)
 
 
 def invoice_bulk_load(spark: SparkSession, location: str) -> DataFrame:
     """For each staged invoice, whether a bulk load accepts it and which rules it breaks."""
-    source = open_tables(spark, location)
-    verdicts = bulk_load(trial_warehouse(source, *NORMALISED_LAYER), source.read(INVOICE_FEED))
+    warehouse = trial_warehouse(spark, location)
+    verdicts = bulk_load(warehouse, warehouse.read(INVOICE_FEED))
     return verdicts.select("feed_id", "invoice_id", "accepted", "reasons")
 
 
 def nds_invoice_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The normalised invoices after the feed's late and corrected ones have been applied."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, *NORMALISED_LAYER)
-    actions = apply_feed(warehouse, source.read(INVOICE_FEED))
+    warehouse = trial_warehouse(spark, location)
+    actions = apply_feed(warehouse, warehouse.read(INVOICE_FEED)).select("invoice_id", "action")
     after = warehouse.read(NDS_INVOICE).join(actions, "invoice_id", "left")
     return after.fillna({"action": "kept"})
 
 
 def invoice_csv_export(spark: SparkSession, location: str) -> DataFrame:
     """The normalised invoices, written as CSV and read back."""
-    warehouse = trial_warehouse(open_tables(spark, location), NDS_INVOICE)
-    return read_csv(spark, export_invoices(warehouse), INVOICE_EXPORT.schema)
+    folder = export_invoices(trial_warehouse(spark, location))
+    return read_csv(spark, folder, INVOICE_EXPORT.schema)
+
+
+def _append_or_quarantine(
+    tx: Transaction, rows: DataFrame, accept: Column, quarantine: Table
+) -> None:
+    side_by_side(
+        tx.spark,
+        lambda: tx.append(NDS_INVOICE, rows.where(accept)),
+        lambda: tx.append(quarantine, rows.where(~accept)),
+    )

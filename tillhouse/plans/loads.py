@@ -6,13 +6,12 @@ separately.
 
 from __future__ import annotations
 
+from collections.abc import Container
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, date_key
-from tillhouse.operators.merge import with_actions
+from tillhouse.functions.dates import CALENDAR_END
 from tillhouse.plans.control import (
     LoadPlan,
     Mode,
@@ -26,50 +25,40 @@ from tillhouse.plans.control import (
     run_load,
 )
 from tillhouse.plans.dimensions import stage_missing_dimensions
-from tillhouse.plans.facts import fact_orphans, fact_rows, stage_facts, stage_strict_append
-from tillhouse.plans.mart import rebuild_mart, stage_mart_range
+from tillhouse.plans.facts import fact_orphans, stage_facts, stage_strict_append
+from tillhouse.plans.mart import stage_mart_range
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialise
-from tillhouse.sources.warehouse import (
-    Snapshot,
-    Transaction,
-    Warehouse,
-    open_tables,
-    trial_warehouse,
-)
-from tillhouse.tables import (
-    FACT,
-    FACT_ORPHANS,
-    HOLIDAYS,
-    INVOICE_FEED,
-    LOAD_LOG,
-    MART,
-    NDS_INVOICE,
-    NDS_PRODUCT,
-    NORMALISED_LAYER,
-)
-from tillhouse.views import corrected_invoices, current_versions
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillhouse.tables import FACT_ORPHANS, LOAD_LOG, NDS_INVOICE
 
 LOOKBACK_DAYS = 7
-STAR_SOURCES = (*NORMALISED_LAYER, HOLIDAYS)
 
 
 def stage_load(
-    tx: Transaction, plan: LoadPlan, invoices: DataFrame | None = None, with_mart: bool = True
-) -> None:
-    """Write a load's fact rows, then its mart rows. A full load also reports orphaned keys."""
+    tx: Transaction,
+    plan: LoadPlan,
+    invoices: DataFrame | None = None,
+    with_mart: bool = True,
+    disjoint: Container[str] = (),
+) -> DataFrame:
+    """Write a load's fact rows, which are returned, and then its mart rows.
+
+    A full load also stores the fact's keys that lack a dimension or calendar row.
+    """
     if not with_mart:
-        stage_facts(tx, plan, invoices)
-        return
-    side_by_side(
-        tx.spark, lambda: stage_facts(tx, plan, invoices), lambda: stage_missing_dimensions(tx)
+        return stage_facts(tx, plan, invoices, disjoint)
+    facts, _ = side_by_side(
+        tx.spark,
+        lambda: stage_facts(tx, plan, invoices, disjoint),
+        lambda: stage_missing_dimensions(tx),
     )
     steps = []
     if plan.has_days:
-        steps.append(lambda: stage_mart_range(tx, plan.start, plan.end))
+        steps.append(lambda: stage_mart_range(tx, plan.start, plan.end, disjoint=disjoint))
     if plan.mode is Mode.FULL:
         steps.append(lambda: tx.replace(FACT_ORPHANS, fact_orphans(tx)))
     side_by_side(tx.spark, *steps)
+    return facts
 
 
 def load_facts(
@@ -78,6 +67,7 @@ def load_facts(
     start: date | None = None,
     end: date | None = None,
     *,
+    through: date | None = None,
     invoices: DataFrame | None = None,
     with_mart: bool = True,
     run_date: date | None = None,
@@ -89,12 +79,16 @@ def load_facts(
     - `start` and `end`: a backfill, which merges that range by invoice and deletes nothing.
 
     One date alone raises RefusedLoad before anything is written.
+
+    Full and incremental loads end at the highest invoice date. A single mistyped year then moves
+    the mark far ahead, and later incremental loads find nothing to do. Pass today as `through` to
+    keep such dates out of the range.
     """
     choose_mode(initial, start, end)
 
     def decide(tables: Snapshot) -> LoadPlan:
         source = tables.read(NDS_INVOICE) if invoices is None else invoices
-        return plan_load(source, tables.read(LOAD_LOG), initial, start, end)
+        return plan_load(source, tables.read(LOAD_LOG), initial, start, end, through)
 
     return run_load(
         warehouse, decide, lambda tx, plan: stage_load(tx, plan, invoices, with_mart), run_date
@@ -105,6 +99,7 @@ def load_with_lookback(
     warehouse: Warehouse,
     days: int = LOOKBACK_DAYS,
     *,
+    through: date = CALENDAR_END,
     invoices: DataFrame | None = None,
     with_mart: bool = True,
     run_date: date | None = None,
@@ -115,7 +110,7 @@ def load_with_lookback(
 
     def decide(tables: Snapshot) -> LoadPlan:
         source = tables.read(NDS_INVOICE) if invoices is None else invoices
-        return plan_lookback(source, tables.read(LOAD_LOG), days)
+        return plan_lookback(source, tables.read(LOAD_LOG), days, through)
 
     return run_load(
         warehouse, decide, lambda tx, plan: stage_load(tx, plan, invoices, with_mart), run_date
@@ -147,98 +142,3 @@ def restore_star(warehouse: Warehouse, with_mart: bool = True) -> date | None:
         return mark
 
     return warehouse.transact(stage)
-
-
-def fully_loaded(source: Snapshot) -> Warehouse:
-    """A trial warehouse after a full load of the source's normalised layer."""
-    warehouse = trial_warehouse(source, *STAR_SOURCES)
-    load_facts(warehouse, initial="1").require()
-    return warehouse
-
-
-def fact_load_full(spark: SparkSession, location: str) -> DataFrame:
-    """The fact after an initial load: every invoice with cost, tax, total and gross income."""
-    return fully_loaded(open_tables(spark, location)).read(FACT)
-
-
-def fact_load_incremental(spark: SparkSession, location: str) -> DataFrame:
-    """The fact rows that the next daily load appends."""
-    warehouse = trial_warehouse(open_tables(spark, location), *STAR_SOURCES, LOAD_LOG)
-    restore_star(warehouse)
-    earlier = set(warehouse.snapshot().folders(FACT))
-    load_facts(warehouse).require()
-    after = warehouse.snapshot()
-    return after.scan(FACT, [folder for folder in after.folders(FACT) if folder not in earlier])
-
-
-def fact_load_backfill(
-    spark: SparkSession, location: str, start: date = date(2021, 7, 1), end: date = date(2021, 9, 30)
-) -> DataFrame:
-    """The fact after a backfill from the invoice feed, with what happened to each row."""
-    source = open_tables(spark, location)
-    warehouse, versions = side_by_side(
-        spark, lambda: fully_loaded(source), lambda: _versions_between(source, start, end)
-    )
-    before = warehouse.read(FACT)
-    load_facts(warehouse, start=start, end=end, invoices=versions).require()
-    return with_actions(warehouse.read(FACT), before, versions.select("invoice_id"))
-
-
-def fact_load_lookback(spark: SparkSession, location: str, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The fact rows that a load with lookback writes, given the feed's late and corrected ones."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, NDS_INVOICE, NDS_PRODUCT, LOAD_LOG)
-    mark, invoices = side_by_side(
-        spark,
-        lambda: restore_star(warehouse, with_mart=False),
-        lambda: corrected_invoices(source.read(NDS_INVOICE), source.read(INVOICE_FEED)),
-    )
-    before = warehouse.read(FACT)
-    outcome = load_with_lookback(warehouse, days, invoices=invoices, with_mart=False)
-    outcome.require()
-
-    merged = invoices.where(outcome.plan.takes()).select("invoice_id")
-    written = with_actions(warehouse.read(FACT), before, merged).where(F.col("action") != "kept")
-    reopened = F.lit(False) if mark is None else F.col("date_id") <= date_key(F.lit(mark))
-    return written.select(
-        "invoice_id", "action", "date_id", "quantity", "total", reopened.alias("reopened")
-    )
-
-
-def mart_full_refresh(spark: SparkSession, location: str) -> DataFrame:
-    """The sales mart, built whole from the fact, the dimensions and the calendar."""
-    warehouse = trial_warehouse(open_tables(spark, location), *STAR_SOURCES)
-    side_by_side(
-        spark,
-        lambda: load_facts(warehouse, initial="1", with_mart=False).require(),
-        lambda: warehouse.transact(stage_missing_dimensions),
-    )
-    rebuild_mart(warehouse)
-    return warehouse.read(MART)
-
-
-def mart_range_upsert(
-    spark: SparkSession,
-    location: str,
-    start: date = date(2021, 10, 1),
-    end: date = date(2021, 12, 31),
-) -> DataFrame:
-    """The mart after one date range of the feed is upserted, with what happened to each row."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, *STAR_SOURCES)
-
-    def fill(tx: Transaction) -> None:
-        stage_missing_dimensions(tx)
-        stage_mart_range(tx, CALENDAR_START, CALENDAR_END, fact_rows(tx.read(NDS_INVOICE), tx))
-
-    _, versions = side_by_side(
-        spark, lambda: warehouse.transact(fill), lambda: _versions_between(source, start, end)
-    )
-    before = warehouse.read(MART)
-    warehouse.transact(lambda tx: stage_mart_range(tx, start, end, fact_rows(versions, tx)))
-    return with_actions(warehouse.read(MART), before, versions.select("invoice_id"))
-
-
-def _versions_between(source: Snapshot, start: date, end: date) -> DataFrame:
-    versions = current_versions(source.read(INVOICE_FEED))
-    return materialise(versions.where(F.col("invoice_date").between(start, end)))

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, day_literal, month_numbers
 from tillhouse.operators.lookup import lookup, lookup_each
-from tillhouse.operators.merge import upsert
-from tillhouse.plans.dimensions import branch_rows, calendar_rows, customer_rows, product_rows
+from tillhouse.operators.merge import update, upsert
+from tillhouse.plans.dimensions import (
+    branch_rows,
+    calendar_rows,
+    customer_rows,
+    product_rows,
+    stage_missing_dimensions,
+)
 from tillhouse.plans.facts import fact_rows
-from tillhouse.sources.scratch import fits_broadcast, materialise, measured
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialise, measured
+from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillhouse.tables import (
     DAY_FIELDS,
@@ -45,9 +54,9 @@ class Star:
         }
 
     def mart_rows(self, facts: DataFrame) -> DataFrame:
-        """Fact rows that the calendar has no day for are left out; other unknown keys give nulls."""
-        described = lookup_each(facts, self.parents, spread="invoice_id")
-        dated = lookup(described, self.days, "date_id", "inner", spread="invoice_id", keys_from=facts)
+        """Fact rows without a day in the calendar are left out; other unknown keys give nulls."""
+        described = lookup_each(facts, self.parents)
+        dated = lookup(described, self.days, "date_id", "inner", keys_from=facts)
         return dated.select(*MART.columns)
 
     def joins_in_place(self) -> bool:
@@ -59,35 +68,46 @@ def mart_of(tables: Snapshot) -> DataFrame:
     """The stored mart or, where there is none, the same rows as a view of the normalised layer."""
     if tables.has(MART):
         return tables.read(MART)
-    builders = {
-        DIM_DATE: calendar_rows,
-        DIM_CUSTOMER: customer_rows,
-        DIM_PRODUCT: product_rows,
-        DIM_BRANCH: branch_rows,
+    dimensions = {
+        DIM_DATE: calendar_rows(tables),
+        DIM_CUSTOMER: customer_rows(tables),
+        DIM_PRODUCT: product_rows(tables),
+        DIM_BRANCH: branch_rows(tables),
     }
-    star = Star(lambda dimension: measured(builders[dimension](tables)))
+    sized = side_by_side(tables.spark, *(partial(measured, rows) for rows in dimensions.values()))
+    star = Star(dict(zip(dimensions, sized)).get)
     return star.mart_rows(fact_rows(tables.read(NDS_INVOICE), tables))
 
 
 def stage_mart_range(
-    tx: Transaction, start: date, end: date, facts: DataFrame | None = None
-) -> None:
-    """Upsert into the mart the fact rows dated from `start` through `end`; by default the stored."""
+    tx: Transaction,
+    start: date,
+    end: date,
+    facts: DataFrame | None = None,
+    disjoint: Container[str] = (),
+) -> DataFrame:
+    """Upsert into the mart the fact rows dated from `start` through `end`; by default the stored.
+
+    Returns the mart rows as written.
+    """
     star = Star(tx.read)
     source = tx.read(FACT, month_numbers(start, end)) if facts is None else facts
     first, last = (date_key(day_literal(day)) for day in (start, end))
-    in_range = source.where(F.col("date_id").between(first, last))
-    upsert(tx, MART, star.mart_rows(in_range), grouped=facts is None and star.joins_in_place())
+    rows = star.mart_rows(source.where(F.col("date_id").between(first, last)))
+    return tx.scan(MART, upsert(tx, MART, rows, facts is None and star.joins_in_place(), disjoint))
 
 
 def rebuild_mart(warehouse: Warehouse) -> int:
     """Replace the mart from the stored star, and return how many fact rows it leaves out."""
 
     def stage(tx: Transaction) -> int:
+        stage_missing_dimensions(tx)
         star, facts = Star(tx.read), tx.read(FACT)
-        tx.replace(MART, star.mart_rows(facts), grouped=star.joins_in_place())
-        left_out = lookup(facts, star.days, "date_id", "left_anti", spread="invoice_id")
-        tx.marks[LEFT_OUT_MARK] = left_out.count()
+        _, tx.marks[LEFT_OUT_MARK] = side_by_side(
+            tx.spark,
+            lambda: tx.replace(MART, star.mart_rows(facts), star.joins_in_place()),
+            lambda: lookup(facts, star.days, "date_id", "left_anti").count(),
+        )
         return tx.marks[LEFT_OUT_MARK]
 
     return warehouse.transact(stage)
@@ -101,18 +121,15 @@ def refresh_tiers(warehouse: Warehouse) -> DataFrame:
     """
 
     def stage(tx: Transaction) -> DataFrame:
-        mart = tx.read(MART)
         buyers = tx.read(FACT).select("invoice_id", "customer_id")
         tiers = attach(buyers, tx, DIM_CUSTOMER, "customer_category", how="inner")
-        old = mart.select("invoice_id", "date", F.col("customer_category").alias("old_category"))
+        stored = tx.read(MART).selectExpr("invoice_id", "date", "customer_category AS old_category")
         changes = materialise(
-            old.join(tiers.withColumnRenamed("customer_category", "new_category"), "invoice_id")
-            .where(~F.equal_null("old_category", "new_category"))
-            .select("invoice_id", "customer_id", "date", "old_category", "new_category")
+            stored.join(tiers, "invoice_id")
+            .where(~F.equal_null("old_category", "customer_category"))
+            .select("invoice_id", "customer_id", "date", "old_category", "customer_category")
         )
-        new = changes.select("invoice_id", F.col("new_category").alias("customer_category"))
-        rows = mart.drop("customer_category").join(new, "invoice_id")
-        upsert(tx, MART, rows, grouped=fits_broadcast(new))
-        return changes
+        update(tx, MART, changes.select("invoice_id", "customer_category"))
+        return changes.withColumnRenamed("customer_category", "new_category")
 
     return warehouse.transact(stage)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,27 +12,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import OPEN_END
 from tillhouse.functions.draws import SEED, draw
-from tillhouse.functions.rules import breaks_check, first_label, is_missing
-from tillhouse.functions.text_forms import typed_field
-from tillhouse.operators.constraints import require_key, require_values
+from tillhouse.functions.rules import breaks_check, is_missing
+from tillhouse.operators.constraints import require_constraints
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sequence import in_sequence
-from tillhouse.plans.ingest import type_sales
+from tillhouse.operators.sequence import number_rows
+from tillhouse.plans.ingest import raw_sales
 from tillhouse.plans.matching import CUSTOMER_TRAITS, products_with_lines
 from tillhouse.session import side_by_side
 from tillhouse.sources.frames import literal_rows
-from tillhouse.sources.scratch import materialise, measured
-from tillhouse.sources.warehouse import (
-    Snapshot,
-    Transaction,
-    Warehouse,
-    open_tables,
-    trial_warehouse,
-)
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     NDS_BRANCH,
     NDS_CUSTOMER,
-    NDS_INVOICE,
     NDS_PRODUCT,
     NDS_PRODUCT_LINE,
     PRICING,
@@ -40,167 +32,175 @@ from tillhouse.tables import (
     VALIDITY,
     Table,
 )
-from tillhouse.views import stacked
+from tillhouse.views import highest_key, stacked
 
 # Exports carry no customer id, so the first fill invents this many customers.
 INVENTED_CUSTOMERS = 50
 
-# The days from which the rows of the first fill are valid.
+# The days from which customers and products derived from sales are valid.
 CUSTOMERS_VALID_FROM = date(2018, 1, 1)
 PRODUCTS_VALID_FROM = date(2019, 1, 1)
 
-# The export's columns that identify each entity. Products come before the lines they contain.
-NATURAL_KEYS = {
-    "branch": ["branch_name", "branch_city"],
-    "customer": CUSTOMER_TRAITS,
-    "product": ["product_line", *PRICING],
-    "product_line": ["product_line"],
-}
-ENTITY_TABLES = {
-    "branch": NDS_BRANCH,
-    "customer": NDS_CUSTOMER,
-    "product": NDS_PRODUCT,
-    "product_line": NDS_PRODUCT_LINE,
-}
-
-
-def number_entities(sales: DataFrame) -> DataFrame:
-    """Every complete natural key in typed sales, with its `entity` and `position`.
-
-    Positions follow the order of first appearance. All four entities come from one pass.
+# The export's columns that identify a product.
+PRODUCT_TRAITS = ["product_line", *PRICING]
+
+
+def first_mentions(sales: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Each complete combination of the `traits` in typed sales, with its `first_row_id`."""
+    # Tested inside the aggregate, as a filter on the traits would have their text parsed twice.
+    first = F.min(F.when(~is_missing(*traits), F.col("row_id")))
+    return sales.groupBy(*traits).agg(first.alias("first_row_id")).dropna(subset="first_row_id")
+
+
+def new_entities(sales: DataFrame, known: DataFrame, tables: Snapshot, table: Table) -> DataFrame:
+    """The values of `known`'s columns that the sales mention and `known` lacks.
+
+    They get the table's next surrogate keys, in order of first appearance.
     """
-    columns = list(dict.fromkeys(column for key in NATURAL_KEYS.values() for column in key))
-    firsts = sales.groupingSets(list(NATURAL_KEYS.values()), *columns).agg(
-        F.min("row_id").alias("first_row_id"),
-        first_label({e: F.grouping(key[-1]) == 0 for e, key in NATURAL_KEYS.items()}).alias("entity"),
-    )
-    complete = first_label({entity: ~is_missing(*key) for entity, key in NATURAL_KEYS.items()})
-    usable = firsts.where((F.col("entity") == complete) & ~breaks_check(*CUSTOMER_TRAITS))
-    return materialise(in_sequence(usable, ["first_row_id"], ["entity"]))
+    traits = known.columns
+    unknown = first_mentions(sales, traits).join(known.distinct(), traits, "left_anti")
+    return number_rows(unknown, ["first_row_id"], table.key[0], highest_key(tables, table))
 
 
-def invent_customers(
-    spark: SparkSession, kinds: list[tuple[str, str]], count: int, seed: int = SEED
-) -> DataFrame:
-    """`count` customers, each of a (type, gender) drawn from `kinds`.
+def new_customers(sales: DataFrame, tables: Snapshot, count: int, seed: int = SEED) -> DataFrame:
+    """A customer for each valid (type, gender) that the sales mention and no customer has.
 
-    The first ones take every kind once, in random order, so that no sale lacks a customer.
+    A first fill goes on up to `count` customers, each of one of these kinds at random.
     """
-    shuffled = random.Random(seed).sample(sorted(kinds), len(kinds))
-    numbered = [(number, *kind) for number, kind in enumerate(shuffled)]
-    choices = literal_rows(spark, numbered, "kind bigint, customer_type string, gender string")
+    stored = tables.read(NDS_CUSTOMER).select(*CUSTOMER_TRAITS).distinct()
+    valid = sales.select(*CUSTOMER_TRAITS).dropna().where(~breaks_check(*CUSTOMER_TRAITS))
+    # The checks on type and gender allow four kinds at most.
+    kinds = sorted(valid.distinct().join(stored, CUSTOMER_TRAITS, "left_anti").collect())
+    random.Random(seed).shuffle(kinds)
+    choices = literal_rows(
+        tables.spark,
+        [(number, *kind) for number, kind in enumerate(kinds)],
+        "kind bigint, customer_type string, gender string",
+    )
+
+    after = highest_key(tables, NDS_CUSTOMER)
     drawn = F.pmod(draw("customer kind", seed, "id"), F.lit(max(len(kinds), 1)))
-    kind = F.when(F.col("id") <= len(kinds), F.col("id") - 1).otherwise(drawn)
-    customers = spark.range(1, count + 1).select(F.col("id").alias("customer_id"), kind.alias("kind"))
-    return lookup(customers, choices, "kind", "inner").withColumns(_valid_from(CUSTOMERS_VALID_FROM))
+    customers = tables.spark.range(max(len(kinds), 0 if after else count), numPartitions=1).select(
+        (F.col("id") + after + 1).alias("customer_id"),
+        F.when(F.col("id") < len(kinds), F.col("id")).otherwise(drawn).alias("kind"),
+    )
+    return customers.join(F.broadcast(choices), "kind").withColumns(_valid(CUSTOMERS_VALID_FROM))
 
 
-def derive_master_data(
-    sales: DataFrame, customers: int = INVENTED_CUSTOMERS, seed: int = SEED
-) -> dict[Table, DataFrame]:
-    """The rows of the four master tables, with surrogate keys counted from 1."""
-    entities = number_entities(sales)
+def known_products(tables: Snapshot) -> DataFrame:
+    """The stored products by their PRODUCT_TRAITS, with the lowest id where several are alike."""
+    return (
+        products_with_lines(tables)
+        .groupBy(F.col("product_line_name").alias("product_line"), *PRICING)
+        .agg(F.min("product_id").alias("product_id"))
+    )
 
-    def rows_of(entity: str) -> DataFrame:
-        rows = entities.where(F.col("entity") == entity)
-        return rows.select(F.col("position").alias(f"{entity}_id"), *NATURAL_KEYS[entity])
 
-    # The checks on type and gender allow four kinds of customer at most.
-    kinds = [tuple(kind) for kind in rows_of("customer").select(*CUSTOMER_TRAITS).collect()]
-    lines = measured(rows_of("product_line"))
-    products = lookup(rows_of("product"), lines, "product_line", spread="product_id")
+def derive_master_data(
+    sales: DataFrame, tables: Snapshot, customers: int = INVENTED_CUSTOMERS, seed: int = SEED
+) -> dict[Table, DataFrame]:
+    """The rows that the four master tables lack for the typed sales."""
+    stored_branches = tables.read(NDS_BRANCH).select("branch_name", "branch_city")
+    stored_lines = tables.read(NDS_PRODUCT_LINE).toDF("product_line_id", "product_line")
+    branches, people, lines, products = side_by_side(
+        tables.spark,
+        lambda: new_entities(sales, stored_branches, tables, NDS_BRANCH),
+        lambda: new_customers(sales, tables, customers, seed),
+        lambda: new_entities(sales, stored_lines.select("product_line"), tables, NDS_PRODUCT_LINE),
+        lambda: new_entities(sales, known_products(tables).drop("product_id"), tables, NDS_PRODUCT),
+    )
+    line_ids = (
+        stored_lines.unionByName(lines.drop("first_row_id"))
+        .groupBy("product_line")
+        .agg(F.min("product_line_id").alias("product_line_id"))
+    )
+    products = lookup(products, line_ids, "product_line")
     return {
-        NDS_BRANCH: rows_of("branch"),
-        NDS_CUSTOMER: invent_customers(sales.sparkSession, kinds, customers, seed),
+        NDS_BRANCH: branches,
+        NDS_CUSTOMER: people,
         NDS_PRODUCT_LINE: lines.withColumnRenamed("product_line", "product_line_name"),
-        NDS_PRODUCT: products.withColumns(_valid_from(PRODUCTS_VALID_FROM)),
+        NDS_PRODUCT: products.withColumns(_valid(PRODUCTS_VALID_FROM)),
     }
 
 
-def stage_master_data(tx: Transaction, master_data: dict[Table, DataFrame]) -> None:
-    """Check each table's key, required columns and domains, then replace it."""
+def stage_master_data(
+    tx: Transaction, sales: DataFrame, customers: int = INVENTED_CUSTOMERS, seed: int = SEED
+) -> dict[Table, DataFrame]:
+    """Check and append the rows that the master tables lack, and return them as written."""
 
-    def store(table: Table, rows: DataFrame) -> None:
-        require_key(table, rows)
-        require_values(table, rows)
-        tx.replace(table, rows)
+    def store(table: Table, rows: DataFrame) -> tuple[Table, DataFrame]:
+        require_constraints(table, rows)
+        return table, tx.scan(table, tx.append(table, rows))
 
-    side_by_side(tx.spark, *(partial(store, *entry) for entry in master_data.items()))
+    additions = derive_master_data(sales, tx, customers, seed)
+    return dict(side_by_side(tx.spark, *(partial(store, *entry) for entry in additions.items())))
 
 
 def load_master_data(
-    warehouse: Warehouse, raw: DataFrame, customers: int = INVENTED_CUSTOMERS, seed: int = SEED
-) -> None:
-    """First fill of the four master tables from exported sales, in one commit."""
-
-    def stage(tx: Transaction) -> None:
-        if tx.folders(NDS_INVOICE):
-            raise ValueError("stored invoices refer to the keys that a first fill would replace")
-        stage_master_data(tx, derive_master_data(type_sales(raw), customers, seed))
+    warehouse: Warehouse, sales: DataFrame, customers: int = INVENTED_CUSTOMERS, seed: int = SEED
+) -> DataFrame:
+    """Fill or extend the four master tables from typed sales in one commit; return the new rows.
 
-    warehouse.transact(stage)
+    Stored rows keep their keys, so sales that are sent again add nothing.
+    """
+    added = warehouse.transact(lambda tx: stage_master_data(tx, sales, customers, seed))
+    entities = {table.name.removeprefix("nds_"): rows for table, rows in added.items()}
+    return stacked("entity", entities).select(
+        "entity",
+        "id",
+        "branch_name",
+        "branch_city",
+        "product_line_name",
+        "product_line_id",
+        *PRICING,
+        *CUSTOMER_TRAITS,
+        *VALIDITY,
+    )
 
 
-def new_product_keys(tables: Snapshot, raw: DataFrame) -> DataFrame:
-    """Rows of the key map for the export's products that it lacks.
+def new_product_keys(sales: DataFrame, tables: Snapshot) -> DataFrame:
+    """Rows of the key map for those products of the typed sales that it lacks.
 
     A product that `nds_product` knows gets its lowest id there. The others are numbered in order
     of first appearance, without gaps, on from the highest key in use.
     """
-    key = list(PRODUCT_KEYS.key)
-    # Texts are reduced before they are parsed, as a product recurs in many sales.
-    spellings = raw.groupBy(*key).agg(F.min("row_id").alias("row_id"))
-    products = (
-        spellings.select("row_id", *map(typed_field, key))
-        .dropna()
-        .groupBy(*key)
-        .agg(F.min("row_id").alias("first_row_id"))
+    unmapped = (
+        first_mentions(sales, PRODUCT_TRAITS)
+        .join(tables.read(PRODUCT_KEYS), PRODUCT_TRAITS, "left_anti")
+        .join(known_products(tables), PRODUCT_TRAITS, "left")
     )
-    known = (
-        products_with_lines(tables)
-        .groupBy(F.col("product_line_name").alias("product_line"), *PRICING)
-        .agg(F.min("product_id").alias("product_id"))
+    highest = highest_key(tables, NDS_PRODUCT)
+    if tables.folders(PRODUCT_KEYS):
+        highest = max(highest, highest_key(tables, PRODUCT_KEYS, "product_id"))
+    new_ones_first = [F.isnotnull("product_id"), "first_row_id"]
+    return number_rows(unmapped, new_ones_first, "next_id", highest).withColumns(
+        {"is_new": F.isnull("product_id"), "product_id": F.coalesce("product_id", "next_id")}
     )
-    key_map = tables.read(PRODUCT_KEYS)
-    unmapped = products.join(key_map, key, "left_anti").join(known, key, "left")
-    flagged = unmapped.withColumn("is_new", F.isnull("product_id"))
-
-    used = tables.read(NDS_PRODUCT).select("product_id").union(key_map.select("product_id"))
-    highest = used.select(F.zeroifnull(F.max("product_id"))).scalar()
-    numbered = in_sequence(flagged, ["first_row_id"], ["is_new"])
-    return numbered.withColumn("product_id", F.coalesce("product_id", highest + F.col("position")))
 
 
-def assign_product_keys(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Extend the stored key map by the export's products. Keys once given never change."""
-    warehouse.transact(lambda tx: tx.append(PRODUCT_KEYS, new_product_keys(tx, raw)))
+def assign_product_keys(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Extend the stored key map by the products of typed sales. Keys once given never change."""
+    warehouse.transact(lambda tx: tx.append(PRODUCT_KEYS, new_product_keys(sales, tx)))
 
 
 def nds_reference_load(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """The branches, lines, products and customers that a first fill from the export creates."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source)
-    load_master_data(warehouse, source.read(RAW_INVOICES), seed=seed)
-    return stacked(warehouse.snapshot(), "entity", ENTITY_TABLES).select(
-        "entity",
-        "id",
-        "branch_name",
-        "branch_city",
-        "product_line_name",
-        "product_line_id",
-        *PRICING,
-        *CUSTOMER_TRAITS,
-        *VALIDITY,
-    )
+    warehouse = trial_warehouse(spark, location, RAW_INVOICES)
+    return load_master_data(warehouse, raw_sales(warehouse.snapshot()), seed=seed)
+
+
+def master_data_extension(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
+    """The branches, lines, products and customers that the export adds to the stored ones."""
+    warehouse = trial_warehouse(spark, location)
+    return load_master_data(warehouse, raw_sales(warehouse.snapshot()), seed=seed)
 
 
 def product_key_assignment(spark: SparkSession, location: str) -> DataFrame:
     """The surrogate key of every product in the export, and whether it is a new one."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, NDS_PRODUCT, NDS_PRODUCT_LINE, PRODUCT_KEYS)
-    assign_product_keys(warehouse, source.read(RAW_INVOICES))
+    warehouse = trial_warehouse(spark, location)
+    assign_product_keys(warehouse, raw_sales(warehouse.snapshot()))
     return warehouse.read(PRODUCT_KEYS)
 
 
-def _valid_from(day: date) -> dict[str, Column]:
-    return {"effective_from": F.lit(day), "effective_to": F.lit(OPEN_END)}
+def _valid(since: date) -> dict[str, Column]:
+    return {"effective_from": F.lit(since), "effective_to": F.lit(OPEN_END)}

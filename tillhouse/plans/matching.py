@@ -9,7 +9,8 @@ from tillhouse.functions.draws import SEED, draw
 from tillhouse.functions.rules import first_label
 from tillhouse.functions.text_forms import typed_field
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sampling import assign_at_random
+from tillhouse.operators.sampling import Pools
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialise, measured
 from tillhouse.sources.warehouse import Snapshot, open_tables
 from tillhouse.tables import NDS_BRANCH, NDS_CUSTOMER, NDS_PRODUCT, NDS_PRODUCT_LINE, RAW_INVOICES
@@ -41,16 +42,26 @@ def pick_product_per_price(tables: Snapshot, seed: int = SEED) -> DataFrame:
     )
 
 
-def assign_customers(sales: DataFrame, tables: Snapshot, seed: int = SEED) -> DataFrame:
-    """Add `candidates` and `customer_id`, drawn from the customers of equal type and gender."""
-    customers = tables.read(NDS_CUSTOMER)
-    return assign_at_random(sales, customers, CUSTOMER_TRAITS, "customer_id", "row_id", seed)
+def customer_pools(tables: Snapshot) -> Pools:
+    return Pools(tables.read(NDS_CUSTOMER), CUSTOMER_TRAITS, "customer_id")
 
 
-def assign_branches(sales: DataFrame, tables: Snapshot, seed: int = SEED) -> DataFrame:
-    """Add `candidates` and `branch_id`, drawn from the branches of equal name."""
-    branches = tables.read(NDS_BRANCH)
-    return assign_at_random(sales, branches, ["branch_name"], "branch_id", "row_id", seed)
+def attach_keys(sales: DataFrame, tables: Snapshot, seed: int = SEED) -> DataFrame:
+    """Add a product, customer and branch id to typed sales; null where nothing matches.
+
+    The product is the one picked for the sale's price. The customer is drawn from those of equal
+    type and gender, and the branch from those of equal name.
+    """
+    products, *pools = side_by_side(
+        tables.spark,
+        lambda: measured(pick_product_per_price(tables, seed).select("unit_price", "product_id")),
+        lambda: customer_pools(tables),
+        lambda: Pools(tables.read(NDS_BRANCH), ["branch_name"], "branch_id"),
+    )
+    keyed = lookup(sales, products, "unit_price")
+    for pool in pools:
+        keyed = pool.assign(keyed, "row_id", seed, keys_from=sales).drop("candidates")
+    return keyed
 
 
 def match_products(sales: DataFrame, tables: Snapshot) -> DataFrame:
@@ -72,8 +83,8 @@ def match_products(sales: DataFrame, tables: Snapshot) -> DataFrame:
     exact = by_line.select("product_line", "unit_price", match.alias("line_and_price"))
     loose = measured(by_price.select("unit_price", match.alias("price_only")))
 
-    joined = lookup(sales, exact, ["product_line", "unit_price"], spread="row_id")
-    joined = lookup(joined, loose, "unit_price", spread="row_id", keys_from=sales)
+    joined = lookup(sales, exact, ["product_line", "unit_price"])
+    joined = lookup(joined, loose, "unit_price", keys_from=sales)
     kinds = ("line_and_price", "price_only")
     best = F.coalesce(*kinds)
     return joined.select(
@@ -103,4 +114,4 @@ def customer_random_assignment(spark: SparkSession, location: str, seed: int = S
     """Anonymous exported sales, spread evenly over the customers of the same type and gender."""
     tables = open_tables(spark, location)
     sales = tables.read(RAW_INVOICES).select("row_id", *CUSTOMER_TRAITS)
-    return assign_customers(sales, tables, seed)
+    return customer_pools(tables).assign(sales, "row_id", seed)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_of, month_start
 from tillhouse.functions.money import ratio, revenue
-from tillhouse.functions.rules import any_of, first_label
+from tillhouse.functions.rules import any_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.mart import mart_of
 from tillhouse.sources.frames import literal_rows
@@ -19,11 +19,13 @@ from tillhouse.tables import AMOUNT_SUM, INCOME_SUM, NDS_CUSTOMER, NDS_INVOICE,
 from tillhouse.views import attach
 
 # Each chart's axis and, if it has one, the column that splits it into series.
-CHARTS = {
+CHARTS_OVER_TIME = {
     "headline": (),
     "monthly_sales": ("calendar_month",),
     "sales_by_weekday": ("day", "holiday"),
     "sales_by_hour": ("hour",),
+}
+CHARTS_BY_ATTRIBUTE = {
     "sales_by_branch": ("branch_city", "branch_name"),
     "sales_by_product_line": ("product_line_name", "customer_gender"),
     "sales_by_payment": ("payment",),
@@ -32,30 +34,36 @@ CHARTS = {
 
 
 def chart_extracts(mart: DataFrame) -> DataFrame:
-    """The points of all CHARTS as (chart, label, series, figures), from one pass over the mart."""
-    axes = [column for columns in CHARTS.values() for column in columns]
-    chart = first_label(
-        {name: F.grouping(columns[0]) == 0 for name, columns in CHARTS.items() if columns},
-        "headline",
-    )
-    points = (
+    """The points of all charts as (chart, label, series, figures), from one pass over the mart.
+
+    A sale is added to one cell for each of the two families of charts. The charts are then summed
+    from those cells, so their number does not multiply the work per sale.
+    """
+    families = (CHARTS_OVER_TIME, CHARTS_BY_ATTRIBUTE)
+    times, attributes = ([c for axes in charts.values() for c in axes] for charts in families)
+    sums = [F.sum(c).alias(c) for c in ("quantity", "total", "gross_income", "rating")]
+    cells = (
         mart.withColumns({"calendar_month": month_start("date"), "hour": hour_of("time")})
-        .groupingSets([list(columns) for columns in CHARTS.values()], *axes)
+        .groupingSets([times, attributes], *times, *attributes)
         .agg(
-            chart.alias("chart"),
+            (F.grouping(times[0]) == 0).alias("over_time"),
             F.count("*").alias("invoices"),
+            F.count("rating").alias("rated"),
+            *sums,
+        )
+    )
+    points = F.when(F.col("over_time"), _points(families[0])).otherwise(_points(families[1]))
+    return (
+        cells.select("*", F.inline(points))
+        .groupBy("chart", "label", "series")
+        .agg(
+            F.sum("invoices").alias("invoices"),
             F.sum("quantity").alias("units"),
             F.sum("total").cast(AMOUNT_SUM).alias("total"),
             F.sum("gross_income").cast(INCOME_SUM).alias("gross_income"),
-            F.avg(F.col("rating").cast("double")).alias("avg_rating"),
+            ratio(F.sum("rating"), F.sum("rated")).alias("avg_rating"),
         )
     )
-    label, series = (
-        F.coalesce(*(F.col(c[place]).cast("string") for c in CHARTS.values() if len(c) > place))
-        for place in (0, 1)
-    )
-    figures = ("invoices", "units", "total", "gross_income", "avg_rating")
-    return points.select("chart", label.alias("label"), series.alias("series"), *figures)
 
 
 def dashboard_chart_extracts(spark: SparkSession, location: str) -> DataFrame:
@@ -79,8 +87,9 @@ def dashboard_filtered_kpis(
         "year_before": day.between(F.add_months(F.lit(start), -12), F.add_months(F.lit(end), -12)),
     }
     customers = tables.read(NDS_CUSTOMER).where(F.col("customer_type") == customer_type)
-    paid = tables.read(NDS_INVOICE).where(F.col("payment").isin(*payments) & any_of(periods.values()))
-    chosen = lookup(paid, customers.select("customer_id"), "customer_id", "inner", spread="invoice_id")
+    selected = F.col("payment").isin(*payments) & any_of(periods.values())
+    paid = tables.read(NDS_INVOICE).where(selected)
+    chosen = lookup(paid, customers.select("customer_id"), "customer_id", "inner")
 
     # A period longer than a year overlaps its predecessor, and a sale then counts in both.
     labels = F.array(*(F.when(within, name) for name, within in periods.items()))
@@ -101,3 +110,12 @@ def dashboard_filtered_kpis(
     )
     both = literal_rows(spark, [(name,) for name in periods], "period string")
     return both.join(figures, "period", "left").fillna(0, ["invoices", "buyers", "branches"])
+
+
+def _points(charts: Mapping[str, Sequence[str]]) -> Column:
+    """The (chart, label, series) to which a cell contributes in each of the charts."""
+
+    def point(chart: str, label: str = "NULL", series: str = "NULL") -> Column:
+        return F.expr(f"struct('{chart}' chart, string({label}) label, string({series}) series)")
+
+    return F.array(*(point(chart, *axes) for chart, axes in charts.items()))

@@ -10,7 +10,7 @@ from tillhouse.functions.draws import SEED
 from tillhouse.functions.money import cogs, with_tax
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.sources.warehouse import Snapshot, Warehouse, open_tables, trial_warehouse
-from tillhouse.tables import AMOUNT, BUYER_SKETCHES, COST, NDS_BRANCH, NDS_INVOICE
+from tillhouse.tables import AMOUNT, BUYER_SKETCHES, COST, NDS_INVOICE
 from tillhouse.views import priced_sales, sales, with_city, with_line_name
 
 # 2**14 registers give a standard error of 0.8% in 8 KB.
@@ -56,7 +56,7 @@ def roll_up_buyers(sketches: DataFrame) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct buyers by city and month, by city, by month and for the whole chain."""
-    warehouse = trial_warehouse(open_tables(spark, location), NDS_INVOICE, NDS_BRANCH)
+    warehouse = trial_warehouse(spark, location)
     store_buyer_sketches(warehouse)
     return roll_up_buyers(warehouse.read(BUYER_SKETCHES))
 
@@ -94,9 +94,9 @@ def frequent_products(spark: SparkSession, location: str, one_in: int = 200) ->
         .agg(F.count("*").alias("invoices"))
     )
     # One row per year of the calendar.
-    years = F.broadcast(counts.groupBy("calendar_year").agg(F.sum("invoices").alias("year_invoices")))
+    years = counts.groupBy("calendar_year").agg(F.sum("invoices").alias("year_invoices"))
     frequent = F.col("invoices") * one_in >= F.col("year_invoices")
-    return counts.join(years, "calendar_year").where(frequent)
+    return counts.join(F.broadcast(years), "calendar_year").where(frequent)
 
 
 def stratified_invoice_sample(

@@ -30,9 +30,9 @@ def branch_monthly_statement(spark: SparkSession, location: str) -> DataFrame:
         )
     )
     this_year = Window.partitionBy("branch_id", F.year("month")).orderBy("month")
-    a_year_ago = Window.partitionBy("branch_id").orderBy(month_index("month")).rangeBetween(-12, -12)
+    by_month = Window.partitionBy("branch_id").orderBy(month_index("month"))
     statement = attach(months, tables, NDS_BRANCH, "branch_name", "branch_city").withColumn(
-        "total_year_before", F.max("total").over(a_year_ago)
+        "total_year_before", F.max("total").over(by_month.rangeBetween(-12, -12))
     )
     return statement.select(
         "branch_id",

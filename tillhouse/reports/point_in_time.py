@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
@@ -12,25 +12,20 @@ from tillhouse.functions.money import cogs, ratio, revenue, with_tax
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.plans.history import CUSTOMERS, PRODUCTS
 from tillhouse.sources.warehouse import open_tables
-from tillhouse.tables import (
-    AMOUNT,
-    NDS_CUSTOMER,
-    NDS_INVOICE,
-    NDS_PRODUCT,
-    PRICING,
-    PRODUCT_UPDATES,
-    VALIDITY,
-)
-from tillhouse.views import attach, priced_sales, with_line_name
+from tillhouse.tables import AMOUNT, NDS_INVOICE, NDS_PRODUCT, PRICING, PRODUCT_UPDATES, VALIDITY
+from tillhouse.views import priced_sales, sales, with_line_name
 
 
 def invoice_price_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Every invoice at the price valid on its date, and the difference from the stored price."""
     tables = open_tables(spark, location)
-    price = F.col("unit_price").alias("price_as_of")
-    prices = PRODUCTS.versions(tables).select("product_id", *VALIDITY, price)
-    invoices = attach(tables.read(NDS_INVOICE), tables, NDS_PRODUCT, "unit_price")
-    priced = join_as_of(invoices, prices, "product_id", "invoice_date", spread="invoice_id").select(
+    prices = PRODUCTS.versions(tables, stored_price="unit_price").selectExpr(
+        "product_id", *VALIDITY, "unit_price AS price_as_of", "stored_price AS unit_price"
+    )
+    joined = join_as_of(
+        tables.read(NDS_INVOICE), prices, "product_id", "invoice_date", timeless=["unit_price"]
+    )
+    priced = joined.select(
         "invoice_id",
         "product_id",
         "invoice_date",
@@ -45,28 +40,29 @@ def invoice_price_as_of(spark: SparkSession, location: str) -> DataFrame:
 def sales_by_customer_type_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Monthly sales by the customer's type on the day of the sale, next to the stored type."""
     tables = open_tables(spark, location)
-    type_then = F.col("customer_type").alias("type_then")
-    types = CUSTOMERS.versions(tables).select("customer_id", *VALIDITY, type_then)
-    sold = attach(priced_sales(tables), tables, NDS_CUSTOMER, "customer_type")
-    return (
-        join_as_of(sold, types, "customer_id", "invoice_date", spread="invoice_id")
-        .groupBy(
-            month_start("invoice_date").alias("month"),
-            F.when(F.isnotnull("customer_type"), F.col("type_then")).alias("type_as_of"),
-            F.col("customer_type").alias("stored_type"),
-        )
-        .agg(
-            F.count("*").alias("invoices"),
-            F.sum("quantity").alias("units"),
-            revenue().alias("total"),
-        )
+    types = (
+        CUSTOMERS.versions(tables, stored_type="customer_type")
+        .where(F.isnotnull("stored_type"))
+        .selectExpr("customer_id", *VALIDITY, "customer_type AS type_as_of", "stored_type")
+    )
+    typed = join_as_of(
+        priced_sales(tables),
+        types,
+        "customer_id",
+        "invoice_date",
+        timeless=["stored_type"],
+        keys_from=sales(tables),
+    )
+    month = month_start("invoice_date").alias("month")
+    return typed.groupBy(month, "type_as_of", "stored_type").agg(
+        F.count("*").alias("invoices"), F.sum("quantity").alias("units"), revenue().alias("total")
     )
 
 
 def catalog_snapshot_as_of(
     spark: SparkSession, location: str, day: date = date(2020, 12, 31)
 ) -> DataFrame:
-    """The price list of a past day, as known at its end and as known now, after backdated changes."""
+    """The price list of a past day, as known at its end and now, after backdated changes."""
     tables = open_tables(spark, location)
     updates = PRODUCTS.counting(tables.read(PRODUCT_UPDATES), tables)
     pricing, recency = F.struct(*PRICING), F.struct("changed_on", "update_id")
@@ -101,7 +97,8 @@ def price_change_effect(spark: SparkSession, location: str, days: int = 28) -> D
     tables = open_tables(spark, location)
     updates = PRODUCTS.counting(tables.read(PRODUCT_UPDATES), tables)
     changes = updates.select("product_id", "changed_on", "update_id", "unit_price")
-    sold = tables.read(NDS_INVOICE).selectExpr("product_id", "invoice_date AS changed_on", "quantity")
+    invoices = tables.read(NDS_INVOICE)
+    sold = invoices.selectExpr("product_id", "invoice_date AS changed_on", "quantity")
     timeline = (
         changes.unionByName(sold.dropna(), allowMissingColumns=True)
         .groupBy("product_id", "changed_on")

@@ -22,7 +22,7 @@ def sales_by_product_line(spark: SparkSession, location: str) -> DataFrame:
     """Volume, cost, tax, revenue, gross income and rating of each product line."""
     tables = open_tables(spark, location)
     cost = F.sum(cogs())
-    lines = (
+    lines = materialise(
         with_line_name(priced_sales(tables), tables)
         .groupBy("product_line_name")
         .agg(
@@ -35,8 +35,8 @@ def sales_by_product_line(spark: SparkSession, location: str) -> DataFrame:
             F.avg(F.col("rating").cast("double")).alias("avg_rating"),
         )
     )
-    all_lines = Window.partitionBy()
-    return lines.withColumn("total_share", ratio(F.col("total"), F.sum("total").over(all_lines)))
+    grand_total = lines.agg(F.sum("total")).scalar()
+    return lines.withColumn("total_share", ratio(F.col("total"), grand_total))
 
 
 def top_products_per_branch(spark: SparkSession, location: str, top: int = 5) -> DataFrame:

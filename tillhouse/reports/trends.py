@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import iso_weekday, iso_year
+from tillhouse.functions.dates import day_literal, iso_weekday, iso_year
 from tillhouse.functions.money import ratio, revenue
 from tillhouse.functions.rules import first_label
 from tillhouse.operators.series import fill_days
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, open_tables
 from tillhouse.views import daily_city_sales, priced_sales, with_holiday_flag, with_line_name
 
@@ -48,13 +49,13 @@ def daily_sales_moving_average(spark: SparkSession, location: str) -> DataFrame:
 def holiday_sales_uplift(spark: SparkSession, location: str) -> DataFrame:
     """Each product line's revenue per day on holidays and weekends, against working days."""
     tables = open_tables(spark, location)
-    daily = _line_totals(tables, F.col("invoice_date").alias("date"))
-    period = Window.partitionBy()
-    first, last = F.min("date").over(period), F.max("date").over(period)
+    daily = materialise(_line_totals(tables, F.col("invoice_date").alias("date")))
+    first, last = map(day_literal, daily.agg(F.min("date"), F.max("date")).first())
     series = with_holiday_flag(fill_days(daily, ["product_line_name"], first, last), tables)
 
     kinds = {"holiday": F.col("holiday") == 1, "weekend": iso_weekday("date") > 5}
-    totals = series.groupBy("product_line_name", first_label(kinds, "workday").alias("day_kind")).agg(
+    day_kind = first_label(kinds, "workday").alias("day_kind")
+    totals = series.groupBy("product_line_name", day_kind).agg(
         F.count("*").alias("days"),
         F.sum("invoices").alias("invoices"),
         F.zeroifnull(F.sum("total")).alias("total"),

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads repeat the same steps slice after slice and batch after batch. With these two, the code
+    # generated for a step is compiled once and stays warm.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

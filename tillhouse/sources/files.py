@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,6 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -18,8 +19,10 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
-    def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self}/{child}")
+    def __truediv__(self, name: str) -> Location:
+        child = copy.copy(self)
+        child._path = self._new_path(self._path, name)
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -27,6 +30,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the folder's entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
@@ -55,7 +62,7 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def remove_at_exit(self) -> None:
+    def create_until_exit(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
         if self.exists():
             raise FileExistsError(str(self))
@@ -63,4 +70,4 @@ class Location:
         self._fs.deleteOnExit(self._path)
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus(self._new_path(self._path, pattern)) or []
+        return self._fs.globStatus((self / pattern)._path) or []

@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared folder, and what is known of a frame's size."""
+"""Intermediate results, kept in the cluster's shared folder."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Location
+from tillhouse.sources.sizes import fits_broadcast
 
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
@@ -20,7 +21,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     with _roots_lock:
         if application not in _roots:
             root = Location(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
-            root.remove_at_exit()
+            root.create_until_exit()
             _roots[application] = str(root)
     return f"{_roots[application]}/{label}-{uuid.uuid4().hex}"
 
@@ -47,16 +48,6 @@ def materialise(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    The size is Spark's own figure, taken from the files read. It gives no credit for filters or
-    aggregation, so for derived frames it errs on the large side.
-    """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def measured(frame: DataFrame) -> DataFrame:
     """The frame with a size that can be trusted.
 

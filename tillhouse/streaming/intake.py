@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import fold, stored_matches
-from tillhouse.plans.ingest import sale_outcome, type_sales
+from tillhouse.operators.lookup import narrowed
+from tillhouse.operators.merge import accumulate
+from tillhouse.plans.ingest import sale_fault, type_sales
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.runner import start_stream, stream_trial
 from tillhouse.tables import (
@@ -25,14 +26,12 @@ def start_export_validation(
 ) -> StreamingQuery:
     """Route exported sales to `clean_sales` or the quarantine, and count outcomes per day."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*ARRIVAL_COUNTS.key).agg(F.sum("row_count").alias("row_count"))
-
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        judged = type_sales(batch).withColumn("outcome", sale_outcome()).drop("unreadable")
+        outcome = F.coalesce(sale_fault(), F.lit("clean"))
+        judged = type_sales(batch).withColumn("outcome", outcome).drop("unreadable")
         written = tx.route(judged, F.col("outcome") == "clean", CLEAN_SALES, REJECTED_ARRIVALS)
-        counts = written.selectExpr("date(received_at) AS arrival_date", "outcome", "1 AS row_count")
-        fold(tx, ARRIVAL_COUNTS, counts, add_up)
+        by_day = written.groupBy(F.to_date("received_at").alias("arrival_date"), "outcome")
+        accumulate(tx, ARRIVAL_COUNTS, by_day.agg(F.count("*").alias("row_count")))
 
     return start_stream(warehouse, "export_validation", raw, apply, every)
 
@@ -47,9 +46,13 @@ def start_invoice_dedup(
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        keys = batch.select("feed_id", "received_at").distinct()
-        delivered = stored_matches(tx, STAGED_INVOICES, keys)
-        tx.append(STAGED_INVOICES, batch.distinct().join(delivered, "feed_id", "left_anti"))
+        first_deliveries = batch.distinct()
+        if tx.folders(STAGED_INVOICES):
+            months = batch.selectExpr(STAGED_INVOICES.layout).distinct().collect()
+            staged = tx.read(STAGED_INVOICES, {month for (month,) in months})
+            delivered = narrowed(staged, batch.select("feed_id"))
+            first_deliveries = first_deliveries.join(delivered, "feed_id", "left_anti")
+        tx.append(STAGED_INVOICES, first_deliveries)
 
     return start_stream(warehouse, "invoice_dedup", feed, apply, every)
 

@@ -13,9 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.compaction import compact
 from tillhouse.sources.files import Location
-from tillhouse.sources.warehouse import Transaction, Warehouse, open_tables, trial_warehouse
-from tillhouse.tables import Table
+from tillhouse.sources.warehouse import Transaction, Warehouse, trial_warehouse
+from tillhouse.tables import BY_NAME, Table
+
+# Every batch leaves small folders behind, which are merged after this many batches.
+BATCHES_PER_COMPACTION = 50
 
 
 def read_arrivals(
@@ -51,9 +55,13 @@ def start_stream(
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         def stage(tx: Transaction) -> None:
-            if tx.marks.get(mark, -1) < batch_id:
-                apply(tx, batch)
-                tx.marks[mark] = batch_id
+            if tx.marks.get(mark, -1) >= batch_id:
+                return
+            apply(tx, batch)
+            tx.marks[mark] = batch_id
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                for changed in tx.changed():
+                    compact(tx, BY_NAME[changed])
 
         warehouse.transact(stage)
 
@@ -70,9 +78,8 @@ def stream_trial(
     *at_rest: Table,
 ) -> Warehouse:
     """A trial warehouse with the `at_rest` tables, after all rows of `streamed` have arrived."""
-    source = open_tables(spark, location)
-    warehouse = trial_warehouse(source, *at_rest)
-    streams = [read_arrivals(spark, streamed, folder) for folder in source.folders(streamed)]
+    warehouse = trial_warehouse(spark, location, streamed, *at_rest)
+    streams = [read_arrivals(spark, streamed, f) for f in warehouse.snapshot().folders(streamed)]
     if streams:
         start(warehouse, reduce(DataFrame.union, streams)).awaitTermination()
     return warehouse

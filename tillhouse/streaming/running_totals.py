@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import hour_of, in_calendar
 from tillhouse.functions.money import revenue
 from tillhouse.functions.tiers import TIERS
-from tillhouse.operators.merge import fold, unseen
+from tillhouse.operators.merge import accumulate, patch, unseen
 from tillhouse.operators.versions import latest
 from tillhouse.plans.history import PRODUCTS
+from tillhouse.sources.scratch import measured
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.runner import start_stream, stream_trial
 from tillhouse.tables import (
@@ -32,10 +33,6 @@ def start_hourly_sales(
 ) -> StreamingQuery:
     """Keep sales per branch and hour of sale. A late invoice counts in its own hour."""
 
-    def add_up(hours: DataFrame) -> DataFrame:
-        sums = (F.sum(figure).alias(figure) for figure in ("invoices", "units", "total"))
-        return hours.groupBy(*LIVE_HOURLY_SALES.key).agg(*sums)
-
     def apply(tx: Transaction, batch: DataFrame) -> None:
         hours = (
             attach(batch, tx, NDS_PRODUCT, "unit_price")
@@ -46,7 +43,7 @@ def start_hourly_sales(
                 revenue().alias("total"),
             )
         )
-        fold(tx, LIVE_HOURLY_SALES, hours, add_up)
+        accumulate(tx, LIVE_HOURLY_SALES, hours)
 
     midnight = F.col("invoice_date").cast("timestamp_ntz")
     hour_start = (midnight + F.make_dt_interval(hours=hour_of("invoice_time"))).alias("hour_start")
@@ -63,22 +60,25 @@ def start_customer_tiers(
 ) -> StreamingQuery:
     """Keep each customer's lifetime units and tier. Invoices of unknown customers are ignored."""
 
-    def add_up(purchases: DataFrame) -> DataFrame:
-        return purchases.groupBy("customer_id").agg(
+    def add_up(figures: DataFrame) -> DataFrame:
+        return figures.groupBy("customer_id").agg(
             F.sum("invoices").alias("invoices"),
             F.sum("ltv").alias("ltv"),
             F.max("last_date").alias("last_date"),
-            TIERS.category(F.sum("ltv")).alias("customer_category"),
         )
 
+    def tiered(figures: DataFrame) -> DataFrame:
+        return figures.withColumn("customer_category", TIERS.category(F.col("ltv")))
+
     def admit_new_customers(tx: Transaction) -> None:
         new = unseen(tx, tx.read(NDS_CUSTOMER), "customer_id", LIVE_CUSTOMERS)
         blank = new.selectExpr("customer_id", "0 AS invoices", "NULL AS ltv", "NULL AS last_date")
-        tx.append(LIVE_CUSTOMERS, blank.withColumn("customer_category", TIERS.category(blank.ltv)))
+        tx.append(LIVE_CUSTOMERS, tiered(blank))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        known = add_up(batch).join(tx.read(NDS_CUSTOMER), "customer_id", "left_semi")
-        fold(tx, LIVE_CUSTOMERS, known, add_up)
+        bought = measured(add_up(batch).join(tx.read(NDS_CUSTOMER), "customer_id", "left_semi"))
+        so_far = tx.read(LIVE_CUSTOMERS).join(bought, "customer_id", "left_semi")
+        patch(tx, LIVE_CUSTOMERS, tiered(add_up(bought.union(so_far.select(*bought.columns)))))
 
     warehouse.transact(admit_new_customers)
     purchases = invoices.selectExpr(
@@ -92,18 +92,18 @@ def start_current_prices(
 ) -> StreamingQuery:
     """Keep each product's latest price and margin, which backdated updates do not disturb."""
 
-    def newest(prices: DataFrame) -> DataFrame:
-        return latest(prices, ["product_id"], ["as_of", "last_update_id"])
-
     def admit_new_products(tx: Transaction) -> None:
         new = unseen(tx, tx.read(NDS_PRODUCT), "product_id", LIVE_PRICES)
-        tx.append(LIVE_PRICES, new.selectExpr("*", "effective_from AS as_of", "NULL AS last_update_id"))
+        listed = new.selectExpr("*", "effective_from AS as_of", "NULL AS last_update_id")
+        tx.append(LIVE_PRICES, listed)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        prices = PRODUCTS.counting(batch, tx).selectExpr(
+        offered = PRODUCTS.counting(batch, tx).selectExpr(
             "product_id", *PRICING, "changed_on AS as_of", "update_id AS last_update_id"
         )
-        fold(tx, LIVE_PRICES, prices, newest)
+        ids = batch.select("product_id").distinct()
+        rivals = offered.unionByName(tx.read(LIVE_PRICES).join(ids, "product_id", "left_semi"))
+        patch(tx, LIVE_PRICES, latest(rivals, ["product_id"], ["as_of", "last_update_id"]))
 
     warehouse.transact(admit_new_products)
     return start_stream(warehouse, "current_prices", updates, apply, every)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of_key, in_calendar
 from tillhouse.functions.money import cogs, with_tax
-from tillhouse.operators.lookup import lookup_each
-from tillhouse.operators.merge import fold
+from tillhouse.operators.lookup import lookup_each, narrowed
+from tillhouse.operators.merge import upsert
 from tillhouse.plans.control import OK, LoadPlan, Mode, date_range, log_run
 from tillhouse.plans.facts import fact_rows
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -21,6 +22,7 @@ from tillhouse.tables import (
     NDS_INVOICE,
     NDS_PRODUCT,
     NDS_PRODUCT_LINE,
+    VALIDITY,
 )
 from tillhouse.views import current_versions, with_line_name
 
@@ -31,21 +33,17 @@ def start_fact_append(
     """Price newly stored invoices, append each to the fact once, and log each batch's days."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        written = tx.append(FACT, fact_rows(batch, tx))
+        written = tx.scan(FACT, tx.append(FACT, fact_rows(batch, tx)))
         days = date_range(written.select(day_of_key("date_id").alias("invoice_date")))
         log_run(tx, LoadPlan(Mode.INCREMENTAL, *days), OK, run_date=None)
 
     return start_stream(warehouse, "fact_append", invoices, apply, every)
 
 
-def live_mart_rows(feed: DataFrame, tables: Snapshot) -> DataFrame:
-    """Feed rows dated within the calendar, described by the normalised tables."""
-    dated = feed.where(in_calendar("invoice_date"))
-    parents = {
-        key: tables.read(parent).drop("effective_from", "effective_to")
-        for key, parent in INVOICE_PARENTS.items()
-    }
-    described = with_line_name(lookup_each(dated, parents, spread="feed_id"), tables)
+def live_mart_rows(versions: DataFrame, tables: Snapshot, keys_from: DataFrame) -> DataFrame:
+    """Versions of invoices, described by the normalised tables."""
+    parents = {key: tables.read(table).drop(*VALIDITY) for key, table in INVOICE_PARENTS.items()}
+    described = with_line_name(lookup_each(versions, parents, keys_from), tables)
     named = described.withColumnsRenamed({"gender": "customer_gender", "invoice_date": "date"})
     return named.withColumn("total", with_tax(cogs())).to(LIVE_MART.schema)
 
@@ -56,9 +54,17 @@ def start_mart_upsert(
     """Keep each invoice's newest version in `live_mart`; an older one never overwrites it."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        fold(tx, LIVE_MART, live_mart_rows(batch, tx), current_versions)
+        offered = current_versions(batch)
+        stored = narrowed(tx.read(LIVE_MART), batch.select("invoice_id"))
+        newer = offered.join(
+            stored.selectExpr("invoice_id AS stored_id", "feed_id AS stored_feed_id"),
+            F.expr("invoice_id = stored_id AND feed_id <= stored_feed_id"),
+            "left_anti",
+        )
+        upsert(tx, LIVE_MART, live_mart_rows(newer, tx, keys_from=batch))
 
-    return start_stream(warehouse, "mart_upsert", feed, apply, every)
+    dated = feed.where(in_calendar("invoice_date"))
+    return start_stream(warehouse, "mart_upsert", dated, apply, every)
 
 
 def stream_fact_append(spark: SparkSession, location: str) -> DataFrame:

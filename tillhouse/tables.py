@@ -23,36 +23,25 @@ COST_SUM = T.DecimalType(38, 2)
 AMOUNT_SUM = T.DecimalType(38, 4)
 INCOME_SUM = T.DecimalType(38, 6)
 
-KEY_BUCKETS = 16
 
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is cut into folders: a SQL expression of one column that gives a number."""
-
-    column: str
-    expression: str
-
-
-def by_month(column: str) -> Layout:
+def by_month(column: str) -> str:
     """One partition per calendar month, numbered yyyymm; undated rows go to partition 0."""
-    return Layout(column, f"coalesce(year({column}) * 100 + month({column}), 0)")
-
-
-def by_bucket(column: str) -> Layout:
-    """Hash partitions, for tables without a date that are changed key by key."""
-    return Layout(column, f"pmod(xxhash64({column}), {KEY_BUCKETS})")
+    return f"coalesce(year({column}) * 100 + month({column}), 0)"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration. `required` names the columns that must not be null."""
+    """A table's declaration.
+
+    `required` names the columns that must not be null. `layout` cuts the table into folders: it is
+    a SQL expression that gives the number of a row's partition.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
-    layout: Layout | None = None
+    layout: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -81,11 +70,10 @@ SALE_FIELDS = {
     "gross_margin_percentage": MARGIN,
     "rating": RATING,
 }
+INVOICE_KEYS = {"branch_id": BIGINT, "customer_id": BIGINT, "product_id": BIGINT}
 INVOICE_FIELDS = {
     "invoice_id": TEXT,
-    "branch_id": BIGINT,
-    "customer_id": BIGINT,
-    "product_id": BIGINT,
+    **INVOICE_KEYS,
     "quantity": INT,
     "invoice_date": DATE,
     "invoice_time": TEXT,
@@ -132,12 +120,23 @@ PRODUCT_UPDATES = Table(
 )
 HOLIDAYS = Table("holidays", schema(holiday_date=DATE, holiday_name=TEXT))
 
-# Staging. The two `loaded` tables record which arrived row became which invoice.
+# Staging. A `fault` or `reasons` says which rules a row breaks on its own. `bad_text` keeps, as
+# JSON, the text of a sale's unreadable fields.
 
-EXPORT_SALES = Table("export_sales", schema(file_name=TEXT, line_no=BIGINT, **SALE_FIELDS))
+EXPORT_FILES = Table("export_files", schema(file_name=TEXT, file_no=BIGINT), key=("file_no",))
+EXPORT_SALES = Table(
+    "export_sales",
+    schema(file_name=TEXT, line_no=BIGINT, **SALE_FIELDS),
+    key=("file_name", "line_no"),
+)
 CLEAN_SALES = Table("clean_sales", schema(row_id=BIGINT, **SALE_FIELDS, received_at=MOMENT))
-LOADED_SALES = Table("loaded_sales", schema(CLEAN_SALES), key=("row_id",))
-LOADED_INVOICES = Table("loaded_invoices", schema(INVOICE_FEED), key=("feed_id",))
+SCREENED_SALES = Table(
+    "screened_sales",
+    schema(row_id=BIGINT, **SALE_FIELDS, **INVOICE_KEYS, fault=TEXT, bad_text=TEXT),
+    key=("row_id",),
+)
+SCREENED_INVOICES = Table("screened_invoices", schema(INVOICE_FEED, reasons=TEXT), key=("feed_id",))
+VALID_CORRECTIONS = Table("valid_corrections", schema(INVOICE_FEED), key=("feed_id",))
 STAGED_INVOICES = Table(
     "staged_invoices", schema(INVOICE_FEED), key=("feed_id",), layout=by_month("received_at")
 )
@@ -147,15 +146,15 @@ PRODUCT_KEYS = Table(
     key=("product_line", *PRICING),
 )
 
-# Quarantine: rows that a load set aside, with the reason. `bad_text` keeps, by field name, the
-# text of a sale's unreadable fields.
+# Quarantine: rows that a load set aside, with the reason.
 
-BAD_TEXT = T.MapType(TEXT, TEXT)
 REJECTED_LINES = Table("rejected_lines", schema(EXPORT_LINES, status=TEXT, **SALE_FIELDS))
 REJECTED_SALES = Table(
-    "rejected_sales", schema(CLEAN_SALES, status=TEXT, bad_text=BAD_TEXT), key=("row_id",)
+    "rejected_sales",
+    schema(row_id=BIGINT, **SALE_FIELDS, status=TEXT, bad_text=TEXT),
+    key=("row_id",),
 )
-REJECTED_ARRIVALS = Table("rejected_arrivals", schema(CLEAN_SALES, outcome=TEXT, bad_text=BAD_TEXT))
+REJECTED_ARRIVALS = Table("rejected_arrivals", schema(CLEAN_SALES, outcome=TEXT, bad_text=TEXT))
 REJECTED_INVOICES = Table("rejected_invoices", schema(INVOICE_FEED, reasons=TEXT), key=("feed_id",))
 REJECTED_CORRECTIONS = Table("rejected_corrections", schema(REJECTED_INVOICES), key=("feed_id",))
 REJECTED_CUSTOMER_UPDATES = Table(
@@ -200,7 +199,7 @@ NDS_PRODUCT = Table(
 )
 INVOICE_PARENTS = {"branch_id": NDS_BRANCH, "customer_id": NDS_CUSTOMER, "product_id": NDS_PRODUCT}
 
-# Type 2 history, and the ledgers of each day's winning update from which it is derived.
+# Type 2 history, and the ledgers of accepted updates from which it is derived.
 
 CUSTOMER_HISTORY = Table(
     "customer_history",
@@ -213,18 +212,14 @@ CUSTOMER_HISTORY = Table(
         is_current=BOOLEAN,
     ),
     key=("customer_id", "version_no"),
-    layout=by_bucket("customer_id"),
 )
 PRODUCT_HISTORY = Table(
     "product_history",
     schema(product_id=BIGINT, **VALIDITY, product_line_id=BIGINT, **PRICING),
     key=("product_id", "effective_from"),
-    layout=by_bucket("product_id"),
 )
-CUSTOMER_LEDGER = Table(
-    "customer_ledger", schema(CUSTOMER_UPDATES), key=("customer_id", "changed_on")
-)
-PRODUCT_LEDGER = Table("product_ledger", schema(PRODUCT_UPDATES), key=("product_id", "changed_on"))
+CUSTOMER_LEDGER = Table("customer_ledger", schema(CUSTOMER_UPDATES), key=("update_id",))
+PRODUCT_LEDGER = Table("product_ledger", schema(PRODUCT_UPDATES), key=("update_id",))
 
 # The star schema and the mart.
 
@@ -242,16 +237,9 @@ DIM_PRODUCT = Table(
 DIM_DATE = Table("dim_date", schema(id=INT, date=DATE, ansi_date=TEXT, **DAY_FIELDS), key=("id",))
 FACT = Table(
     "fact_invoice",
-    schema(
-        invoice_id=TEXT,
-        branch_id=BIGINT,
-        customer_id=BIGINT,
-        product_id=BIGINT,
-        date_id=INT,
-        **MEASURES,
-    ),
+    schema(invoice_id=TEXT, **INVOICE_KEYS, date_id=INT, **MEASURES),
     key=("invoice_id",),
-    layout=Layout("date_id", "coalesce(date_id div 100, 0)"),
+    layout="coalesce(date_id div 100, 0)",
 )
 MART = Table(
     "mart_sales",
@@ -287,7 +275,7 @@ DAILY_SUMMARY = Table(
     "daily_summary",
     schema(branch_id=BIGINT, date=DATE, invoices=BIGINT, units=BIGINT, total=AMOUNT_SUM),
     key=("branch_id", "date"),
-    layout=Layout("date", "year(date)"),
+    layout="year(date)",
 )
 SUMMARY_CORRECTIONS = Table("summary_corrections", schema(INVOICE_FEED), key=("invoice_id",))
 BUYER_SKETCHES = Table(
@@ -332,16 +320,15 @@ LIVE_CUSTOMERS = Table(
     "live_customers",
     schema(customer_id=BIGINT, invoices=BIGINT, ltv=BIGINT, last_date=DATE, customer_category=TEXT),
     key=("customer_id",),
-    layout=by_bucket("customer_id"),
 )
 LIVE_PRICES = Table(
     "live_prices",
     schema(product_id=BIGINT, **PRICING, as_of=DATE, last_update_id=BIGINT),
     key=("product_id",),
-    layout=by_bucket("product_id"),
 )
 
-NORMALISED_LAYER = (NDS_INVOICE, NDS_BRANCH, NDS_CUSTOMER, NDS_PRODUCT, NDS_PRODUCT_LINE)
+MASTER_DATA = (NDS_BRANCH, NDS_CUSTOMER, NDS_PRODUCT_LINE, NDS_PRODUCT)
+NORMALISED_LAYER = (*MASTER_DATA, NDS_INVOICE)
 INPUTS = (
     EXPORT_LINES,
     RAW_INVOICES,
@@ -352,3 +339,4 @@ INPUTS = (
     LOAD_LOG,
     *NORMALISED_LAYER,
 )
+BY_NAME = {table.name: table for table in list(vars().values()) if isinstance(table, Table)}

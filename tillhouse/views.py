@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import in_calendar
+from tillhouse.functions.dates import day_literal, in_calendar
 from tillhouse.functions.money import revenue
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.versions import latest
@@ -30,9 +31,7 @@ def attach(
     rows: DataFrame, tables: Snapshot, table: Table, *columns: str, how: str = "left"
 ) -> DataFrame:
     """Add columns of a stored table by its key. A null or unknown key gives nulls."""
-    parent = tables.read(table).select(*table.key, *columns)
-    spread = "invoice_id" if "invoice_id" in rows.columns else None
-    return lookup(rows, parent, table.key, how, spread=spread)
+    return lookup(rows, tables.read(table).select(*table.key, *columns), table.key, how)
 
 
 def with_city(rows: DataFrame, tables: Snapshot) -> DataFrame:
@@ -49,18 +48,31 @@ def with_holiday_flag(rows: DataFrame, tables: Snapshot) -> DataFrame:
     return lookup(rows, holidays, "date").fillna({"holiday": 0})
 
 
-def stacked(tables: Snapshot, label: str, kinds: Mapping[str, Table]) -> DataFrame:
-    """Several tables as one, with each row's kind in the column `label` and its key in `id`."""
+def stacked(label: str, kinds: Mapping[str, DataFrame]) -> DataFrame:
+    """Several frames as one, with each row's kind in `label` and its first column in `id`."""
     parts = (
-        tables.read(table).withColumnRenamed(table.key[0], "id").withColumn(label, F.lit(kind))
-        for kind, table in kinds.items()
+        rows.withColumnRenamed(rows.columns[0], "id").withColumn(label, F.lit(kind))
+        for kind, rows in kinds.items()
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def customers_with_units(tables: Snapshot) -> DataFrame:
-    """The customers with `ltv`: the units on all of their invoices, null without any."""
-    units = tables.read(NDS_INVOICE).groupBy("customer_id").agg(F.sum("quantity").alias("ltv"))
+def highest_key(tables: Snapshot, table: Table, column: str | None = None) -> int:
+    """The highest value of a table's numeric key or other `column`; 0 if the table is empty."""
+    if not tables.folders(table):
+        return 0
+    return tables.read(table).agg(F.max(column or table.key[0])).first()[0] or 0
+
+
+def customers_with_units(tables: Snapshot, as_of: date | None = None) -> DataFrame:
+    """The customers with `ltv`: the units on all of their invoices, null without any.
+
+    With `as_of`, invoices dated after that day are left out.
+    """
+    invoices = tables.read(NDS_INVOICE)
+    if as_of is not None:
+        invoices = invoices.where(F.isnull("invoice_date") | (F.col("invoice_date") <= as_of))
+    units = invoices.groupBy("customer_id").agg(F.sum("quantity").alias("ltv"))
     return tables.read(NDS_CUSTOMER).join(units, "customer_id", "left")
 
 
@@ -98,7 +110,7 @@ def buyer_profiles(tables: Snapshot) -> DataFrame:
         )
     )
     (latest_sale,) = buyers.agg(F.max("last_date")).first()
-    recency = F.datediff(F.lit(latest_sale).cast("date"), "last_date")
+    recency = F.datediff(day_literal(latest_sale), "last_date")
     return buyers.select("customer_id", recency.alias("recency_days"), "invoices", "total")
 
 
