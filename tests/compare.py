@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,9 +35,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: Sequence) -> list:
-        return [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
+        return [(0, 0) if cell is None or isinstance(cell, float) else (1, cell) for cell in row]
 
     return sorted(map(tuple, rows), key=key)
 
