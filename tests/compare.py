@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,9 +35,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as `explain` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession.sql("EXPLAIN FORMATTED TABLE {frame}", frame=frame).first().plan
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -57,13 +53,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
-    """The same column names, types and rows."""
+def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> int:
+    """The same column names, types and rows. Returns the number of rows."""
     expected = connect(folder).sql(sql)
     kinds = [str(kind).lower() for kind in expected.types]
     columns = [(c, SPARK_TYPE_NAMES.get(k, k)) for c, k in zip(expected.columns, kinds)]
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-    assert_same_rows(frame.collect(), expected.fetchall())
+    rows = frame.collect()
+    assert_same_rows(rows, expected.fetchall())
+    return len(rows)
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -21,6 +21,7 @@ from tillhouse.plans.control import LoadError, Mode, RefusedLoad, choose_mode
 from tillhouse.plans.dimensions import calendar_dim_build, load_calendar, load_dimensions
 from tillhouse.plans.loads import append_to_fact, load_facts, load_with_lookback, restore_star
 from tillhouse.plans.mart import rebuild_mart, refresh_tiers
+from tillhouse.plans.repair import repair_star
 from tillhouse.sources.warehouse import trial_warehouse
 from tillhouse.tables import ERROR_LOG, FACT, FACT_ORPHANS, LOAD_LOG, MART, NDS_INVOICE
 
@@ -146,6 +147,14 @@ def test_a_backfill_moves_replaces_and_adds_but_deletes_nothing(loaded):
     assert log_of(loaded)[1:] == [(FEB, MAR, "ok")] * 2
 
 
+def test_a_repair_backfills_exactly_the_months_that_have_changed(loaded):
+    assert repair_star(loaded) == []
+    store(loaded, invoice(1, JAN, rating=None), invoice(3, JAN + DAY, quantity=3), invoice(4, MAR))
+    assert [(plan.start, plan.end) for plan in repair_star(loaded)] == [(JAN, JAN + DAY)]
+    assert quantities(loaded, FACT) == quantities(loaded, MART) == [1, 1, 3]
+    assert repair_star(loaded) == []
+
+
 def test_a_measure_too_large_fails_the_load_and_only_the_logs_change(warehouse_of):
     warehouse = warehouse_of(
         nds_product=[{"unit_price": "99999999.99"}], nds_invoice=[invoice(1, JAN, quantity=2**30)]

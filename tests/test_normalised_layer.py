@@ -149,6 +149,9 @@ def test_product_keys_once_given_stay(spark, warehouse_of):
     keys = rows_of(warehouse.read(PRODUCT_KEYS), "product_id", "unit_price", "is_new")
     assert keys == [(1, 10, False), (3, 8, True), (4, 7, True), (5, 6, True)]
 
+    created = load_master_data(warehouse, sales(spark, {"unit_price": "5"}, {"unit_price": "6"}))
+    assert rows_of(created, "id", "unit_price") == [(3, 8), (4, 7), (5, 6), (6, 5)]
+
 
 def test_each_price_gets_one_of_its_products_without_bias(spark, large_dir):
     candidates = defaultdict(dict)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tillhouse.catalog import QUERIES
 from tillhouse.plain_sql import plain_sql
 
@@ -25,7 +26,10 @@ def comparisons(request, spark, spark_at_scale, small_dir, odd_dir, empty_dir):
 
     def compare(tables: str, name: str) -> None:
         session, folder = inputs[tables]
-        assert_matches_sql(QUERIES[name](session, folder), folder, plain_sql(QUERIES[name]))
+        result = QUERIES[name](session, folder)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        rows = assert_matches_sql(result, folder, plain_sql(QUERIES[name]))
+        assert rows or tables == "empty", "the tables give this query nothing to find"
 
     selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
     cases = [item.callspec.params["case"] for item in selected]

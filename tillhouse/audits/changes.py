@@ -24,7 +24,12 @@ def invoice_change_log(spark: SparkSession, location: str) -> DataFrame:
     versions = feed.distinct().unionByName(stored, allowMissingColumns=True)
     counted = versions.withColumn("staged", F.isnotnull("feed_id").cast("int"))
     ordered = in_sequence(
-        counted, ["feed_id"], ["invoice_id"], running="staged", previous=INVOICE_DETAILS
+        counted,
+        order=["feed_id"],
+        within=["invoice_id"],
+        running="staged",
+        previous=INVOICE_DETAILS,
+        keys_from=feed,
     )
 
     differences = F.nullif(differing_fields(INVOICE_DETAILS, "previous"), F.lit(""))

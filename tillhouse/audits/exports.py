@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import differing_fields, first_label, is_missing
 from tillhouse.functions.text_forms import FORMS, INTEGER_FORM, NUMBER_FORM, typed_field
-from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.frames import literal_rows
+from tillhouse.sources.scratch import materialise, measured
 from tillhouse.sources.warehouse import open_tables
 from tillhouse.tables import NDS_INVOICE, NDS_PRODUCT, RAW_INVOICES, SALE_FIELDS
 from tillhouse.views import attach
@@ -119,14 +120,18 @@ def functional_dependency_audit(spark: SparkSession, location: str) -> DataFrame
 
 
 def export_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """For each exported sale: whether it is stored, and in which fields the stored one differs."""
+    """For each exported sale: whether it is stored, and in which fields the stored one differs.
+
+    The stored invoices that the export mentions are picked out first. Only they are priced, and
+    while they are few, the export itself is not shuffled.
+    """
     tables = open_tables(spark, location)
     raw = tables.read(RAW_INVOICES)
     exported = raw.select("row_id", "invoice_id", *map(typed_field, RECONCILED_FIELDS))
-    invoices = narrowed(tables.read(NDS_INVOICE), raw.select("invoice_id"))
-    stored = attach(invoices, tables, NDS_PRODUCT, "unit_price").select(
-        "invoice_id", F.struct(*RECONCILED_FIELDS).alias("stored")
-    )
+    ids = raw.select("invoice_id").distinct()
+    mentioned = materialise(tables.read(NDS_INVOICE).join(ids, "invoice_id", "left_semi"))
+    priced = attach(mentioned, tables, NDS_PRODUCT, "unit_price")
+    stored = measured(priced.select("invoice_id", F.struct(*RECONCILED_FIELDS).alias("stored")))
 
     compared = lookup(exported, stored, "invoice_id", keys_from=raw).withColumn(
         "differing", differing_fields(RECONCILED_FIELDS, "stored")

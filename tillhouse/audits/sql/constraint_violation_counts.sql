@@ -3,13 +3,15 @@ rules AS (
     SELECT 'invoice_feed' AS table_name, 'not_null' AS rule,
         unnest(['invoice_id', 'customer_id', 'product_id', 'quantity']) AS column_name
     UNION ALL SELECT 'invoice_feed', 'check', unnest(['invoice_id', 'payment', 'rating'])
-    UNION ALL SELECT 'customer_updates', 'not_null', unnest(['customer_type', 'gender', 'changed_on'])
+    UNION ALL SELECT 'customer_updates', 'not_null',
+        unnest(['customer_type', 'gender', 'changed_on'])
     UNION ALL SELECT 'customer_updates', 'check', unnest(['customer_type', 'gender'])
     UNION ALL SELECT 'product_updates', 'not_null',
         unnest(['unit_price', 'gross_margin_percentage', 'changed_on'])
 ),
 deliveries AS (
-    SELECT 'invoice_feed' AS table_name, feed_id AS id, CAST(COLUMNS(*) AS VARCHAR) FROM invoice_feed
+    SELECT 'invoice_feed' AS table_name, feed_id AS id, CAST(COLUMNS(*) AS VARCHAR)
+    FROM invoice_feed
     UNION BY NAME
     SELECT 'customer_updates' AS table_name, update_id AS id, CAST(COLUMNS(*) AS VARCHAR)
     FROM customer_updates
@@ -17,7 +19,9 @@ deliveries AS (
     SELECT 'product_updates' AS table_name, update_id AS id, CAST(COLUMNS(*) AS VARCHAR)
     FROM product_updates
 ),
-cells AS (UNPIVOT deliveries ON COLUMNS(* EXCLUDE (table_name, id)) INTO NAME column_name VALUE value),
+cells AS (
+    UNPIVOT deliveries ON COLUMNS(* EXCLUDE (table_name, id)) INTO NAME column_name VALUE value
+),
 verdicts AS (
     SELECT table_name, column_name, rule, id, CASE
         WHEN rule = 'not_null' THEN value IS NULL

@@ -22,6 +22,7 @@ causes AS (
 )
 SELECT determinant, dependent, CAST(coalesce(sum(used), 0) AS BIGINT) AS rows_used,
     count(used) AS group_count, count(*) FILTER (effects > 1) AS broken_groups,
-    CAST(coalesce(sum(used - agreeing), 0) AS BIGINT) AS rows_in_conflict, rows_in_conflict = 0 AS holds
+    CAST(coalesce(sum(used - agreeing), 0) AS BIGINT) AS rows_in_conflict,
+    rows_in_conflict = 0 AS holds
 FROM dependencies LEFT JOIN causes USING (number)
 GROUP BY determinant, dependent

@@ -6,7 +6,8 @@ runs AS (
 months AS (
     SELECT CAST(date_trunc('month', load_date) AS DATE) AS month, count(*) AS runs,
         count(*) FILTER (status = 'ok') AS ok_runs, count(*) FILTER (status <> 'ok') AS failed_runs,
-        count(*) FILTER (status = 'ok' AND (start_date_nds <= end_date_nds) IS NOT TRUE) AS empty_ok_runs,
+        count(*) FILTER (status = 'ok' AND (start_date_nds <= end_date_nds) IS NOT TRUE)
+            AS empty_ok_runs,
         first(status ORDER BY frequency DESC, status) FILTER (status <> 'ok') AS top_error
     FROM runs GROUP BY 1
 ),

@@ -18,6 +18,7 @@ SELECT column_name, (SELECT count(*) FROM raw_invoices) - count(value) AS missin
     count(*) FILTER (value LIKE ' %' OR value LIKE '% ') AS padded,
     count(*) FILTER (regexp_full_match(value, '-?\d+')) AS integer_like,
     count(*) FILTER (regexp_full_match(value, '-?\d+\.\d+')) AS decimal_like,
-    first(value ORDER BY frequency DESC, value) AS top_value, coalesce(max(frequency), 0) AS top_count
+    first(value ORDER BY frequency DESC, value) AS top_value,
+    coalesce(max(frequency), 0) AS top_count
 FROM names LEFT JOIN cells USING (column_name)
 GROUP BY column_name

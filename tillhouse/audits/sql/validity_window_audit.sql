@@ -1,7 +1,7 @@
 SELECT invoice_id, entity, entity_id, invoice_date,
     if(invoice_date < effective_from, 'too_early', 'too_late') AS problem,
-    CAST(if(problem = 'too_early', effective_from - invoice_date, invoice_date - effective_to) AS INT)
-        AS days_outside
+    CAST(if(problem = 'too_early', effective_from - invoice_date, invoice_date - effective_to)
+        AS INT) AS days_outside
 FROM (
     SELECT *, 'customer' AS entity, customer_id AS entity_id
     FROM nds_invoice JOIN nds_customer USING (customer_id)

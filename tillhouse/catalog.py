@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import changes, exports, integrity, load_health
+from tillhouse.audits import changes, exports, integrity, load_health, stored
 from tillhouse.models import elasticity, forecast, lapse, outliers, ratings, seasonality, segments
 from tillhouse.plans import (
     build,
@@ -54,6 +54,7 @@ TRIAL_LOADS: tuple[Query, ...] = (
     trials.fact_load_incremental,
     trials.fact_load_backfill,
     trials.fact_load_lookback,
+    trials.backfill_plan,
     trials.mart_full_refresh,
     trials.mart_range_upsert,
     catch_up.catch_up_in_slices,
@@ -78,6 +79,8 @@ AUDITS: tuple[Query, ...] = (
     integrity.constraint_violation_counts,
     integrity.foreign_key_orphans,
     integrity.validity_window_audit,
+    stored.stored_constraint_audit,
+    stored.duplicate_master_rows,
     changes.invoice_change_log,
     load_health.load_log_summary,
     load_health.load_coverage_gaps,

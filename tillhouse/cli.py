@@ -29,6 +29,7 @@ from tillhouse.plans import (
     maintenance,
     mart,
     master_data,
+    repair,
 )
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse, open_tables
@@ -36,6 +37,7 @@ from tillhouse.streaming import intake, running_totals, star
 from tillhouse.streaming.runner import read_arrivals
 from tillhouse.tables import (
     BY_NAME,
+    CLEAN_SALES,
     EXPORT_SALES,
     FACT,
     INVOICE_FEED,
@@ -49,6 +51,12 @@ from tillhouse.views import invoices_per_day
 
 Command = Callable[[Warehouse, Namespace], None]
 
+# The ways in which sales arrive: how to read them as typed sales, and the table that holds them.
+SALES_SOURCES = {
+    "csv": (ingest.ingested_sales, EXPORT_SALES),
+    "raw": (ingest.raw_sales, RAW_INVOICES),
+    "stream": (ingest.streamed_sales, CLEAN_SALES),
+}
 HISTORIES = {"customers": history.CUSTOMERS, "products": history.PRODUCTS}
 
 # Each stream, and the table whose columns its arriving files have.
@@ -142,6 +150,13 @@ def run_catch_up(warehouse: Warehouse, args: Namespace) -> None:
         print(plan, flush=True)
 
 
+def run_repair(warehouse: Warehouse, args: Namespace) -> None:
+    """Backfill the loaded days on which the fact no longer matches the normalised invoices."""
+    _require(warehouse, FACT)
+    for plan in repair.repair_star(warehouse):
+        print(plan)
+
+
 def run_mart(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the whole mart, or only bring its customer tiers up to date."""
     _require(warehouse, FACT)
@@ -228,13 +243,13 @@ def build_parser() -> ArgumentParser:
     add(run_ingest).add_argument("folder")
 
     for command in (add(run_build), normalise := add(run_normalise)):
-        command.add_argument("--raw", action="store_true", help="read raw_invoices, not CSV lines")
+        command.add_argument("--source", choices=SALES_SOURCES, default="csv")
         command.add_argument("--customers", type=int, default=master_data.INVENTED_CUSTOMERS)
         command.add_argument("--seed", type=int, default=SEED)
     normalise.add_argument("--known-only", action="store_true", help="add no master data")
 
     for command in (add(run_bulk_load), add(run_correct), merge := add(run_history)):
-        command.add_argument("--feed", help="Parquet files to read instead of the stored feed")
+        command.add_argument("--feed", help="Parquet files, or a table such as staged_invoices")
     merge.add_argument("entity", choices=HISTORIES)
 
     command = add(run_dimensions)
@@ -253,8 +268,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--dry-run", action="store_true", help="only show range and size")
 
     add(run_catch_up)
+    add(run_repair)
     add(run_mart).add_argument("--tiers-only", action="store_true")
-    add(run_summary).add_argument("--feed", help="Parquet files of corrected invoices")
+    add(run_summary).add_argument("--feed", help="Parquet files or a table of corrected invoices")
     add(run_export)
 
     command = add(run_stream)
@@ -297,15 +313,18 @@ def _require(warehouse: Warehouse, table: Table) -> None:
 
 
 def _exported_sales(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    _require(warehouse, RAW_INVOICES if args.raw else EXPORT_SALES)
-    return (ingest.raw_sales if args.raw else ingest.ingested_sales)(warehouse.snapshot())
+    read, table = SALES_SOURCES[args.source]
+    _require(warehouse, table)
+    return read(warehouse.snapshot())
 
 
 def _feed(warehouse: Warehouse, table: Table, args: Namespace) -> DataFrame:
-    if args.feed is not None:
+    """What `--feed` names, by default the stored table, with that table's columns."""
+    stored = BY_NAME.get(args.feed or table.name)
+    if stored is None:
         return warehouse.spark.read.schema(table.schema).parquet(args.feed)
-    _require(warehouse, table)
-    return warehouse.read(table)
+    _require(warehouse, stored)
+    return warehouse.read(stored).select(*table.columns)
 
 
 def _print_counts(rows: DataFrame, column: str) -> None:

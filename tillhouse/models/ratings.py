@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import hour_of
 from tillhouse.functions.rules import PAYMENTS
 from tillhouse.operators.lookup import lookup_each
+from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, open_tables
 from tillhouse.tables import NDS_CUSTOMER, NDS_PRODUCT
@@ -40,8 +41,8 @@ def with_factors(sold: DataFrame, tables: Snapshot) -> DataFrame:
     return described.selectExpr("invoice_id", "rating", *levels)
 
 
-def fit_rating_model(cells: DataFrame, ratings: int) -> PipelineModel:
-    """A ridge regression with one additive effect per factor level.
+def fit_effects(cells: DataFrame, ratings: int) -> tuple[float, dict[str, DataFrame]]:
+    """A ridge regression: its intercept and, per factor, the additive effect of each level.
 
     `cells` has the `mean_rating` and the number of `ratings` of each combination of levels.
     Weighted by that number they give the same fit as the single sales would.
@@ -58,7 +59,14 @@ def fit_rating_model(cells: DataFrame, ratings: int) -> PipelineModel:
             standardization=False,
         ),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
+
+    coefficients, effects = iter(regression.coefficients.toArray()), {}
+    for factor, levels in zip(FACTORS, indexer.labelsArray):
+        rows = [(level, next(coefficients)) for level in levels]
+        columns = f"{factor} string, {factor}_effect double"
+        effects[factor] = literal_rows(cells.sparkSession, rows, columns)
+    return regression.intercept, effects
 
 
 def rating_prediction(
@@ -81,9 +89,12 @@ def rating_prediction(
     overall = cells.agg(F.sum("ratings"), F.min("lowest"), F.max("highest"))
     ratings, lowest, highest = overall.first()
     later = with_factors(sold.where(~is_earlier), tables)
-    if ratings:
-        scored = fit_rating_model(cells, ratings).transform(later)
-    else:
-        scored = later.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
-    predicted = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    if not ratings:
+        return later.where("false").selectExpr("invoice_id", "rating", "0D AS predicted_rating")
+
+    # Adding up the effects stays in generated code, where the pipeline would build vectors per row.
+    intercept, effects = fit_effects(cells, ratings)
+    estimate = sum((F.zeroifnull(f"{factor}_effect") for factor in FACTORS), F.lit(intercept))
+    predicted = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
+    scored = lookup_each(later, effects)
     return scored.select("invoice_id", "rating", predicted.alias("predicted_rating"))

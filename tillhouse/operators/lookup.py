@@ -20,7 +20,7 @@ MOST_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_PIECE = 100
 
 # Filtering a table by broadcast keys pays once it has this many times as many keys.
-NARROWING_RATIO = 20
+NARROWING_RATIO = 10
 
 
 def lookup(

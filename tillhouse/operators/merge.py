@@ -22,12 +22,32 @@ from tillhouse.tables import Table
 MOST_PATCH_SHARE = 0.1
 
 
+def folders_holding(
+    tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()
+) -> list[str]:
+    """The table's folders that hold one of the keys. Adopted files count as a single folder."""
+    folders = [folder for folder in tx.folders(table) if folder not in disjoint]
+    if not folders:
+        return []
+    # A checksum stands for the last two names of a folder's path, which keeps a shuffle narrow.
+    # Should two folders share one, the second is merely rewritten for nothing.
+    names = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    rows = tx.scan(table, folders).select(*keys.columns, F.crc32(names).alias("_tag"))
+    tags = _match(table, rows, keys, "left_semi").select("_tag").distinct()
+    found = {tag for (tag,) in tags.collect()}
+
+    written = (folder for folder in folders if not is_adopted(folder))
+    own = {folder: zlib.crc32("/".join(folder.split("/")[-2:]).encode()) for folder in written}
+    in_adopted = bool(found - set(own.values()))
+    return [f for f in folders if (own[f] in found if f in own else in_adopted)]
+
+
 def delete(tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()) -> None:
     """Take out the stored rows that equal one of the distinct `keys` in all of its columns.
 
     `disjoint` names folders that are known to hold none of the keys and need no scan.
     """
-    if touched := _folders_holding(tx, table, keys, disjoint):
+    if touched := folders_holding(tx, table, keys, disjoint):
         survivors = _match(table, tx.scan(table, touched), keys, "left_anti")
         tx.swap(table, touched, tx.write(table, survivors, _stays_grouped(touched, keys)))
 
@@ -62,7 +82,7 @@ def insert_new(
     if added and tx.folders(table):
         written = tx.scan(table, added)
         keys = written.select(*table.key)
-        if holding := _folders_holding(tx, table, keys, disjoint):
+        if holding := folders_holding(tx, table, keys, disjoint):
             taken = narrowed(tx.scan(table, holding), keys)
             added = tx.write(table, written.join(taken, keys.columns, "left_anti"))
     tx.swap(table, [], added)
@@ -73,7 +93,7 @@ def update(tx: Transaction, table: Table, changes: DataFrame) -> None:
     """Give stored rows the values that `changes` has for their key. Other columns stay."""
     key = list(table.key)
     columns = [column for column in changes.columns if column not in key]
-    if touched := _folders_holding(tx, table, changes.select(*key)):
+    if touched := folders_holding(tx, table, changes.select(*key)):
         values = changes.select(*key, F.struct(*columns).alias("_new"))
         rows = tx.scan(table, touched).join(values, key, "left")
         newest = F.coalesce("_new", F.struct(*columns))
@@ -138,26 +158,6 @@ def label_table(after: DataFrame, merged: DataFrame, before: DataFrame, key: str
     return after.join(actions, key, "left").fillna({"action": "kept"})
 
 
-def _folders_holding(
-    tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()
-) -> list[str]:
-    """The table's folders that hold one of the keys. Adopted files count as a single folder."""
-    folders = [folder for folder in tx.folders(table) if folder not in disjoint]
-    if not folders:
-        return []
-    # A checksum stands for the last two names of a folder's path, which keeps a shuffle narrow.
-    # Should two folders share one, the second is merely rewritten for nothing.
-    names = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    rows = tx.scan(table, folders).select(*keys.columns, F.crc32(names).alias("_tag"))
-    tags = _match(table, rows, keys, "left_semi").select("_tag").distinct()
-    found = {tag for (tag,) in tags.collect()}
-
-    written = (folder for folder in folders if not is_adopted(folder))
-    own = {folder: zlib.crc32("/".join(folder.split("/")[-2:]).encode()) for folder in written}
-    in_adopted = bool(found - set(own.values()))
-    return [f for f in folders if (own[f] in found if f in own else in_adopted)]
-
-
 def _match(table: Table, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Stored rows differ in the table's key; on other columns they may be skewed."""
     if set(keys.columns) == set(table.key):

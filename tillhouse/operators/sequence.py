@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import hot_keys
 from tillhouse.sources.scratch import materialise
 
 
@@ -44,32 +45,47 @@ def in_sequence(
     *,
     running: str | None = None,
     previous: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `position`, which counts the rows of each `within` group from 1 in ascending `order`.
 
     With `running`, also add `running`: the sum of that column through the row. With `previous`,
     also add `previous`: a struct of those columns in the row before, null for a group's first row.
     The order must have no ties within a group, and the `running` column no nulls.
+
+    If a sample shows that no group is hot, one plain window does it. `keys_from` is a frame with
+    about the same groups as `rows` that is cheaper to sample.
     """
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        columns = {"position": F.row_number().over(window).cast("bigint")}
+        if running:
+            so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+            columns["running"] = F.sum(running).over(so_far)
+        if previous:
+            columns["previous"] = F.lag(F.struct(*previous)).over(window)
+        return columns
+
+    if within and not hot_keys((rows if keys_from is None else keys_from).select(*within)):
+        return rows.withColumns(over(Window.partitionBy(*within).orderBy(*order)))
+
     ranged = rows.repartitionByRange(*within, *order)
     blocks = materialise(ranged.withColumn("_block", F.spark_partition_id()))
+    added = over(Window.partitionBy("_block", *within).orderBy(*order))
 
-    in_block = Window.partitionBy("_block", *within).orderBy(*order)
     by_block = Window.partitionBy(*within).orderBy("_block")
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
-
     summary = [F.count("*").alias("_rows")]
     carried = {"_rows": F.sum("_rows").over(earlier_blocks)}
-    added = {"position": F.row_number().over(in_block) + F.zeroifnull("_rows")}
+    added["position"] += F.zeroifnull("_rows")
     if running:
         summary.append(F.sum(running).alias("_sum"))
         carried["_sum"] = F.sum("_sum").over(earlier_blocks)
-        so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-        added["running"] = F.sum(running).over(so_far) + F.zeroifnull("_sum")
+        added["running"] += F.zeroifnull("_sum")
     if previous:
         summary.append(F.max_by(F.struct(*previous), F.struct(*order)).alias("_last"))
         carried["_last"] = F.lag("_last").over(by_block)
-        added["previous"] = F.coalesce(F.lag(F.struct(*previous)).over(in_block), "_last")
+        added["previous"] = F.coalesce(added["previous"], "_last")
 
     # Only a block's first group can have begun in an earlier block. So at most one row per
     # shuffle partition is left to broadcast, whatever the size of the input.
@@ -94,9 +110,8 @@ def quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels: int)
     `rows` is read several times; merits are numbers and never null.
     """
     values = rows.withColumns(dict(merits)).unpivot([], list(merits), "score", "merit")
-    histogram = in_sequence(
-        values.groupBy("score", "merit").count(), ["merit"], ["score"], running="count"
-    )
+    counts = values.groupBy("score", "merit").count()
+    histogram = in_sequence(counts, ["merit"], ["score"], running="count", keys_from=values)
     size = max(rows.count(), 1)
     cuts_passed = F.expr(f"running * {levels} div {size} - (running - count) * {levels} div {size}")
     steps = histogram.withColumn("rise", cuts_passed).where("rise > 0").collect()

@@ -44,7 +44,12 @@ def load_slices(
     """Load one slice per step and yield it once it is committed with its log row.
 
     Each step reads its start from the log, so the job can be stopped anywhere and started again.
+    Adopted invoices are first laid out by month, so that each slice reads only its own.
     """
+    if not warehouse.snapshot().is_laid_out(NDS_INVOICE):
+        warehouse.transact(
+            lambda tx: tx.replace(NDS_INVOICE, tx.read_grouped(NDS_INVOICE), grouped=True)
+        )
     at_first = warehouse.snapshot()
     quarters = quarters_with_invoices(at_first.read(NDS_INVOICE), through)
     # While the invoices stay as they are, slices share none and need no check against each other.

@@ -19,6 +19,7 @@ from tillhouse.functions.dates import (
     month_numbers,
 )
 from tillhouse.operators.compaction import compact
+from tillhouse.operators.constraints import ConstraintError
 from tillhouse.session import side_by_side
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -194,8 +195,9 @@ def run_job(
     try:
         warehouse.transact(stage)
     except Exception as error:
-        logger.exception("%s failed and was rolled back", job)
         message = _error_text(error)
+        unexpected = not isinstance(error, ConstraintError)
+        logger.error("%s was rolled back: %s", job, message, exc_info=unexpected)
     else:
         return Outcome(OK)
 

@@ -9,6 +9,7 @@ from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.money import revenue
 from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.merge import accumulate, unseen
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     DAILY_SUMMARY,
@@ -64,7 +65,7 @@ def correct_daily_summary(warehouse: Warehouse, feed: DataFrame) -> None:
         known = applied.unionByName(basis.read(NDS_INVOICE), allowMissingColumns=True)
         fresh = unseen(tx, current_versions(feed), "feed_id", SUMMARY_CORRECTIONS)
         offered = tx.scan(SUMMARY_CORRECTIONS, tx.append(SUMMARY_CORRECTIONS, fresh))
-        changes = summarise(_replacements(known, offered), basis)
+        changes = summarise(materialise(_replacements(known, offered)), basis)
         accumulate(tx, DAILY_SUMMARY, changes, keep=F.col("invoices") != 0)
 
     warehouse.transact(stage)
@@ -95,5 +96,6 @@ def _replacements(known: DataFrame, offered: DataFrame) -> DataFrame:
         offered.select("invoice_id", signed("new", 1))
         .join(counted.select("invoice_id", signed("old", -1)), "invoice_id", "left")
         .where(F.isnull("old.feed_id") | (F.col("old.feed_id") < F.col("new.feed_id")))
-        .select(F.inline(F.array("new", "old")))
+        .select(F.inline(F.array_compact(F.array("new", "old"))))
+        .drop("feed_id")
     )

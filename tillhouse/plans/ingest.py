@@ -22,6 +22,7 @@ from tillhouse.sources.warehouse import (
     trial_warehouse,
 )
 from tillhouse.tables import (
+    CLEAN_SALES,
     EXPORT_FILES,
     EXPORT_LINES,
     EXPORT_SALES,
@@ -153,12 +154,14 @@ def ingested_sales(tables: Snapshot) -> DataFrame:
     The lines of a file that was sent again get new ids, so that the loads judge them anew.
     """
     files = tables.read(EXPORT_FILES).groupBy("file_name").agg(F.max("file_no").alias("file_no"))
-    return lookup(tables.read(EXPORT_SALES), files, "file_name").select(
-        (F.col("file_no") * ROW_IDS_PER_FILE + F.col("line_no")).alias("row_id"),
-        *SALE_FIELDS,
-        F.lit("").alias("unreadable"),
-        F.lit(None).cast("string").alias("bad_text"),
-    )
+    row_id = F.col("file_no") * ROW_IDS_PER_FILE + F.col("line_no")
+    lines = lookup(tables.read(EXPORT_SALES), files, "file_name")
+    return _all_readable(lines.withColumn("row_id", row_id))
+
+
+def streamed_sales(tables: Snapshot) -> DataFrame:
+    """The sales that the validation stream has let through, as typed sales for the loads."""
+    return _all_readable(tables.read(CLEAN_SALES))
 
 
 def raw_sales(tables: Snapshot) -> DataFrame:
@@ -175,3 +178,7 @@ def export_csv_ingest(spark: SparkSession, location: str) -> DataFrame:
 def raw_invoice_typing(spark: SparkSession, location: str) -> DataFrame:
     """Exported sales with typed columns and the names of the fields that could not be read."""
     return raw_sales(open_tables(spark, location)).select("row_id", *SALE_FIELDS, "unreadable")
+
+
+def _all_readable(sales: DataFrame) -> DataFrame:
+    return sales.selectExpr("row_id", *SALE_FIELDS, "'' AS unreadable", "string(NULL) AS bad_text")

@@ -14,7 +14,7 @@ from tillhouse.functions.rules import (
     is_missing,
 )
 from tillhouse.operators.lookup import lookup, lookup_each, narrowed
-from tillhouse.operators.merge import unseen, upsert
+from tillhouse.operators.merge import folders_holding, unseen, upsert
 from tillhouse.operators.versions import flag_duplicates
 from tillhouse.plans.ingest import bad_invoice_id, raw_sales
 from tillhouse.plans.matching import attach_keys
@@ -127,30 +127,39 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse.transact(stage)
 
 
+def stage_corrections(tx: Transaction, versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """Upsert one version each of the invoices with the distinct `ids`; return them with `action`.
+
+    A version that equals the stored row is 'unchanged' and causes no rewrite.
+    """
+    folders = tx.folders(NDS_INVOICE)
+    holding = folders_holding(tx, NDS_INVOICE, ids) if len(folders) > 1 else folders
+    stored = narrowed(tx.scan(NDS_INVOICE, holding), ids)
+    before = stored.select("invoice_id", F.struct(*INVOICE_DETAILS).alias("before"))
+
+    changed = differing_fields(INVOICE_DETAILS, "before") != ""
+    action = first_label({"inserted": F.isnull("before"), "updated": changed}, "unchanged")
+    compared = versions.join(before, "invoice_id", "left")
+    judged = materialise(compared.select(*INVOICE_FIELDS, action.alias("action")))
+    news = judged.where(F.col("action") != "unchanged")
+    upsert(tx, NDS_INVOICE, news, disjoint=set(folders) - set(holding))
+    return judged
+
+
 def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert each invoice's latest valid version into `nds_invoice`; quarantine invalid rows.
 
-    Returns those versions with their `action`. One that equals the stored row is 'unchanged' and
-    causes no rewrite. Valid rows are journalled, so an older version that only arrives with a
-    later run does not undo a newer one.
+    Returns those versions with their `action`. Valid rows are journalled, so an older version that
+    only arrives with a later run does not undo a newer one.
     """
 
     def stage(tx: Transaction) -> DataFrame:
         journals, earlier = (VALID_CORRECTIONS, REJECTED_CORRECTIONS), tx.read(VALID_CORRECTIONS)
         passes = F.col("reasons") == ""
         valid = tx.route(check_feed(feed, tx, *journals), passes, *journals).where(passes)
-        ids = valid.select("invoice_id")
-        rivals = lookup(earlier, ids.distinct(), "invoice_id", "left_semi")
-        versions = current_versions(valid.drop("reasons").unionByName(rivals))
-
-        stored = narrowed(tx.read(NDS_INVOICE), ids)
-        before = stored.select("invoice_id", F.struct(*INVOICE_DETAILS).alias("before"))
-        changed = differing_fields(INVOICE_DETAILS, "before") != ""
-        action = first_label({"inserted": F.isnull("before"), "updated": changed}, "unchanged")
-        compared = versions.join(before, "invoice_id", "left")
-        winners = materialise(compared.select(*INVOICE_FIELDS, action.alias("action")))
-        upsert(tx, NDS_INVOICE, winners.where(F.col("action") != "unchanged"))
-        return winners
+        ids = valid.select("invoice_id").distinct()
+        rivals = valid.drop("reasons").unionByName(lookup(earlier, ids, "invoice_id", "left_semi"))
+        return stage_corrections(tx, current_versions(rivals), ids)
 
     return warehouse.transact(stage)
 

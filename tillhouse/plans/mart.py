@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, day_literal, month_numbers
+from tillhouse.operators.constraints import require_key
 from tillhouse.operators.lookup import lookup, lookup_each
 from tillhouse.operators.merge import update, upsert
 from tillhouse.plans.dimensions import (
@@ -19,7 +20,7 @@ from tillhouse.plans.dimensions import (
     product_rows,
     stage_missing_dimensions,
 )
-from tillhouse.plans.facts import fact_rows
+from tillhouse.plans.facts import fact_keys, fact_rows
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialise, measured
 from tillhouse.sources.sizes import fits_broadcast
@@ -53,10 +54,11 @@ class Star:
             "branch_id": read(DIM_BRANCH).select("branch_id", "branch_name", "branch_city"),
         }
 
-    def mart_rows(self, facts: DataFrame) -> DataFrame:
+    def mart_rows(self, facts: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         """Fact rows without a day in the calendar are left out; other unknown keys give nulls."""
-        described = lookup_each(facts, self.parents)
-        dated = lookup(described, self.days, "date_id", "inner", keys_from=facts)
+        keys_from = facts if keys_from is None else keys_from
+        described = lookup_each(facts, self.parents, keys_from)
+        dated = lookup(described, self.days, "date_id", "inner", keys_from=keys_from)
         return dated.select(*MART.columns)
 
     def joins_in_place(self) -> bool:
@@ -76,25 +78,29 @@ def mart_of(tables: Snapshot) -> DataFrame:
     }
     sized = side_by_side(tables.spark, *(partial(measured, rows) for rows in dimensions.values()))
     star = Star(dict(zip(dimensions, sized)).get)
-    return star.mart_rows(fact_rows(tables.read(NDS_INVOICE), tables))
+    invoices = tables.read(NDS_INVOICE)
+    return star.mart_rows(fact_rows(invoices, tables), fact_keys(invoices))
 
 
 def stage_mart_range(
-    tx: Transaction,
-    start: date,
-    end: date,
-    facts: DataFrame | None = None,
-    disjoint: Container[str] = (),
-) -> DataFrame:
-    """Upsert into the mart the fact rows dated from `start` through `end`; by default the stored.
-
-    Returns the mart rows as written.
-    """
-    star = Star(tx.read)
-    source = tx.read(FACT, month_numbers(start, end)) if facts is None else facts
+    tx: Transaction, start: date, end: date, disjoint: Container[str] = ()
+) -> None:
+    """Upsert into the mart the stored fact rows dated from `start` through `end`."""
+    star, facts = Star(tx.read), tx.read(FACT, month_numbers(start, end))
     first, last = (date_key(day_literal(day)) for day in (start, end))
-    rows = star.mart_rows(source.where(F.col("date_id").between(first, last)))
-    return tx.scan(MART, upsert(tx, MART, rows, facts is None and star.joins_in_place(), disjoint))
+    rows = star.mart_rows(facts.where(F.col("date_id").between(first, last)))
+    upsert(tx, MART, rows, star.joins_in_place(), disjoint)
+
+
+def upsert_mart(warehouse: Warehouse, invoices: DataFrame) -> None:
+    """Add or replace the mart rows of some invoices, without going through the fact."""
+    require_key(MART, invoices)
+
+    def stage(tx: Transaction) -> None:
+        stage_missing_dimensions(tx)
+        upsert(tx, MART, Star(tx.read).mart_rows(fact_rows(invoices, tx), fact_keys(invoices)))
+
+    warehouse.transact(stage)
 
 
 def rebuild_mart(warehouse: Warehouse) -> int:

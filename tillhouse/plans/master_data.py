@@ -87,34 +87,55 @@ def new_customers(sales: DataFrame, tables: Snapshot, count: int, seed: int = SE
     return customers.join(F.broadcast(choices), "kind").withColumns(_valid(CUSTOMERS_VALID_FROM))
 
 
-def known_products(tables: Snapshot) -> DataFrame:
-    """The stored products by their PRODUCT_TRAITS, with the lowest id where several are alike."""
-    return (
-        products_with_lines(tables)
+def stage_product_keys(tx: Transaction, sales: DataFrame) -> None:
+    """Extend the key map by those products of the typed sales that it lacks.
+
+    A product that `nds_product` knows gets its lowest id there. The others are numbered in order
+    of first appearance, without gaps, on from the highest key in use.
+    """
+    known = (
+        products_with_lines(tx)
         .groupBy(F.col("product_line_name").alias("product_line"), *PRICING)
         .agg(F.min("product_id").alias("product_id"))
     )
+    unmapped = (
+        first_mentions(sales, PRODUCT_TRAITS)
+        .join(tx.read(PRODUCT_KEYS), PRODUCT_TRAITS, "left_anti")
+        .join(known, PRODUCT_TRAITS, "left")
+    )
+    highest = max(highest_key(tx, table, "product_id") for table in (NDS_PRODUCT, PRODUCT_KEYS))
+    new_ones_first = [F.isnotnull("product_id"), "first_row_id"]
+    keys = number_rows(unmapped, new_ones_first, "next_id", highest).withColumns(
+        {"is_new": F.isnull("product_id"), "product_id": F.coalesce("product_id", "next_id")}
+    )
+    tx.append(PRODUCT_KEYS, keys)
+
+
+def assign_product_keys(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Reserve keys for the products of typed sales. Keys once given never change."""
+    warehouse.transact(lambda tx: stage_product_keys(tx, sales))
 
 
 def derive_master_data(
-    sales: DataFrame, tables: Snapshot, customers: int = INVENTED_CUSTOMERS, seed: int = SEED
+    tx: Transaction, sales: DataFrame, customers: int, seed: int
 ) -> dict[Table, DataFrame]:
-    """The rows that the four master tables lack for the typed sales."""
-    stored_branches = tables.read(NDS_BRANCH).select("branch_name", "branch_city")
-    stored_lines = tables.read(NDS_PRODUCT_LINE).toDF("product_line_id", "product_line")
-    branches, people, lines, products = side_by_side(
-        tables.spark,
-        lambda: new_entities(sales, stored_branches, tables, NDS_BRANCH),
-        lambda: new_customers(sales, tables, customers, seed),
-        lambda: new_entities(sales, stored_lines.select("product_line"), tables, NDS_PRODUCT_LINE),
-        lambda: new_entities(sales, known_products(tables).drop("product_id"), tables, NDS_PRODUCT),
+    """The rows that the four master tables lack for the typed sales. Extends the key map too."""
+    stored_branches = tx.read(NDS_BRANCH).select("branch_name", "branch_city")
+    stored_lines = tx.read(NDS_PRODUCT_LINE).toDF("product_line_id", "product_line")
+    branches, people, lines, _ = side_by_side(
+        tx.spark,
+        lambda: new_entities(sales, stored_branches, tx, NDS_BRANCH),
+        lambda: new_customers(sales, tx, customers, seed),
+        lambda: new_entities(sales, stored_lines.select("product_line"), tx, NDS_PRODUCT_LINE),
+        lambda: stage_product_keys(tx, sales),
     )
     line_ids = (
         stored_lines.unionByName(lines.drop("first_row_id"))
         .groupBy("product_line")
         .agg(F.min("product_line_id").alias("product_line_id"))
     )
-    products = lookup(products, line_ids, "product_line")
+    unstored = tx.read(PRODUCT_KEYS).join(tx.read(NDS_PRODUCT), "product_id", "left_anti")
+    products = lookup(unstored, line_ids, "product_line", "inner")
     return {
         NDS_BRANCH: branches,
         NDS_CUSTOMER: people,
@@ -132,7 +153,7 @@ def stage_master_data(
         require_constraints(table, rows)
         return table, tx.scan(table, tx.append(table, rows))
 
-    additions = derive_master_data(sales, tx, customers, seed)
+    additions = derive_master_data(tx, sales, customers, seed)
     return dict(side_by_side(tx.spark, *(partial(store, *entry) for entry in additions.items())))
 
 
@@ -158,31 +179,6 @@ def load_master_data(
     )
 
 
-def new_product_keys(sales: DataFrame, tables: Snapshot) -> DataFrame:
-    """Rows of the key map for those products of the typed sales that it lacks.
-
-    A product that `nds_product` knows gets its lowest id there. The others are numbered in order
-    of first appearance, without gaps, on from the highest key in use.
-    """
-    unmapped = (
-        first_mentions(sales, PRODUCT_TRAITS)
-        .join(tables.read(PRODUCT_KEYS), PRODUCT_TRAITS, "left_anti")
-        .join(known_products(tables), PRODUCT_TRAITS, "left")
-    )
-    highest = highest_key(tables, NDS_PRODUCT)
-    if tables.folders(PRODUCT_KEYS):
-        highest = max(highest, highest_key(tables, PRODUCT_KEYS, "product_id"))
-    new_ones_first = [F.isnotnull("product_id"), "first_row_id"]
-    return number_rows(unmapped, new_ones_first, "next_id", highest).withColumns(
-        {"is_new": F.isnull("product_id"), "product_id": F.coalesce("product_id", "next_id")}
-    )
-
-
-def assign_product_keys(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Extend the stored key map by the products of typed sales. Keys once given never change."""
-    warehouse.transact(lambda tx: tx.append(PRODUCT_KEYS, new_product_keys(sales, tx)))
-
-
 def nds_reference_load(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """The branches, lines, products and customers that a first fill from the export creates."""
     warehouse = trial_warehouse(spark, location, RAW_INVOICES)

@@ -3,7 +3,8 @@ SELECT dimension, id, customer_type, gender, customer_category, branch_name, bra
 FROM (
     SELECT 'customer' AS dimension, customer_id AS id, * FROM customers
     UNION ALL BY NAME
-    SELECT 'branch' AS dimension, branch_id AS id, *, length(rtrim(branch_name, ' ')) > 1 AS name_too_long
+    SELECT 'branch' AS dimension, branch_id AS id, *,
+        length(rtrim(branch_name, ' ')) > 1 AS name_too_long
     FROM nds_branch
     UNION ALL BY NAME
     SELECT 'product' AS dimension, product_id AS id, * FROM products

@@ -12,6 +12,7 @@ changes AS (
         lag((unit_price, gross_margin_percentage)) OVER (PARTITION BY product_id ORDER BY since)
 )
 SELECT product_id, since AS effective_from,
-    coalesce(lead(since) OVER (PARTITION BY product_id ORDER BY since) - 1, effective_to) AS effective_to,
+    coalesce(lead(since) OVER (PARTITION BY product_id ORDER BY since) - 1, effective_to)
+        AS effective_to,
     product_line_id, s.unit_price, s.gross_margin_percentage
 FROM changes s JOIN nds_product USING (product_id)

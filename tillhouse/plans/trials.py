@@ -14,9 +14,10 @@ from tillhouse.functions.dates import between_days, date_key, day_literal
 from tillhouse.operators.merge import label_merged, label_table
 from tillhouse.plans.control import LoadPlan, Mode, loaded_through
 from tillhouse.plans.dimensions import stage_missing_dimensions
-from tillhouse.plans.facts import fact_rows, planned_facts, stage_facts
+from tillhouse.plans.facts import fact_keys, planned_facts, stage_facts
 from tillhouse.plans.loads import LOOKBACK_DAYS, load_facts, load_with_lookback, restore_star
-from tillhouse.plans.mart import Star, rebuild_mart, stage_mart_range
+from tillhouse.plans.mart import Star, rebuild_mart, upsert_mart
+from tillhouse.plans.repair import stale_ranges
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Transaction, Warehouse, trial_warehouse
@@ -68,12 +69,11 @@ def fact_load_backfill(
 def fact_load_lookback(spark: SparkSession, location: str, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The fact rows that a load with lookback writes, given the feed's late and corrected ones."""
     warehouse = trial_warehouse(spark, location)
-    source = warehouse.snapshot()
     _, mark, invoices = side_by_side(
         spark,
         lambda: _ensure_logged_days(warehouse),
-        lambda: loaded_through(source.read(LOAD_LOG)),
-        lambda: corrected_invoices(source.read(NDS_INVOICE), source.read(INVOICE_FEED)),
+        lambda: loaded_through(warehouse.read(LOAD_LOG)),
+        lambda: _corrected(warehouse),
     )
     before = warehouse.read(FACT)
     outcome = load_with_lookback(warehouse, days, invoices=invoices, with_mart=False).require()
@@ -84,6 +84,15 @@ def fact_load_lookback(spark: SparkSession, location: str, days: int = LOOKBACK_
     )
 
 
+def backfill_plan(spark: SparkSession, location: str) -> DataFrame:
+    """Per month, the range of loaded days that the feed's late and corrected invoices reopen."""
+    warehouse = trial_warehouse(spark, location)
+    _, invoices = side_by_side(
+        spark, lambda: _ensure_logged_days(warehouse), lambda: _corrected(warehouse)
+    )
+    return stale_ranges(warehouse.snapshot(), invoices)
+
+
 def mart_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     """The sales mart, built whole from the fact, the dimensions and the calendar."""
     warehouse = trial_warehouse(spark, location)
@@ -106,7 +115,7 @@ def mart_range_upsert(
         lambda: _versions_between(warehouse, start, end),
     )
     before = warehouse.read(MART)
-    warehouse.transact(lambda tx: stage_mart_range(tx, start, end, fact_rows(versions, tx)))
+    upsert_mart(warehouse, versions)
     return label_table(warehouse.read(MART), versions, before, "invoice_id")
 
 
@@ -125,7 +134,12 @@ def _ensure_mart(tx: Transaction) -> None:
     if not tx.has(MART):
         star = Star(tx.read)
         facts, grouped = planned_facts(tx, LoadPlan(Mode.FULL))
-        tx.replace(MART, star.mart_rows(facts), grouped and star.joins_in_place())
+        rows = star.mart_rows(facts, fact_keys(tx.read(NDS_INVOICE)))
+        tx.replace(MART, rows, grouped and star.joins_in_place())
+
+
+def _corrected(warehouse: Warehouse) -> DataFrame:
+    return corrected_invoices(warehouse.read(NDS_INVOICE), warehouse.read(INVOICE_FEED))
 
 
 def _versions_between(warehouse: Warehouse, start: date, end: date) -> DataFrame:

@@ -16,7 +16,6 @@ from tillhouse.plans.mart import mart_of
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.warehouse import open_tables
 from tillhouse.tables import AMOUNT_SUM, INCOME_SUM, NDS_CUSTOMER, NDS_INVOICE, NDS_PRODUCT
-from tillhouse.views import attach
 
 # Each chart's axis and, if it has one, the column that splits it into series.
 CHARTS_OVER_TIME = {
@@ -90,11 +89,12 @@ def dashboard_filtered_kpis(
     selected = F.col("payment").isin(*payments) & any_of(periods.values())
     paid = tables.read(NDS_INVOICE).where(selected)
     chosen = lookup(paid, customers.select("customer_id"), "customer_id", "inner")
+    prices = tables.read(NDS_PRODUCT).select("product_id", "unit_price")
 
     # A period longer than a year overlaps its predecessor, and a sale then counts in both.
     labels = F.array(*(F.when(within, name) for name, within in periods.items()))
     figures = (
-        attach(chosen, tables, NDS_PRODUCT, "unit_price")
+        lookup(chosen, prices, "product_id", keys_from=paid)
         .withColumn("period", F.explode(labels))
         .where(F.isnotnull("period"))
         .groupBy("period")

@@ -12,7 +12,7 @@ from tillhouse.functions.money import cogs, ratio, revenue, with_tax
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.plans.history import CUSTOMERS, PRODUCTS
 from tillhouse.sources.warehouse import open_tables
-from tillhouse.tables import AMOUNT, NDS_INVOICE, NDS_PRODUCT, PRICING, PRODUCT_UPDATES, VALIDITY
+from tillhouse.tables import AMOUNT, NDS_INVOICE, NDS_PRODUCT, PRICING, VALIDITY
 from tillhouse.views import priced_sales, sales, with_line_name
 
 
@@ -64,7 +64,7 @@ def catalog_snapshot_as_of(
 ) -> DataFrame:
     """The price list of a past day, as known at its end and now, after backdated changes."""
     tables = open_tables(spark, location)
-    updates = PRODUCTS.counting(tables.read(PRODUCT_UPDATES), tables)
+    updates = PRODUCTS.known_updates(tables)
     pricing, recency = F.struct(*PRICING), F.struct("changed_on", "update_id")
     had_arrived = F.to_date("received_at") <= day
     changed = (
@@ -95,7 +95,7 @@ def price_change_effect(spark: SparkSession, location: str, days: int = 28) -> D
     change is joined to the invoices around it.
     """
     tables = open_tables(spark, location)
-    updates = PRODUCTS.counting(tables.read(PRODUCT_UPDATES), tables)
+    updates = PRODUCTS.known_updates(tables)
     changes = updates.select("product_id", "changed_on", "update_id", "unit_price")
     invoices = tables.read(NDS_INVOICE)
     sold = invoices.selectExpr("product_id", "invoice_date AS changed_on", "quantity")

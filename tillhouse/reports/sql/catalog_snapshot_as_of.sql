@@ -1,6 +1,8 @@
 WITH
 so_far AS (SELECT * FROM price_updates WHERE changed_on <= '2020-12-31'),
-known_now AS (SELECT DISTINCT ON (product_id) * FROM so_far ORDER BY changed_on DESC, update_id DESC),
+known_now AS (
+    SELECT DISTINCT ON (product_id) * FROM so_far ORDER BY changed_on DESC, update_id DESC
+),
 known_then AS (
     SELECT DISTINCT ON (product_id) * FROM so_far WHERE received_at < '2021-01-01'
     ORDER BY changed_on DESC, update_id DESC

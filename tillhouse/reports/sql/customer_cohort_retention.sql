@@ -6,7 +6,8 @@ purchases AS (
 ),
 grid AS (
     SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
-        unnest(generate_series(date_diff('month', cohort_month, (SELECT max(sale_month) FROM sales))))
+        unnest(generate_series(date_diff('month', cohort_month,
+            (SELECT max(sale_month) FROM sales))))
             AS months_since
     FROM purchases GROUP BY cohort_month
 )

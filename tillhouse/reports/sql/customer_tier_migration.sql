@@ -5,8 +5,12 @@ months AS (
     FROM sales GROUP BY 1, 2
 ),
 moves AS (
-    SELECT *, coalesce(lag(to_tier) OVER (PARTITION BY customer_id ORDER BY month), 'none') AS from_tier
-    FROM (SELECT *, if(ltv < 50, 'new', if(ltv > 50 AND ltv <= 100, 'constant', 'gold')) AS to_tier FROM months)
+    SELECT *, coalesce(lag(to_tier) OVER (PARTITION BY customer_id ORDER BY month), 'none')
+        AS from_tier
+    FROM (
+        SELECT *, if(ltv < 50, 'new', if(ltv > 50 AND ltv <= 100, 'constant', 'gold')) AS to_tier
+        FROM months
+    )
 )
 SELECT month, from_tier, to_tier, count(*) AS customers, CAST(sum(units) AS BIGINT) AS units
 FROM moves

@@ -1,7 +1,8 @@
 WITH
 days AS (
     SELECT branch_city,
-        CAST(unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY)) AS DATE) AS date
+        CAST(unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY)) AS DATE)
+            AS date
     FROM sales GROUP BY branch_city
 ),
 series AS (

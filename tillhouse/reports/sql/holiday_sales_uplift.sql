@@ -2,10 +2,12 @@ WITH
 days AS (
     SELECT date, if(holiday = 1, 'holiday', if(week_day = 1, 'workday', 'weekend')) AS day_kind
     FROM calendar
-    WHERE date BETWEEN (SELECT min(invoice_date) FROM sales) AND (SELECT max(invoice_date) FROM sales)
+    WHERE date BETWEEN (SELECT min(invoice_date) FROM sales)
+        AND (SELECT max(invoice_date) FROM sales)
 ),
 kinds AS (
-    SELECT l.product_line_name, day_kind, count(DISTINCT date) AS days, count(invoice_id) AS invoices,
+    SELECT l.product_line_name, day_kind, count(DISTINCT date) AS days,
+        count(invoice_id) AS invoices,
         coalesce(sum(total), 0) AS total,
         CAST(coalesce(sum(total), 0) AS DOUBLE) / count(DISTINCT date) AS total_per_day
     FROM (SELECT DISTINCT product_line_name FROM sales) l

@@ -51,7 +51,7 @@ def with_holiday_flag(rows: DataFrame, tables: Snapshot) -> DataFrame:
 def stacked(label: str, kinds: Mapping[str, DataFrame]) -> DataFrame:
     """Several frames as one, with each row's kind in `label` and its first column in `id`."""
     parts = (
-        rows.withColumnRenamed(rows.columns[0], "id").withColumn(label, F.lit(kind))
+        rows.select(F.lit(kind).alias(label), rows[0].alias("id"), *rows.columns[1:])
         for kind, rows in kinds.items()
     )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -11,10 +11,12 @@ calendar AS (
 load_mark AS (SELECT max(end_date_nds) AS mark FROM load_log WHERE status = 'ok'),
 products AS (SELECT * FROM nds_product LEFT JOIN nds_product_line USING (product_line_id)),
 customers AS (
-    SELECT *, if(ltv < 50, 'new', if(ltv > 50 AND ltv <= 100, 'constant', 'gold')) AS customer_category
+    SELECT *, if(ltv < 50, 'new', if(ltv > 50 AND ltv <= 100, 'constant', 'gold'))
+        AS customer_category
     FROM (
         SELECT *, (
-            SELECT CAST(sum(quantity) AS BIGINT) FROM nds_invoice i WHERE i.customer_id = c.customer_id
+            SELECT CAST(sum(quantity) AS BIGINT) FROM nds_invoice i
+            WHERE i.customer_id = c.customer_id
         ) AS ltv
         FROM nds_customer c
     )
@@ -48,13 +50,15 @@ current_feed AS (
 ),
 fact_rows AS (
     SELECT feed_id, invoice_id, branch_id, customer_id, product_id, date_id, quantity, tax, total,
-        invoice_time AS time, payment, unit_price, gross_margin_percentage, cogs, gross_income, rating
+        invoice_time AS time, payment, unit_price, gross_margin_percentage, cogs, gross_income,
+        rating
     FROM described
 ),
 mart_rows AS (
     SELECT feed_id, invoice_id, branch_name, branch_city, customer_type, customer_gender,
-        customer_category, product_line_name, calendar.* EXCLUDE (id, ansi_date), quantity, tax, total,
-        invoice_time AS time, payment, unit_price, gross_margin_percentage, cogs, gross_income, rating
+        customer_category, product_line_name, calendar.* EXCLUDE (id, ansi_date), quantity, tax,
+        total, invoice_time AS time, payment, unit_price, gross_margin_percentage, cogs,
+        gross_income, rating
     FROM described JOIN calendar ON date = invoice_date
 ),
 checked_feed AS (
@@ -104,8 +108,9 @@ csv_sales AS (
     FROM (
         SELECT d.file_name, d.line_no, if(len(d.fields) = len(h.fields), [
             d.fields[list_position([lower(trim(f, ' ')) FOR f IN h.fields], wanted)]
-            FOR wanted IN ['invoice id', 'branch', 'city', 'customer type', 'gender', 'product line',
-                'unit price', 'quantity', 'date', 'time', 'payment', 'gross margin percentage', 'rating']
+            FOR wanted IN ['invoice id', 'branch', 'city', 'customer type', 'gender',
+                'product line', 'unit price', 'quantity', 'date', 'time', 'payment',
+                'gross margin percentage', 'rating']
         ], NULL) AS v
         FROM csv_fields d LEFT JOIN csv_fields h ON h.file_name = d.file_name AND h.line_no = 1
         WHERE d.line_no > 1 AND d.line_text <> ''
@@ -113,15 +118,19 @@ csv_sales AS (
 ),
 read_values AS (
     SELECT *,
-        TRY_CAST(regexp_extract(unit_price, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(10, 2)) AS price_value,
+        TRY_CAST(regexp_extract(unit_price, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(10, 2))
+            AS price_value,
         TRY_CAST(regexp_extract(quantity, '^ *(-?\d+) *$', 1) AS INT) AS quantity_value,
-        if(regexp_full_match(invoice_date, ' *\d\d?/\d\d?/\d{4} *') AND invoice_date NOT LIKE '%/0000%',
+        if(regexp_full_match(invoice_date, ' *\d\d?/\d\d?/\d{4} *')
+            AND invoice_date NOT LIKE '%/0000%',
             CAST(try_strptime(trim(invoice_date), '%m/%d/%Y') AS DATE), NULL) AS date_value,
         if(regexp_full_match(invoice_time, ' *([01]?\d|2[0-3])(:[0-5]\d){1,2} *'),
             CAST(TRY_CAST(trim(invoice_time) AS TIME) AS VARCHAR), NULL) AS time_value,
-        TRY_CAST(regexp_extract(gross_margin_percentage, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(12, 9))
+        TRY_CAST(regexp_extract(gross_margin_percentage, '^ *(-?\d+(\.\d+)?) *$', 1)
+            AS DECIMAL(12, 9))
             AS margin_value,
-        TRY_CAST(regexp_extract(rating, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(3, 1)) AS rating_value
+        TRY_CAST(regexp_extract(rating, '^ *(-?\d+(\.\d+)?) *$', 1) AS DECIMAL(3, 1))
+            AS rating_value
     FROM (SELECT * FROM raw_invoices UNION ALL BY NAME SELECT * FROM csv_sales)
 ),
 typed_text AS (
@@ -137,7 +146,8 @@ typed_text AS (
             if(t.quantity <> '' AND quantity_value IS NULL, 'quantity', NULL),
             if(t.invoice_date <> '' AND date_value IS NULL, 'invoice_date', NULL),
             if(t.invoice_time <> '' AND time_value IS NULL, 'invoice_time', NULL),
-            if(t.gross_margin_percentage <> '' AND margin_value IS NULL, 'gross_margin_percentage', NULL),
+            if(t.gross_margin_percentage <> '' AND margin_value IS NULL,
+                'gross_margin_percentage', NULL),
             if(t.rating <> '' AND rating_value IS NULL, 'rating', NULL)) AS unreadable
     FROM read_values t
 ),
@@ -145,9 +155,10 @@ typed_sales AS (
     SELECT * EXCLUDE (file_name, line_no, malformed),
         CASE
             WHEN unreadable <> '' THEN 'unreadable'
-            WHEN invoice_id IS NULL OR NOT regexp_full_match(invoice_id, '\d{3}-\d{2}-\d{4}') THEN 'bad_id'
-            WHEN (branch_name || branch_city || customer_type || gender || product_line || unit_price
-                || quantity || gross_margin_percentage) IS NULL THEN 'incomplete'
+            WHEN invoice_id IS NULL
+                OR NOT regexp_full_match(invoice_id, '\d{3}-\d{2}-\d{4}') THEN 'bad_id'
+            WHEN (branch_name || branch_city || customer_type || gender || product_line
+                || unit_price || quantity || gross_margin_percentage) IS NULL THEN 'incomplete'
             WHEN customer_type NOT IN ('Member', 'Normal') OR gender NOT IN ('Male', 'Female')
                 OR payment NOT IN ('Cash', 'Credit card', 'Ewallet') OR rating > 10 THEN 'bad_value'
             ELSE 'clean'
