@@ -15,14 +15,14 @@ from tillhouse import Warehouse
 from tillhouse.audits.load_health import layer_reconciliation
 from tillhouse.operators.merge import upsert
 from tillhouse.plain_sql import plain_sql
-from tillhouse.plans import control, dimensions, loads, trials
+from tillhouse.plans import dimensions, loads, trials
 from tillhouse.plans.catch_up import catch_up, load_slices
-from tillhouse.plans.control import LoadError, Mode, RefusedLoad, choose_mode
+from tillhouse.plans.control import LoadError, LoadPlan, Mode, RefusedLoad, choose_mode
 from tillhouse.plans.dimensions import calendar_dim_build, load_calendar, load_dimensions
 from tillhouse.plans.loads import append_to_fact, load_facts, load_with_lookback, restore_star
 from tillhouse.plans.mart import rebuild_mart, refresh_tiers
 from tillhouse.plans.repair import repair_star
-from tillhouse.sources.warehouse import trial_warehouse
+from tillhouse.sources.warehouse import partition_of, trial_warehouse
 from tillhouse.tables import ERROR_LOG, FACT, FACT_ORPHANS, LOAD_LOG, MART, NDS_INVOICE
 
 JAN, FEB, MAR, JUL = (date(2021, month, 15) for month in (1, 2, 3, 7))
@@ -107,8 +107,9 @@ def test_a_full_load_is_one_commit_and_can_be_repeated(warehouse_of):
 def test_an_incremental_load_takes_the_new_days_once_and_leaves_the_old(loaded):
     store(loaded, invoice(1, JAN, quantity=9), invoice(3, FEB), invoice(4, FEB + DAY, quantity=4))
     before = loaded.snapshot()
-    assert rows_of(load_facts(loaded).facts, "invoice_id") == [(invoice_id(4),)]
-    assert load_facts(loaded).facts.isEmpty()
+    appended = before.scan(FACT, load_facts(loaded).fact_folders)
+    assert rows_of(appended, "invoice_id") == [(invoice_id(4),)]
+    assert load_facts(loaded).require().fact_folders == []
     for table in (FACT, MART):
         assert quantities(loaded, table) == [1, 1, 4]
         assert set(before.folders(table)) < set(loaded.snapshot().folders(table))
@@ -147,6 +148,18 @@ def test_a_backfill_moves_replaces_and_adds_but_deletes_nothing(loaded):
     assert log_of(loaded)[1:] == [(FEB, MAR, "ok")] * 2
 
 
+def test_a_reach_skips_far_months_but_never_bad_dates(warehouse_of):
+    days = [JAN, MAR, None, "2001-01-01"]
+    warehouse = warehouse_of(nds_invoice=[invoice(n, day) for n, day in enumerate(days)])
+    load_facts(warehouse, initial="1").require()
+    skipped = loads.out_of_reach(warehouse.snapshot(), LoadPlan(Mode.BACKFILL, JUL, JUL), 122)
+    assert list(map(partition_of, skipped)) == [202101, 202101]
+
+    store(warehouse, *(invoice(n, JUL, quantity=7) for n in (1, 2, 3)))
+    load_facts(warehouse, start=JUL, end=JUL, reach_days=122).require()
+    assert quantities(warehouse, FACT) == quantities(warehouse, MART) == [1, 7, 7, 7]
+
+
 def test_a_repair_backfills_exactly_the_months_that_have_changed(loaded):
     assert repair_star(loaded) == []
     store(loaded, invoice(1, JAN, rating=None), invoice(3, JAN + DAY, quantity=3), invoice(4, MAR))
@@ -161,7 +174,7 @@ def test_a_measure_too_large_fails_the_load_and_only_the_logs_change(warehouse_o
     )
     before = warehouse.snapshot()
     outcome = load_facts(warehouse, initial="1")
-    assert not outcome and outcome.facts is None
+    assert not outcome and not outcome.fact_folders
     assert changed_tables(before, warehouse.snapshot()) == {"load_log", "error_log"}
     assert log_of(warehouse) == [(JAN, JAN, outcome.status)]
     with pytest.raises(LoadError, match="cannot be represented"):
@@ -182,7 +195,7 @@ def test_an_append_that_breaks_the_key_adds_nothing(spark, warehouse_of, batch,
     outcome = append_to_fact(warehouse, frame(spark, NDS_INVOICE, batch))
     assert not outcome and error in outcome.status
     assert quantities(warehouse, FACT) == [1]
-    assert control.loaded_through(warehouse.read(LOAD_LOG)) == JAN
+    assert log_of(warehouse) == [(None, None, outcome.status), (None, None, "ok")]
 
 
 def test_a_load_stopped_between_fact_and_mart_is_invisible_and_restarts(loaded, monkeypatch):

@@ -14,7 +14,14 @@ from tillhouse.functions.dates import OPEN_END
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import master_data, matching
 from tillhouse.plans.ingest import type_sales
-from tillhouse.plans.invoices import apply_feed, bulk_load, load_sales, nds_invoice_load
+from tillhouse.plans.invoices import (
+    apply_feed,
+    bulk_load,
+    load_sales,
+    nds_invoice_load,
+    nds_invoice_upsert,
+)
+from tillhouse.plans.maintenance import import_tables
 from tillhouse.plans.master_data import assign_product_keys, load_master_data
 from tillhouse.tables import (
     INVOICE_FEED,
@@ -240,6 +247,18 @@ def test_a_bulk_load_names_every_broken_rule_and_can_be_repeated(spark, warehous
         ]
 
 
+def test_corrections_rewrite_only_the_months_that_hold_them(spark, warehouse, folder_of):
+    stored = [invoice(1, "2021-01-01"), invoice(2, rating=None), invoice(3), invoice(4)]
+    feed = [invoice(2, rating=None), invoice(3, rating=None), invoice(5)]
+    import_tables(warehouse, folder_of(nds_invoice=stored, invoice_feed=feed))
+    actions = rows_of(nds_invoice_upsert(spark, warehouse.root), "invoice_id", "action")
+    assert [action for _, action in actions] == ["kept", "unchanged", "updated", "kept", "inserted"]
+
+    january = warehouse.snapshot().folders(NDS_INVOICE, [202101])
+    assert apply_feed(warehouse, warehouse.read(INVOICE_FEED)).count() == 4
+    assert warehouse.snapshot().folders(NDS_INVOICE, [202101]) == january
+
+
 def test_an_older_correction_in_a_later_run_undoes_nothing(spark, warehouse_of):
     warehouse = warehouse_of(nds_invoice=[invoice(1), invoice(2)])
     invalid = invoice(1, feed_id=30, quantity=None)

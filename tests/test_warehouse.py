@@ -101,6 +101,12 @@ def test_upsert_moves_a_row_and_rewrites_no_other_month(any_spark, three_months)
     assert three_months.snapshot().read(NDS_INVOICE, [202102]).count() == 2
 
 
+def test_a_folder_that_loses_all_of_its_rows_is_not_rewritten(three_months):
+    (january,) = three_months.snapshot().folders(NDS_INVOICE, [202101])
+    change(three_months, upsert, NDS_INVOICE, [invoice(1, JANUARY, quantity=9)])
+    assert unused_folders(three_months, keep_commits=1) == [january]
+
+
 def test_upsert_reaches_rows_in_adopted_files(warehouse_of):
     warehouse = warehouse_of(nds_invoice=[invoice(1), invoice(2)])
     adopted = warehouse.snapshot().folders(NDS_INVOICE)

@@ -122,19 +122,22 @@ def functional_dependency_audit(spark: SparkSession, location: str) -> DataFrame
 def export_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """For each exported sale: whether it is stored, and in which fields the stored one differs.
 
-    The stored invoices that the export mentions are picked out first. Only they are priced, and
-    while they are few, the export itself is not shuffled.
+    The stored invoices that the export mentions are picked out first. Only they are priced and
+    only their sales are parsed; while they are few, the export itself is not shuffled.
     """
     tables = open_tables(spark, location)
     raw = tables.read(RAW_INVOICES)
-    exported = raw.select("row_id", "invoice_id", *map(typed_field, RECONCILED_FIELDS))
-    ids = raw.select("invoice_id").distinct()
+    # Written out, as Spark takes one column of so wide a table for far smaller than it is.
+    ids = materialise(raw.select("invoice_id").distinct())
     mentioned = materialise(tables.read(NDS_INVOICE).join(ids, "invoice_id", "left_semi"))
     priced = attach(mentioned, tables, NDS_PRODUCT, "unit_price")
     stored = measured(priced.select("invoice_id", F.struct(*RECONCILED_FIELDS).alias("stored")))
 
-    compared = lookup(exported, stored, "invoice_id", keys_from=raw).withColumn(
-        "differing", differing_fields(RECONCILED_FIELDS, "stored")
+    values = {name: F.when(F.isnotnull("stored"), typed_field(name)) for name in RECONCILED_FIELDS}
+    compared = (
+        lookup(raw, stored, "invoice_id")
+        .withColumns(values)
+        .withColumn("differing", differing_fields(RECONCILED_FIELDS, "stored"))
     )
     statuses = {
         "no_id": F.isnull(typed_field("invoice_id")),

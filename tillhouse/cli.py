@@ -136,11 +136,13 @@ def run_load(warehouse: Warehouse, args: Namespace) -> None:
         stored = tables.read(NDS_INVOICE)
         plan = control.plan_load(stored, tables.read(LOAD_LOG), *call, through=args.through)
         control.size_load(invoices_per_day(stored), plan).show()
-    elif args.lookback is None:
-        print(loads.load_facts(warehouse, *call, through=args.through).require().plan)
+        return
+    bounds = {"through": args.through, "reach_days": args.reach_days}
+    if args.lookback is None:
+        outcome = loads.load_facts(warehouse, *call, **bounds)
     else:
-        outcome = loads.load_with_lookback(warehouse, args.lookback, through=args.through)
-        print(outcome.require().plan)
+        outcome = loads.load_with_lookback(warehouse, args.lookback, **bounds)
+    print(outcome.require().plan)
 
 
 def run_catch_up(warehouse: Warehouse, args: Namespace) -> None:
@@ -265,6 +267,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--start", **day)
     command.add_argument("--end", **day)
     command.add_argument("--lookback", type=int, metavar="DAYS", help="reopen the last days too")
+    command.add_argument("--reach-days", type=int, help="no correction moves an invoice further")
     command.add_argument("--dry-run", action="store_true", help="only show range and size")
 
     add(run_catch_up)

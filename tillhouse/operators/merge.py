@@ -7,49 +7,61 @@ so a row is also replaced when its new version belongs to another month.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Container
+from collections.abc import Container, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup, narrowed
-from tillhouse.sources.scratch import measured
 from tillhouse.sources.sizes import fits_broadcast, size_in_bytes
 from tillhouse.sources.warehouse import Snapshot, Transaction, is_adopted, is_patch, partition_of
 from tillhouse.tables import Table
 
+# A row's folder travels through a join as a checksum of this many bytes from the end of its path.
+# They reach into the unique name of its write, but not to the root, which Spark may URL-encode.
+TAGGED_BYTES = 40
+
 # Patches are folded into their table once they reach this share of its size.
 MOST_PATCH_SHARE = 0.1
 
 
 def folders_holding(
-    tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()
-) -> list[str]:
-    """The table's folders that hold one of the keys. Adopted files count as a single folder."""
-    folders = [folder for folder in tx.folders(table) if folder not in disjoint]
+    tables: Snapshot, table: Table, keys: DataFrame, disjoint: Container[str] = ()
+) -> dict[str, bool]:
+    """The folders that hold one of the distinct `keys`, and whether each holds other rows too.
+
+    `disjoint` names folders that are known to hold none of the keys and need no scan. All adopted
+    files together count as one folder.
+    """
+    folders = [folder for folder in tables.folders(table) if folder not in disjoint]
     if not folders:
-        return []
-    # A checksum stands for the last two names of a folder's path, which keeps a shuffle narrow.
-    # Should two folders share one, the second is merely rewritten for nothing.
-    names = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    rows = tx.scan(table, folders).select(*keys.columns, F.crc32(names).alias("_tag"))
-    tags = _match(table, rows, keys, "left_semi").select("_tag").distinct()
-    found = {tag for (tag,) in tags.collect()}
+        return {}
+    # Should two folders get the same tag, they are merely rewritten together.
+    from_end = F.octet_length("_metadata.file_name") + 1 + TAGGED_BYTES
+    tag = F.crc32(F.substring(F.col("_metadata.file_path").cast("binary"), -from_end, TAGGED_BYTES))
+    rows = tables.scan(table, folders).select(*keys.columns, tag.alias("_tag"))
+    matched = _join(table, rows, keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
+    counts = matched.groupBy("_tag").agg(F.count("_hit").alias("hits"), F.count("*").alias("rows"))
+    has_others = dict(counts.where("hits > 0").selectExpr("_tag", "hits < rows").collect())
 
     written = (folder for folder in folders if not is_adopted(folder))
-    own = {folder: zlib.crc32("/".join(folder.split("/")[-2:]).encode()) for folder in written}
-    in_adopted = bool(found - set(own.values()))
-    return [f for f in folders if (own[f] in found if f in own else in_adopted)]
+    tags = {folder: zlib.crc32(folder.encode()[-TAGGED_BYTES:]) for folder in written}
+    holding = {folder: has_others[tag] for folder, tag in tags.items() if tag in has_others}
+    if has_others.keys() - tags.values():
+        holding |= dict.fromkeys(filter(is_adopted, folders), True)
+    return holding
 
 
 def delete(tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()) -> None:
     """Take out the stored rows that equal one of the distinct `keys` in all of its columns.
 
-    `disjoint` names folders that are known to hold none of the keys and need no scan.
+    A folder that loses all of its rows is dropped without being read again.
     """
-    if touched := folders_holding(tx, table, keys, disjoint):
-        survivors = _match(table, tx.scan(table, touched), keys, "left_anti")
-        tx.swap(table, touched, tx.write(table, survivors, _stays_grouped(touched, keys)))
+    holding = folders_holding(tx, table, keys, disjoint)
+    if mixed := [folder for folder, has_others in holding.items() if has_others]:
+        survivors = _join(table, tx.scan(table, mixed), keys, keys.columns, "left_anti")
+        tx.append(table, survivors, _stays_grouped(mixed, keys))
+    tx.swap(table, holding, [])
 
 
 def upsert(
@@ -83,7 +95,7 @@ def insert_new(
         written = tx.scan(table, added)
         keys = written.select(*table.key)
         if holding := folders_holding(tx, table, keys, disjoint):
-            taken = narrowed(tx.scan(table, holding), keys)
+            taken = narrowed(tx.scan(table, list(holding)), keys)
             added = tx.write(table, written.join(taken, keys.columns, "left_anti"))
     tx.swap(table, [], added)
     return added
@@ -93,7 +105,7 @@ def update(tx: Transaction, table: Table, changes: DataFrame) -> None:
     """Give stored rows the values that `changes` has for their key. Other columns stay."""
     key = list(table.key)
     columns = [column for column in changes.columns if column not in key]
-    if touched := folders_holding(tx, table, changes.select(*key)):
+    if touched := list(folders_holding(tx, table, changes.select(*key))):
         values = changes.select(*key, F.struct(*columns).alias("_new"))
         rows = tx.scan(table, touched).join(values, key, "left")
         newest = F.coalesce("_new", F.struct(*columns))
@@ -146,23 +158,27 @@ def unseen(tables: Snapshot, rows: DataFrame, key: str, *journals: Table) -> Dat
     return rows
 
 
-def label_merged(merged: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """Merged rows with `action`: 'updated' if the table held their key before, else 'inserted'."""
-    stored = narrowed(before.select(key), merged.select(key)).withColumn("action", F.lit("updated"))
-    return merged.join(stored, key, "left").fillna({"action": "inserted"})
-
+def with_actions(
+    table: Table, before: Snapshot, after: Snapshot, added: Sequence[str]
+) -> DataFrame:
+    """The table after an upsert that `added` some folders, with each row's `action`.
 
-def label_table(after: DataFrame, merged: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """A whole table after a merge, with the `action` of `label_merged` or else 'kept'."""
-    actions = measured(label_merged(merged.select(key), before, key))
-    return after.join(actions, key, "left").fillna({"action": "kept"})
+    That is 'inserted', 'updated' or 'kept'. The folders tell which rows were kept, so only the
+    added ones are joined, and only to the folders that the upsert retired.
+    """
+    current = set(after.folders(table))
+    retired = before.scan(table, sorted(set(before.folders(table)) - current))
+    replaced = retired.select(*table.key, F.lit("updated").alias("action"))
+    merged = after.scan(table, added).join(replaced, list(table.key), "left")
+    kept = after.scan(table, sorted(current - set(added))).withColumn("action", F.lit("kept"))
+    return kept.unionByName(merged.fillna({"action": "inserted"}))
 
 
-def _match(table: Table, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _join(table: Table, rows: DataFrame, other: DataFrame, on: list[str], how: str) -> DataFrame:
     """Stored rows differ in the table's key; on other columns they may be skewed."""
-    if set(keys.columns) == set(table.key):
-        return rows.join(keys, keys.columns, how)
-    return lookup(rows, keys, keys.columns, how)
+    if set(on) == set(table.key):
+        return rows.join(other, on, how)
+    return lookup(rows, other, on, how)
 
 
 def _stays_grouped(folders: list[str], joined: DataFrame) -> bool:

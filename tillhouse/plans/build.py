@@ -44,7 +44,8 @@ def build_warehouse(
     """Replace quarantine, normalised layer, dimensions, fact and mart, and log the run.
 
     `sales` are typed sales with a `row_id`. Everything is one commit, and all random choices
-    follow from the seed, so a rerun gives the same layers. For `through`, see `load_facts`.
+    follow from the seed, so a rerun gives the same layers. No day after `through` counts
+    as loaded.
     """
 
     def stage(tx: Transaction) -> None:

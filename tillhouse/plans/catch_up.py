@@ -55,15 +55,15 @@ def load_slices(
     # While the invoices stay as they are, slices share none and need no check against each other.
     own_folders: set[str] = set()
 
-    def stage(tx: Transaction, plan: LoadPlan) -> DataFrame:
+    def stage(tx: Transaction, plan: LoadPlan) -> list[str]:
         if tx.folders(NDS_INVOICE) != at_first.folders(NDS_INVOICE):
             own_folders.clear()
-        facts = stage_load(tx, plan, with_mart=with_mart, disjoint=own_folders)
+        loaded = stage_load(tx, plan, with_mart=with_mart, disjoint=own_folders)
         before, after = _star_folders(tx.base), _star_folders(tx)
         if before <= after:
             # No folder was rewritten, so the new ones hold nothing but this slice.
             own_folders.update(after - before)
-        return facts
+        return loaded
 
     while plan := next_slice(quarters, loaded_through(warehouse.read(LOAD_LOG))):
         run_load(warehouse, lambda _: plan, stage, run_date).require()

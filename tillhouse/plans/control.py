@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from enum import StrEnum
 
@@ -81,12 +81,12 @@ class LoadPlan:
 class Outcome:
     """What a load reports to its caller: true if it succeeded, else false with the error text.
 
-    A fact load also gives its plan and, after a success, the fact rows that it wrote.
+    A fact load also gives its plan and, after a success, the folders of the fact rows it loaded.
     """
 
     status: str
     plan: LoadPlan | None = None
-    facts: DataFrame | None = field(default=None, repr=False, compare=False)
+    fact_folders: Sequence[str] = ()
 
     def __bool__(self) -> bool:
         return self.status == OK
@@ -213,20 +213,20 @@ def run_job(
 def run_load(
     warehouse: Warehouse,
     decide: Callable[[Snapshot], LoadPlan],
-    stage: Callable[[Transaction, LoadPlan], DataFrame],
+    stage: Callable[[Transaction, LoadPlan], list[str]],
     run_date: date | None = None,
 ) -> Outcome:
     """Commit a load together with its log row, or else only a log row with the error as status.
 
-    `stage` returns the fact rows that it wrote. The plan is decided inside the transaction, so a
-    load that is repeated after a conflict takes the other writer's work into account.
+    `stage` returns the folders of the fact rows that it loaded. The plan is decided inside the
+    transaction, so a load that is repeated after a conflict sees the other writer's work.
     """
-    plan = facts = None
+    plan, folders = None, []
 
     def attempt(tx: Transaction) -> None:
-        nonlocal plan, facts
+        nonlocal plan, folders
         plan = decide(tx)
-        facts, _ = side_by_side(
+        folders, _ = side_by_side(
             tx.spark, lambda: stage(tx, plan), lambda: log_run(tx, plan, OK, run_date)
         )
 
@@ -234,7 +234,7 @@ def run_load(
         log_run(tx, plan, message, run_date)
 
     outcome = run_job(warehouse, "fact load", attempt, run_date, log_failure)
-    return Outcome(outcome.status, plan, facts if outcome else None)
+    return Outcome(outcome.status, plan, folders if outcome else ())
 
 
 def _append_to_log(tx: Transaction, log: Table, row: tuple) -> None:

@@ -70,8 +70,8 @@ def stage_facts(
     plan: LoadPlan,
     invoices: DataFrame | None = None,
     disjoint: Container[str] = (),
-) -> DataFrame:
-    """Put the invoices that the plan takes into the fact, and return the rows as written.
+) -> list[str]:
+    """Put the invoices that the plan takes into the fact, and return their folders.
 
     A full load replaces the table, an incremental one adds the invoices not stored yet, and a
     backfill adds or replaces. By default the invoices are those of `nds_invoice`; others are
@@ -84,18 +84,18 @@ def stage_facts(
         require_key(FACT, taken)
         rows, grouped = fact_rows(taken, tx), False
     if plan.mode is Mode.FULL:
-        return tx.scan(FACT, tx.replace(FACT, rows, grouped))
+        return tx.replace(FACT, rows, grouped)
     merge = insert_new if plan.mode is Mode.INCREMENTAL else upsert
-    return tx.scan(FACT, merge(tx, FACT, rows, grouped, disjoint))
+    return merge(tx, FACT, rows, grouped, disjoint)
 
 
-def stage_strict_append(tx: Transaction, invoices: DataFrame) -> DataFrame:
+def stage_strict_append(tx: Transaction, invoices: DataFrame) -> list[str]:
     """Append all of the invoices; raise ConstraintError if an id is null, repeated or stored."""
     require_key(FACT, invoices)
     clashes = tx.read(FACT).select("invoice_id").join(invoices, "invoice_id", "left_semi")
     if clash := clashes.orderBy("invoice_id").first():
         raise ConstraintError(f"{FACT.name}: invoice {clash.invoice_id!r} is stored already")
-    return tx.scan(FACT, tx.append(FACT, fact_rows(invoices, tx)))
+    return tx.append(FACT, fact_rows(invoices, tx))
 
 
 def fact_orphans(tables: Snapshot) -> DataFrame:

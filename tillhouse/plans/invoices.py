@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED
-from tillhouse.functions.rules import (
-    all_labels,
-    breaks_check,
-    differing_fields,
-    first_label,
-    is_missing,
-)
-from tillhouse.operators.lookup import lookup, lookup_each, narrowed
-from tillhouse.operators.merge import folders_holding, unseen, upsert
+from tillhouse.functions.rules import all_labels, breaks_check, first_label, is_missing
+from tillhouse.operators.lookup import lookup, lookup_each
+from tillhouse.operators.merge import folders_holding, unseen
 from tillhouse.operators.versions import flag_duplicates
 from tillhouse.plans.ingest import bad_invoice_id, raw_sales
 from tillhouse.plans.matching import attach_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     INVOICE_DETAILS,
@@ -34,14 +29,19 @@ from tillhouse.tables import (
     REJECTED_SALES,
     SCREENED_INVOICES,
     SCREENED_SALES,
+    TEXT,
     VALID_CORRECTIONS,
     Table,
+    schema,
 )
 from tillhouse.views import current_versions
 
 # Listed in the warehouse like a table, but its one folder holds CSV files.
 INVOICE_EXPORT = Table("invoice_export", NDS_INVOICE.schema)
 
+# The files that a correction writes also tell what it did. Readers of the table never see that.
+MERGED_INVOICES = replace(NDS_INVOICE, schema=schema(NDS_INVOICE, action=TEXT))
+
 
 def is_loaded() -> Column:
     return F.col("status") == "loaded"
@@ -128,29 +128,32 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def stage_corrections(tx: Transaction, versions: DataFrame, ids: DataFrame) -> DataFrame:
-    """Upsert one version each of the invoices with the distinct `ids`; return them with `action`.
+    """Merge one version each of the invoices with the distinct `ids` into the folders holding them.
 
-    A version that equals the stored row is 'unchanged' and causes no rewrite.
+    Returns the rows written with their `action`. One join both compares and replaces.
     """
-    folders = tx.folders(NDS_INVOICE)
-    holding = folders_holding(tx, NDS_INVOICE, ids) if len(folders) > 1 else folders
-    stored = narrowed(tx.scan(NDS_INVOICE, holding), ids)
-    before = stored.select("invoice_id", F.struct(*INVOICE_DETAILS).alias("before"))
-
-    changed = differing_fields(INVOICE_DETAILS, "before") != ""
-    action = first_label({"inserted": F.isnull("before"), "updated": changed}, "unchanged")
-    compared = versions.join(before, "invoice_id", "left")
-    judged = materialise(compared.select(*INVOICE_FIELDS, action.alias("action")))
-    news = judged.where(F.col("action") != "unchanged")
-    upsert(tx, NDS_INVOICE, news, disjoint=set(folders) - set(holding))
-    return judged
+    holding = tx.folders(NDS_INVOICE)
+    if len(holding) > 1:
+        holding = list(folders_holding(tx, NDS_INVOICE, ids))
+    details, old, new = F.struct(*INVOICE_DETAILS), F.col("old"), F.col("new")
+    actions = {"kept": new.isNull(), "inserted": old.isNull(), "unchanged": old == new}
+    merged = (
+        tx.scan(NDS_INVOICE, holding)
+        .select("invoice_id", details.alias("old"))
+        .join(versions.select("invoice_id", details.alias("new")), "invoice_id", "full")
+        .withColumns({"current": F.coalesce(new, old), "action": first_label(actions, "updated")})
+        .select("invoice_id", "current.*", "action")
+    )
+    written = tx.write(MERGED_INVOICES, merged)
+    tx.swap(NDS_INVOICE, holding, written)
+    return tx.scan(MERGED_INVOICES, written)
 
 
 def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert each invoice's latest valid version into `nds_invoice`; quarantine invalid rows.
 
-    Returns those versions with their `action`. Valid rows are journalled, so an older version that
-    only arrives with a later run does not undo a newer one.
+    Returns the rewritten rows with their `action`. Valid rows are journalled, so an older version
+    that only arrives with a later run does not undo a newer one.
     """
 
     def stage(tx: Transaction) -> DataFrame:
@@ -197,9 +200,11 @@ def invoice_bulk_load(spark: SparkSession, location: str) -> DataFrame:
 def nds_invoice_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The normalised invoices after the feed's late and corrected ones have been applied."""
     warehouse = trial_warehouse(spark, location)
-    actions = apply_feed(warehouse, warehouse.read(INVOICE_FEED)).select("invoice_id", "action")
-    after = warehouse.read(NDS_INVOICE).join(actions, "invoice_id", "left")
-    return after.fillna({"action": "kept"})
+    before = warehouse.snapshot()
+    rewritten = apply_feed(warehouse, before.read(INVOICE_FEED))
+    untouched = set(before.folders(NDS_INVOICE)) & set(warehouse.snapshot().folders(NDS_INVOICE))
+    kept = before.scan(NDS_INVOICE, sorted(untouched)).withColumn("action", F.lit("kept"))
+    return rewritten.union(kept)
 
 
 def invoice_csv_export(spark: SparkSession, location: str) -> DataFrame:

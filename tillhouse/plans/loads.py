@@ -1,24 +1,31 @@
 """Entry points of the fact load. Fact, mart and log row become visible together, or not at all.
 
-With `with_mart=False` a load stops at the fact, for a warehouse that keeps no mart or rebuilds it
-separately.
+The loads share these options:
+
+- `invoices`: load these instead of `nds_invoice`.
+- `through`: the last day that may count as loaded. Without it, a single mistyped year moves the
+  mark far ahead, and later incremental loads find nothing to do.
+- `reach_days`: a promise that no correction moves an invoice by more days than this. The search
+  for stored versions of the loaded invoices then skips the months further away, so its cost stops
+  growing with the history. By default the whole fact and mart are searched.
+- `with_mart=False`: stop at the fact, for a warehouse that rebuilds its mart separately.
 """
 
 from __future__ import annotations
 
-from collections.abc import Container
-from datetime import date
+from collections.abc import Callable, Container
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import CALENDAR_END
+from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, month_numbers
 from tillhouse.plans.control import (
     LoadPlan,
     Mode,
     Outcome,
     RefusedLoad,
     choose_mode,
-    date_range,
     loaded_through,
     plan_load,
     plan_lookback,
@@ -29,7 +36,7 @@ from tillhouse.plans.facts import fact_orphans, stage_facts, stage_strict_append
 from tillhouse.plans.mart import stage_mart_range
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
-from tillhouse.tables import FACT_ORPHANS, LOAD_LOG, NDS_INVOICE
+from tillhouse.tables import FACT, FACT_ORPHANS, LOAD_LOG, MART, NDS_INVOICE
 
 LOOKBACK_DAYS = 7
 
@@ -40,14 +47,14 @@ def stage_load(
     invoices: DataFrame | None = None,
     with_mart: bool = True,
     disjoint: Container[str] = (),
-) -> DataFrame:
-    """Write a load's fact rows, which are returned, and then its mart rows.
+) -> list[str]:
+    """Write a load's fact rows, whose folders are returned, and then its mart rows.
 
     A full load also stores the fact's keys that lack a dimension or calendar row.
     """
     if not with_mart:
         return stage_facts(tx, plan, invoices, disjoint)
-    facts, _ = side_by_side(
+    folders, _ = side_by_side(
         tx.spark,
         lambda: stage_facts(tx, plan, invoices, disjoint),
         lambda: stage_missing_dimensions(tx),
@@ -58,7 +65,24 @@ def stage_load(
     if plan.mode is Mode.FULL:
         steps.append(lambda: tx.replace(FACT_ORPHANS, fact_orphans(tx)))
     side_by_side(tx.spark, *steps)
-    return facts
+    return folders
+
+
+def out_of_reach(tables: Snapshot, plan: LoadPlan, days: int | None) -> set[str]:
+    """The fact and mart folders of the calendar's months that are over `days` days from a load.
+
+    Rows without a date or with one outside the calendar are always within reach.
+    """
+    if days is None or not plan.has_days:
+        return set()
+    first, last = max(plan.start, CALENDAR_START), min(plan.end, CALENDAR_END)
+    near = month_numbers(first - timedelta(days), last + timedelta(days))
+    calendar = month_numbers(CALENDAR_START, CALENDAR_END)
+    return {
+        folder
+        for table in (FACT, MART)
+        for folder in set(tables.folders(table, calendar)) - set(tables.folders(table, near))
+    }
 
 
 def load_facts(
@@ -67,63 +91,52 @@ def load_facts(
     start: date | None = None,
     end: date | None = None,
     *,
-    through: date | None = None,
     invoices: DataFrame | None = None,
+    through: date | None = None,
+    reach_days: int | None = None,
     with_mart: bool = True,
     run_date: date | None = None,
 ) -> Outcome:
-    """Load invoices, by default those of `nds_invoice`, into fact and mart, and log the run.
+    """Load invoices into fact and mart, and log the run.
 
     - `initial="1"`: a full load, which replaces the fact.
     - no dates: an incremental load of the days after the last good run.
     - `start` and `end`: a backfill, which merges that range by invoice and deletes nothing.
 
     One date alone raises RefusedLoad before anything is written.
-
-    Full and incremental loads end at the highest invoice date. A single mistyped year then moves
-    the mark far ahead, and later incremental loads find nothing to do. Pass today as `through` to
-    keep such dates out of the range.
     """
     choose_mode(initial, start, end)
-
-    def decide(tables: Snapshot) -> LoadPlan:
-        source = tables.read(NDS_INVOICE) if invoices is None else invoices
-        return plan_load(source, tables.read(LOAD_LOG), initial, start, end, through)
-
-    return run_load(
-        warehouse, decide, lambda tx, plan: stage_load(tx, plan, invoices, with_mart), run_date
-    )
+    decide = partial(plan_load, initial=initial, start=start, end=end, through=through)
+    return _load(warehouse, decide, invoices, reach_days, with_mart, run_date)
 
 
 def load_with_lookback(
     warehouse: Warehouse,
     days: int = LOOKBACK_DAYS,
     *,
-    through: date = CALENDAR_END,
     invoices: DataFrame | None = None,
+    through: date = CALENDAR_END,
+    reach_days: int | None = None,
     with_mart: bool = True,
     run_date: date | None = None,
 ) -> Outcome:
     """An incremental load that also reopens the last `days` loaded days, for late invoices."""
     if days < 0:
         raise RefusedLoad("the lookback cannot be negative")
-
-    def decide(tables: Snapshot) -> LoadPlan:
-        source = tables.read(NDS_INVOICE) if invoices is None else invoices
-        return plan_lookback(source, tables.read(LOAD_LOG), days, through)
-
-    return run_load(
-        warehouse, decide, lambda tx, plan: stage_load(tx, plan, invoices, with_mart), run_date
-    )
+    decide = partial(plan_lookback, days=days, through=through)
+    return _load(warehouse, decide, invoices, reach_days, with_mart, run_date)
 
 
 def append_to_fact(
     warehouse: Warehouse, invoices: DataFrame, run_date: date | None = None
 ) -> Outcome:
-    """Append a batch to the fact, all or nothing: one null, repeated or stored id fails it."""
+    """Append a batch to the fact, all or nothing: one null, repeated or stored id fails it.
+
+    A batch need not hold whole days, so it is logged without a range and leaves the mark alone.
+    """
     return run_load(
         warehouse,
-        lambda _: LoadPlan(Mode.INCREMENTAL, *date_range(invoices)),
+        lambda _: LoadPlan(Mode.INCREMENTAL),
         lambda tx, _: stage_strict_append(tx, invoices),
         run_date,
     )
@@ -142,3 +155,25 @@ def restore_star(warehouse: Warehouse, with_mart: bool = True) -> date | None:
         return mark
 
     return warehouse.transact(stage)
+
+
+def _load(
+    warehouse: Warehouse,
+    plan_from: Callable[[DataFrame, DataFrame], LoadPlan],
+    invoices: DataFrame | None,
+    reach_days: int | None,
+    with_mart: bool,
+    run_date: date | None,
+) -> Outcome:
+    """Run the load that `plan_from` makes of the invoices and the log."""
+    if reach_days is not None and reach_days < 0:
+        raise RefusedLoad("the reach cannot be negative")
+
+    def decide(tables: Snapshot) -> LoadPlan:
+        source = tables.read(NDS_INVOICE) if invoices is None else invoices
+        return plan_from(source, tables.read(LOAD_LOG))
+
+    def stage(tx: Transaction, plan: LoadPlan) -> list[str]:
+        return stage_load(tx, plan, invoices, with_mart, out_of_reach(tx, plan, reach_days))
+
+    return run_load(warehouse, decide, stage, run_date)

@@ -92,15 +92,16 @@ def stage_mart_range(
     upsert(tx, MART, rows, star.joins_in_place(), disjoint)
 
 
-def upsert_mart(warehouse: Warehouse, invoices: DataFrame) -> None:
-    """Add or replace the mart rows of some invoices, without going through the fact."""
+def upsert_mart(warehouse: Warehouse, invoices: DataFrame) -> list[str]:
+    """Add or replace the mart rows of some invoices, bypassing the fact; return their folders."""
     require_key(MART, invoices)
 
-    def stage(tx: Transaction) -> None:
+    def stage(tx: Transaction) -> list[str]:
         stage_missing_dimensions(tx)
-        upsert(tx, MART, Star(tx.read).mart_rows(fact_rows(invoices, tx), fact_keys(invoices)))
+        rows = Star(tx.read).mart_rows(fact_rows(invoices, tx), fact_keys(invoices))
+        return upsert(tx, MART, rows)
 
-    warehouse.transact(stage)
+    return warehouse.transact(stage)
 
 
 def rebuild_mart(warehouse: Warehouse) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import between_days, date_key, day_literal
-from tillhouse.operators.merge import label_merged, label_table
+from tillhouse.operators.merge import with_actions
 from tillhouse.plans.control import LoadPlan, Mode, loaded_through
 from tillhouse.plans.dimensions import stage_missing_dimensions
 from tillhouse.plans.facts import fact_keys, planned_facts, stage_facts
@@ -45,7 +45,8 @@ def fact_load_incremental(spark: SparkSession, location: str) -> DataFrame:
         lambda: _ensure_logged_days(warehouse),
         lambda: warehouse.transact(stage_missing_dimensions),
     )
-    return load_facts(warehouse).require().facts
+    outcome = load_facts(warehouse).require()
+    return warehouse.snapshot().scan(FACT, outcome.fact_folders)
 
 
 def fact_load_backfill(
@@ -61,9 +62,9 @@ def fact_load_backfill(
         lambda: warehouse.transact(_ensure_star),
         lambda: _versions_between(warehouse, start, end),
     )
-    before = warehouse.read(FACT)
-    load_facts(warehouse, start=start, end=end, invoices=versions).require()
-    return label_table(warehouse.read(FACT), versions, before, "invoice_id")
+    before = warehouse.snapshot()
+    outcome = load_facts(warehouse, start=start, end=end, invoices=versions).require()
+    return with_actions(FACT, before, warehouse.snapshot(), outcome.fact_folders)
 
 
 def fact_load_lookback(spark: SparkSession, location: str, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -75,11 +76,12 @@ def fact_load_lookback(spark: SparkSession, location: str, days: int = LOOKBACK_
         lambda: loaded_through(warehouse.read(LOAD_LOG)),
         lambda: _corrected(warehouse),
     )
-    before = warehouse.read(FACT)
+    before = warehouse.snapshot()
     outcome = load_with_lookback(warehouse, days, invoices=invoices, with_mart=False).require()
+    facts = with_actions(FACT, before, warehouse.snapshot(), outcome.fact_folders)
 
     reopened = F.coalesce(F.col("date_id") <= date_key(day_literal(mark)), F.lit(False))
-    return label_merged(outcome.facts, before, "invoice_id").select(
+    return facts.where(F.col("action") != "kept").select(
         "invoice_id", "action", "date_id", "quantity", "total", reopened.alias("reopened")
     )
 
@@ -114,9 +116,9 @@ def mart_range_upsert(
         lambda: warehouse.transact(_ensure_mart),
         lambda: _versions_between(warehouse, start, end),
     )
-    before = warehouse.read(MART)
-    upsert_mart(warehouse, versions)
-    return label_table(warehouse.read(MART), versions, before, "invoice_id")
+    before = warehouse.snapshot()
+    added = upsert_mart(warehouse, versions)
+    return with_actions(MART, before, warehouse.snapshot(), added)
 
 
 def _ensure_logged_days(warehouse: Warehouse) -> None:

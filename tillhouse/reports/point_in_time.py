@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import cogs, ratio, revenue, with_tax
 from tillhouse.operators.as_of import join_as_of
+from tillhouse.operators.lookup import narrowed
 from tillhouse.plans.history import CUSTOMERS, PRODUCTS
-from tillhouse.sources.warehouse import open_tables
+from tillhouse.sources.scratch import materialise
+from tillhouse.sources.warehouse import Snapshot, open_tables
 from tillhouse.tables import AMOUNT, NDS_INVOICE, NDS_PRODUCT, PRICING, VALIDITY
 from tillhouse.views import priced_sales, sales, with_line_name
 
@@ -88,44 +90,47 @@ def catalog_snapshot_as_of(
     )
 
 
+def price_changes(tables: Snapshot) -> DataFrame:
+    """(product_id, changed_on, old_price, new_price) for the days on which a price really moved."""
+    by_day = Window.partitionBy("product_id").orderBy("changed_on")
+    old_price = F.coalesce(F.lag("new_price").over(by_day), "unit_price").alias("old_price")
+    return (
+        PRODUCTS.known_updates(tables)
+        .groupBy("product_id", "changed_on")
+        .agg(F.max_by("unit_price", "update_id").alias("new_price"))
+        .join(tables.read(NDS_PRODUCT), "product_id")
+        .select("product_id", "changed_on", old_price, "new_price")
+        .where("old_price <> new_price")
+    )
+
+
 def price_change_effect(spark: SparkSession, location: str, days: int = 28) -> DataFrame:
-    """For every real price change, the units sold in the `days` days before it and from it on.
+    """For every real price change, the units sold in the four weeks before it and from it on.
 
-    Changes and sales meet in one row per product and day, over which two sliding sums run. No
-    change is joined to the invoices around it.
+    Sales are summed per product and day, and joined to the changes by periods of `days` days. So
+    a change meets at most three periods' days, however often its product sells or changes.
     """
     tables = open_tables(spark, location)
-    updates = PRODUCTS.known_updates(tables)
-    changes = updates.select("product_id", "changed_on", "update_id", "unit_price")
-    invoices = tables.read(NDS_INVOICE)
-    sold = invoices.selectExpr("product_id", "invoice_date AS changed_on", "quantity")
-    timeline = (
-        changes.unionByName(sold.dropna(), allowMissingColumns=True)
-        .groupBy("product_id", "changed_on")
+    changes, change = materialise(price_changes(tables)), ["product_id", "changed_on"]
+
+    def period(day: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_date(day) + shift) / days)
+
+    periods = F.sequence(period("changed_on", -days), period("changed_on", days - 1))
+    spread, on = changes.withColumn("period", F.explode(periods)), ["product_id", "period"]
+    sold = tables.read(NDS_INVOICE).withColumn("period", period("invoice_date"))
+    offset, units = F.datediff("invoice_date", "changed_on"), F.col("units")
+    sums = (
+        narrowed(sold, spread.select(*on))
+        .groupBy(*on, "invoice_date")
+        .agg(F.sum("quantity").alias("units"))
+        .join(spread, on)
+        .groupBy(*change)
         .agg(
-            F.max_by("unit_price", "update_id").alias("new_price"),
-            F.sum("quantity").alias("units"),
+            F.sum(F.when(offset.between(-days, -1), units)).alias("units_before"),
+            F.sum(F.when(offset.between(0, days - 1), units)).alias("units_after"),
         )
     )
-    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("changed_on"))
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    effects = timeline.withColumns(
-        {
-            "updated_price": F.last("new_price", ignorenulls=True).over(earlier),
-            "units_before": F.zeroifnull(F.sum("units").over(by_day.rangeBetween(-days, -1))),
-            "units_after": F.zeroifnull(F.sum("units").over(by_day.rangeBetween(0, days - 1))),
-        }
-    ).where(F.isnotnull("new_price"))
-
-    stored_prices = tables.read(NDS_PRODUCT).select("product_id", "unit_price")
     before, after = F.col("units_before"), F.col("units_after")
-    compared = effects.join(stored_prices, "product_id").select(
-        "product_id",
-        "changed_on",
-        F.coalesce("updated_price", "unit_price").alias("old_price"),
-        "new_price",
-        before,
-        after,
-        F.when(before > 0, ratio(after, before)).alias("units_ratio"),
-    )
-    return compared.where(F.col("old_price") != F.col("new_price"))
+    effects = changes.join(sums, change, "left").fillna(0, ["units_before", "units_after"])
+    return effects.withColumn("units_ratio", F.when(before > 0, ratio(after, before)))
