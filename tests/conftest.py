@@ -55,7 +55,7 @@ def small_dir(data_dir: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_dir: Path) -> str:
-    """Enough rows to judge estimates and predictions by."""
+    """Enough rows to assess estimates and predictions by."""
     return str(data_dir / "sf0.1")
 
 

@@ -12,11 +12,13 @@ from tillhouse.plans.build import (
 )
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.ingest import raw_sales
+from tillhouse.plans.invoices import apply_feed
 from tillhouse.sources.warehouse import trial_warehouse
 from tillhouse.tables import (
     FACT,
     FACT_ORPHANS,
     HOLIDAYS,
+    INVOICE_FEED,
     LOAD_LOG,
     MART,
     NDS_CUSTOMER,
@@ -84,3 +86,12 @@ def test_a_build_accounts_for_every_sale_and_a_rerun_gives_the_same_layers(spark
     assert {column for column, _, _ in built[FACT_ORPHANS]} <= {"date_id"}
     assert build(sales.repartition(5)) == built
     assert rows_of(warehouse.read(LOAD_LOG), "status") == [("ok",)] * 2
+
+
+def test_corrections_can_be_applied_again_after_a_rebuild(warehouse_of):
+    warehouse = warehouse_of(raw_invoices=[{}], invoice_feed=[{"quantity": 5}])
+    apply_feed(warehouse, warehouse.read(INVOICE_FEED))
+    build_warehouse(warehouse, raw_sales(warehouse.snapshot())).require()
+    assert rows_of(warehouse.read(NDS_INVOICE), "quantity") == [(1,)]
+    apply_feed(warehouse, warehouse.read(INVOICE_FEED))
+    assert rows_of(warehouse.read(NDS_INVOICE), "quantity") == [(5,)]

@@ -117,8 +117,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     ],
 )
 def test_checks_pass_null(spark, column, passing, breaking):
-    verdicts = evaluate(spark, breaks_check(column.split()[0]), column, [None, *passing, *breaking])
-    assert verdicts == dict.fromkeys([None, *passing], False) | dict.fromkeys(breaking, True)
+    outcomes = evaluate(spark, breaks_check(column.split()[0]), column, [None, *passing, *breaking])
+    assert outcomes == dict.fromkeys([None, *passing], False) | dict.fromkeys(breaking, True)
 
 
 def test_date_keys_turn_back_into_their_days(spark):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 from itertools import groupby
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_matches_sql, fetch, rows_of
 from tests.samples import invoice, invoice_id
 from tillhouse.plain_sql import plain_sql
@@ -15,19 +17,23 @@ from tillhouse.tables import EXPORT_SALES, NDS_INVOICE, REJECTED_LINES
 
 
 def write_files(folder, files):
-    folder.mkdir()
     for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
 
 
+def by_base_name(rows):
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(1, 3000)]
     folder = write_files(tmp_path / "in", {"a+b 100%.csv": "\r\n".join(lines), "notes.txt": "x"})
     (tmp_path / "in" / "packed.csv.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    assert rows_of(read_lines(session, folder)) == [
+    assert rows_of(by_base_name(read_lines(session, folder))) == [
         *(("a+b 100%.csv", number, line) for number, line in enumerate(lines, 1)),
         ("packed.csv.gz", 1, "one"),
         ("packed.csv.gz", 2, "two"),
@@ -39,7 +45,7 @@ def test_real_files_give_the_same_rows_as_their_table_of_lines(warehouse, small_
     by_file = groupby(lines, key=lambda line: line[0])
     files = {name: "".join(f"{text}\n" for _, _, text in own) for name, own in by_file}
     ingested = ingest_folder(warehouse, write_files(tmp_path / "in", files))
-    assert_matches_sql(ingested, small_dir, plain_sql(export_csv_ingest))
+    assert_matches_sql(by_base_name(ingested), small_dir, plain_sql(export_csv_ingest))
 
 
 def test_each_file_is_read_by_its_own_header_and_bad_lines_are_kept(warehouse, tmp_path):
@@ -50,7 +56,7 @@ def test_each_file_is_read_by_its_own_header_and_bad_lines_are_kept(warehouse, t
     ingest_folder(warehouse, write_files(tmp_path / "in", files))
     good = rows_of(warehouse.read(EXPORT_SALES), "invoice_id", "quantity", "rating")
     assert good == [("first", 1, None), ('say "hi", twice', 5, None)]
-    rejected = warehouse.read(REJECTED_LINES)
+    rejected = by_base_name(warehouse.read(REJECTED_LINES))
     assert rows_of(rejected, "file_name", "line_no", "status", "line_text") == [
         ("a.csv", 4, "unreadable", "second,many"),
         ("a.csv", 5, "malformed", "third"),
@@ -60,10 +66,10 @@ def test_each_file_is_read_by_its_own_header_and_bad_lines_are_kept(warehouse, t
 
 def test_a_file_sent_again_replaces_its_lines_and_gets_new_row_ids(any_spark, warehouse, tmp_path):
     warehouse.spark = any_spark
-    first = {"a.csv": "quantity\n1\ntwo\n", "b.csv": "quantity\n3\nfour\n"}
-    ingest_folder(warehouse, write_files(tmp_path / "first", first))
+    days = {"mon/sales.csv": "quantity\n1\ntwo\n", "tue/sales.csv": "quantity\n3\nfour\n"}
+    ingest_folder(warehouse, write_files(tmp_path / "in", days))
     before = rows_of(ingested_sales(warehouse.snapshot()), "row_id", "quantity")
-    ingest_folder(warehouse, write_files(tmp_path / "second", {"a.csv": "quantity\n1\n2\n"}))
+    ingest_folder(warehouse, write_files(tmp_path / "in/mon", {"sales.csv": "quantity\n1\n2\n"}))
     after = rows_of(ingested_sales(warehouse.snapshot()), "row_id", "quantity")
 
     assert [quantity for _, quantity in before] == [1, 3]

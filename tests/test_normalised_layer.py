@@ -63,8 +63,8 @@ WHERE unit_price + gross_margin_percentage IS NOT NULL
 GROUP BY product_line, unit_price, gross_margin_percentage
 """
 
-SALE_VERDICTS = r"""
-WITH judged AS (
+SALE_OUTCOMES = r"""
+WITH checked AS (
     SELECT *, CASE
         WHEN regexp_matches(unreadable, 'unit_price|quantity|invoice_|rating') THEN 'unreadable'
         WHEN regexp_full_match(invoice_id, '\d{3}-\d{2}-\d{4}') IS NOT TRUE THEN 'bad_id'
@@ -82,7 +82,7 @@ WITH judged AS (
 SELECT row_id, coalesce(fault, if(invoice_id IN (SELECT invoice_id FROM nds_invoice)
         OR row_id > min(row_id) OVER (PARTITION BY invoice_id, fault), 'duplicate', 'loaded')),
     invoice_id, quantity, invoice_date, invoice_time, payment, rating
-FROM judged
+FROM checked
 """
 
 
@@ -128,8 +128,8 @@ def test_after_an_extension_every_sound_sale_finds_its_keys(spark, warehouse_of)
     added = rows_of(load_master_data(warehouse, news), "entity", "id")
     assert added == [("branch", 3), ("customer", 3), ("product", 3)]
     assert load_master_data(warehouse, news).isEmpty()
-    verdicts = load_sales(warehouse, news)
-    assert rows_of(verdicts, "row_id", "status", "branch_id", "product_id", "customer_id") == [
+    outcomes = load_sales(warehouse, news)
+    assert rows_of(outcomes, "row_id", "status", "branch_id", "product_id", "customer_id") == [
         (1, "loaded", 3, 1, 1),
         (2, "loaded", 1, 3, 1),
         (3, "loaded", 1, 1, 3),
@@ -197,8 +197,8 @@ def test_sales_are_spread_evenly_over_customers_like_them(spark, large_dir):
 
 def test_loaded_sales_get_keys_that_fit_and_others_a_reason(source):
     folder = source[1]
-    verdicts = nds_invoice_load(*source).collect()
-    assert_same_rows([row[:3] + row[6:] for row in verdicts], fetch(folder, SALE_VERDICTS))
+    outcomes = nds_invoice_load(*source).collect()
+    assert_same_rows([row[:3] + row[6:] for row in outcomes], fetch(folder, SALE_OUTCOMES))
 
     described = "branch_name, customer_type, gender, unit_price"
     exported = by_key(folder, f"SELECT row_id, {described} FROM typed_sales")
@@ -206,13 +206,13 @@ def test_loaded_sales_get_keys_that_fit_and_others_a_reason(source):
     customers = by_key(folder, "SELECT customer_id, customer_type, gender FROM nds_customer")
     with_lines = "nds_product JOIN nds_product_line USING (product_line_id)"
     prices = by_key(folder, f"SELECT product_id, unit_price FROM {with_lines}")
-    loaded = [row for row in verdicts if row.status == "loaded"]
+    loaded = [row for row in outcomes if row.status == "loaded"]
     for row in loaded:
         found = branches[row.branch_id] + customers[row.customer_id] + prices[row.product_id]
         assert found == exported[row.row_id]
     products = {row.product_id for row in loaded}
     assert len({prices[product] for product in products}) == len(products) > 1
-    assert {row[3:6] for row in verdicts if row.status != "loaded"} == {(None, None, None)}
+    assert {row[3:6] for row in outcomes if row.status != "loaded"} == {(None, None, None)}
 
 
 def test_sales_are_stored_or_quarantined_once_however_often_they_are_loaded(spark, warehouse_of):

@@ -8,7 +8,7 @@ from datetime import date
 from tests.compare import plan_of
 from tests.samples import invoice
 from tillhouse.plans.control import LoadPlan, Mode
-from tillhouse.plans.dimensions import stage_missing_dimensions
+from tillhouse.plans.dimensions import ensure_dimensions
 from tillhouse.plans.facts import planned_facts
 from tillhouse.plans.ingest import raw_invoice_typing
 from tillhouse.plans.maintenance import import_tables
@@ -51,7 +51,7 @@ def test_top_products_are_cut_before_the_ranking_shuffle(spark, small_dir):
 def test_a_month_goes_from_invoices_to_the_mart_without_a_shuffle(warehouse, folder_of):
     invoices = [invoice(1, "2021-02-01"), invoice(2, "2021-03-01")]
     import_tables(warehouse, folder_of(nds_invoice=invoices))
-    warehouse.transact(stage_missing_dimensions)
+    warehouse.transact(ensure_dimensions)
     tables, day = warehouse.snapshot(), date(2021, 3, 1)
     facts, grouped = planned_facts(tables, LoadPlan(Mode.INCREMENTAL, day, day))
     mart = Star(tables.read).mart_rows(facts)

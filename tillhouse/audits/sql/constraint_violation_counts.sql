@@ -22,7 +22,7 @@ deliveries AS (
 cells AS (
     UNPIVOT deliveries ON COLUMNS(* EXCLUDE (table_name, id)) INTO NAME column_name VALUE value
 ),
-verdicts AS (
+outcomes AS (
     SELECT table_name, column_name, rule, id, CASE
         WHEN rule = 'not_null' THEN value IS NULL
         WHEN column_name = 'invoice_id' THEN NOT regexp_full_match(value, '\d{3}-\d{2}-\d{4}')
@@ -37,5 +37,5 @@ verdicts AS (
 )
 SELECT table_name, column_name, rule, count(id) AS rows_checked,
     count(id) FILTER (failed) AS rows_failed, min(id) FILTER (failed) AS first_failed_id
-FROM verdicts
+FROM outcomes
 GROUP BY ALL

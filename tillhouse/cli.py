@@ -14,7 +14,7 @@ from tillhouse.audits.load_health import star_totals
 from tillhouse.catalog import QUERIES
 from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START
 from tillhouse.functions.draws import SEED
-from tillhouse.functions.tiers import TIERS, Tiers
+from tillhouse.functions.tiers import Tiers
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans import (
     build,
@@ -84,6 +84,8 @@ def run_ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 def run_build(warehouse: Warehouse, args: Namespace) -> None:
     """Build all layers afresh from the exported sales."""
+    if warehouse.snapshot().has(NDS_INVOICE) and not args.replace:
+        raise control.RefusedLoad("the warehouse has invoices; add to them, or pass --replace")
     build.build_warehouse(
         warehouse, _exported_sales(warehouse, args), args.customers, args.seed, through=args.through
     ).require()
@@ -115,9 +117,9 @@ def run_history(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def run_dimensions(warehouse: Warehouse, args: Namespace) -> None:
-    """Reload the customer, branch and product dimensions."""
+    """Reload the customer, branch and product dimensions, which brings the tiers up to date."""
     _require(warehouse, NDS_INVOICE)
-    dimensions.load_dimensions(warehouse, Tiers(args.low, args.high)).require()
+    dimensions.load_dimensions(warehouse, args.tiers and Tiers(*args.tiers)).require()
 
 
 def run_calendar(warehouse: Warehouse, args: Namespace) -> None:
@@ -131,8 +133,10 @@ def run_load(warehouse: Warehouse, args: Namespace) -> None:
     call = ("1" if args.initial else "0", args.start, args.end)
     if args.lookback is not None and (args.initial or args.start or args.end or args.dry_run):
         raise control.RefusedLoad("--lookback cannot be combined with other options")
+    tables = warehouse.snapshot()
+    if not (args.initial or tables.has(FACT)) and control.loaded_through(tables.read(LOAD_LOG)):
+        raise control.RefusedLoad("the log has good runs but there is no fact; pass --initial")
     if args.dry_run:
-        tables = warehouse.snapshot()
         stored = tables.read(NDS_INVOICE)
         plan = control.plan_load(stored, tables.read(LOAD_LOG), *call, through=args.through)
         control.size_load(invoices_per_day(stored), plan).show()
@@ -244,19 +248,20 @@ def build_parser() -> ArgumentParser:
 
     add(run_ingest).add_argument("folder")
 
-    for command in (add(run_build), normalise := add(run_normalise)):
+    for command in (rebuild := add(run_build), normalise := add(run_normalise)):
         command.add_argument("--source", choices=SALES_SOURCES, default="csv")
         command.add_argument("--customers", type=int, default=master_data.INVENTED_CUSTOMERS)
         command.add_argument("--seed", type=int, default=SEED)
+    rebuild.add_argument("--replace", action="store_true", help="also over stored invoices")
     normalise.add_argument("--known-only", action="store_true", help="add no master data")
 
     for command in (add(run_bulk_load), add(run_correct), merge := add(run_history)):
         command.add_argument("--feed", help="Parquet files, or a table such as staged_invoices")
     merge.add_argument("entity", choices=HISTORIES)
 
-    command = add(run_dimensions)
-    command.add_argument("--low", type=int, default=TIERS.low, help="new under this many units")
-    command.add_argument("--high", type=int, default=TIERS.high, help="gold over this many units")
+    add(run_dimensions).add_argument(
+        "--tiers", type=int, nargs=2, metavar=("LOW", "HIGH"), help="new bounds, in lifetime units"
+    )
 
     command = add(run_calendar)
     command.add_argument("--first", default=CALENDAR_START, **day)

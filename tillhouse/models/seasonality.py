@@ -14,10 +14,10 @@ from tillhouse.sources.warehouse import open_tables
 from tillhouse.views import sales, with_holiday_flag
 
 
-def seasonal_sales_factors(spark: SparkSession, location: str, rounds: int = 20) -> DataFrame:
+def seasonal_sales_factors(spark: SparkSession, location: str, sweeps: int = 20) -> DataFrame:
     """Expected invoices per day for each branch, month, weekday and holiday flag.
 
-    Spark reduces a branch to at most 12 x 7 x 2 cells. The rounds of proportional fitting then run
+    Spark reduces a branch to at most 12 x 7 x 2 cells. The sweeps of proportional fitting then run
     on those in one task, instead of costing three shuffles each.
     """
     tables = open_tables(spark, location)
@@ -39,7 +39,7 @@ def seasonal_sales_factors(spark: SparkSession, location: str, rounds: int = 20)
         days, invoices = branch["days"].to_numpy(), branch["invoices"].to_numpy()
         factors = [branch[name].to_numpy() for name in ("day", "month", "holiday")]
         expected = np.ones(len(branch))
-        for levels in factors * rounds:
+        for levels in factors * sweeps:
             seen, fitted = np.bincount(levels, invoices), np.bincount(levels, days * expected)
             expected *= np.divide(seen, fitted, out=np.zeros_like(seen), where=fitted != 0)[levels]
         return branch.assign(expected_per_day=expected)

@@ -56,7 +56,7 @@ def find_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
 def _require(table: Table, rows: DataFrame, rules: Mapping[str, Column]) -> None:
     faults = {"the key is null": is_missing(*table.key), "the key is repeated": F.count("*") > 1}
     faults |= {fault: F.bool_or(broken) for fault, broken in rules.items()}
-    judged = rows.groupBy(*table.key).agg(first_label(faults).alias("_fault"))
-    if example := judged.dropna(subset="_fault").orderBy(*table.key).first():
+    checked = rows.groupBy(*table.key).agg(first_label(faults).alias("_fault"))
+    if example := checked.dropna(subset="_fault").orderBy(*table.key).first():
         key = ", ".join(f"{column} = {example[column]!r}" for column in table.key)
         raise ConstraintError(f"{table.name}: {example['_fault']} where {key}")

@@ -41,8 +41,8 @@ def flag_duplicates(
         .where(F.col("_claims") > 1)
     )
     lost = eligible & F.isnotnull("_claims") & ~F.equal_null(order, "_winner")
-    judged = lookup(rows, contested, key).select(*rows.columns, lost.alias("duplicate"))
-    return judged if fits_broadcast(contested) else materialise(judged)
+    checked = lookup(rows, contested, key).select(*rows.columns, lost.alias("duplicate"))
+    return checked if fits_broadcast(contested) else materialise(checked)
 
 
 def build_history(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED
 from tillhouse.plans.control import OK, LoadPlan, Mode, Outcome, date_range, log_run, run_job
-from tillhouse.plans.dimensions import DIMENSIONS, calendar_rows
+from tillhouse.plans.dimensions import calendar_rows
+from tillhouse.plans.history import CUSTOMERS, PRODUCTS
 from tillhouse.plans.ingest import ingest_lines, ingested_sales, raw_sales, sale_fault
 from tillhouse.plans.invoices import is_loaded, screen_sales
 from tillhouse.plans.loads import stage_load
@@ -27,8 +28,25 @@ from tillhouse.tables import (
     NORMALISED_LAYER,
     PRODUCT_KEYS,
     RAW_INVOICES,
+    REJECTED_CORRECTIONS,
+    REJECTED_INVOICES,
     REJECTED_SALES,
+    SCREENED_INVOICES,
     SCREENED_SALES,
+    VALID_CORRECTIONS,
+)
+
+# A build gives out new keys, so whatever refers to the old ones must go, the loads' journals too.
+KEYED_TABLES = (
+    *NORMALISED_LAYER,
+    PRODUCT_KEYS,
+    MART,
+    SCREENED_SALES,
+    SCREENED_INVOICES,
+    REJECTED_INVOICES,
+    VALID_CORRECTIONS,
+    REJECTED_CORRECTIONS,
+    *(table for e in (CUSTOMERS, PRODUCTS) for table in (e.history, e.ledger, e.quarantine)),
 )
 
 
@@ -49,10 +67,10 @@ def build_warehouse(
     """
 
     def stage(tx: Transaction) -> None:
-        tx.drop(SCREENED_SALES, PRODUCT_KEYS, *NORMALISED_LAYER, *DIMENSIONS.values(), MART)
+        tx.drop(*KEYED_TABLES)
         without_keys = sales.withColumns(dict.fromkeys(INVOICE_KEYS, F.lit(None)))
-        verdicts = screen_sales(tx, without_keys, sale_fault())
-        loaded = verdicts.where(is_loaded()).drop(*INVOICE_KEYS)
+        outcomes = screen_sales(tx, without_keys, sale_fault())
+        loaded = outcomes.where(is_loaded()).drop(*INVOICE_KEYS)
 
         def plan_and_log() -> LoadPlan:
             plan = LoadPlan(Mode.FULL, *date_range(loaded, through))
@@ -67,7 +85,7 @@ def build_warehouse(
             tx.spark,
             plan_and_log,
             normalise,
-            lambda: tx.replace(REJECTED_SALES, verdicts.where(~is_loaded())),
+            lambda: tx.replace(REJECTED_SALES, outcomes.where(~is_loaded())),
             lambda: tx.replace(DIM_DATE, calendar_rows(tx)),
         )
         stage_load(tx, plan)

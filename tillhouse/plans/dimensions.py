@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillhouse.tables import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
+    MASTER_DATA,
     NDS_BRANCH,
     NDS_PRODUCT,
     VALIDITY,
@@ -25,6 +27,10 @@ from tillhouse.views import customers_with_units, stacked, with_holiday_flag, wi
 
 DIMENSIONS = {"customer": DIM_CUSTOMER, "branch": DIM_BRANCH, "product": DIM_PRODUCT}
 
+# What the dimensions were built from: a checksum of the master data's folders, and the tiers.
+SOURCE_MARK = "dimension source"
+LOW_MARK, HIGH_MARK = "low tier bound", "high tier bound"
+
 
 def calendar_days(
     spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END
@@ -74,21 +80,33 @@ def product_rows(tables: Snapshot) -> DataFrame:
     return with_line_name(tables.read(NDS_PRODUCT), tables)
 
 
-def stage_dimensions(tx: Transaction, tiers: Tiers = TIERS, as_of: date | None = None) -> None:
+def stored_tiers(tables: Snapshot) -> Tiers:
+    """The bounds of the last dimension load, or else the usual ones."""
+    return Tiers(tables.marks.get(LOW_MARK, TIERS.low), tables.marks.get(HIGH_MARK, TIERS.high))
+
+
+def stage_dimensions(
+    tx: Transaction, tiers: Tiers | None = None, as_of: date | None = None
+) -> None:
+    tiers = tiers or stored_tiers(tx)
     side_by_side(
         tx.spark,
         lambda: tx.replace(DIM_CUSTOMER, customer_rows(tx, tiers, as_of)),
         lambda: tx.replace(DIM_BRANCH, branch_rows(tx)),
         lambda: tx.replace(DIM_PRODUCT, product_rows(tx)),
     )
+    tx.marks.update({SOURCE_MARK: _source(tx), LOW_MARK: tiers.low, HIGH_MARK: tiers.high})
+
 
+def ensure_dimensions(tx: Transaction) -> None:
+    """Build the calendar if it is missing, and the dimensions if the master data has moved on.
 
-def stage_missing_dimensions(tx: Transaction) -> None:
-    """Let the first load of a mart build the calendar and the dimensions that it needs."""
+    Without this, the mart rows of a new product or branch would lack their names for good.
+    """
     steps = []
     if not tx.has(DIM_DATE):
         steps.append(lambda: tx.replace(DIM_DATE, calendar_rows(tx)))
-    if not all(map(tx.has, DIMENSIONS.values())):
+    if tx.marks.get(SOURCE_MARK) != _source(tx) or not all(map(tx.has, DIMENSIONS.values())):
         steps.append(lambda: stage_dimensions(tx))
     side_by_side(tx.spark, *steps)
 
@@ -102,12 +120,15 @@ def load_calendar(
 
 def load_dimensions(
     warehouse: Warehouse,
-    tiers: Tiers = TIERS,
+    tiers: Tiers | None = None,
     *,
     as_of: date | None = None,
     run_date: date | None = None,
 ) -> Outcome:
-    """Replace the three dimensions together. On failure none changes and the error is logged."""
+    """Replace the three dimensions together. On failure none changes and the error is logged.
+
+    Tier bounds once given stay in force for later loads.
+    """
     return run_job(
         warehouse, "dimension load", lambda tx: stage_dimensions(tx, tiers, as_of), run_date
     )
@@ -139,3 +160,7 @@ def dimension_load(spark: SparkSession, location: str) -> DataFrame:
         "product_line_name",
         *VALIDITY,
     )
+
+
+def _source(tables: Snapshot) -> int:
+    return zlib.crc32(repr([tables.folders(table) for table in MASTER_DATA]).encode())

@@ -50,7 +50,8 @@ HEADERS = {
 }
 OPTIONAL_FIELDS = ("invoice_date", "invoice_time", "payment", "rating")
 
-# The row id of a CSV line is its file's number times this, plus its line number.
+# The row id of a CSV line is its file's number times this, plus its line number. A warehouse
+# that also takes `raw_invoices` needs their row ids to stay below it.
 ROW_IDS_PER_FILE = 10**11
 
 
@@ -63,9 +64,9 @@ def type_sales(texts: DataFrame) -> DataFrame:
     sent = {f"_{name}": F.col(name) for name in FORMS}
     typed = texts.withColumns(sent | {name: typed_field(name) for name in SALE_FIELDS})
     failed = typed.withColumns({f"_{n}": F.when(F.isnull(n), F.col(f"_{n}")) for n in FORMS})
-    judged = failed.withColumn("unreadable", all_labels({n: F.col(f"_{n}") != "" for n in FORMS}))
+    checked = failed.withColumn("unreadable", all_labels({n: F.col(f"_{n}") != "" for n in FORMS}))
     bad_text = F.to_json(F.struct(*(F.col(f"_{name}").alias(name) for name in FORMS)))
-    return judged.withColumn("bad_text", F.when(F.col("unreadable") != "", bad_text)).drop(*sent)
+    return checked.withColumn("bad_text", F.when(F.col("unreadable") != "", bad_text)).drop(*sent)
 
 
 def bad_invoice_id() -> Column:
@@ -111,19 +112,19 @@ def parse_export(lines: DataFrame) -> DataFrame:
         .withColumns({name: unescape(F.get("_fields", f"_index.{name}")) for name in HEADERS})
     )
     faults = {"malformed": F.isnull("_fields"), "unreadable": F.col("unreadable") != ""}
-    judged = type_sales(texts).withColumn("status", first_label(faults, "ok"))
+    checked = type_sales(texts).withColumn("status", first_label(faults, "ok"))
     kept_text = F.when(F.col("status") != "ok", F.col("line_text")).alias("line_text")
-    return judged.select("file_name", "line_no", "status", *SALE_FIELDS, kept_text)
+    return checked.select("file_name", "line_no", "status", *SALE_FIELDS, kept_text)
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the files' good lines as `export_sales`, quarantine the rest, and return both.
 
-    A file that is sent again replaces its earlier lines.
+    A file that is sent again under the same name replaces its earlier lines.
     """
     files = lines.select("file_name").distinct()
 
-    def store_lines(tx: Transaction) -> DataFrame:
+    def stage(tx: Transaction) -> DataFrame:
         if tx.has(EXPORT_FILES):
             sent_again = materialise(files.join(tx.read(EXPORT_FILES), "file_name", "left_semi"))
             if not sent_again.isEmpty():
@@ -140,18 +141,18 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
         return side_by_side(tx.spark, parse, number_files)[0]
 
-    return warehouse.transact(store_lines).drop("line_text")
+    return warehouse.transact(stage).drop("line_text")
 
 
 def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
-    """`ingest_lines` for a folder of CSV files."""
+    """`ingest_lines` for the CSV files under a folder, each named by its path."""
     return ingest_lines(warehouse, read_lines(warehouse.spark, folder))
 
 
 def ingested_sales(tables: Snapshot) -> DataFrame:
     """The good CSV lines as typed sales for the loads, with row ids in order of arrival.
 
-    The lines of a file that was sent again get new ids, so that the loads judge them anew.
+    The lines of a file that was sent again get new ids, so that the loads check them anew.
     """
     files = tables.read(EXPORT_FILES).groupBy("file_name").agg(F.max("file_no").alias("file_no"))
     row_id = F.col("file_no") * ROW_IDS_PER_FILE + F.col("line_no")

@@ -70,15 +70,15 @@ def stage_sales(tx: Transaction, sales: DataFrame, seed: int = SEED) -> DataFram
         "no_match": is_missing(*INVOICE_KEYS),
     }
     fresh = unseen(tx, sales, "row_id", SCREENED_SALES)
-    verdicts = screen_sales(tx, attach_keys(fresh, tx, seed), first_label(faults))
-    _append_or_quarantine(tx, verdicts, is_loaded(), REJECTED_SALES)
-    return verdicts.withColumns({key: F.when(is_loaded(), F.col(key)) for key in INVOICE_KEYS})
+    outcomes = screen_sales(tx, attach_keys(fresh, tx, seed), first_label(faults))
+    _append_or_quarantine(tx, outcomes, is_loaded(), REJECTED_SALES)
+    return outcomes.withColumns({key: F.when(is_loaded(), F.col(key)) for key in INVOICE_KEYS})
 
 
 def load_sales(warehouse: Warehouse, sales: DataFrame, seed: int = SEED) -> DataFrame:
     """Append typed sales to `nds_invoice` and quarantine those that cannot go there.
 
-    Returns the rows with their status. A row_id that an earlier run judged is passed over, so a
+    Returns the rows with their status. A row_id that an earlier run checked is passed over, so a
     second run changes nothing; to retry a repaired sale, land it again.
     """
     return warehouse.transact(lambda tx: stage_sales(tx, sales, seed))
@@ -120,9 +120,9 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
             tx.scan(SCREENED_INVOICES, added), "invoice_id", "feed_id", passes, tx.read(NDS_INVOICE)
         )
         reasons = F.when(F.col("duplicate"), "duplicate").otherwise(F.col("reasons"))
-        verdicts = flagged.withColumn("reasons", reasons).drop("duplicate")
-        _append_or_quarantine(tx, verdicts, passes, REJECTED_INVOICES)
-        return verdicts.withColumn("accepted", passes)
+        outcomes = flagged.withColumn("reasons", reasons).drop("duplicate")
+        _append_or_quarantine(tx, outcomes, passes, REJECTED_INVOICES)
+        return outcomes.withColumn("accepted", passes)
 
     return warehouse.transact(stage)
 
@@ -186,15 +186,15 @@ def export_invoices(warehouse: Warehouse) -> str:
 def nds_invoice_load(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """Each exported sale as a normalised invoice, or with the reason why it was not loaded."""
     warehouse = trial_warehouse(spark, location)
-    verdicts = load_sales(warehouse, raw_sales(warehouse.snapshot()), seed)
-    return verdicts.select("row_id", "status", *INVOICE_FIELDS)
+    outcomes = load_sales(warehouse, raw_sales(warehouse.snapshot()), seed)
+    return outcomes.select("row_id", "status", *INVOICE_FIELDS)
 
 
 def invoice_bulk_load(spark: SparkSession, location: str) -> DataFrame:
     """For each staged invoice, whether a bulk load accepts it and which rules it breaks."""
     warehouse = trial_warehouse(spark, location)
-    verdicts = bulk_load(warehouse, warehouse.read(INVOICE_FEED))
-    return verdicts.select("feed_id", "invoice_id", "accepted", "reasons")
+    outcomes = bulk_load(warehouse, warehouse.read(INVOICE_FEED))
+    return outcomes.select("feed_id", "invoice_id", "accepted", "reasons")
 
 
 def nds_invoice_upsert(spark: SparkSession, location: str) -> DataFrame:

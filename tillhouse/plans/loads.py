@@ -31,7 +31,7 @@ from tillhouse.plans.control import (
     plan_lookback,
     run_load,
 )
-from tillhouse.plans.dimensions import stage_missing_dimensions
+from tillhouse.plans.dimensions import ensure_dimensions
 from tillhouse.plans.facts import fact_orphans, stage_facts, stage_strict_append
 from tillhouse.plans.mart import stage_mart_range
 from tillhouse.session import side_by_side
@@ -57,7 +57,7 @@ def stage_load(
     folders, _ = side_by_side(
         tx.spark,
         lambda: stage_facts(tx, plan, invoices, disjoint),
-        lambda: stage_missing_dimensions(tx),
+        lambda: ensure_dimensions(tx),
     )
     steps = []
     if plan.has_days:

@@ -17,8 +17,8 @@ from tillhouse.plans.dimensions import (
     branch_rows,
     calendar_rows,
     customer_rows,
+    ensure_dimensions,
     product_rows,
-    stage_missing_dimensions,
 )
 from tillhouse.plans.facts import fact_keys, fact_rows
 from tillhouse.session import side_by_side
@@ -97,7 +97,7 @@ def upsert_mart(warehouse: Warehouse, invoices: DataFrame) -> list[str]:
     require_key(MART, invoices)
 
     def stage(tx: Transaction) -> list[str]:
-        stage_missing_dimensions(tx)
+        ensure_dimensions(tx)
         rows = Star(tx.read).mart_rows(fact_rows(invoices, tx), fact_keys(invoices))
         return upsert(tx, MART, rows)
 
@@ -108,7 +108,7 @@ def rebuild_mart(warehouse: Warehouse) -> int:
     """Replace the mart from the stored star, and return how many fact rows it leaves out."""
 
     def stage(tx: Transaction) -> int:
-        stage_missing_dimensions(tx)
+        ensure_dimensions(tx)
         star, facts = Star(tx.read), tx.read(FACT)
         _, tx.marks[LEFT_OUT_MARK] = side_by_side(
             tx.spark,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import between_days, date_key, day_literal
 from tillhouse.operators.merge import with_actions
 from tillhouse.plans.control import LoadPlan, Mode, loaded_through
-from tillhouse.plans.dimensions import stage_missing_dimensions
+from tillhouse.plans.dimensions import ensure_dimensions
 from tillhouse.plans.facts import fact_keys, planned_facts, stage_facts
 from tillhouse.plans.loads import LOOKBACK_DAYS, load_facts, load_with_lookback, restore_star
 from tillhouse.plans.mart import Star, rebuild_mart, upsert_mart
@@ -43,7 +43,7 @@ def fact_load_incremental(spark: SparkSession, location: str) -> DataFrame:
     side_by_side(
         spark,
         lambda: _ensure_logged_days(warehouse),
-        lambda: warehouse.transact(stage_missing_dimensions),
+        lambda: warehouse.transact(ensure_dimensions),
     )
     outcome = load_facts(warehouse).require()
     return warehouse.snapshot().scan(FACT, outcome.fact_folders)
@@ -128,11 +128,11 @@ def _ensure_logged_days(warehouse: Warehouse) -> None:
 
 def _ensure_star(tx: Transaction) -> None:
     steps = [] if tx.has(FACT) else [lambda: stage_facts(tx, LoadPlan(Mode.FULL))]
-    side_by_side(tx.spark, *steps, lambda: stage_missing_dimensions(tx))
+    side_by_side(tx.spark, *steps, lambda: ensure_dimensions(tx))
 
 
 def _ensure_mart(tx: Transaction) -> None:
-    stage_missing_dimensions(tx)
+    ensure_dimensions(tx)
     if not tx.has(MART):
         star = Star(tx.read)
         facts, grouped = planned_facts(tx, LoadPlan(Mode.FULL))

@@ -17,13 +17,15 @@ _DIALECT = {"header": False, "escape": '"', "lineSep": "\n", "dateFormat": "yyyy
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*") -> DataFrame:
-    """The text files of a folder as (file_name, line_no, line_text), counting lines from 1.
+    """The text files under a folder as (file_name, line_no, line_text), counting lines from 1.
+
+    A file goes by its whole path, as tills tend to use the same name day after day.
 
     Large files are read in blocks by many tasks. The lines are written down with their task's row
     counter, and the line counts of the blocks then tell by how much to shift each block's counter.
     """
-    counted = spark.read.text(folder, pathGlobFilter=pattern).select(
-        F.col("_metadata.file_name").alias("file"),
+    counted = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line_text"),

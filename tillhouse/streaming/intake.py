@@ -28,8 +28,8 @@ def start_export_validation(
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         outcome = F.coalesce(sale_fault(), F.lit("clean"))
-        judged = type_sales(batch).withColumn("outcome", outcome).drop("unreadable")
-        written = tx.route(judged, F.col("outcome") == "clean", CLEAN_SALES, REJECTED_ARRIVALS)
+        checked = type_sales(batch).withColumn("outcome", outcome).drop("unreadable")
+        written = tx.route(checked, F.col("outcome") == "clean", CLEAN_SALES, REJECTED_ARRIVALS)
         by_day = written.groupBy(F.to_date("received_at").alias("arrival_date"), "outcome")
         accumulate(tx, ARRIVAL_COUNTS, by_day.agg(F.count("*").alias("row_count")))
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import hour_of, in_calendar
 from tillhouse.functions.money import revenue
-from tillhouse.functions.tiers import TIERS
 from tillhouse.operators.merge import accumulate, patch, unseen
 from tillhouse.operators.versions import latest
+from tillhouse.plans.dimensions import stored_tiers
 from tillhouse.plans.history import PRODUCTS
 from tillhouse.sources.scratch import measured
 from tillhouse.sources.warehouse import Transaction, Warehouse
@@ -59,6 +59,7 @@ def start_customer_tiers(
     warehouse: Warehouse, invoices: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each customer's lifetime units and tier. Invoices of unknown customers are ignored."""
+    tiers = stored_tiers(warehouse.snapshot())
 
     def add_up(figures: DataFrame) -> DataFrame:
         return figures.groupBy("customer_id").agg(
@@ -68,7 +69,7 @@ def start_customer_tiers(
         )
 
     def tiered(figures: DataFrame) -> DataFrame:
-        return figures.withColumn("customer_category", TIERS.category(F.col("ltv")))
+        return figures.withColumn("customer_category", tiers.category(F.col("ltv")))
 
     def admit_new_customers(tx: Transaction) -> None:
         new = unseen(tx, tx.read(NDS_CUSTOMER), "customer_id", LIVE_CUSTOMERS)
