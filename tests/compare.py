@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tillhouse.plain_sql import with_views
-from tillhouse.tables import INPUTS
+from tillhouse.tables import INPUTS, Table
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
+def connect(folder: str | Path, emptied: Container[Table] = ()) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the folder's tables as views; the `emptied` ones have no rows."""
     connection = duckdb.connect()
     for table in INPUTS:
-        connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
+        rows = connection.read_parquet(f"{folder}/{table.name}.parquet")
+        (rows.limit(0) if table in emptied else rows).create_view(table.name)
     return connection
 
 
-def fetch(folder: str | Path, statement: str) -> list[tuple]:
+def fetch(folder: str | Path, sql: str, emptied: Container[Table] = ()) -> list[tuple]:
     """The rows of a statement that may use the shared views."""
-    return connect(folder).sql(with_views(statement)).fetchall()
+    return connect(folder, emptied).sql(with_views(sql)).fetchall()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, fetch, rows_of
+from tillhouse.plain_sql import statement
 from tillhouse.plans.build import (
     build_warehouse,
     warehouse_build_from_csv,
     warehouse_build_from_export,
 )
 from tillhouse.plans.dimensions import DIMENSIONS
-from tillhouse.plans.ingest import raw_sales
+from tillhouse.plans.ingest import typed_sales
 from tillhouse.plans.invoices import apply_feed
 from tillhouse.sources.warehouse import trial_warehouse
 from tillhouse.tables import (
@@ -28,42 +29,29 @@ from tillhouse.tables import (
     REJECTED_SALES,
 )
 
-# The first valid sale of each invoice, among the rows that have the columns `{order}`.
-LOADED_SALES = r"""
-SELECT * FROM typed_text
-WHERE coalesce({order}) IS NOT NULL AND unreadable = ''
-    AND regexp_full_match(invoice_id, '\d\d\d-\d\d-\d\d\d\d')
-    AND branch_name || branch_city || product_line IS NOT NULL
-    AND unit_price + quantity + gross_margin_percentage IS NOT NULL
-    AND customer_type IN ('Member', 'Normal') AND gender IN ('Male', 'Female')
-    AND coalesce(payment, 'Cash') IN ('Cash', 'Credit card', 'Ewallet')
-    AND coalesce(rating, 0) <= 10
-QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY file_name, {order}) = 1
-"""
-OWN_VALUES = """
-SELECT invoice_id, branch_name, customer_type, gender, date, holiday, invoice_time, payment,
-    quantity, unit_price, quantity * unit_price::DECIMAL(20, 2) * 1.05, rating
-FROM ({loaded}) JOIN calendar ON date = invoice_date
-"""
+LOADED_SALES = statement("tillhouse.plans", "first_valid_sales")
 
 
 @pytest.mark.parametrize(
-    ("build", "order", "session", "tables"),
+    ("build", "source", "session", "tables"),
     [
-        (warehouse_build_from_export, "row_id", "spark", "small_dir"),
-        (warehouse_build_from_export, "row_id", "spark_at_scale", "odd_dir"),
-        (warehouse_build_from_csv, "line_no", "spark", "odd_dir"),
+        (warehouse_build_from_export, "raw", "spark", "small_dir"),
+        (warehouse_build_from_export, "raw", "spark_at_scale", "odd_dir"),
+        (warehouse_build_from_csv, "csv", "spark", "odd_dir"),
     ],
 )
-def test_the_mart_shows_each_loaded_sale_with_its_values(request, build, order, session, tables):
-    folder, loaded = request.getfixturevalue(tables), LOADED_SALES.format(order=order)
+def test_the_mart_shows_each_loaded_sale_with_its_values(request, build, source, session, tables):
+    folder = request.getfixturevalue(tables)
+    loaded = f"FROM ({LOADED_SALES}) WHERE source = '{source}'"
     mart = build(request.getfixturevalue(session), folder)
     own_values = mart.drop("branch_city", "customer_category", "product_line_name").collect()
     assert len(own_values) > 20
-    assert_same_rows(own_values, fetch(folder, OWN_VALUES.format(loaded=loaded)))
+    columns = "invoice_id, branch_name, customer_type, gender, date, holiday, invoice_time, "
+    columns += "payment, quantity, unit_price, total, rating"
+    assert_same_rows(own_values, fetch(folder, f"SELECT {columns} {loaded} AND date IS NOT NULL"))
 
-    places = set(fetch(folder, f"SELECT branch_name, branch_city FROM ({loaded})"))
-    lines = set(fetch(folder, f"SELECT unit_price, product_line FROM ({loaded})"))
+    places = set(fetch(folder, f"SELECT branch_name, branch_city {loaded}"))
+    lines = set(fetch(folder, f"SELECT unit_price, product_line {loaded}"))
     matched_lines = set(rows_of(mart, "unit_price", "product_line_name"))
     assert set(rows_of(mart, "branch_name", "branch_city")) <= places
     assert matched_lines <= lines and len(dict(matched_lines)) == len(matched_lines)
@@ -72,7 +60,7 @@ def test_the_mart_shows_each_loaded_sale_with_its_values(request, build, order,
 
 def test_a_build_accounts_for_every_sale_and_a_rerun_gives_the_same_layers(spark, odd_dir):
     warehouse = trial_warehouse(spark, odd_dir, RAW_INVOICES, HOLIDAYS)
-    sales = raw_sales(warehouse.snapshot())
+    sales = typed_sales(warehouse.snapshot(), RAW_INVOICES)
     layers = (*NORMALISED_LAYER, *DIMENSIONS.values(), FACT, FACT_ORPHANS, MART, REJECTED_SALES)
 
     def build(rows):
@@ -91,7 +79,7 @@ def test_a_build_accounts_for_every_sale_and_a_rerun_gives_the_same_layers(spark
 def test_corrections_can_be_applied_again_after_a_rebuild(warehouse_of):
     warehouse = warehouse_of(raw_invoices=[{}], invoice_feed=[{"quantity": 5}])
     apply_feed(warehouse, warehouse.read(INVOICE_FEED))
-    build_warehouse(warehouse, raw_sales(warehouse.snapshot())).require()
+    build_warehouse(warehouse, typed_sales(warehouse.snapshot(), RAW_INVOICES)).require()
     assert rows_of(warehouse.read(NDS_INVOICE), "quantity") == [(1,)]
     apply_feed(warehouse, warehouse.read(INVOICE_FEED))
     assert rows_of(warehouse.read(NDS_INVOICE), "quantity") == [(5,)]

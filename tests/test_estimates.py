@@ -9,13 +9,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.compare import fetch
+from tillhouse.plain_sql import statement
 from tillhouse.reports import estimates
 
-EXACT_BUYERS = """
-SELECT ['city_month', 'city', 'month', 'all'][grouping(branch_city, sale_month) + 1],
-    branch_city, sale_month, count(*), count(DISTINCT customer_id)
-FROM sales GROUP BY CUBE (branch_city, sale_month)
-"""
+EXACT_BUYERS = statement("tillhouse.reports", "exact_distinct_customers")
 
 
 @pytest.fixture(params=["large_dir", "odd_dir"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, fetch, rows_of
 from tests.samples import invoice, invoice_id
 from tillhouse.plain_sql import plain_sql
-from tillhouse.plans.ingest import export_csv_ingest, ingest_folder, ingested_sales
+from tillhouse.plans.ingest import export_csv_ingest, ingest_folder, typed_sales
 from tillhouse.plans.invoices import INVOICE_EXPORT, export_invoices
 from tillhouse.sources.csv_files import read_csv, read_lines
 from tillhouse.tables import EXPORT_SALES, NDS_INVOICE, REJECTED_LINES
@@ -68,9 +68,9 @@ def test_a_file_sent_again_replaces_its_lines_and_gets_new_row_ids(any_spark, wa
     warehouse.spark = any_spark
     days = {"mon/sales.csv": "quantity\n1\ntwo\n", "tue/sales.csv": "quantity\n3\nfour\n"}
     ingest_folder(warehouse, write_files(tmp_path / "in", days))
-    before = rows_of(ingested_sales(warehouse.snapshot()), "row_id", "quantity")
+    before = rows_of(typed_sales(warehouse.snapshot(), EXPORT_SALES), "row_id", "quantity")
     ingest_folder(warehouse, write_files(tmp_path / "in/mon", {"sales.csv": "quantity\n1\n2\n"}))
-    after = rows_of(ingested_sales(warehouse.snapshot()), "row_id", "quantity")
+    after = rows_of(typed_sales(warehouse.snapshot(), EXPORT_SALES), "row_id", "quantity")
 
     assert [quantity for _, quantity in before] == [1, 3]
     assert [quantity for _, quantity in after] == [3, 1, 2]

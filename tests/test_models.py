@@ -21,36 +21,12 @@ from tillhouse.models.outliers import invoice_outlier_clipping
 from tillhouse.models.ratings import rating_prediction
 from tillhouse.models.seasonality import seasonal_sales_factors
 from tillhouse.models.segments import customer_segments
+from tillhouse.plain_sql import statement
 
-BUYERS = """
-SELECT customer_id, count(*), coalesce(sum(total), 0),
-    (SELECT max(invoice_date) FROM sales) - max(invoice_date)
-FROM sales GROUP BY customer_id
-"""
-LAPSES = """
-SELECT customer_id,
-    DATE '2021-07-01' - max(invoice_date) FILTER (invoice_date < '2021-07-01') AS age,
-    count(*) FILTER (invoice_date BETWEEN '2021-07-01' AND '2021-12-31') = 0
-FROM sales GROUP BY customer_id HAVING age IS NOT NULL
-"""
-BRANCH_AND_LINE_MEANS = """
-WITH known AS (SELECT * FROM sales WHERE invoice_date < '2021-07-01')
-SELECT invoice_id, rating,
-    coalesce((SELECT avg(rating) FROM known k WHERE k.branch_id = s.branch_id), mean)
-    + coalesce((SELECT avg(rating) FROM known k WHERE k.product_line_id = s.product_line_id), mean)
-    - mean, lowest, highest
-FROM sales s, (SELECT avg(rating) AS mean, min(rating) AS lowest, max(rating) AS highest FROM known)
-WHERE invoice_date >= '2021-07-01'
-"""
-SAME_WEEKDAY_MEANS = """
-WITH daily AS (SELECT branch_city, invoice_date, sum(total) AS total FROM sales GROUP BY ALL)
-SELECT branch_city, date, coalesce(sum(total) FILTER (invoice_date = date), 0),
-    greatest(0, sum(total) FILTER (
-        invoice_date BETWEEN '2021-10-09' AND '2021-12-03' AND isodow(invoice_date) = day) / 8)
-FROM daily, calendar
-WHERE branch_city IS NOT NULL AND date BETWEEN '2021-12-04' AND '2021-12-31'
-GROUP BY ALL HAVING min(invoice_date) < '2021-12-04'
-"""
+BUYERS = statement("tillhouse.models", "buyer_profiles")
+LAPSES = statement("tillhouse.models", "lapse_outcomes")
+BRANCH_AND_LINE_MEANS = statement("tillhouse.models", "rating_baseline")
+SAME_WEEKDAY_MEANS = statement("tillhouse.models", "forecast_baseline")
 
 
 @pytest.fixture(params=["ordinary", "odd"])
@@ -58,9 +34,9 @@ def source(request, spark, spark_at_scale, small_dir, odd_dir):
     return (spark, small_dir) if request.param == "ordinary" else (spark_at_scale, odd_dir)
 
 
-def grouped(folder, statement):
+def grouped(folder, sql):
     groups = defaultdict(list)
-    for key, value in fetch(folder, statement):
+    for key, value in fetch(folder, sql):
         groups[key].append(value)
     return groups
 

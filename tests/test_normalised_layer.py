@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.compare import assert_same_rows, fetch, rows_of
 from tests.samples import frame, invoice, invoice_id
 from tillhouse.functions.dates import OPEN_END
 from tillhouse.operators.constraints import ConstraintError
+from tillhouse.plain_sql import statement
 from tillhouse.plans import master_data, matching
 from tillhouse.plans.ingest import type_sales
 from tillhouse.plans.invoices import (
@@ -23,8 +25,10 @@ from tillhouse.plans.invoices import (
 )
 from tillhouse.plans.maintenance import import_tables
 from tillhouse.plans.master_data import assign_product_keys, load_master_data
+from tillhouse.plans.normalise import normalise_new_sales
 from tillhouse.tables import (
     INVOICE_FEED,
+    MASTER_DATA,
     NDS_BRANCH,
     NDS_CUSTOMER,
     NDS_INVOICE,
@@ -35,63 +39,16 @@ from tillhouse.tables import (
     REJECTED_SALES,
 )
 
-# The branches, lines and products that the export adds to the stored ones that pass `{stored}`.
-NEW_MASTER_DATA = """
-WITH
-old_branches AS (SELECT * FROM nds_branch WHERE {stored}),
-old_lines AS (SELECT * FROM nds_product_line WHERE {stored}),
-old_products AS (SELECT *, product_line_name AS product_line FROM products WHERE {stored}),
-new_lines AS (
-    SELECT (SELECT coalesce(max(product_line_id), 0) FROM old_lines)
-        + row_number() OVER (ORDER BY min(row_id)) AS id, product_line
-    FROM typed_sales ANTI JOIN old_lines ON product_line = product_line_name
-    WHERE product_line IS NOT NULL GROUP BY product_line
-)
-SELECT 'branch', (SELECT coalesce(max(branch_id), 0) FROM old_branches)
-    + row_number() OVER (ORDER BY min(row_id)), branch_name, branch_city, NULL, NULL, NULL, NULL
-FROM typed_sales ANTI JOIN old_branches USING (branch_name, branch_city)
-WHERE branch_name || branch_city IS NOT NULL GROUP BY branch_name, branch_city
-UNION ALL
-SELECT 'product_line', id, NULL, NULL, product_line, NULL, NULL, NULL FROM new_lines
-UNION ALL
-SELECT 'product', (SELECT coalesce(max(product_id), 0) FROM old_products)
-    + row_number() OVER (ORDER BY min(row_id)), NULL, NULL, NULL, min(id), unit_price,
-    gross_margin_percentage
-FROM typed_sales JOIN (FROM new_lines UNION ALL FROM old_lines) USING (product_line)
-ANTI JOIN old_products USING (product_line, unit_price, gross_margin_percentage)
-WHERE unit_price + gross_margin_percentage IS NOT NULL
-GROUP BY product_line, unit_price, gross_margin_percentage
-"""
-
-SALE_OUTCOMES = r"""
-WITH checked AS (
-    SELECT *, CASE
-        WHEN regexp_matches(unreadable, 'unit_price|quantity|invoice_|rating') THEN 'unreadable'
-        WHEN regexp_full_match(invoice_id, '\d{3}-\d{2}-\d{4}') IS NOT TRUE THEN 'bad_id'
-        WHEN quantity IS NULL OR rating > 10 OR payment NOT IN ('Cash', 'Credit card', 'Ewallet')
-            THEN 'constraint'
-        WHEN NOT EXISTS (FROM nds_branch b WHERE b.branch_name = s.branch_name)
-            OR NOT EXISTS (
-                FROM nds_customer c WHERE c.customer_type = s.customer_type AND c.gender = s.gender)
-            OR NOT EXISTS (
-                FROM products p WHERE p.unit_price = s.unit_price AND product_line_name IS NOT NULL)
-            THEN 'no_match'
-    END AS fault
-    FROM typed_sales s
-)
-SELECT row_id, coalesce(fault, if(invoice_id IN (SELECT invoice_id FROM nds_invoice)
-        OR row_id > min(row_id) OVER (PARTITION BY invoice_id, fault), 'duplicate', 'loaded')),
-    invoice_id, quantity, invoice_date, invoice_time, payment, rating
-FROM checked
-"""
+NEW_MASTER_DATA = statement("tillhouse.plans", "new_master_rows")
+SALE_OUTCOMES = statement("tillhouse.plans", "sale_statuses")
 
 
 def sales(spark, *rows):
     return type_sales(frame(spark, RAW_INVOICES, rows))
 
 
-def by_key(folder, statement):
-    return {key: tuple(values) for key, *values in fetch(folder, statement)}
+def by_key(folder, sql):
+    return {key: tuple(values) for key, *values in fetch(folder, sql)}
 
 
 @pytest.fixture(params=["ordinary", "odd"])
@@ -102,7 +59,7 @@ def source(request, spark, spark_at_scale, small_dir, odd_dir):
 def test_a_first_fill_numbers_entities_as_they_appear_and_invents_customers(source):
     created = master_data.nds_reference_load(*source).collect()
     derived = [row[:8] for row in created if row.entity != "customer"]
-    assert_same_rows(derived, fetch(source[1], NEW_MASTER_DATA.format(stored="false")))
+    assert_same_rows(derived, fetch(source[1], NEW_MASTER_DATA, emptied=MASTER_DATA))
 
     customers = [row for row in created if row.entity == "customer"]
     assert sorted(row.id for row in customers) == list(range(1, 51))
@@ -118,7 +75,7 @@ def test_a_first_fill_numbers_entities_as_they_appear_and_invents_customers(sour
 def test_an_extension_adds_only_what_is_not_stored(source):
     added = [row[:8] for row in master_data.master_data_extension(*source).collect()]
     assert added
-    assert_same_rows(added, fetch(source[1], NEW_MASTER_DATA.format(stored="true")))
+    assert_same_rows(added, fetch(source[1], NEW_MASTER_DATA))
 
 
 def test_after_an_extension_every_sound_sale_finds_its_keys(spark, warehouse_of):
@@ -229,6 +186,21 @@ def test_sales_are_stored_or_quarantined_once_however_often_they_are_loaded(spar
         ]
 
 
+def test_the_daily_intake_is_one_commit_and_reads_only_what_is_new(spark, warehouse_of):
+    warehouse = warehouse_of(raw_invoices=[{"unit_price": "3"}])
+    assert rows_of(normalise_new_sales(warehouse, RAW_INVOICES), "product_id") == [(3,)]
+    assert warehouse.snapshot().version == 2
+
+    # Damaged on purpose: reading yesterday's file again would fail.
+    (yesterday,) = warehouse.snapshot().folders(RAW_INVOICES)
+    Path(yesterday.removeprefix("file:")).write_text("no Parquet")
+    today = frame(spark, RAW_INVOICES, [{"unit_price": "3"}, {"unit_price": "4"}])
+    warehouse.transact(lambda tx: tx.append(RAW_INVOICES, today))
+    outcomes = normalise_new_sales(warehouse, RAW_INVOICES)
+    assert rows_of(outcomes, "row_id", "status", "product_id") == [(2, "loaded", 4)]
+    assert warehouse.read(NDS_INVOICE).count() == 2
+
+
 def test_a_bulk_load_names_every_broken_rule_and_can_be_repeated(spark, warehouse_of):
     warehouse = warehouse_of(nds_invoice=[invoice(2)])
     broken = {"invoice_id": "x", "branch_id": 9, "customer_id": None, "product_id": 9}

@@ -18,6 +18,7 @@ from tillhouse.plans import (
     invoices,
     master_data,
     matching,
+    normalise,
     trials,
 )
 from tillhouse.reports import (
@@ -43,6 +44,7 @@ TRIAL_LOADS: tuple[Query, ...] = (
     matching.product_match_by_line_and_price,
     matching.customer_random_assignment,
     invoices.nds_invoice_load,
+    normalise.daily_intake_summary,
     invoices.invoice_bulk_load,
     invoices.nds_invoice_upsert,
     invoices.invoice_csv_export,

@@ -31,6 +31,7 @@ from tillhouse.plans import (
     master_data,
     repair,
 )
+from tillhouse.plans.normalise import normalise_new_sales
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse, open_tables
 from tillhouse.streaming import intake, running_totals, star
@@ -51,12 +52,7 @@ from tillhouse.views import invoices_per_day
 
 Command = Callable[[Warehouse, Namespace], None]
 
-# The ways in which sales arrive: how to read them as typed sales, and the table that holds them.
-SALES_SOURCES = {
-    "csv": (ingest.ingested_sales, EXPORT_SALES),
-    "raw": (ingest.raw_sales, RAW_INVOICES),
-    "stream": (ingest.streamed_sales, CLEAN_SALES),
-}
+SALES_SOURCES = {"csv": EXPORT_SALES, "raw": RAW_INVOICES, "stream": CLEAN_SALES}
 HISTORIES = {"customers": history.CUSTOMERS, "products": history.PRODUCTS}
 
 # Each stream, and the table whose columns its arriving files have.
@@ -86,18 +82,23 @@ def run_build(warehouse: Warehouse, args: Namespace) -> None:
     """Build all layers afresh from the exported sales."""
     if warehouse.snapshot().has(NDS_INVOICE) and not args.replace:
         raise control.RefusedLoad("the warehouse has invoices; add to them, or pass --replace")
+    sales = ingest.typed_sales(warehouse.snapshot(), _sales_source(warehouse, args))
     build.build_warehouse(
-        warehouse, _exported_sales(warehouse, args), args.customers, args.seed, through=args.through
+        warehouse, sales, args.customers, args.seed, through=args.through
     ).require()
     run_status(warehouse, args)
 
 
 def run_normalise(warehouse: Warehouse, args: Namespace) -> None:
     """Add new exported sales, and the master data that they need, to the normalised layer."""
-    sales = _exported_sales(warehouse, args)
-    if not args.known_only:
-        master_data.load_master_data(warehouse, sales, args.customers, args.seed)
-    _print_counts(invoices.load_sales(warehouse, sales, args.seed), "status")
+    outcomes = normalise_new_sales(
+        warehouse,
+        _sales_source(warehouse, args),
+        extend_master_data=not args.known_only,
+        customers=args.customers,
+        seed=args.seed,
+    )
+    _print_counts(outcomes, "status")
 
 
 def run_bulk_load(warehouse: Warehouse, args: Namespace) -> None:
@@ -320,10 +321,9 @@ def _require(warehouse: Warehouse, table: Table) -> None:
         raise FileNotFoundError(f"{warehouse.root} has no table {table.name}")
 
 
-def _exported_sales(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    read, table = SALES_SOURCES[args.source]
-    _require(warehouse, table)
-    return read(warehouse.snapshot())
+def _sales_source(warehouse: Warehouse, args: Namespace) -> Table:
+    _require(warehouse, SALES_SOURCES[args.source])
+    return SALES_SOURCES[args.source]
 
 
 def _feed(warehouse: Warehouse, table: Table, args: Namespace) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each query returns, stated once more as plain SQL for DuckDB.
 
 The statements are written for clarity, not for scale, and share no logic with the Spark jobs. The
-tests compare the two.
+tests compare the two. For a query with random or estimated values, a statement under another name
+gives the part that is fixed, or the baseline to beat.
 """
 
 from __future__ import annotations
@@ -10,15 +11,20 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def plain_sql(query: Callable) -> str | None:
-    """The SQL over the input tables that gives the query's rows; None if they are not fixed.
+def statement(package: str, name: str) -> str:
+    """A statement from a package's `sql` folder. It may use the views in `views.sql`."""
+    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
 
-    It lies in the `sql` folder of the query's package and may use the views in `views.sql`.
-    """
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return with_views(statement.read_text()) if statement.is_file() else None
+def plain_sql(query: Callable) -> str | None:
+    """The SQL over the input tables that gives the query's rows; None if they are not fixed."""
+    try:
+        return with_views(statement(query.__module__.rpartition(".")[0], query.__name__))
+    except FileNotFoundError:
+        return None
 
 
-def with_views(statement: str) -> str:
+def with_views(sql: str) -> str:
     """The statement, preceded by the definitions of the shared views."""
-    return f"{(files(__package__) / 'views.sql').read_text()}SELECT * FROM (\n{statement}\n)"
+    views = (files(__package__) / "views.sql").read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{sql}\n)"

@@ -11,7 +11,7 @@ from tillhouse.functions.draws import SEED
 from tillhouse.plans.control import OK, LoadPlan, Mode, Outcome, date_range, log_run, run_job
 from tillhouse.plans.dimensions import calendar_rows
 from tillhouse.plans.history import CUSTOMERS, PRODUCTS
-from tillhouse.plans.ingest import ingest_lines, ingested_sales, raw_sales, sale_fault
+from tillhouse.plans.ingest import ingest_lines, sale_fault, typed_sales
 from tillhouse.plans.invoices import is_loaded, screen_sales
 from tillhouse.plans.loads import stage_load
 from tillhouse.plans.master_data import INVENTED_CUSTOMERS, stage_master_data
@@ -21,6 +21,7 @@ from tillhouse.sources.warehouse import Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     DIM_DATE,
     EXPORT_LINES,
+    EXPORT_SALES,
     HOLIDAYS,
     INVOICE_KEYS,
     MART,
@@ -96,7 +97,8 @@ def build_warehouse(
 def warehouse_build_from_export(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """The main columns of the mart that a build from the sales export ends with."""
     warehouse = trial_warehouse(spark, location, RAW_INVOICES, HOLIDAYS)
-    build_warehouse(warehouse, raw_sales(warehouse.snapshot()), seed=seed).require()
+    sales = typed_sales(warehouse.snapshot(), RAW_INVOICES)
+    build_warehouse(warehouse, sales, seed=seed).require()
     return _main_columns(warehouse.read(MART))
 
 
@@ -104,7 +106,8 @@ def warehouse_build_from_csv(spark: SparkSession, location: str, seed: int = SEE
     """The main columns of the mart that a build from the tills' CSV files ends with."""
     warehouse = trial_warehouse(spark, location, EXPORT_LINES, HOLIDAYS)
     ingest_lines(warehouse, warehouse.read(EXPORT_LINES))
-    build_warehouse(warehouse, ingested_sales(warehouse.snapshot()), seed=seed).require()
+    sales = typed_sales(warehouse.snapshot(), EXPORT_SALES)
+    build_warehouse(warehouse, sales, seed=seed).require()
     return _main_columns(warehouse.read(MART))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,13 @@ from tillhouse.sources.warehouse import (
     trial_warehouse,
 )
 from tillhouse.tables import (
-    CLEAN_SALES,
     EXPORT_FILES,
     EXPORT_LINES,
     EXPORT_SALES,
     RAW_INVOICES,
     REJECTED_LINES,
     SALE_FIELDS,
+    Table,
 )
 from tillhouse.views import highest_key
 
@@ -149,25 +151,20 @@ def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     return ingest_lines(warehouse, read_lines(warehouse.spark, folder))
 
 
-def ingested_sales(tables: Snapshot) -> DataFrame:
-    """The good CSV lines as typed sales for the loads, with row ids in order of arrival.
+def typed_sales(tables: Snapshot, source: Table, skip: Container[str] = ()) -> DataFrame:
+    """The sales of `raw_invoices`, `export_sales` or `clean_sales` in the form that the loads take.
 
-    The lines of a file that was sent again get new ids, so that the loads check them anew.
+    `skip` names folders to leave out. CSV lines get row ids in order of arrival; those of a file
+    that was sent again get new ones, so that the loads check them anew.
     """
-    files = tables.read(EXPORT_FILES).groupBy("file_name").agg(F.max("file_no").alias("file_no"))
-    row_id = F.col("file_no") * ROW_IDS_PER_FILE + F.col("line_no")
-    lines = lookup(tables.read(EXPORT_SALES), files, "file_name")
-    return _all_readable(lines.withColumn("row_id", row_id))
-
-
-def streamed_sales(tables: Snapshot) -> DataFrame:
-    """The sales that the validation stream has let through, as typed sales for the loads."""
-    return _all_readable(tables.read(CLEAN_SALES))
-
-
-def raw_sales(tables: Snapshot) -> DataFrame:
-    """The records of `raw_invoices`, which arrive already split into fields, as typed sales."""
-    return type_sales(tables.read(RAW_INVOICES))
+    sales = tables.scan(source, [folder for folder in tables.folders(source) if folder not in skip])
+    if source is RAW_INVOICES:
+        return type_sales(sales)
+    if source is EXPORT_SALES:
+        files = tables.read(EXPORT_FILES).groupBy("file_name").agg(F.max("file_no").alias("number"))
+        row_id = F.col("number") * ROW_IDS_PER_FILE + F.col("line_no")
+        sales = lookup(sales, files, "file_name").withColumn("row_id", row_id)
+    return sales.selectExpr("row_id", *SALE_FIELDS, "'' AS unreadable", "string(NULL) AS bad_text")
 
 
 def export_csv_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -178,8 +175,5 @@ def export_csv_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 def raw_invoice_typing(spark: SparkSession, location: str) -> DataFrame:
     """Exported sales with typed columns and the names of the fields that could not be read."""
-    return raw_sales(open_tables(spark, location)).select("row_id", *SALE_FIELDS, "unreadable")
-
-
-def _all_readable(sales: DataFrame) -> DataFrame:
-    return sales.selectExpr("row_id", *SALE_FIELDS, "'' AS unreadable", "string(NULL) AS bad_text")
+    typed = typed_sales(open_tables(spark, location), RAW_INVOICES)
+    return typed.select("row_id", *SALE_FIELDS, "unreadable")

@@ -12,7 +12,7 @@ from tillhouse.functions.rules import all_labels, breaks_check, first_label, is_
 from tillhouse.operators.lookup import lookup, lookup_each
 from tillhouse.operators.merge import folders_holding, unseen
 from tillhouse.operators.versions import flag_duplicates
-from tillhouse.plans.ingest import bad_invoice_id, raw_sales
+from tillhouse.plans.ingest import bad_invoice_id, typed_sales
 from tillhouse.plans.matching import attach_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import read_csv, write_csv
@@ -24,6 +24,7 @@ from tillhouse.tables import (
     INVOICE_KEYS,
     INVOICE_PARENTS,
     NDS_INVOICE,
+    RAW_INVOICES,
     REJECTED_CORRECTIONS,
     REJECTED_INVOICES,
     REJECTED_SALES,
@@ -186,7 +187,7 @@ def export_invoices(warehouse: Warehouse) -> str:
 def nds_invoice_load(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """Each exported sale as a normalised invoice, or with the reason why it was not loaded."""
     warehouse = trial_warehouse(spark, location)
-    outcomes = load_sales(warehouse, raw_sales(warehouse.snapshot()), seed)
+    outcomes = load_sales(warehouse, typed_sales(warehouse.snapshot(), RAW_INVOICES), seed)
     return outcomes.select("row_id", "status", *INVOICE_FIELDS)
 
 

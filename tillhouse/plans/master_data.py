@@ -16,7 +16,7 @@ from tillhouse.functions.rules import breaks_check, is_missing
 from tillhouse.operators.constraints import require_constraints
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sequence import number_rows
-from tillhouse.plans.ingest import raw_sales
+from tillhouse.plans.ingest import typed_sales
 from tillhouse.plans.matching import CUSTOMER_TRAITS, products_with_lines
 from tillhouse.session import side_by_side
 from tillhouse.sources.frames import literal_rows
@@ -182,19 +182,19 @@ def load_master_data(
 def nds_reference_load(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """The branches, lines, products and customers that a first fill from the export creates."""
     warehouse = trial_warehouse(spark, location, RAW_INVOICES)
-    return load_master_data(warehouse, raw_sales(warehouse.snapshot()), seed=seed)
+    return load_master_data(warehouse, typed_sales(warehouse.snapshot(), RAW_INVOICES), seed=seed)
 
 
 def master_data_extension(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
     """The branches, lines, products and customers that the export adds to the stored ones."""
     warehouse = trial_warehouse(spark, location)
-    return load_master_data(warehouse, raw_sales(warehouse.snapshot()), seed=seed)
+    return load_master_data(warehouse, typed_sales(warehouse.snapshot(), RAW_INVOICES), seed=seed)
 
 
 def product_key_assignment(spark: SparkSession, location: str) -> DataFrame:
     """The surrogate key of every product in the export, and whether it is a new one."""
     warehouse = trial_warehouse(spark, location)
-    assign_product_keys(warehouse, raw_sales(warehouse.snapshot()))
+    assign_product_keys(warehouse, typed_sales(warehouse.snapshot(), RAW_INVOICES))
     return warehouse.read(PRODUCT_KEYS)
 
 

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.files import Location
 from tillhouse.sources.sizes import fits_broadcast
 
-_roots: dict[str, str] = {}
+_roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir`, which lasts until the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
     with _roots_lock:
-        if application not in _roots:
-            root = Location(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
+        if owner not in _roots:
+            root = Location(spark, f"{shared}/tillhouse-{uuid.uuid4().hex}")
             root.create_until_exit()
-            _roots[application] = str(root)
-    return f"{_roots[application]}/{label}-{uuid.uuid4().hex}"
+            _roots[owner] = str(root)
+    return f"{_roots[owner]}/{label}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
