@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 from random import Random
 
@@ -47,12 +48,13 @@ def test_no_task_gets_a_whole_hot_key_even_of_exact_copies(spark):
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 6
 
 
-def test_only_a_table_checked_to_be_small_is_broadcast(spark):
-    def plan(table_rows):
-        return plan_of(lookup(spark.range(10**7), spark.range(table_rows), "id"))
-
-    assert "BroadcastHashJoin" in plan(100)
-    assert "Broadcast" not in plan(10**8)
+@pytest.mark.parametrize(
+    ("table_rows", "join"),
+    [(100, "BroadcastHashJoin"), (2_000_000, "ShuffledHashJoin"), (10**8, "SortMergeJoin")],
+)
+def test_the_checked_size_of_the_table_decides_the_kind_of_join(spark, table_rows, join):
+    plan = plan_of(lookup(spark.range(10**7), spark.range(table_rows), "id"))
+    assert set(re.findall(r"\w+Join", plan)) == {join}
 
 
 def test_few_keys_narrow_a_large_table_before_it_is_shuffled(spark):

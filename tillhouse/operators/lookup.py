@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.frames import literal_rows
-from tillhouse.sources.sizes import fits_broadcast, size_in_bytes
+from tillhouse.sources.sizes import fits_broadcast, fits_tasks, size_in_bytes
 
 # A key with more rows than this setting says is hot, and is cut into pieces of about that size.
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
@@ -35,7 +35,8 @@ def lookup(
     """Join `rows` to a `table` that has few rows per key, as a left, inner, semi or anti join.
 
     A table that is checked to be small is broadcast. Otherwise both sides are shuffled, and the
-    rows of each hot key are dealt out over several tasks.
+    rows of each hot key are dealt out over several tasks. They are sorted only if the table is too
+    large for the tasks to hold their shares of it.
 
     `where` is a further join condition. `keys_from` is a frame with at least the keys of `rows`
     that is cheaper to read. Filter the rows before the lookup, as Spark will not always push a
@@ -47,6 +48,8 @@ def lookup(
 
     wanted = (rows if keys_from is None else keys_from).select(*keys)
     table = narrowed(table, wanted)
+    if fits_tasks(table):
+        table = table.hint("shuffle_hash")
     hot = hot_keys(wanted)
     if not hot:
         return _join(rows, table, keys, how, where)

@@ -1,5 +1,7 @@
 """The loads: from till exports through the normalised layer to the star schema and the mart.
 
-Functions that take a `Warehouse` change it in one commit. Those that take `(spark, location)` run
-the same load on a trial warehouse and return its result, leaving the location as it is.
+Functions that take a `Warehouse` change it in one commit. The `stage_` functions are their steps:
+they work inside a `Transaction`, so that several can share a commit. Those that take
+`(spark, location)` run a load on a trial warehouse and return its result, leaving the location as
+it is.
 """

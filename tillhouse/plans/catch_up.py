@@ -87,6 +87,7 @@ def catch_up_in_slices(spark: SparkSession, location: str) -> DataFrame:
         .groupBy(F.trunc(day_of_key("date_id"), "quarter").alias("quarter"))
         .agg(F.count("*").alias("rows_loaded"), F.sum("total").alias("total"))
     )
+    # One row per quarter.
     in_order = Window.orderBy("quarter")
     return slices.join(loaded, F.trunc("end_date_nds", "quarter") == F.col("quarter")).select(
         F.row_number().over(in_order).alias("round_no"),

@@ -99,6 +99,7 @@ class Outcome:
 
 
 def is_ok() -> Column:
+    """True for the log rows of good runs. Any other status is the text of an error."""
     return F.col("status") == OK
 
 

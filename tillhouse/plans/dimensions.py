@@ -77,6 +77,7 @@ def branch_rows(tables: Snapshot) -> DataFrame:
 
 
 def product_rows(tables: Snapshot) -> DataFrame:
+    """The products with their line's name. Price and margin go to the fact instead."""
     return with_line_name(tables.read(NDS_PRODUCT), tables)
 
 
@@ -88,6 +89,7 @@ def stored_tiers(tables: Snapshot) -> Tiers:
 def stage_dimensions(
     tx: Transaction, tiers: Tiers | None = None, as_of: date | None = None
 ) -> None:
+    """Replace the customer, branch and product dimensions, and note what they were built from."""
     tiers = tiers or stored_tiers(tx)
     side_by_side(
         tx.spark,

@@ -72,6 +72,7 @@ def type_sales(texts: DataFrame) -> DataFrame:
 
 
 def bad_invoice_id() -> Column:
+    """True if the id is missing or not shaped 999-99-9999."""
     return is_missing("invoice_id") | breaks_check("invoice_id")
 
 

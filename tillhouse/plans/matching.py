@@ -43,6 +43,7 @@ def pick_product_per_price(tables: Snapshot, seed: int = SEED) -> DataFrame:
 
 
 def customer_pools(tables: Snapshot) -> Pools:
+    """The customers, pooled by the type and gender that a sale tells of them."""
     return Pools(tables.read(NDS_CUSTOMER), CUSTOMER_TRAITS, "customer_id")
 
 

@@ -9,6 +9,7 @@ from tillhouse.functions.dates import in_calendar, month_index, month_start
 from tillhouse.functions.money import ratio, revenue
 from tillhouse.functions.tiers import TIERS, Tiers
 from tillhouse.operators.sequence import quantile_scores
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, open_tables
 from tillhouse.tables import NDS_CUSTOMER, NDS_INVOICE, NDS_PRODUCT
 from tillhouse.views import attach, buyer_profiles, customers_with_units, sales
@@ -47,7 +48,7 @@ def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Customers by the month of their first purchase, and how many buy in each later month."""
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     since = (month_index("month") - month_index("cohort_month")).alias("since")
-    active = (
+    active = materialise(
         _customer_months(open_tables(spark, location))
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", since)
@@ -57,7 +58,7 @@ def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     # Each month with buyers fans out over the quiet months that follow it.
     cohort = Window.partitionBy("cohort_month").orderBy("since")
     start = month_index("cohort_month")
-    horizon = F.max(start + F.col("since")).over(Window.partitionBy()) - start
+    horizon = active.agg(F.max(start + F.col("since"))).scalar() - start
     spans = active.withColumns(
         {
             "cohort_size": F.first("customers").over(cohort),

@@ -37,6 +37,7 @@ def buyer_sketches(tables: Snapshot) -> DataFrame:
 
 
 def store_buyer_sketches(warehouse: Warehouse) -> None:
+    """Replace the stored sketches, from which every coarser grain follows without the invoices."""
     warehouse.transact(lambda tx: tx.replace(BUYER_SKETCHES, buyer_sketches(tx)))
 
 

@@ -1,9 +1,12 @@
-"""How large a frame is, which decides whether it may be broadcast."""
+"""How large a frame is, which decides whether it may be broadcast or held in memory."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Parquet bytes that one task may turn into a hash table, which can be a hundred times as large.
+TASK_SHARE_BYTES = 2 * 2**20
+
 
 def size_in_bytes(frame: DataFrame) -> int:
     """The size that `explain("cost")` shows, which Spark takes from the files read.
@@ -17,3 +20,9 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return size_in_bytes(frame) <= limit
+
+
+def fits_tasks(frame: DataFrame) -> bool:
+    """Whether each task can hold its share of the frame, once it is spread evenly by a shuffle."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return size_in_bytes(frame) <= tasks * TASK_SHARE_BYTES

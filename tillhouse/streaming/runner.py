@@ -21,13 +21,18 @@ from tillhouse.tables import BY_NAME, Table
 # Every batch leaves small folders behind, which are merged after this many batches.
 BATCHES_PER_COMPACTION = 50
 
+# A backlog is taken in batches of at most this size, so that a stop does not cost all of it.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def read_arrivals(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, or one such file, with the table's schema."""
     reader = spark.readStream.schema(table.schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the plain name of a file.

@@ -12,7 +12,6 @@ from tillhouse.operators.merge import accumulate, patch, unseen
 from tillhouse.operators.versions import latest
 from tillhouse.plans.dimensions import stored_tiers
 from tillhouse.plans.history import PRODUCTS
-from tillhouse.sources.scratch import measured
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.runner import start_stream, stream_trial
 from tillhouse.tables import (
@@ -77,8 +76,9 @@ def start_customer_tiers(
         tx.append(LIVE_CUSTOMERS, tiered(blank))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        bought = measured(add_up(batch).join(tx.read(NDS_CUSTOMER), "customer_id", "left_semi"))
-        so_far = tx.read(LIVE_CUSTOMERS).join(bought, "customer_id", "left_semi")
+        bought = add_up(batch).join(tx.read(NDS_CUSTOMER), "customer_id", "left_semi")
+        ids = batch.select("customer_id").distinct()
+        so_far = tx.read(LIVE_CUSTOMERS).join(ids, "customer_id", "left_semi")
         patch(tx, LIVE_CUSTOMERS, tiered(add_up(bought.union(so_far.select(*bought.columns)))))
 
     warehouse.transact(admit_new_customers)
