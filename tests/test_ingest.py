@@ -29,14 +29,14 @@ def by_base_name(rows):
 
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(1, 3000)]
-    folder = write_files(tmp_path / "in", {"a+b 100%.csv": "\r\n".join(lines), "notes.txt": "x"})
-    (tmp_path / "in" / "packed.csv.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+    folder = write_files(tmp_path / "in", {"a+b 100%.csv": "\r\n".join(lines), "b.csv.tmp": "x"})
+    (tmp_path / "in" / "packed.CSV.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     assert rows_of(by_base_name(read_lines(session, folder))) == [
         *(("a+b 100%.csv", number, line) for number, line in enumerate(lines, 1)),
-        ("packed.csv.gz", 1, "one"),
-        ("packed.csv.gz", 2, "two"),
+        ("packed.CSV.gz", 1, "one"),
+        ("packed.CSV.gz", 2, "two"),
     ]
 
 

@@ -70,7 +70,15 @@ def test_arguments_choose_the_mode(call, mode):
 
 
 @pytest.mark.parametrize(
-    "call", [{"start": JAN}, {"end": JAN}, {"start": FEB, "end": JAN}, {"initial": "yes"}]
+    "call",
+    [
+        {"start": JAN},
+        {"end": JAN},
+        {"start": FEB, "end": JAN},
+        {"start": JAN, "end": MAR, "through": FEB},
+        {"initial": "yes"},
+        {"reach_days": -1},
+    ],
 )
 def test_a_senseless_call_is_refused_before_anything_is_written(warehouse, call):
     with pytest.raises(RefusedLoad):

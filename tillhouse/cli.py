@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.audits.load_health import star_totals
@@ -133,7 +134,7 @@ def run_load(warehouse: Warehouse, args: Namespace) -> None:
     _require(warehouse, NDS_INVOICE)
     call = ("1" if args.initial else "0", args.start, args.end)
     if args.lookback is not None and (args.initial or args.start or args.end or args.dry_run):
-        raise control.RefusedLoad("--lookback cannot be combined with other options")
+        raise control.RefusedLoad("--lookback excludes --initial, --start, --end and --dry-run")
     tables = warehouse.snapshot()
     if not (args.initial or tables.has(FACT)) and control.loaded_through(tables.read(LOAD_LOG)):
         raise control.RefusedLoad("the log has good runs but there is no fact; pass --initial")
@@ -306,7 +307,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     try:
         args.run(Warehouse(build_session(args.master), args.warehouse), args)
-    except (control.LoadError, ConstraintError) as error:
+    except (control.LoadError, ConstraintError, AnalysisException) as error:
         print(f"failed: {error}", file=sys.stderr)
         return 1
     except (ValueError, FileNotFoundError) as error:

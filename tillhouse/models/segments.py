@@ -14,7 +14,10 @@ from tillhouse.views import buyer_profiles
 def customer_segments(
     spark: SparkSession, location: str, segments: int = 5, seed: int = SEED
 ) -> DataFrame:
-    """Each buyer's k-means segment. Logarithms keep a few very large buyers from dominating."""
+    """Each buyer's k-means segment by recency, frequency and spending.
+
+    Logarithms keep a few very large buyers from dominating.
+    """
     features = {
         "frequency": F.ln("invoices"),
         "spending": F.log1p(F.greatest("total", F.lit(0))),

@@ -103,9 +103,10 @@ def load_facts(
     - no dates: an incremental load of the days after the last good run.
     - `start` and `end`: a backfill, which merges that range by invoice and deletes nothing.
 
-    One date alone raises RefusedLoad before anything is written.
+    One date alone, or a backfill beyond `through`, raises RefusedLoad before anything is written.
     """
-    choose_mode(initial, start, end)
+    if choose_mode(initial, start, end) is Mode.BACKFILL and end > (through or date.max):
+        raise RefusedLoad(f"a backfill cannot end after {through}")
     decide = partial(plan_load, initial=initial, start=start, end=end, through=through)
     return _load(warehouse, decide, invoices, reach_days, with_mart, run_date)
 

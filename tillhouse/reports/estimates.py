@@ -84,7 +84,7 @@ def approx_invoice_total_quantiles(spark: SparkSession, location: str) -> DataFr
 
 
 def frequent_products(spark: SparkSession, location: str, one_in: int = 200) -> DataFrame:
-    """The products that are on at least one invoice in `one_in` of a year.
+    """The products that are on at least one in 200 of a year's invoices, or one in `one_in`.
 
     The counts are exact: partial aggregation already shrinks a frequent product to one row per
     task, and the yearly totals are summed from the same shuffle.

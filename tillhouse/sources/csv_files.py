@@ -10,13 +10,16 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.scratch import materialise, measured
 
+# Plain or compressed CSV files, but not those still being uploaded under a longer name.
+CSV_FILES = "*.{csv,CSV}{,.gz,.bz2}"
+
 # A file with line breaks inside quotes cannot be split, so each must stay a fit size for one task.
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {"header": False, "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
     """The text files under a folder as (file_name, line_no, line_text), counting lines from 1.
 
     A file goes by its whole path, as tills tend to use the same name day after day.
