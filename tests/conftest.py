@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths of large ones: no broadcasts, hot keys."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set(HOT_KEY_ROWS_SETTING, "20")

@@ -57,6 +57,14 @@ def test_the_checked_size_of_the_table_decides_the_kind_of_join(spark, table_row
     assert set(re.findall(r"\w+Join", plan)) == {join}
 
 
+def test_without_automatic_broadcasts_only_a_tiny_table_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(10_000)
+    assert "Broadcast" in plan_of(lookup(rows, session.range(100), "id"))
+    assert "Broadcast" not in plan_of(lookup(rows, session.range(2000), "id"))
+
+
 def test_few_keys_narrow_a_large_table_before_it_is_shuffled(spark):
     table = materialise(spark.range(100_000))
     assert narrowed(table, spark.range(5).union(spark.range(5))).count() == 5

@@ -34,24 +34,20 @@ FACT_PARENTS = {
 }
 
 
-def fact_keys(invoices: DataFrame) -> DataFrame:
-    """Invoices with all four keys of the fact, which takes no join."""
-    return invoices.withColumn("date_id", date_key("invoice_date"))
-
-
 def fact_rows(invoices: DataFrame, tables: Snapshot) -> DataFrame:
     """Invoices with date key and measures, at their product's stored price and margin.
 
     An unknown product gives null measures. A measure too large for its type is an error.
     """
     measures = {
+        "date_id": date_key("invoice_date"),
         "time": F.col("invoice_time"),
         "cogs": cogs(),
         "tax": tax_on(cogs()),
         "total": with_tax(cogs()),
         "gross_income": gross_income(),
     }
-    priced = lookup(fact_keys(invoices), _prices(tables), "product_id")
+    priced = lookup(invoices, _prices(tables), "product_id")
     return priced.withColumns(measures).to(FACT.schema)
 
 

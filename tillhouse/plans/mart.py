@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, day_literal, month_numbers
 from tillhouse.operators.constraints import require_key
-from tillhouse.operators.lookup import lookup, lookup_each
+from tillhouse.operators.lookup import lookup_each
 from tillhouse.operators.merge import update, upsert
 from tillhouse.plans.dimensions import (
     branch_rows,
@@ -20,7 +20,7 @@ from tillhouse.plans.dimensions import (
     ensure_dimensions,
     product_rows,
 )
-from tillhouse.plans.facts import fact_keys, fact_rows
+from tillhouse.plans.facts import fact_rows
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialise, measured
 from tillhouse.sources.sizes import fits_broadcast
@@ -56,14 +56,13 @@ class Star:
 
     def mart_rows(self, facts: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         """Fact rows without a day in the calendar are left out; other unknown keys give nulls."""
-        keys_from = facts if keys_from is None else keys_from
         described = lookup_each(facts, self.parents, keys_from)
-        dated = lookup(described, self.days, "date_id", "inner", keys_from=keys_from)
-        return dated.select(*MART.columns)
+        # The calendar has one row per day, however many sales there are.
+        return described.join(F.broadcast(self.days), "date_id").select(*MART.columns)
 
     def joins_in_place(self) -> bool:
         """If so, mart rows keep the stored fact's grouping by month and need no shuffle at all."""
-        return all(map(fits_broadcast, (self.days, *self.parents.values())))
+        return all(map(fits_broadcast, self.parents.values()))
 
 
 def mart_of(tables: Snapshot) -> DataFrame:
@@ -79,7 +78,7 @@ def mart_of(tables: Snapshot) -> DataFrame:
     sized = side_by_side(tables.spark, *(partial(measured, rows) for rows in dimensions.values()))
     star = Star(dict(zip(dimensions, sized)).get)
     invoices = tables.read(NDS_INVOICE)
-    return star.mart_rows(fact_rows(invoices, tables), fact_keys(invoices))
+    return star.mart_rows(fact_rows(invoices, tables), keys_from=invoices)
 
 
 def stage_mart_range(
@@ -98,7 +97,7 @@ def upsert_mart(warehouse: Warehouse, invoices: DataFrame) -> list[str]:
 
     def stage(tx: Transaction) -> list[str]:
         ensure_dimensions(tx)
-        rows = Star(tx.read).mart_rows(fact_rows(invoices, tx), fact_keys(invoices))
+        rows = Star(tx.read).mart_rows(fact_rows(invoices, tx), keys_from=invoices)
         return upsert(tx, MART, rows)
 
     return warehouse.transact(stage)
@@ -113,7 +112,7 @@ def rebuild_mart(warehouse: Warehouse) -> int:
         _, tx.marks[LEFT_OUT_MARK] = side_by_side(
             tx.spark,
             lambda: tx.replace(MART, star.mart_rows(facts), star.joins_in_place()),
-            lambda: lookup(facts, star.days, "date_id", "left_anti").count(),
+            lambda: facts.join(F.broadcast(star.days), "date_id", "left_anti").count(),
         )
         return tx.marks[LEFT_OUT_MARK]
 

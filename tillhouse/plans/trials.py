@@ -14,7 +14,7 @@ from tillhouse.functions.dates import between_days, date_key, day_literal
 from tillhouse.operators.merge import with_actions
 from tillhouse.plans.control import LoadPlan, Mode, loaded_through
 from tillhouse.plans.dimensions import ensure_dimensions
-from tillhouse.plans.facts import fact_keys, planned_facts, stage_facts
+from tillhouse.plans.facts import planned_facts, stage_facts
 from tillhouse.plans.loads import LOOKBACK_DAYS, load_facts, load_with_lookback, restore_star
 from tillhouse.plans.mart import Star, rebuild_mart, upsert_mart
 from tillhouse.plans.repair import stale_ranges
@@ -136,7 +136,7 @@ def _ensure_mart(tx: Transaction) -> None:
     if not tx.has(MART):
         star = Star(tx.read)
         facts, grouped = planned_facts(tx, LoadPlan(Mode.FULL))
-        rows = star.mart_rows(facts, fact_keys(tx.read(NDS_INVOICE)))
+        rows = star.mart_rows(facts, keys_from=tx.read(NDS_INVOICE))
         tx.replace(MART, rows, grouped and star.joins_in_place())
 
 

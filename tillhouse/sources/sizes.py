@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# A list this small is worth broadcasting even where automatic broadcasts are switched off.
+TINY_BYTES = 8 * 2**10
+
 # Parquet bytes that one task may turn into a hash table, which can be a hundred times as large.
 TASK_SHARE_BYTES = 2 * 2**20
 
@@ -19,7 +22,7 @@ def size_in_bytes(frame: DataFrame) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(frame) <= limit
+    return size_in_bytes(frame) <= (TINY_BYTES if limit < 0 else limit)
 
 
 def fits_tasks(frame: DataFrame) -> bool:
