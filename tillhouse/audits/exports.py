@@ -127,7 +127,6 @@ def export_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     raw = tables.read(RAW_INVOICES)
-    # Written out, as Spark takes one column of so wide a table for far smaller than it is.
     ids = materialise(raw.select("invoice_id").distinct())
     mentioned = materialise(tables.read(NDS_INVOICE).join(ids, "invoice_id", "left_semi"))
     priced = attach(mentioned, tables, NDS_PRODUCT, "unit_price")

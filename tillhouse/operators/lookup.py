@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.frames import literal_rows
-from tillhouse.sources.sizes import fits_broadcast, fits_tasks, size_in_bytes
+from tillhouse.sources.sizes import estimated_bytes, fits_broadcast, fits_tasks
 
 # A key with more rows than this setting says is hot, and is cut into pieces of about that size.
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
@@ -19,7 +20,7 @@ HOT_KEY_ROWS = 50_000
 MOST_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_PIECE = 100
 
-# Filtering a table by broadcast keys pays once it has this many times as many keys.
+# Filtering a table by a list of keys pays once it has this many times as many.
 NARROWING_RATIO = 10
 
 
@@ -81,16 +82,29 @@ def lookup_each(
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A large table without the rows that a small frame of `keys` will not ask for.
+    """A large table without most of the rows that a much smaller frame of `keys` will not ask for.
 
     When a day's feed is looked up in the whole history, this keeps the history out of the shuffle.
-    If the keys are not small, the table is returned as it is.
+    Keys that are too many to broadcast go as a bitmap. If they are not much fewer than the table's
+    rows, it is returned as it is.
     """
-    if not fits_broadcast(keys):
+    if estimated_bytes(table.select(*keys.columns)) < NARROWING_RATIO * estimated_bytes(keys):
         return table
-    if size_in_bytes(table.select(*keys.columns)) < NARROWING_RATIO * size_in_bytes(keys):
-        return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    return sifted(table, keys)
+
+
+def sifted(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without a shuffle, the table's rows that have one of the `keys`, and perhaps a few others."""
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return Sieve(keys).passed(table)
+
+
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the table's rows that have one of the `keys`. Little more than those is shuffled."""
+    if fits_broadcast(keys):
+        return sifted(table, keys)
+    return lookup(sifted(table, keys), keys, keys.columns, "left_semi")
 
 
 def hot_keys(keys: DataFrame) -> dict[int, int]:

@@ -18,8 +18,9 @@ def statement(package: str, name: str) -> str:
 
 def plain_sql(query: Callable) -> str | None:
     """The SQL over the input tables that gives the query's rows; None if they are not fixed."""
+    package = query.__module__.rpartition(".")[0]
     try:
-        return with_views(statement(query.__module__.rpartition(".")[0], query.__name__))
+        return with_views(statement(package, query.__name__)) if package else None
     except FileNotFoundError:
         return None
 

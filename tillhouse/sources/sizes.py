@@ -11,14 +11,27 @@ TINY_BYTES = 8 * 2**10
 TASK_SHARE_BYTES = 2 * 2**20
 
 
-def size_in_bytes(frame: DataFrame) -> int:
-    """The size that `explain("cost")` shows, which Spark takes from the files read.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that `explain("cost")` shows. It is fit for comparing frames, but is no bound.
 
-    It gives no credit for filters or aggregation, so for derived frames it errs on the large side.
+    Spark shares a file's size out among its columns by their types, so it can take one column of a
+    wide table for a fraction of what it is.
     """
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def size_in_bytes(frame: DataFrame) -> int:
+    """`estimated_bytes`, but no less than all files that the frame reads.
+
+    It gives no credit for filters, aggregation or columns left out. Where that is too careful,
+    adaptive execution still turns the join into a broadcast once it has seen the real size.
+    """
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    read = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return max(plan.stats().sizeInBytes(), read)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
