@@ -6,7 +6,7 @@ on. Walks along two similar sequences fall out of step at an edit and soon back
 distance becomes a small Hamming distance. A few sampled steps make a hash key, and repeating that
 with other walks and samples makes it as likely as one wants that some key agrees.
 
-Symbols are 64-bit hashes other than 0, which pads the embedding.
+Symbols are 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -109,6 +109,8 @@ class ItemIndex:
 
         `owners` says which text each symbol is from. A stretch may reach beyond its text.
         """
+        beyond = 0, WINDOW_SIZES[-1]
+        symbols, owners = np.pad(symbols, beyond), np.pad(owners, beyond, constant_values=-1)
         known = self._known_pairs[self._pair_codes(symbols)]
         marks = known, known & (symbols[1:] != symbols[:-1])
         pairs_before = [np.cumsum(np.append(False, mark), dtype=np.int32) for mark in marks]
@@ -162,20 +164,20 @@ class _WindowTable:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The starts of windows that share a key with an item's, that item and its window's offset.
 
-        A window starts at every symbol. Only those are spared the embedding that have too few of
-        the items' pairs of neighbours to be within reach of any.
+        A window starts at every symbol, and is blank beyond the end of its text. Only those are
+        spared the embedding that have too few of the items' pairs of neighbours to be near any.
         """
-        if len(symbols) < self.size:
-            return
         last, (known, changing) = self.size - 1, pairs_before
         starts = np.flatnonzero(known[last:] - known[: len(known) - last] >= self.least_pairs[0])
         starts = starts[changing[starts + last] - changing[starts] >= self.least_pairs[1]]
-        starts = starts[owners[starts] == owners[starts + last]]
+        starts = starts[owners[starts] >= 0]
+        windows, holders = (sliding_window_view(values, self.size) for values in (symbols, owners))
 
         repetitions = self.walks.coin.shape[1]
         step = WALKS_AT_ONCE // repetitions + 1
         for chosen in (starts[at : at + step] for at in range(0, len(starts), step)):
-            keys = self.walks.keys(sliding_window_view(symbols, self.size)[chosen]).ravel()
+            in_text = holders[chosen] == owners[chosen, None]
+            keys = self.walks.keys(windows[chosen] * in_text).ravel()
             first = np.searchsorted(self.keys, keys)
             found = np.flatnonzero(self.keys.take(first, mode="clip") == keys)
             counts = np.searchsorted(self.keys, keys[found], "right") - first[found]
