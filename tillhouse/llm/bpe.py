@@ -180,7 +180,9 @@ class Codec(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self._encode_whole(word)
         if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+            # The commonest words were met first, so the newer half goes.
+            for _ in range(REMEMBERED_WORDS // 2):
+                self.popitem()
         if len(word) <= REMEMBERED_CHARS:
             self[word] = ids
         return ids
