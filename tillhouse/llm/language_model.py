@@ -2,8 +2,8 @@
 
 Both models come down to a table with a value for each event in the corpus: a byte after its
 context, or a word. Tasks count events before anything is shuffled, so the commonest one costs a row
-per task. No event is pruned. The table is broadcast only while a count shows it to be small;
-otherwise each block of documents is joined to just the events that it holds.
+per task. No event is pruned, so the table grows with the corpus and is never broadcast. Instead,
+each block of documents asks once for each event that it holds, as in Brants et al. (2007).
 """
 
 from __future__ import annotations
@@ -14,23 +14,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.arrays import Words, as_lists, firsts, offsets_of, utf8
 from tillhouse.llm.context_tree import DEEPEST, SPLIT_DEPTH, gram_chances
-from tillhouse.llm.corpus import Batches, broadcast, map_texts, slices, spread
+from tillhouse.llm.corpus import Batches, slices, spread
 from tillhouse.sources.scratch import materialise
 
 SMOOTHING = 0.1
 
-# Grams are events from 0 up. Words are negative hashes, and this one ends every text.
-END = -1
-
-# The most events that are broadcast, at 16 bytes each.
-BROADCAST_EVENTS = 4_000_000
+# Grams are events from 0 up. Words are negative hashes, and END ends every text. The bytes of all
+# rows are counted along under SIZE.
+END, SIZE = -2, -1
+ROW_OVERHEAD = 64
 
 # A task hands over its counts when it holds this many different events.
 HELD_EVENTS = 2**20
@@ -44,11 +43,7 @@ SCORES = """
 
 
 def score_language(
-    docs: DataFrame,
-    held_out: Column,
-    depth: int = 4,
-    broadcast_events: int = BROADCAST_EVENTS,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, held_out: Column, depth: int = 4, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Learn from the rows for which `held_out` is false, and score all rows.
 
@@ -60,27 +55,25 @@ def score_language(
     - `base_score` is the log10 probability of the `n_tokens` words and end by their smoothed
       counts among the `train_tokens`; `n_known` of them occur there.
 
-    A repeated row is learnt from and scored each time. Results do not depend on the last two
-    arguments, which only bound memory.
+    A repeated row is learnt from and scored each time. `block_bytes`, the text that a task holds at
+    once, has no effect on the results.
     """
     if not SPLIT_DEPTH <= depth <= DEEPEST:
         raise ValueError(f"depth must be from {SPLIT_DEPTH} to {DEEPEST}")
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
-    partial = spread(docs).mapInArrow(lambda rows: _tally(rows, depth), "event bigint, count bigint")
-    counts = materialise(partial.groupBy("event").agg(F.sum("count").alias("count")))
-    n_grams, n_words, n_tokens = counts.selectExpr(
+    tallies = spread(docs).mapInArrow(lambda rows: _tally(rows, depth), "event long, count long")
+    counts = materialise(tallies.groupBy("event").agg(F.sum("count").alias("count")))
+    n_grams, n_words, n_tokens, n_bytes = counts.selectExpr(
         "count_if(event >= 0)",
-        "count_if(event < 0 AND count > 0)",
-        "zeroifnull(sum(count) FILTER (WHERE event < 0))",
+        f"count_if(event <= {END} AND count > 0)",
+        f"zeroifnull(sum(count) FILTER (WHERE event <= {END}))",
+        f"zeroifnull(sum(count) FILTER (WHERE event = {SIZE}))",
     ).first()
 
     chances = gram_chances(counts.where("event >= 0").toDF("gram", "count"), depth, n_grams)
-    table = chances.toDF("event", "value").union(counts.where("event < 0 AND count > 0"))
-    scorer = _Scorer(depth, n_tokens, n_words)
-    if n_grams + n_words > broadcast_events:
-        return _score_in_blocks(docs, table, scorer, block_bytes)
-    shared = broadcast(docs.sparkSession, _sorted_values(table.toArrow()))
-    return map_texts(docs, lambda texts: scorer(texts, *shared.value), SCORES, docs.columns[:2])
+    table = chances.toDF("event", "value").union(counts.where(f"event <= {END} AND count > 0"))
+    blocks = max(n_bytes // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    return _score_in_blocks(docs, table, _Scorer(depth, n_tokens, n_words), blocks)
 
 
 class _Events:
@@ -150,7 +143,7 @@ def _tally(batches: Batches, depth: int) -> Batches:
 
 def _slice_counts(batches: Batches, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for part, texts in slices(batches):
-        runs = []
+        runs = [([SIZE], [texts.nbytes + ROW_OVERHEAD * len(texts)])]
         for weight, chosen in enumerate((part["held_out"], pc.invert(part["held_out"]))):
             events = _Events(texts.filter(chosen), depth)
             distinct, uses = np.unique(np.append(events.tokens, events.grams), return_counts=True)
@@ -164,13 +157,14 @@ def _sorted_values(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return events[order], table["value"].to_numpy()[order]
 
 
-def _score_in_blocks(
-    docs: DataFrame, table: DataFrame, scorer: _Scorer, block_bytes: int
-) -> DataFrame:
-    """Score without a broadcast: each block asks once for each of its events."""
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(total // block_bytes + 1))
-    blocks = docs.withColumn("block", block).groupBy("block")
+def _score_in_blocks(docs: DataFrame, table: DataFrame, scorer: _Scorer, count: int) -> DataFrame:
+    """Deal the documents out once into `count` blocks, which first ask and then are scored."""
+
+    def one_per_task(rows: DataFrame, block: str) -> GroupedData:
+        return rows.repartitionById(count, block).groupBy(block)
+
+    block = F.pmod(F.hash("doc_id", "text"), F.lit(count))
+    blocks = one_per_task(docs.withColumn("block", block), "block")
     schema = StructType([*docs.schema[:2], *StructType.fromDDL(SCORES)])
     layout = to_arrow_schema(schema)
 
@@ -186,6 +180,5 @@ def _score_in_blocks(
         )
         return pa.Table.from_batches(scored, layout)
 
-    asked = blocks.applyInArrow(ask, "asker bigint, event bigint")
-    answers = asked.join(table.hint("merge"), "event").groupBy("asker")
-    return blocks.cogroup(answers).applyInArrow(score, schema)
+    answers = blocks.applyInArrow(ask, "asker int, event bigint").join(table.hint("merge"), "event")
+    return blocks.cogroup(one_per_task(answers, "asker")).applyInArrow(score, schema)
