@@ -140,25 +140,25 @@ def example_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         _pick(F.array(*map(_listed, by_case))[case], F.lit(draw))
         for draw, by_case in enumerate(choices)
     )
-    prose = F.lit("{sound 1+} {sound 2+}")
-    drawn = spark.range(count).select(
-        "id",
-        F.lit(list(labels))[case].alias("is_secret"),
-        F.concat_ws(" ", prose, F.replace(line, F.lit("~"), value), prose).alias("text"),
-        path.alias("path"),
-    )
-    lines = drawn.withColumns({name: _filled(F.col(name)) for name in ("text", "path")})
-    return candidates(lines, "path", "is_secret")
+    text = F.concat(F.lit("{sound 1+} {sound 2+} "), line, F.lit(" {sound 1+} {sound 2+}"))
+    shapes = {"planted": value, "text": text, "path": path}
+    drawn = spark.range(count).withColumns(shapes)
+    filled = drawn.withColumns({name: _filled(name) for name in shapes})
+    lines = filled.withColumn("text", F.replace("text", F.lit("~"), "planted"))
+    is_secret = F.lit(list(labels))[case] & F.col("value").contains(F.col("planted"))
+    found = candidates(lines, "id", "planted", "path")
+    return found.select("value", "before", "after", "path", is_secret.alias("is_secret"))
 
 
-def _filled(shape: Column) -> Column:
+def _filled(shape: str) -> Column:
     kinds = F.create_map(*(part for k, own in KINDS.items() for part in (F.lit(k), _listed(own))))
 
     def fill(piece: Column, place: Column) -> Column:
         least = F.regexp_extract(piece, r"\d+", 0).cast("int")
-        more = F.when(piece.endswith("+"), F.pmod(F.xxhash64("id", place), least + 1)).otherwise(0)
+        draw = F.xxhash64("id", F.lit(shape), place)
+        more = F.when(piece.endswith("+"), F.pmod(draw, least + 1)).otherwise(0)
         choices = kinds[F.substring_index(piece, " ", 1)]
-        drawn = F.transform(F.sequence(F.lit(1), least + more), lambda n: _pick(choices, place, n))
+        drawn = F.transform(F.sequence(F.lit(1), least + more), lambda n: _pick(choices, draw, n))
         return F.when(place % 2 == 1, F.array_join(drawn, "")).otherwise(piece)
 
     return F.array_join(F.transform(F.split(shape, "[{}]"), fill), "")

@@ -9,7 +9,7 @@ forest is compiled to an expression, which makes a scan one pass without a shuff
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -58,6 +58,9 @@ HARMLESS_WORDS = (
 )
 STAND_IN_WORDS = "example|sample|dummy|placeholder|your|change.?me|redacted|xxxx|fake|todo"
 
+# How keys begin whose issuers mark them.
+BRANDED = r"^(?:-----BEGIN|eyJ|A[KS]IA|AIza|[a-z]{2,6}[-_](?:[\w-]*[-_])?[A-Za-z0-9]{20})"
+
 # Paths that tend to hold samples and checksums, and paths that hold real settings.
 SAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|readme|\.md$|lock|\.sum$|vendor"
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml$|\.properties$|\.pem$"
@@ -145,12 +148,12 @@ def candidates(docs: DataFrame, *keep: str) -> DataFrame:
     return _cut(docs, keep, None).select("row.*", F.inline(_surroundings()))
 
 
-def _cut(docs: DataFrame, keep: list[str] | tuple[str, ...], path: str | None) -> DataFrame:
+def _cut(docs: DataFrame, keep: Sequence[str], path: str | None) -> DataFrame:
     """Each text as its candidate `values`, and the `gaps` before, between and after them."""
     found = docs.select(
         F.struct(*(f"`{name}`" for name in keep)).alias("row"),
         "text",
-        F.coalesce(*[path] * bool(path), F.lit("")).alias("path"),
+        F.coalesce(path or F.lit(""), F.lit("")).alias("path"),
         F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0).alias("values"),
     )
     gaps = F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
@@ -158,12 +161,12 @@ def _cut(docs: DataFrame, keep: list[str] | tuple[str, ...], path: str | None) -
 
 
 def _surroundings() -> Column:
+    """Each value with the text next to it. What precedes it may be another candidate."""
     count = F.size("values")
-    return F.arrays_zip(
-        F.col("values").alias("value"),
-        F.transform(F.slice("gaps", 1, count), lambda gap: _end(gap)).alias("before"),
-        F.transform(F.slice("gaps", 2, count), lambda gap: _start(gap)).alias("after"),
-    )
+    earlier = F.slice(F.array_prepend("values", ""), 1, count)
+    before = F.zip_with(earlier, F.slice("gaps", 1, count), lambda a, b: _end(F.concat(a, b)))
+    after = F.transform(F.slice("gaps", 2, count), _start).alias("after")
+    return F.arrays_zip(F.col("values").alias("value"), before.alias("before"), after)
 
 
 def _judged(docs: DataFrame, keep: list[str], forest: SecretForest, path: str | None) -> DataFrame:
@@ -203,7 +206,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         share(r"(.)(?=\1)"),
         share("|".join(sorted(DICTIONARY, key=len, reverse=True)), lowered),
         lowered.rlike(rf"{STAND_IN_WORDS}|^[$<{{%\[]"),
-        value.rlike(r"^(?:-----BEGIN|eyJ|A[KS]IA|AIza|[a-z]{2,6}[-_](?:[\w-]*[-_])?[A-Za-z0-9]{20})"),
+        value.rlike(BRANDED),
         path.rlike(SAMPLE_PATHS),
         path.rlike(SETTINGS_PATHS),
         before.rlike(rf"(?:{CREDENTIAL_WORDS})[a-z]*\W*(?:is )?$|://[^\s/:]+:$"),
