@@ -17,6 +17,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+# Names that tell what an element is about or has beside it, and not what it is.
+TOPICS = re.compile(r"(?<![\w-])(?:tag|category)-[\w-]+|\b(?:has|with|without|no)-[\w-]+")
 NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -133,7 +135,8 @@ class Forest:
 
     def _describe(self, spelling: str, attributes: str) -> _Tag:
         name = spelling.lower().lstrip("/")
-        words = [word.lower() for word in NAME_WORDS.findall(" ".join(NAMES.findall(attributes)))]
+        names = TOPICS.sub("", " ".join(NAMES.findall(attributes)))
+        words = [word.lower() for word in NAME_WORDS.findall(names)]
         marks = TAG_MARKS.get(name, 0)
         for word in words * (name not in ("html", "head", "body")):
             marks |= WORD_MARKS.get(word, 0)

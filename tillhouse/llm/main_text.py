@@ -32,7 +32,7 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 200_000, seed: int = 0)
             forest = Forest(pages.to_pylist())
             trees = Trees(forest)
             wanted = [set(text.split("\n")) for text in part["main_text"].to_pylist()]
-            is_main = [forest.texts.get(node) in wanted[page] for node, page in enumerate(trees.page)]
+            is_main = [forest.texts.get(node) in wanted[trees.page[node]] for node in trees.node]
             features = rows_as_lists(node_features(forest, trees).T)
             nodes = pa.record_batch({"features": features, "label": trees.below(is_main) > 0})
             yield nodes.filter(trees.below(trees.sizes[0]) > 0)

@@ -98,10 +98,16 @@ def node_features(forest: dom.Forest, trees: Trees) -> np.ndarray:
         controls[box],
     ]
 
-    clutter, header = (trees.marks & mark > 0 for mark in (dom.CLUTTER, dom.HEADER))
-    content, article = ((trees.marks & mark > 0) & ~clutter for mark in (dom.CONTENT, dom.ARTICLE))
-    core, headline = _landmarks(trees, clutter, header, content & ~header, article, linked)
-    on_path, leads = trees.holds(core), trees.holds(headline) & (headline != trees.root)
+    clutter, header, content, article = (
+        trees.marks & mark > 0 for mark in (dom.CLUTTER, dom.HEADER, dom.CONTENT, dom.ARTICLE)
+    )
+    standing = 6 + 2 * (trees.above(content) > 0) - (trees.above(clutter | header) > 0) - linked
+    headline = trees.best((trees.kind == dom.HEADLINE) * standing)
+    leads = trees.holds(headline) & (headline != trees.root)
+    clutter &= ~(article & leads)
+    content, article = content & ~clutter, article & ~clutter
+    core = _core(trees, clutter | header, content & ~header, article, leads)
+    on_path = trees.holds(core)
     markup = [
         *(trees.kind[element] == kind for kind in dom.KINDS[1:]),
         is_text,
@@ -116,13 +122,16 @@ def node_features(forest: dom.Forest, trees: Trees) -> np.ndarray:
         trees.above(article & on_path)[core],
     ]
 
-    # The way from the core to a node turns downwards at `fork`, into the subtree `branch`.
+    # The way from the core to a node turns downwards at `fork`, into the subtree `branch`. `story`
+    # counts the ancestors that hold both core and headline.
     fork, branch = trees.nearest(on_path), trees.nearest(on_path[parent])
+    story = trees.above(on_path & leads)
     place = [
         on_path,
         leads,
         leads[branch],
-        leads[fork],
+        leads[core],
+        story[core] - story,
         depth[core] - depth[fork],
         depth[element] - depth[fork],
         trees.above((trees.kind == dom.BOX) & ~on_path),
@@ -138,20 +147,13 @@ def node_features(forest: dom.Forest, trees: Trees) -> np.ndarray:
     return np.array([*density, *siblings, *markup, *place], np.float32)
 
 
-def _landmarks(
-    trees: Trees,
-    clutter: np.ndarray,
-    header: np.ndarray,
-    content: np.ndarray,
-    article: np.ndarray,
-    linked: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """First guesses at each page's core, the box with the most running text, and its headline."""
-    in_content = trees.above(content) > 0
-    standing = 6 + 2 * in_content - (trees.above(clutter | header) > 0) - linked
-    headline = trees.best((trees.kind == dom.HEADLINE) * standing)
-    leads = trees.holds(headline) & (headline != trees.root)
+def _core(
+    trees: Trees, aside: np.ndarray, content: np.ndarray, article: np.ndarray, leads: np.ndarray
+) -> np.ndarray:
+    """A first guess at each page's article: the box with the most running text of its own.
 
+    Text counts for more within content and beside the headline, which the `leads` nodes hold.
+    """
     chars, link_chars, _ = trees.sizes
     in_paragraph = np.isin(trees.kind, [dom.PARAGRAPH, dom.HEADLINE, dom.HEADING])
     is_box = (trees.kind == dom.BOX) | (trees.kind == dom.TABLE) & (
@@ -161,13 +163,13 @@ def _landmarks(
     running = np.bincount(box, chars - link_chars, len(box))
     # A box with a single block is a paragraph in all but name, and counts for the box around it.
     single = is_box & ~content & (trees.below(trees.kind == dom.TEXT) == 1)
-    unwanted = trees.above((clutter | header) & ~leads) > 0
-    running *= np.where(unwanted, 0.01, 1)
+    running *= np.where(trees.above(aside & ~leads) > 0, 0.01, 1)
     running = running * ~single + np.bincount(box[trees.parent], running * single, len(box))
 
-    titled = (box[headline] == trees.node) & ~header | leads & article
-    boost = (1 + in_content) * (1 + (trees.above(article & leads) > 0) + 2 * titled)
-    return trees.best((running + 20 * (titled & leads)) * boost), headline
+    titled = np.bincount(box, leads & (trees.kind == dom.HEADLINE), len(box)) > 0
+    titled = titled & ~aside | leads & article
+    boost = (1 + (trees.above(content) > 0)) * (1 + (trees.above(article & leads) > 0) + 2 * titled)
+    return trees.best((running + 20 * titled) * boost)
 
 
 def _fixed_point(pointers: np.ndarray) -> np.ndarray:

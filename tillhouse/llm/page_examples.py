@@ -28,16 +28,20 @@ PARTS = {
     "byline": ("div", "byline post-meta author"),
     "footer": ("footer", "footer site-footer legal bottom"),
     "main": ("main", "main content main-content primary"),
-    "article": ("article", "article post story entry content"),
+    "article": ("article", "article post story entry content hentry post-content author-post"),
     "title": ("header", "entry-header title heading"),
     "body": ("div", "article-body entry-content text prose"),
-    "wrapper": ("div", "wrapper container page row layout inner col has-sidebar"),
+    "wrapper": ("div", "wrapper container page row layout inner col sidebar-layout"),
 }
+
+# Articles say such things too, so the phrases alone must not condemn a block.
+STOCK_PHRASES = "All rights reserved.", "We use cookies.", "Related work", "Comments", "© 2020"
+
 SYLLABLES = [consonant + vowel for consonant in ("", *"bdklmnrst") for vowel in "aeiou"]
 WORDS = ["".join(random.Random(n).choices(SYLLABLES, k=1 + n % 5)) for n in range(2000)]
 
 
-def example_pages(spark: SparkSession, count: int = 1600) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 2400) -> DataFrame:
     """`html` and `main_text` of made-up pages, as `fit_extractor` takes them."""
 
     def make(batches: Batches) -> Batches:
@@ -57,7 +61,7 @@ class _Site(random.Random):
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
         self.main_blocks: list[str] = []
-        by_tag, by_name = self.choice([(1, 1), (1, 0.6), (0.6, 0.6), (0, 1), (0, 0.7), (0, 0)])
+        by_tag, by_name = self.choice([0, 0.6, 1]), self.choice([0, 0.6, 1, 1])
         self.busy = self.choice([0.3, 0.6, 1])
         self.looks = {}
         for part, (tag, names) in PARTS.items():
@@ -67,30 +71,32 @@ class _Site(random.Random):
     def page(self) -> str:
         before = self.some(self.advert, self.menu, self.notice)
         after = self.some(self.comments, self.related, self.advert, self.form, self.menu)
+        after, far_after = self.sample([after, ""], 2)
         centre = before + (self.article() if self.chance(0.97) else "") + after
         centre = self.box("main", centre) if self.chance(0.5) else centre
         columns = self.sample([centre, self.some(self.sidebar, odds=0.8)], 2)
-        if self.chance(0.07):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
         top = self.some(self.header, self.menu, self.notice, odds=0.9)
-        bottom = self.some(self.footer, odds=2) + self.some(self.notice, odds=0.2)
+        footer = self.some(lambda: self.footer(boxed=self.chance(0.85)), odds=2)
+        bottom = far_after + footer + self.some(self.notice, odds=0.2)
+        if self.chance(0.08):
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         return f"<body>{self.wrapped(top + self.wrapped(''.join(columns)) + bottom)}</body>"
 
     def article(self) -> str:
-        tag = self.choices(["h1", "h2", None], [8, 1, 1])[0]
+        tag = self.choices(["h1", "h2", "div", None], [14, 3, 1, 2])[0]
         title = self.main(tag, self.words(self.randint(1, 12))) if tag else ""
         if self.chance(0.25):
             title += self.box("byline", f"By {self.link(2)} {self.words(2)}")
-        title = self.box("title", title) if self.chance(0.2) else title
+        title = self.box("title", title) if self.chance(0.3) else title
 
-        self.paragraph_tag = self.choices(["p", "div", "br"], [14, 1, 1])[0]
+        self.paragraph_tag = self.choices(["p", "div", "br"], [12, 2, 1])[0]
         if self.chance(0.15):
             sections = (f"<section>{self.blocks()}</section>" for _ in range(self.randint(2, 4)))
             body = self.some(self.advert).join(sections)
         else:
             body = self.blocks()
         body = self.box("body", body) if self.chance(0.35) else body
-        body += self.some(self.menu, self.related, self.comments, self.footer, odds=0.12)
+        body += self.some(self.menu, self.related, self.form, self.comments, self.footer, odds=0.15)
         if self.chance(0.1):
             return title + self.box("article", body)
         return self.box("article", title + body) if self.chance(0.93) else title + body
@@ -100,22 +106,26 @@ class _Site(random.Random):
             self.paragraph: 40,
             lambda: self.main(self.choice(["h2", "h3"]), self.words(self.randint(1, 8))): 4,
             lambda: f"<ul>{self.several(lambda: self.main('li', self.prose(8)), 2, 5)}</ul>": 2,
-            lambda: f"<blockquote>{self.paragraph()}</blockquote>": 1,
+            lambda: self.tagged(["blockquote", "blockquote", "section"], self.paragraph()): 1.5,
             lambda: self.main(self.choice(["blockquote", "pre"]), self.prose(20)): 1,
             lambda: f"<figure><img>{self.main('figcaption', self.prose(8))}</figure>": 1,
             lambda: f"<table>{self.several(self.table_row, 2, 3)}</table>": 0.7,
-            lambda: self.choice([self.advert, self.advert, self.related, self.form])(): 3 * self.busy,
+            self.advert: 1.5 * self.busy,
+            self.related: 0.75 * self.busy,
+            self.form: 0.75 * self.busy,
         }
         more = self.choices(list(makers), list(makers.values()), k=self.length(5) - 1)
         return self.paragraph() + "".join(make() for make in more)
 
     def paragraph(self) -> str:
-        return self.main(self.paragraph_tag, self.prose(self.choice([5, 30, 40, 50])))
+        return self.main(self.paragraph_tag, self.prose(self.choice([2, 8, 30, 40, 60])))
 
     def table_row(self) -> str:
         return f"<tr>{self.several(lambda: self.main('td', self.words(self.length(2))), 2, 3)}"
 
     def main(self, tag: str, text: str) -> str:
+        if self.chance(0.05):
+            text = self.choice(STOCK_PHRASES) + self.choice(["", f" {text}"])
         self.main_blocks.append(text)
         words = text.split()
         if self.chance(0.25) and len(words) > 2:
@@ -129,10 +139,13 @@ class _Site(random.Random):
         return self.box("header", name + self.some(self.remark, self.menu, self.form, odds=0.7))
 
     def menu(self) -> str:
+        return self.box("menu", self.links())
+
+    def links(self) -> str:
         links = [self.link(self.length(1)) for _ in range(self.randint(1, 7))]
         if self.chance(0.6):
-            return self.box("menu", f"<ul><li>{'<li>'.join(links)}</ul>")
-        return self.box("menu", self.choice([" ", " | ", " &gt; "]).join(links))
+            return f"<ul><li>{'<li>'.join(links)}</ul>"
+        return self.choice([" ", " | ", " &gt; "]).join(links)
 
     def notice(self) -> str:
         text = self.choice(["We use cookies. ", ""]) + self.prose(18)
@@ -159,19 +172,23 @@ class _Site(random.Random):
         return self.box("related", self.heading() + (teasers if blurbs else f"<ul>{teasers}</ul>"))
 
     def sidebar(self) -> str:
-        about = self.heading() + self.several(self.remark, 1, 2)
-        about = self.choice([about, f"<div>{about}</div>", ""])
-        widgets = self.some(self.related, self.menu, self.advert, self.form, odds=0.8)
-        return self.box("sidebar", about + widgets)
+        widgets = self.some(self.related, self.menu, self.advert, self.form, odds=0.4)
+        return self.box("sidebar", self.several(self.widget, 1, 2) + widgets)
+
+    def widget(self) -> str:
+        parts = self.sample([self.remark, self.remark, self.links], self.randint(1, 2))
+        return self.wrapped(self.some(self.heading, odds=1) + "".join(make() for make in parts))
 
     def comments(self) -> str:
-        signed, answerable, listed = self.chance(0.8), self.chance(0.4), self.chance(0.2)
+        signed, answerable, listed, boxed = map(self.chance, (0.7, 0.3, 0.2, 0.2))
+        length, author_tag = self.choice([10, 20, 20, 60]), self.choice(["div", "b", "h5", "p"])
 
         def comment() -> str:
             author = self.choice([self.link(2), self.words(2), f"{self.words(1)} says:"])
-            words = self.several(lambda: f"<p>{self.prose(22)}</p>", 1, self.choice([1, 1, 3]))
+            words = self.several(lambda: self.remark(length), 1, self.choice([1, 1, 3]))
+            words = self.box("body", words) if boxed else words
             reply = "<a href=#>Reply</a>" * answerable
-            inner = self.tagged(["div", "b"], author) * signed + words + reply
+            inner = self.wrapped(self.tagged([author_tag], author) * signed + words + reply)
             return f"<li>{inner}</li>" if listed else self.box("comment", inner)
 
         thread = self.several(comment, 1, 6)
@@ -179,15 +196,16 @@ class _Site(random.Random):
         heading = self.choice(["", self.heading(), "<h3>Comments</h3>"])
         return self.box("comments", heading + thread + self.some(self.form))
 
-    def footer(self) -> str:
+    def footer(self, boxed: bool = True) -> str:
         small_print = self.tagged(["p", "span"], self.choice(["&copy; ", ""]) + self.prose(10))
-        return self.box("footer", self.some(self.menu, self.remark) + small_print)
+        footer = self.some(self.links, self.widget) + small_print
+        return self.box("footer", footer) if boxed else footer
 
     def heading(self) -> str:
         return self.tagged(["h2", "h3", "h4"], self.words(self.randint(1, 4)))
 
-    def remark(self) -> str:
-        return f"<p>{self.prose(16)}</p>"
+    def remark(self, typical_words: int = 16) -> str:
+        return self.tagged(["p", "p", "p", "div", "span"], self.prose(typical_words))
 
     def link(self, words: int) -> str:
         return f"<a href=/>{self.words(words)}</a>"
