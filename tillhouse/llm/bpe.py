@@ -27,7 +27,15 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_lists, offsets_of
-from tillhouse.llm.corpus import Batches, broadcast, map_texts, read_vocabulary, slices, spread
+from tillhouse.llm.corpus import (
+    Batches,
+    broadcast,
+    join_back,
+    map_texts,
+    read_vocabulary,
+    slices,
+    spread,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.scratch import materialise
@@ -96,7 +104,8 @@ def encode_documents(
 
     def run(batches: Batches) -> Batches:
         for part, texts in slices(batches):
-            ids, *chunk_counts = zip(*map(encode_text, texts.to_pylist(), part["ready"].to_pylist()))
+            encoded = map(encode_text, texts.to_pylist(), part["ready"].to_pylist())
+            ids, *chunk_counts = zip(*encoded)
             counts = [len(own) // ID_BYTES for own in ids]
             lists = as_lists(np.frombuffer(b"".join(ids), "<i4"), offsets_of(counts))
             values = [part["doc_id"], counts, ids if packed else lists, *chunk_counts]
@@ -154,9 +163,9 @@ def stitch(chunks: Sequence[str], parts: Sequence[bytes], encode: Callable[[str]
             last = bisect_left(ends, stop) - 1
             tail, head = encode(text[start:join]), encode(text[ends[last] : stop])
             window = encode(text[start:stop])
-            left = not before or (ids.endswith(tail) and window.startswith(tail[:ID_BYTES]))
-            right = not after or (parts[last].startswith(head) and window.endswith(head[-ID_BYTES:]))
-            if left and right:
+            left = ids.endswith(tail) and window.startswith(tail[:ID_BYTES])
+            right = parts[last].startswith(head) and window.endswith(head[-ID_BYTES:])
+            if (left or not before) and (right or not after):
                 break
             reach *= 2
         ids[len(ids) - len(tail) :] = window + parts[last][len(head) :]
@@ -223,7 +232,7 @@ def _shared_chunk_uses(docs: DataFrame, chunk_chars: int) -> DataFrame:
     listed = map_texts(docs.dropna(subset="doc_id"), digests, "digests array<binary>")
     uses = materialise(listed.select(F.explode("digests").alias("digest"), "doc_id"))
     chunks = uses.groupBy("digest").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("uses"))
-    shared = lookup(uses, chunks.where("uses > 1"), "digest", "inner")
+    shared = join_back(uses, chunks.where("uses > 1"))
     return materialise(shared.selectExpr("digest", "doc_id", "doc_id = lowest AS first").distinct())
 
 
@@ -237,7 +246,7 @@ def _encoded_once(
     def run(batches: Batches) -> Batches:
         for part, texts in slices(batches):
             digests = set(part["digests"].flatten().to_pylist())
-            chunks = (chunk for text in texts.to_pylist() for chunk in cut_chunks(text, chunk_chars))
+            chunks = (cut for text in texts.to_pylist() for cut in cut_chunks(text, chunk_chars))
             shared = {key: chunk for chunk in chunks if (key := _digest(chunk)) in digests}
             values = shared, map(codec.value.encode, shared.values())
             yield pa.record_batch([pa.array(v, pa.binary()) for v in values], ["digest", "ids"])

@@ -98,7 +98,7 @@ def _nodes(grams: np.ndarray, place: int, depth: int) -> np.ndarray:
 def _subtrees(
     grams: np.ndarray, counts: np.ndarray, place: int, depth: int
 ) -> list[tuple[Level, np.ndarray, np.ndarray]]:
-    """The levels for one bit from the leaves up, with each gram's node and each node's first gram."""
+    """One bit's levels from the leaves up, with each gram's node and each node's first gram."""
     ones = counts * _bits(grams, place)
     below = counts - ones, ones, None
     node = one_gram = np.arange(len(grams))

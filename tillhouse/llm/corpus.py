@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import size_in_bytes
 
 # Array code needs some tens of bytes per byte of text, and is fastest while that stays in cache.
@@ -47,12 +49,20 @@ def held_out(one_in: int) -> Column:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a few small files over all cores. Larger inputs stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    if 0 < 2 * files <= cores and size_in_bytes(rows) <= files * ROW_GROUP_BYTES:
+    row_groups = size_in_bytes(rows) // ROW_GROUP_BYTES + 1
+    if row_groups <= cores // 2 and row_groups <= len(rows.inputFiles()) <= cores // 2:
         return rows.repartition(cores)
     return rows
 
 
+def join_back(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """The rows that have a summary by its first column, with that summary.
+
+    Stored first, it is no longer tied to its grouping, so the join is free to split a hot key.
+    """
+    return lookup(rows, materialise(summary), summary.columns[0], "inner")
+
+
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to each worker once, together with its classes."""
 
