@@ -8,14 +8,17 @@ from tests.compare import assert_same_rows, fetch, rows_of
 from tillhouse.plain_sql import statement
 from tillhouse.plans.build import (
     build_warehouse,
-    warehouse_build_from_csv,
+    main_columns,
+    warehouse_build_by_line,
     warehouse_build_from_export,
 )
 from tillhouse.plans.dimensions import DIMENSIONS
-from tillhouse.plans.ingest import typed_sales
+from tillhouse.plans.ingest import ingest_lines, typed_sales
 from tillhouse.plans.invoices import apply_feed
 from tillhouse.sources.warehouse import trial_warehouse
 from tillhouse.tables import (
+    EXPORT_LINES,
+    EXPORT_SALES,
     FACT,
     FACT_ORPHANS,
     HOLIDAYS,
@@ -32,18 +35,8 @@ from tillhouse.tables import (
 LOADED_SALES = statement("tillhouse.plans", "first_valid_sales")
 
 
-@pytest.mark.parametrize(
-    ("build", "source", "session", "tables"),
-    [
-        (warehouse_build_from_export, "raw", "spark", "small_dir"),
-        (warehouse_build_from_export, "raw", "spark_at_scale", "odd_dir"),
-        (warehouse_build_from_csv, "csv", "spark", "odd_dir"),
-    ],
-)
-def test_the_mart_shows_each_loaded_sale_with_its_values(request, build, source, session, tables):
-    folder = request.getfixturevalue(tables)
+def assert_shows_loaded_sales(mart, folder, source):
     loaded = f"FROM ({LOADED_SALES}) WHERE source = '{source}'"
-    mart = build(request.getfixturevalue(session), folder)
     own_values = mart.drop("branch_city", "customer_category", "product_line_name").collect()
     assert len(own_values) > 20
     columns = "invoice_id, branch_name, customer_type, gender, date, holiday, invoice_time, "
@@ -58,6 +51,27 @@ def test_the_mart_shows_each_loaded_sale_with_its_values(request, build, source,
     assert set(rows_of(mart, "customer_category")) <= {("new",), ("constant",), ("gold",)}
 
 
+@pytest.mark.parametrize("fixtures", [("spark", "small_dir"), ("spark_at_scale", "odd_dir")])
+def test_the_mart_shows_each_loaded_sale_with_its_values(request, fixtures):
+    session, folder = map(request.getfixturevalue, fixtures)
+    assert_shows_loaded_sales(warehouse_build_from_export(session, folder), folder, "raw")
+
+
+def test_ingested_lines_can_be_built_from(spark, odd_dir):
+    warehouse = trial_warehouse(spark, odd_dir, EXPORT_LINES, HOLIDAYS)
+    ingest_lines(warehouse, warehouse.read(EXPORT_LINES))
+    build_warehouse(warehouse, typed_sales(warehouse.snapshot(), EXPORT_SALES)).require()
+    assert_shows_loaded_sales(main_columns(warehouse.read(MART)), odd_dir, "csv")
+
+
+def test_a_build_by_line_keeps_every_sale_in_its_own_line_and_city(spark, small_dir):
+    mart = warehouse_build_by_line(spark, small_dir)
+    shown = rows_of(mart, "invoice_id", "branch_city", "product_line_name", "total")
+    loaded = f"FROM ({LOADED_SALES}) WHERE source = 'raw' AND date IS NOT NULL"
+    sold = fetch(small_dir, f"SELECT invoice_id, branch_city, product_line, total {loaded}")
+    assert_same_rows(shown, sold)
+
+
 def test_a_build_accounts_for_every_sale_and_a_rerun_gives_the_same_layers(spark, odd_dir):
     warehouse = trial_warehouse(spark, odd_dir, RAW_INVOICES, HOLIDAYS)
     sales = typed_sales(warehouse.snapshot(), RAW_INVOICES)
@@ -71,7 +85,7 @@ def test_a_build_accounts_for_every_sale_and_a_rerun_gives_the_same_layers(spark
     assert warehouse.snapshot().version == 2
     assert len(built[NDS_INVOICE]) == len(built[FACT]) == sales.count() - len(built[REJECTED_SALES])
     assert len(built[NDS_CUSTOMER]) == 50
-    assert {column for column, _, _ in built[FACT_ORPHANS]} <= {"date_id"}
+    assert {column for _, _, column, _ in built[FACT_ORPHANS]} <= {"date_id"}
     assert build(sales.repartition(5)) == built
     assert rows_of(warehouse.read(LOAD_LOG), "status") == [("ok",)] * 2
 

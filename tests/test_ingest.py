@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, fetch, rows_of
 from tests.samples import invoice, invoice_id
 from tillhouse.plain_sql import plain_sql
-from tillhouse.plans.ingest import export_csv_ingest, ingest_folder, typed_sales
+from tillhouse.plans.ingest import export_lines_ingest, ingest_folder, typed_sales
 from tillhouse.plans.invoices import INVOICE_EXPORT, export_invoices
 from tillhouse.sources.csv_files import read_csv, read_lines
-from tillhouse.tables import EXPORT_SALES, NDS_INVOICE, REJECTED_LINES
+from tillhouse.tables import EXPORT_SALES, NDS_INVOICE, REJECTED_LINES, SKIPPED_FILES
 
 
 def write_files(folder, files):
@@ -45,7 +45,7 @@ def test_real_files_give_the_same_rows_as_their_table_of_lines(warehouse, small_
     by_file = groupby(lines, key=lambda line: line[0])
     files = {name: "".join(f"{text}\n" for _, _, text in own) for name, own in by_file}
     ingested = ingest_folder(warehouse, write_files(tmp_path / "in", files))
-    assert_matches_sql(by_base_name(ingested), small_dir, plain_sql(export_csv_ingest))
+    assert_matches_sql(by_base_name(ingested), small_dir, plain_sql(export_lines_ingest))
 
 
 def test_each_file_is_read_by_its_own_header_and_bad_lines_are_kept(warehouse, tmp_path):
@@ -64,6 +64,17 @@ def test_each_file_is_read_by_its_own_header_and_bad_lines_are_kept(warehouse, t
     ]
 
 
+def test_suffixes_count_in_any_case_and_every_other_file_is_reported(warehouse, tmp_path, caplog):
+    skipped = [".d.csv", "_e.csv", "_old/f.csv", "g.csv.tmp", "h.txt"]
+    files = dict.fromkeys(["a.Csv", "day=1/b.CSV", *skipped], "quantity\n1\n")
+    for _ in range(2):
+        ingested = ingest_folder(warehouse, write_files(tmp_path / "in", files))
+        assert rows_of(by_base_name(ingested), "file_name") == [("a.Csv",), ("b.CSV",)]
+        listed = rows_of(warehouse.read(SKIPPED_FILES))
+        assert [name.partition("/in/")[2] for (name,) in listed] == skipped
+    assert "5 files under" in caplog.text
+
+
 def test_a_file_sent_again_replaces_its_lines_and_gets_new_row_ids(any_spark, warehouse, tmp_path):
     warehouse.spark = any_spark
     days = {"mon/sales.csv": "quantity\n1\ntwo\n", "tue/sales.csv": "quantity\n3\nfour\n"}

@@ -17,13 +17,29 @@ from tillhouse.operators.merge import upsert
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans import dimensions, loads, trials
 from tillhouse.plans.catch_up import catch_up, load_slices
-from tillhouse.plans.control import LoadError, LoadPlan, Mode, RefusedLoad, choose_mode
+from tillhouse.plans.control import LoadError, Mode, RefusedLoad, choose_mode
 from tillhouse.plans.dimensions import calendar_dim_build, load_calendar, load_dimensions
+from tillhouse.plans.invoices import apply_feed
 from tillhouse.plans.loads import append_to_fact, load_facts, load_with_lookback, restore_star
 from tillhouse.plans.mart import rebuild_mart, refresh_tiers
 from tillhouse.plans.repair import repair_star
-from tillhouse.sources.warehouse import partition_of, trial_warehouse
-from tillhouse.tables import ERROR_LOG, FACT, FACT_ORPHANS, LOAD_LOG, MART, NDS_INVOICE
+from tillhouse.plans.restatement import restate_sales
+from tillhouse.reports.products import sales_by_product_line
+from tillhouse.sources.warehouse import trial_warehouse
+from tillhouse.tables import (
+    ADJUSTMENTS,
+    CUSTOMER_UPDATES,
+    ERROR_LOG,
+    FACT,
+    FACT_ORPHANS,
+    HOLIDAYS,
+    INVOICE_FEED,
+    LOAD_LOG,
+    MART,
+    NDS_INVOICE,
+    NORMALISED_LAYER,
+    PRODUCT_UPDATES,
+)
 
 JAN, FEB, MAR, JUL = (date(2021, month, 15) for month in (1, 2, 3, 7))
 DAY = timedelta(days=1)
@@ -44,6 +60,29 @@ def log_of(warehouse):
     return rows_of(warehouse.read(LOAD_LOG).drop("load_date"))
 
 
+def orphans(warehouse):
+    """The broken columns and their keys, in the order of the invoices' ids."""
+    return [row[2:] for row in rows_of(warehouse.read(FACT_ORPHANS))]
+
+
+def race(warehouse, *calls):
+    """Stage two loads from the same commit, and return how often any load tried to publish."""
+    start, both_staged, attempts = warehouse.snapshot().version, Barrier(2, timeout=300), []
+
+    class Racing(Warehouse):
+        def publish(self, tx):
+            attempts.append(tx)
+            if tx.version == start:
+                both_staged.wait()
+            super().publish(tx)
+
+    racing = Racing(warehouse.spark, warehouse.root)
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(load_facts, racing, **call) for call in calls]
+    assert all(run.result() for run in runs)
+    return len(attempts)
+
+
 def changed_tables(before, after):
     return {name for name in after.listing if before.listing.get(name) != after.listing[name]}
 
@@ -77,7 +116,8 @@ def test_arguments_choose_the_mode(call, mode):
         {"start": FEB, "end": JAN},
         {"start": JAN, "end": MAR, "through": FEB},
         {"initial": "yes"},
-        {"reach_days": -1},
+        {"start": JAN, "end": MAR, "run_date": FEB},
+        {"start": JAN, "end": date.today() + 2 * DAY},
     ],
 )
 def test_a_senseless_call_is_refused_before_anything_is_written(warehouse, call):
@@ -108,7 +148,7 @@ def test_a_full_load_is_one_commit_and_can_be_repeated(warehouse_of):
         assert warehouse.snapshot().version == 1 + runs
         assert (quantities(warehouse, FACT), quantities(warehouse, MART)) == ([1, 2, 3], [1])
         assert rows_of(warehouse.read(LOAD_LOG)) == [(JUL, early, JAN, "ok")] * runs
-    assert rows_of(warehouse.read(FACT_ORPHANS)) == [("date_id", 190305, 1), ("product_id", 9, 1)]
+    assert orphans(warehouse) == [("product_id", 9), ("date_id", 190305)]
     assert rebuild_mart(warehouse) == 2
 
 
@@ -156,16 +196,80 @@ def test_a_backfill_moves_replaces_and_adds_but_deletes_nothing(loaded):
     assert log_of(loaded)[1:] == [(FEB, MAR, "ok")] * 2
 
 
-def test_a_reach_skips_far_months_but_never_bad_dates(warehouse_of):
-    days = [JAN, MAR, None, "2001-01-01"]
-    warehouse = warehouse_of(nds_invoice=[invoice(n, day) for n, day in enumerate(days)])
-    load_facts(warehouse, initial="1").require()
-    skipped = loads.out_of_reach(warehouse.snapshot(), LoadPlan(Mode.BACKFILL, JUL, JUL), 122)
-    assert list(map(partition_of, skipped)) == [202101, 202101]
+@pytest.mark.parametrize("mover", ["feed", "unannounced", "backfill"])
+def test_an_invoice_moved_by_years_still_leaves_one_row(spark, loaded, mover):
+    later = date(2024, 7, 1)
+    if mover == "feed":
+        apply_feed(loaded, frame(spark, INVOICE_FEED, [invoice(1, later, quantity=7)]))
+    else:
+        store(loaded, invoice(1, later, quantity=7))
+    if mover == "backfill":
+        elsewhere = frame(spark, NDS_INVOICE, [invoice(1, "2015-01-01")])
+        load_facts(loaded, start=date.min, end=JAN, invoices=elsewhere).require()
+
+    load_facts(loaded).require()
+    assert quantities(loaded, FACT) == quantities(loaded, MART) == [1, 1]
+    load_facts(loaded, start=later, end=later).require()
+    assert quantities(loaded, FACT) == quantities(loaded, MART) == [7, 1]
+
 
-    store(warehouse, *(invoice(n, JUL, quantity=7) for n in (1, 2, 3)))
-    load_facts(warehouse, start=JUL, end=JUL, reach_days=122).require()
-    assert quantities(warehouse, FACT) == quantities(warehouse, MART) == [1, 7, 7, 7]
+def test_a_mart_that_has_fallen_behind_the_fact_is_searched_in_full(loaded):
+    store(loaded, invoice(1, JUL, quantity=7))
+    for with_mart in (False, True):
+        load_facts(loaded, start=JUL, end=JUL, with_mart=with_mart).require()
+    assert quantities(loaded, MART) == [7, 1]
+
+
+def test_every_mode_keeps_the_list_of_orphans_right(loaded):
+    store(loaded, invoice(3, MAR, branch_id=8, customer_id=9), invoice(4, MAR, product_id=7))
+    load_facts(loaded).require()
+    assert orphans(loaded) == [("branch_id", 8), ("customer_id", 9), ("product_id", 7)]
+
+    store(loaded, invoice(1, "2001-01-01"), invoice(3, JAN, branch_id=None, quantity=3))
+    load_facts(loaded, start=date.min, end=JAN).require()
+    assert orphans(loaded) == [("date_id", 20010101), ("product_id", 7)]
+    assert quantities(loaded, MART) == [1, 3, 1]
+
+
+@pytest.mark.parametrize("with_mart", [True, False])
+def test_a_reload_after_changes_equals_a_fresh_build(spark, loaded, with_mart):
+    changes = [invoice(1, None, quantity=9), invoice(3, MAR, quantity=60), invoice(4, "2001-01-01")]
+    store(loaded, *changes)
+    holidays = frame(spark, HOLIDAYS, [{"holiday_date": FEB}])
+    loaded.transact(lambda tx: tx.replace(HOLIDAYS, holidays))
+    load_facts(loaded, initial="1", with_mart=with_mart).require()
+    if not with_mart:
+        rebuild_mart(loaded)
+
+    fresh = trial_warehouse(spark, loaded.root, HOLIDAYS, *NORMALISED_LAYER)
+    load_facts(fresh, initial="1").require()
+    for table in (FACT, MART, FACT_ORPHANS):
+        assert rows_of(loaded.read(table)) == rows_of(fresh.read(table))
+    shown = rows_of(loaded.read(MART), "date", "holiday", "customer_category")
+    assert shown == [(FEB, 1, "constant"), (MAR, 0, "constant")]
+
+
+def test_a_repair_settles_invoices_that_left_the_loaded_days(loaded):
+    store(loaded, invoice(1, None, quantity=9), invoice(2, JUL, quantity=8))
+    assert len(repair_star(loaded)) == 2
+    assert rows_of(loaded.read(FACT), "date_id", "quantity") == [(None, 9), (20210715, 8)]
+    assert quantities(loaded, MART) == [8]
+    assert repair_star(loaded) == []
+
+
+def test_a_restatement_revalues_the_sales_it_reaches_once(spark, loaded):
+    prices = frame(spark, PRODUCT_UPDATES, [{"unit_price": "30", "changed_on": FEB}])
+    kinds = frame(spark, CUSTOMER_UPDATES, [{"customer_type": "Normal", "changed_on": JAN + DAY}])
+    before = loaded.snapshot()
+    assert rows_of(restate_sales(loaded, prices, kinds), "date", "total_change") == [(FEB, 21)]
+    assert loaded.snapshot().version == before.version + 1
+    for table in (FACT, MART):
+        figures = rows_of(loaded.read(table), "cogs", "tax", "gross_income")
+        assert figures == [(10, 0.5, 1.3125), (30, 1.5, 3.9375)]
+        assert loaded.snapshot().folders(table, [202101]) == before.folders(table, [202101])
+    assert rows_of(loaded.read(MART), "date", "customer_type") == [(JAN, "Member"), (FEB, "Normal")]
+    assert restate_sales(loaded, prices, kinds).isEmpty()
+    assert loaded.read(ADJUSTMENTS).count() == 1
 
 
 def test_a_repair_backfills_exactly_the_months_that_have_changed(loaded):
@@ -223,18 +327,8 @@ def test_a_load_stopped_between_fact_and_mart_is_invisible_and_restarts(loaded,
 
 def test_a_backfill_and_an_incremental_load_at_once_lose_nothing(loaded):
     store(loaded, invoice(2, FEB, quantity=2), invoice(3, FEB + DAY, quantity=3))
-    start, both_staged = loaded.snapshot().version, Barrier(2, timeout=300)
-
-    class Racing(Warehouse):
-        def publish(self, tx):
-            if tx.version == start:
-                both_staged.wait()
-            super().publish(tx)
-
-    racing = Racing(loaded.spark, loaded.root)
-    with ThreadPoolExecutor(2) as pool:
-        runs = [pool.submit(load_facts, racing, *call) for call in ((), ("0", FEB, FEB))]
-    assert all(run.result() for run in runs)
+    start = loaded.snapshot().version
+    race(loaded, {}, {"start": FEB, "end": FEB})
     for version in range(start, start + 3):
         seen = loaded.snapshot(version)
         assert quantities(seen, FACT) == quantities(seen, MART)
@@ -242,6 +336,26 @@ def test_a_backfill_and_an_incremental_load_at_once_lose_nothing(loaded):
     assert len(log_of(loaded)) == 3
 
 
+def test_loads_of_different_months_are_each_staged_once(loaded):
+    store(loaded, invoice(1, JAN, quantity=7), invoice(3, MAR, quantity=3))
+    assert race(loaded, {}, {"start": JAN, "end": JAN}) == 2
+    assert quantities(loaded, FACT) == quantities(loaded, MART) == [7, 1, 3]
+    assert len(log_of(loaded)) == 3
+
+
+def test_loads_that_share_an_invoice_conflict_and_leave_it_once(spark, loaded):
+    store(loaded, invoice(3, MAR, quantity=3))
+    rival = frame(spark, NDS_INVOICE, [invoice(3, JAN - DAY, quantity=4)])
+    assert race(loaded, {}, {"start": JAN - DAY, "end": JAN - DAY, "invoices": rival}) == 3
+    assert quantities(loaded, FACT) == quantities(loaded, MART) == [1, 1, 4]
+
+
+def test_two_daily_loads_at_once_load_the_new_days_once(loaded):
+    store(loaded, invoice(3, MAR, quantity=3))
+    assert race(loaded, {}, {}) == 3
+    assert quantities(loaded, FACT) == quantities(loaded, MART) == [1, 1, 3]
+
+
 def test_a_failed_dimension_load_changes_no_dimension(loaded, monkeypatch):
     def fail(_):
         raise OSError("disk full")
@@ -274,6 +388,7 @@ def test_a_wider_calendar_lets_more_days_into_the_mart(warehouse_of):
     load_calendar(warehouse, date(2001, 1, 1), JAN)
     load_facts(warehouse, initial="1").require()
     assert quantities(warehouse, MART) == [1, 2]
+    assert rows_of(sales_by_product_line(warehouse.spark, warehouse.root), "units") == [(3,)]
 
 
 def test_a_stopped_catch_up_goes_on_from_the_log(warehouse_of):

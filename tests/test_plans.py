@@ -10,8 +10,8 @@ from tests.samples import invoice
 from tillhouse.plans.control import LoadPlan, Mode
 from tillhouse.plans.dimensions import ensure_dimensions
 from tillhouse.plans.facts import planned_facts
+from tillhouse.plans.imports import import_tables
 from tillhouse.plans.ingest import raw_invoice_typing
-from tillhouse.plans.maintenance import import_tables
 from tillhouse.plans.mart import Star
 from tillhouse.reports.dashboard import dashboard_filtered_kpis
 from tillhouse.reports.places import branch_monthly_statement

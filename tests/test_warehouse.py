@@ -15,11 +15,18 @@ from tests.samples import frame, invoice, invoice_id
 from tillhouse import open_tables
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.merge import accumulate, delete, insert_new, patch, update, upsert
-from tillhouse.plans.maintenance import compact_tables, import_tables, unused_folders
+from tillhouse.plans.imports import import_tables
+from tillhouse.plans.maintenance import compact_tables, unused_folders
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise, shared_folder
 from tillhouse.sources.warehouse import ConflictError, is_patch, partition_of, trial_warehouse
-from tillhouse.tables import DAILY_SUMMARY, LIVE_CUSTOMERS, NDS_BRANCH, NDS_INVOICE
+from tillhouse.tables import (
+    DAILY_SUMMARY,
+    LIVE_CUSTOMERS,
+    NDS_BRANCH,
+    NDS_INVOICE,
+    REJECTED_IMPORTS,
+)
 
 JANUARY, FEBRUARY, MARCH = "2021-01-15", "2021-02-15", "2021-03-15"
 
@@ -203,6 +210,28 @@ def test_an_import_with_a_repeated_key_changes_nothing(warehouse, folder_of):
     assert warehouse.snapshot().version == 0
 
 
+def test_an_import_names_the_rows_that_break_a_constraint(warehouse, folder_of):
+    folder = folder_of(nds_invoice=[invoice(1), invoice(2, customer_id=9, payment="IOU")])
+    with pytest.raises(ConstraintError, match=rf"{invoice_id(2)} \(customer_id,payment\)"):
+        import_tables(warehouse, folder)
+    assert warehouse.snapshot().version == 0
+
+
+def test_a_quarantined_parent_takes_its_children_along(warehouse, folder_of):
+    invoices = [invoice(1), invoice(2, product_id=2, quantity=None), invoice(3), invoice(3)]
+    folder = folder_of(nds_product_line=[{}, {"product_line_name": None}], nds_invoice=invoices)
+    for _ in range(2):
+        import_tables(warehouse, folder, quarantine=True)
+        assert rows_of(warehouse.read(NDS_INVOICE), "invoice_id") == [(invoice_id(1),)]
+        assert rows_of(warehouse.read(REJECTED_IMPORTS).drop("row_json")) == [
+            ("nds_invoice", invoice_id(2), "product_id,quantity"),
+            ("nds_invoice", invoice_id(3), "invoice_id"),
+            ("nds_invoice", invoice_id(3), "invoice_id"),
+            ("nds_product", "2", "product_line_id"),
+            ("nds_product_line", "2", "product_line_name"),
+        ]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialise(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

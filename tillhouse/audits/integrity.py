@@ -26,6 +26,7 @@ from tillhouse.tables import (
     VALIDITY,
     Table,
 )
+from tillhouse.views import calendar_range
 
 # The columns of each feed that end up in a column which must not be null.
 REQUIRED_OF_FEEDS = {
@@ -57,7 +58,8 @@ def foreign_key_orphans(spark: SparkSession, location: str) -> DataFrame:
         return rows if table.key else rows.distinct()
 
     of_invoices = {key: ids(parent) for key, parent in INVOICE_PARENTS.items()}
-    of_invoices["invoice_date"] = calendar_days(spark).select(date_key("date").alias("id"))
+    days = calendar_days(spark, *calendar_range(tables))
+    of_invoices["invoice_date"] = days.select(date_key("date").alias("id"))
     checks = {
         NDS_INVOICE: of_invoices,
         INVOICE_FEED: of_invoices,

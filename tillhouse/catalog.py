@@ -19,6 +19,7 @@ from tillhouse.plans import (
     master_data,
     matching,
     normalise,
+    restatement,
     trials,
 )
 from tillhouse.reports import (
@@ -35,7 +36,7 @@ from tillhouse.streaming import intake, running_totals, star
 Query = Callable[[SparkSession, str], DataFrame]
 
 TRIAL_LOADS: tuple[Query, ...] = (
-    ingest.export_csv_ingest,
+    ingest.export_lines_ingest,
     ingest.raw_invoice_typing,
     master_data.nds_reference_load,
     master_data.master_data_extension,
@@ -61,7 +62,8 @@ TRIAL_LOADS: tuple[Query, ...] = (
     trials.mart_range_upsert,
     catch_up.catch_up_in_slices,
     build.warehouse_build_from_export,
-    build.warehouse_build_from_csv,
+    build.warehouse_build_by_line,
+    restatement.mart_history_restatement,
     daily_summary.daily_summary_upkeep,
 )
 TRIAL_STREAMS: tuple[Query, ...] = (

@@ -24,6 +24,7 @@ from tillhouse.plans import (
     daily_summary,
     dimensions,
     history,
+    imports,
     ingest,
     invoices,
     loads,
@@ -31,22 +32,25 @@ from tillhouse.plans import (
     mart,
     master_data,
     repair,
+    restatement,
 )
 from tillhouse.plans.normalise import normalise_new_sales
 from tillhouse.session import build_session
+from tillhouse.sources.csv_files import SUFFIX
 from tillhouse.sources.warehouse import Warehouse, open_tables
-from tillhouse.streaming import intake, running_totals, star
+from tillhouse.streaming import intake, running_totals, star, tills
 from tillhouse.streaming.runner import read_arrivals
 from tillhouse.tables import (
     BY_NAME,
     CLEAN_SALES,
+    CUSTOMER_UPDATES,
     EXPORT_SALES,
     FACT,
     INVOICE_FEED,
-    LOAD_LOG,
     NDS_INVOICE,
     PRODUCT_UPDATES,
     RAW_INVOICES,
+    REJECTED_IMPORTS,
     Table,
 )
 from tillhouse.views import invoices_per_day
@@ -70,13 +74,15 @@ STREAMS = {
 
 def run_import(warehouse: Warehouse, args: Namespace) -> None:
     """Take over a folder of <table>.parquet entries, such as holidays or a normalised layer."""
-    tables = maintenance.import_tables(warehouse, args.folder, copy=not args.in_place)
+    tables = imports.import_tables(warehouse, args.folder, not args.in_place, args.quarantine)
     print("imported", ", ".join(table.name for table in tables))
+    if args.quarantine:
+        _print_counts(warehouse.read(REJECTED_IMPORTS), "table_name", "broken_columns")
 
 
 def run_ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Read a folder of the tills' CSV files, and set bad lines aside."""
-    _print_counts(ingest.ingest_folder(warehouse, args.folder), "status")
+    _print_counts(ingest.ingest_folder(warehouse, args.folder, args.suffix), "status")
 
 
 def run_build(warehouse: Warehouse, args: Namespace) -> None:
@@ -85,7 +91,7 @@ def run_build(warehouse: Warehouse, args: Namespace) -> None:
         raise control.RefusedLoad("the warehouse has invoices; add to them, or pass --replace")
     sales = ingest.typed_sales(warehouse.snapshot(), _sales_source(warehouse, args))
     build.build_warehouse(
-        warehouse, sales, args.customers, args.seed, through=args.through
+        warehouse, sales, args.customers, args.seed, by_line=args.by_line, through=args.through
     ).require()
     run_status(warehouse, args)
 
@@ -96,6 +102,7 @@ def run_normalise(warehouse: Warehouse, args: Namespace) -> None:
         warehouse,
         _sales_source(warehouse, args),
         extend_master_data=not args.known_only,
+        by_line=args.by_line,
         customers=args.customers,
         seed=args.seed,
     )
@@ -136,18 +143,17 @@ def run_load(warehouse: Warehouse, args: Namespace) -> None:
     if args.lookback is not None and (args.initial or args.start or args.end or args.dry_run):
         raise control.RefusedLoad("--lookback excludes --initial, --start, --end and --dry-run")
     tables = warehouse.snapshot()
-    if not (args.initial or tables.has(FACT)) and control.loaded_through(tables.read(LOAD_LOG)):
+    if not (args.initial or tables.has(FACT)) and control.current_mark(tables):
         raise control.RefusedLoad("the log has good runs but there is no fact; pass --initial")
     if args.dry_run:
         stored = tables.read(NDS_INVOICE)
-        plan = control.plan_load(stored, tables.read(LOAD_LOG), *call, through=args.through)
-        control.size_load(invoices_per_day(stored), plan).show()
+        plan = control.plan_load(stored, control.current_mark(tables), *call, through=args.through)
+        control.size_load(tables, invoices_per_day(stored), plan).show()
         return
-    bounds = {"through": args.through, "reach_days": args.reach_days}
     if args.lookback is None:
-        outcome = loads.load_facts(warehouse, *call, **bounds)
+        outcome = loads.load_facts(warehouse, *call, through=args.through)
     else:
-        outcome = loads.load_with_lookback(warehouse, args.lookback, **bounds)
+        outcome = loads.load_with_lookback(warehouse, args.lookback, through=args.through)
     print(outcome.require().plan)
 
 
@@ -174,6 +180,13 @@ def run_mart(warehouse: Warehouse, args: Namespace) -> None:
         print(mart.rebuild_mart(warehouse), "fact rows have no day in the calendar")
 
 
+def run_restate(warehouse: Warehouse, args: Namespace) -> None:
+    """Value the stored sales that product and customer updates reach as of their own day."""
+    _require(warehouse, FACT)
+    feeds = map(warehouse.read, (PRODUCT_UPDATES, CUSTOMER_UPDATES))
+    print(restatement.restate_sales(warehouse, *feeds).count(), "sales restated")
+
+
 def run_summary(warehouse: Warehouse, args: Namespace) -> None:
     """Build the daily summary, or apply a feed of corrections to it."""
     _require(warehouse, NDS_INVOICE)
@@ -190,7 +203,11 @@ def run_export(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def run_stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Follow a folder of arriving Parquet files."""
+    """Follow a folder of arriving Parquet files or, with `tills`, of CSV files."""
+    if args.name == "tills":
+        options = args.every, args.files_per_batch, args.suffix
+        tills.start_till_files(warehouse, args.folder, *options).awaitTermination()
+        return
     start, table = STREAMS[args.name]
     arrivals = read_arrivals(warehouse.spark, table, args.folder, args.files_per_batch)
     start(warehouse, arrivals, args.every).awaitTermination()
@@ -242,11 +259,14 @@ def build_parser() -> ArgumentParser:
         if run in (run_build, run_load, run_catch_up):
             last_day = "the last day that may count as loaded (default: today)"
             command.add_argument("--through", default=date.today(), help=last_day, **day)
+        if run in (run_ingest, run_stream):
+            command.add_argument("--suffix", default=SUFFIX, help="of the CSV files, in any case")
         return command
 
     command = add(run_import)
     command.add_argument("folder")
     command.add_argument("--in-place", action="store_true", help="read the files where they lie")
+    command.add_argument("--quarantine", action="store_true", help="set unsound rows aside")
 
     add(run_ingest).add_argument("folder")
 
@@ -254,6 +274,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--source", choices=SALES_SOURCES, default="csv")
         command.add_argument("--customers", type=int, default=master_data.INVENTED_CUSTOMERS)
         command.add_argument("--seed", type=int, default=SEED)
+        command.add_argument("--by-line", action="store_true", help="keep sales' lines and cities")
     rebuild.add_argument("--replace", action="store_true", help="also over stored invoices")
     normalise.add_argument("--known-only", action="store_true", help="add no master data")
 
@@ -274,17 +295,17 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--start", **day)
     command.add_argument("--end", **day)
     command.add_argument("--lookback", type=int, metavar="DAYS", help="reopen the last days too")
-    command.add_argument("--reach-days", type=int, help="no correction moves an invoice further")
     command.add_argument("--dry-run", action="store_true", help="only show range and size")
 
     add(run_catch_up)
     add(run_repair)
+    add(run_restate)
     add(run_mart).add_argument("--tiers-only", action="store_true")
     add(run_summary).add_argument("--feed", help="Parquet files or a table of corrected invoices")
     add(run_export)
 
     command = add(run_stream)
-    command.add_argument("name", choices=STREAMS)
+    command.add_argument("name", choices=["tills", *STREAMS])
     command.add_argument("folder")
     command.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
     command.add_argument("--files-per-batch", type=int)
@@ -336,8 +357,8 @@ def _feed(warehouse: Warehouse, table: Table, args: Namespace) -> DataFrame:
     return warehouse.read(stored).select(*table.columns)
 
 
-def _print_counts(rows: DataFrame, column: str) -> None:
-    rows.groupBy(column).count().orderBy(column).show()
+def _print_counts(rows: DataFrame, *columns: str) -> None:
+    rows.groupBy(*columns).count().orderBy(*columns).show(truncate=80)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The range of a warehouse that has stored no calendar of its own.
 CALENDAR_START = date(2010, 1, 1)
 CALENDAR_END = date(2030, 1, 1)
 
@@ -24,11 +25,6 @@ def between_days(day: str, start: date | None, end: date | None) -> Column:
     return F.col(day).between(day_literal(start), day_literal(end))
 
 
-def in_calendar(day: Column | str) -> Column:
-    """True for days that the calendar dimension holds, null for undated rows."""
-    return F.to_date(day).between(CALENDAR_START, CALENDAR_END)
-
-
 def date_key(day: Column | str) -> Column:
     """The day as the number yyyymmdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

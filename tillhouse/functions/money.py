@@ -36,6 +36,16 @@ def gross_income() -> Column:
     return F.round(cogs() * rate.cast("decimal(15,13)"), 6)
 
 
+def measures() -> dict[str, Column]:
+    """The figures that fact and mart store for an invoice, by their column."""
+    return {
+        "cogs": cogs(),
+        "tax": tax_on(cogs()),
+        "total": with_tax(cogs()),
+        "gross_income": gross_income(),
+    }
+
+
 def revenue(where: Column | None = None) -> Column:
     """Aggregate: the sum of totals, null without values.
 

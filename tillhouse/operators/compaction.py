@@ -16,14 +16,16 @@ def compact(tx: Transaction, table: Table, small: int = SMALL_FOLDER_BYTES) -> i
 
     Folders of `small` bytes or more are left alone, so the cost does not grow with the table.
     """
-    shared = _sharing_a_partition([f for f in tx.folders(table) if not is_patch(f)])
-    merged = _sharing_a_partition([f for f in shared if Location(tx.spark, f).size() < small])
+    shared = _crowded(table, [folder for folder in tx.listed(table) if not is_patch(folder)])
+    merged = _crowded(table, [f for f in shared if Location(tx.spark, f).size() < small])
     if merged:
         rows = tx.scan(table, merged)
         tx.swap(table, merged, tx.write(table, rows if table.layout else rows.hint("rebalance")))
     return len(merged)
 
 
-def _sharing_a_partition(folders: list[str]) -> list[str]:
-    counts = Counter(map(partition_of, folders))
-    return [folder for folder in folders if counts[partition_of(folder)] > 1]
+def _crowded(table: Table, folders: list[str]) -> list[str]:
+    """The folders that share their partition with another."""
+    partitions = [partition_of(folder) if table.layout else None for folder in folders]
+    counts = Counter(partitions)
+    return [folder for folder, partition in zip(folders, partitions) if counts[partition] > 1]

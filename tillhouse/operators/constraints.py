@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import CHECKS, any_of, breaks_check, first_label, is_missing
+from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.tables import Table
 
@@ -53,6 +55,26 @@ def find_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
     return counts.join(reduce(DataFrame.union, large), pair, "left_anti") if large else counts
 
 
+def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the struct `orphaned`, which says for each column of `parents` whether its id is unknown.
+
+    Against a large parent, the unknown ids are worked out first. While those are few, as they
+    should be, the rows themselves are not shuffled.
+    """
+    flagged, flags = rows, {}
+    for column, parent in parents.items():
+        ids, listed = parent.toDF(column), f"_listed_{column}"
+        if fits_broadcast(ids):
+            flags[column] = F.isnotnull(column) & F.isnull(listed)
+        else:
+            used = rows.select(column).dropna().distinct()
+            ids = materialise(used.join(narrowed(ids, rows.select(column)), column, "left_anti"))
+            flags[column] = F.isnotnull(listed)
+        flagged = lookup(flagged, ids.withColumn(listed, F.lit(True)), column, keys_from=rows)
+    orphaned = F.struct(*(flag.alias(column) for column, flag in flags.items()))
+    return flagged.select(*rows.columns, orphaned.alias("orphaned"))
+
+
 def _require(table: Table, rows: DataFrame, rules: Mapping[str, Column]) -> None:
     faults = {"the key is null": is_missing(*table.key), "the key is repeated": F.count("*") > 1}
     faults |= {fault: F.bool_or(broken) for fault, broken in rules.items()}

@@ -1,7 +1,9 @@
 """Changing stored tables by key, which Parquet itself cannot do.
 
 Only folders that hold an affected key are rewritten. They are found by a scan of the key columns,
-so a row is also replaced when its new version belongs to another month.
+so a row is also replaced when its new version belongs to another month. A caller that knows which
+`partitions` can hold the keys spares the others that scan. Stored rows are sifted by the keys
+before any join, so what is shuffled follows the size of the change.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from collections.abc import Container, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.operators.lookup import lookup, matching, narrowed
+from tillhouse.operators.sieve import Sieve
+from tillhouse.sources.scratch import measured
 from tillhouse.sources.sizes import fits_broadcast, size_in_bytes
 from tillhouse.sources.warehouse import Snapshot, Transaction, is_adopted, is_patch, partition_of
 from tillhouse.tables import Table
@@ -25,22 +29,27 @@ TAGGED_BYTES = 40
 MOST_PATCH_SHARE = 0.1
 
 
+def partitions_of(table: Table, rows: DataFrame) -> set[int]:
+    """The table's partitions that some rows belong in. The calendar bounds their number."""
+    return {partition for (partition,) in rows.selectExpr(table.layout).distinct().collect()}
+
+
 def folders_holding(
-    tables: Snapshot, table: Table, keys: DataFrame, disjoint: Container[str] = ()
+    tables: Snapshot, table: Table, keys: DataFrame, partitions: Container[int] | None = None
 ) -> dict[str, bool]:
     """The folders that hold one of the distinct `keys`, and whether each holds other rows too.
 
-    `disjoint` names folders that are known to hold none of the keys and need no scan. All adopted
-    files together count as one folder.
+    All adopted files together count as one folder.
     """
-    folders = [folder for folder in tables.folders(table) if folder not in disjoint]
-    if not folders:
+    tables.watch(table, lambda rows: matching(rows, keys))
+    if not (folders := tables.listed(table, partitions)):
         return {}
     # Should two folders get the same tag, they are merely rewritten together.
     from_end = F.octet_length("_metadata.file_name") + 1 + TAGGED_BYTES
     tag = F.crc32(F.substring(F.col("_metadata.file_path").cast("binary"), -from_end, TAGGED_BYTES))
     rows = tables.scan(table, folders).select(*keys.columns, tag.alias("_tag"))
-    matched = _join(table, rows, keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
+    hits = keys.withColumn("_hit", F.lit(True))
+    matched = _join_sifted(table, rows, hits, keys.columns, "left")
     counts = matched.groupBy("_tag").agg(F.count("_hit").alias("hits"), F.count("*").alias("rows"))
     has_others = dict(counts.where("hits > 0").selectExpr("_tag", "hits < rows").collect())
 
@@ -52,16 +61,25 @@ def folders_holding(
     return holding
 
 
-def delete(tx: Transaction, table: Table, keys: DataFrame, disjoint: Container[str] = ()) -> None:
+def write_without(tx: Transaction, table: Table, folders: list[str], keys: DataFrame) -> list[str]:
+    """Write the folders' rows anew, less those with one of the `keys`; return the new folders."""
+    if not folders:
+        return []
+    laid_out = not any(map(is_adopted, folders))
+    rows = _join_sifted(table, tx.scan(table, folders), keys, keys.columns, "left_anti", laid_out)
+    return tx.write(table, rows, grouped=laid_out)
+
+
+def delete(
+    tx: Transaction, table: Table, keys: DataFrame, partitions: Container[int] | None = None
+) -> None:
     """Take out the stored rows that equal one of the distinct `keys` in all of its columns.
 
     A folder that loses all of its rows is dropped without being read again.
     """
-    holding = folders_holding(tx, table, keys, disjoint)
-    if mixed := [folder for folder, has_others in holding.items() if has_others]:
-        survivors = _join(table, tx.scan(table, mixed), keys, keys.columns, "left_anti")
-        tx.append(table, survivors, _stays_grouped(mixed, keys))
-    tx.swap(table, holding, [])
+    holding = folders_holding(tx, table, keys, partitions)
+    mixed = [folder for folder, has_others in holding.items() if has_others]
+    tx.swap(table, holding, write_without(tx, table, mixed, keys))
 
 
 def upsert(
@@ -69,15 +87,14 @@ def upsert(
     table: Table,
     rows: DataFrame,
     grouped: bool = False,
-    disjoint: Container[str] = (),
+    partitions: Container[int] | None = None,
 ) -> list[str]:
     """Add rows with distinct keys in place of stored rows of the same key; return their folders.
 
     The rows are written first, so they are computed once and their keys have a known size.
     """
-    added = tx.write(table, rows, grouped)
-    if added and tx.folders(table):
-        delete(tx, table, tx.scan(table, added).select(*table.key), disjoint)
+    if added := tx.write(table, rows, grouped):
+        delete(tx, table, tx.scan(table, added).select(*table.key), partitions)
     tx.swap(table, [], added)
     return added
 
@@ -87,30 +104,31 @@ def insert_new(
     table: Table,
     rows: DataFrame,
     grouped: bool = False,
-    disjoint: Container[str] = (),
+    partitions: Container[int] | None = None,
 ) -> list[str]:
     """Add those of the rows whose key is not stored yet, and return their folders."""
-    added = tx.write(table, rows, grouped)
-    if added and tx.folders(table):
-        written = tx.scan(table, added)
-        keys = written.select(*table.key)
-        if holding := folders_holding(tx, table, keys, disjoint):
-            taken = narrowed(tx.scan(table, list(holding)), keys)
-            added = tx.write(table, written.join(taken, keys.columns, "left_anti"))
+    if added := tx.write(table, rows, grouped):
+        keys = tx.scan(table, added).select(*table.key)
+        if holding := folders_holding(tx, table, keys, partitions):
+            taken = matching(tx.scan(table, list(holding)).select(*table.key), keys)
+            added = write_without(tx, table, added, measured(taken))
     tx.swap(table, [], added)
     return added
 
 
-def update(tx: Transaction, table: Table, changes: DataFrame) -> None:
+def update(
+    tx: Transaction, table: Table, changes: DataFrame, partitions: Container[int] | None = None
+) -> None:
     """Give stored rows the values that `changes` has for their key. Other columns stay."""
     key = list(table.key)
     columns = [column for column in changes.columns if column not in key]
-    if touched := list(folders_holding(tx, table, changes.select(*key))):
+    if touched := list(folders_holding(tx, table, changes.select(*key), partitions)):
+        laid_out = not any(map(is_adopted, touched))
         values = changes.select(*key, F.struct(*columns).alias("_new"))
-        rows = tx.scan(table, touched).join(values, key, "left")
+        rows = _join_sifted(table, tx.scan(table, touched), values, key, "left", laid_out)
         newest = F.coalesce("_new", F.struct(*columns))
         updated = rows.withColumns({column: newest[column] for column in columns})
-        tx.swap(table, touched, tx.write(table, updated, _stays_grouped(touched, values)))
+        tx.swap(table, touched, tx.write(table, updated, grouped=laid_out))
 
 
 def patch(tx: Transaction, table: Table, rows: DataFrame) -> None:
@@ -174,12 +192,19 @@ def with_actions(
     return kept.unionByName(merged.fillna({"action": "inserted"}))
 
 
-def _join(table: Table, rows: DataFrame, other: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Stored rows differ in the table's key; on other columns they may be skewed."""
-    if set(on) == set(table.key):
-        return rows.join(other, on, how)
-    return lookup(rows, other, on, how)
-
+def _join_sifted(
+    table: Table, rows: DataFrame, other: DataFrame, on: list[str], how: str, regroup: bool = False
+) -> DataFrame:
+    """A left or anti join in which the stored `rows` that surely match nothing stay in place.
 
-def _stays_grouped(folders: list[str], joined: DataFrame) -> bool:
-    return fits_broadcast(joined) and not any(map(is_adopted, folders))
+    With `regroup`, the others are brought together by partition again afterwards.
+    """
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), on, how)
+    sieve = Sieve(other.select(*on))
+    # Stored rows differ in the table's key; on other columns they may be skewed.
+    passed, is_key = sieve.passed(rows), on == list(table.key)
+    joined = passed.join(other, on, how) if is_key else lookup(passed, other, on, how)
+    if regroup and table.layout:
+        joined = joined.withColumn("_part", F.expr(table.layout)).hint("rebalance", "_part")
+    return joined.unionByName(sieve.stopped(rows), allowMissingColumns=True)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED
 from tillhouse.plans.control import OK, LoadPlan, Mode, Outcome, date_range, log_run, run_job
-from tillhouse.plans.dimensions import calendar_rows
+from tillhouse.plans.dimensions import stage_dimensions
 from tillhouse.plans.history import CUSTOMERS, PRODUCTS
-from tillhouse.plans.ingest import ingest_lines, sale_fault, typed_sales
+from tillhouse.plans.ingest import sale_fault, typed_sales
 from tillhouse.plans.invoices import is_loaded, screen_sales
 from tillhouse.plans.loads import stage_load
 from tillhouse.plans.master_data import INVENTED_CUSTOMERS, stage_master_data
@@ -20,8 +20,6 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     DIM_DATE,
-    EXPORT_LINES,
-    EXPORT_SALES,
     HOLIDAYS,
     INVOICE_KEYS,
     MART,
@@ -57,6 +55,7 @@ def build_warehouse(
     customers: int = INVENTED_CUSTOMERS,
     seed: int = SEED,
     *,
+    by_line: bool = False,
     through: date | None = None,
     run_date: date | None = None,
 ) -> Outcome:
@@ -64,7 +63,7 @@ def build_warehouse(
 
     `sales` are typed sales with a `row_id`. Everything is one commit, and all random choices
     follow from the seed, so a rerun gives the same layers. No day after `through` counts
-    as loaded.
+    as loaded. With `by_line`, each sale keeps its own product line and city.
     """
 
     def stage(tx: Transaction) -> None:
@@ -80,38 +79,37 @@ def build_warehouse(
 
         def normalise() -> None:
             stage_master_data(tx, loaded, customers, seed)
-            tx.replace(NDS_INVOICE, attach_keys(loaded, tx, seed))
+            tx.replace(NDS_INVOICE, attach_keys(loaded, tx, seed, by_line))
 
         plan, *_ = side_by_side(
             tx.spark,
             plan_and_log,
             normalise,
             lambda: tx.replace(REJECTED_SALES, outcomes.where(~is_loaded())),
-            lambda: tx.replace(DIM_DATE, calendar_rows(tx)),
+            lambda: stage_dimensions(tx, which=[DIM_DATE]),
         )
         stage_load(tx, plan)
 
     return run_job(warehouse, "warehouse build", stage, run_date)
 
 
-def warehouse_build_from_export(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
+def warehouse_build_from_export(
+    spark: SparkSession, location: str, seed: int = SEED, by_line: bool = False
+) -> DataFrame:
     """The main columns of the mart that a build from the sales export ends with."""
     warehouse = trial_warehouse(spark, location, RAW_INVOICES, HOLIDAYS)
     sales = typed_sales(warehouse.snapshot(), RAW_INVOICES)
-    build_warehouse(warehouse, sales, seed=seed).require()
-    return _main_columns(warehouse.read(MART))
+    build_warehouse(warehouse, sales, seed=seed, by_line=by_line).require()
+    return main_columns(warehouse.read(MART))
 
 
-def warehouse_build_from_csv(spark: SparkSession, location: str, seed: int = SEED) -> DataFrame:
-    """The main columns of the mart that a build from the tills' CSV files ends with."""
-    warehouse = trial_warehouse(spark, location, EXPORT_LINES, HOLIDAYS)
-    ingest_lines(warehouse, warehouse.read(EXPORT_LINES))
-    sales = typed_sales(warehouse.snapshot(), EXPORT_SALES)
-    build_warehouse(warehouse, sales, seed=seed).require()
-    return _main_columns(warehouse.read(MART))
+def warehouse_build_by_line(spark: SparkSession, location: str) -> DataFrame:
+    """The same build, but with every sale kept in its own product line and city."""
+    return warehouse_build_from_export(spark, location, by_line=True)
 
 
-def _main_columns(mart: DataFrame) -> DataFrame:
+def main_columns(mart: DataFrame) -> DataFrame:
+    """What a mart row says about the sale, without the figures that follow from it."""
     return mart.select(
         "invoice_id",
         "branch_name",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of_key
 from tillhouse.plans.control import LoadPlan, Mode, is_ok, loaded_through, run_load
 from tillhouse.plans.loads import stage_load
-from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
-from tillhouse.tables import AMOUNT_SUM, FACT, LOAD_LOG, MART, NDS_INVOICE, NDS_PRODUCT
+from tillhouse.sources.warehouse import Warehouse, trial_warehouse
+from tillhouse.tables import AMOUNT_SUM, FACT, LOAD_LOG, NDS_INVOICE, NDS_PRODUCT
 
 
 def quarters_with_invoices(invoices: DataFrame, through: date = date.max) -> list[Row]:
@@ -50,21 +51,8 @@ def load_slices(
         warehouse.transact(
             lambda tx: tx.replace(NDS_INVOICE, tx.read_grouped(NDS_INVOICE), grouped=True)
         )
-    at_first = warehouse.snapshot()
-    quarters = quarters_with_invoices(at_first.read(NDS_INVOICE), through)
-    # While the invoices stay as they are, slices share none and need no check against each other.
-    own_folders: set[str] = set()
-
-    def stage(tx: Transaction, plan: LoadPlan) -> list[str]:
-        if tx.folders(NDS_INVOICE) != at_first.folders(NDS_INVOICE):
-            own_folders.clear()
-        loaded = stage_load(tx, plan, with_mart=with_mart, disjoint=own_folders)
-        before, after = _star_folders(tx.base), _star_folders(tx)
-        if before <= after:
-            # No folder was rewritten, so the new ones hold nothing but this slice.
-            own_folders.update(after - before)
-        return loaded
-
+    quarters = quarters_with_invoices(warehouse.read(NDS_INVOICE), through)
+    stage = partial(stage_load, with_mart=with_mart)
     while plan := next_slice(quarters, loaded_through(warehouse.read(LOAD_LOG))):
         run_load(warehouse, lambda _: plan, stage, run_date).require()
         yield plan
@@ -97,7 +85,3 @@ def catch_up_in_slices(spark: SparkSession, location: str) -> DataFrame:
         F.sum("rows_loaded").over(in_order).alias("fact_rows"),
         F.sum("total").over(in_order).cast(AMOUNT_SUM).alias("fact_total"),
     )
-
-
-def _star_folders(tables: Snapshot) -> set[str]:
-    return {*tables.folders(FACT), *tables.folders(MART)}

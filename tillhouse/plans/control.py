@@ -11,19 +11,14 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import (
-    CALENDAR_END,
-    between_days,
-    day_literal,
-    in_calendar,
-    month_numbers,
-)
+from tillhouse.functions.dates import between_days, day_literal, month_numbers
 from tillhouse.operators.compaction import compact
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.session import side_by_side
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillhouse.tables import ERROR_LOG, LOAD_LOG, Table
+from tillhouse.views import in_calendar
 
 OK = "ok"
 
@@ -109,6 +104,14 @@ def loaded_through(log: DataFrame) -> date | None:
     return latest and latest.end_date_nds
 
 
+def current_mark(tables: Snapshot) -> date | None:
+    """The mark of the stored log. Another writer's log row matters only if it moves that on."""
+    mark = loaded_through(tables.scan(LOAD_LOG, tables.listed(LOAD_LOG)))
+    beyond = F.col("end_date_nds") > day_literal(mark or date.min)
+    tables.watch(LOAD_LOG, lambda log: log.where(is_ok() & beyond))
+    return mark
+
+
 def date_range(invoices: DataFrame, through: date | None = None) -> tuple[date | None, date | None]:
     """The lowest and the highest invoice date, not counting any after `through`."""
     if through is not None:
@@ -133,18 +136,17 @@ def choose_mode(initial: str = "0", start: date | None = None, end: date | None
 
 def plan_load(
     invoices: DataFrame,
-    log: DataFrame,
+    mark: date | None,
     initial: str = "0",
     start: date | None = None,
     end: date | None = None,
     through: date | None = None,
 ) -> LoadPlan:
-    """Resolve a load's arguments. With no good run, an incremental load starts at the first day."""
+    """Resolve a load's arguments. Without a mark, an incremental load starts at the first day."""
     mode = choose_mode(initial, start, end)
     if mode is Mode.BACKFILL:
         return LoadPlan(mode, start, end)
-    mark = loaded_through(log) if mode is Mode.INCREMENTAL else None
-    if mark is None:
+    if mode is Mode.FULL or mark is None:
         return LoadPlan(mode, *date_range(invoices, through))
 
     # Looking beyond the mark first lets Parquet's statistics skip the days that are loaded.
@@ -153,23 +155,20 @@ def plan_load(
     return LoadPlan(mode, start, end or date_range(invoices, through)[1])
 
 
-def plan_lookback(
-    invoices: DataFrame, log: DataFrame, days: int, through: date = CALENDAR_END
-) -> LoadPlan:
+def plan_lookback(invoices: DataFrame, mark: date | None, days: int, through: date) -> LoadPlan:
     """A backfill of the last `days` loaded days and all later ones up to `through`.
 
     It ends on the last day that has an invoice, so the mark never passes a day still to come.
     """
-    mark = loaded_through(log)
     start = None if mark is None else mark - timedelta(days=days - 1)
     reopened = invoices.where(between_days("invoice_date", start or date.min, through))
     first, last = date_range(reopened)
     return LoadPlan(Mode.BACKFILL, start or first, last)
 
 
-def size_load(daily: DataFrame, plan: LoadPlan) -> DataFrame:
+def size_load(tables: Snapshot, daily: DataFrame, plan: LoadPlan) -> DataFrame:
     """One row that says what a load would do, from the number of invoices per day."""
-    for_mart = F.when(in_calendar("invoice_date"), F.col("invoices"))
+    for_mart = F.when(in_calendar(tables), F.col("invoices"))
     return daily.where(plan.takes()).agg(
         F.lit(plan.mode.value).alias("mode"),
         day_literal(plan.start).alias("start_date"),
@@ -240,7 +239,7 @@ def run_load(
 
 def _append_to_log(tx: Transaction, log: Table, row: tuple) -> None:
     tx.append(log, literal_rows(tx.spark, [row], log.schema))
-    if len(tx.folders(log)) >= LOG_FOLDERS:
+    if len(tx.listed(log)) >= LOG_FOLDERS:
         compact(tx, log)
 
 

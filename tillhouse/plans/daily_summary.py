@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.money import revenue
 from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.merge import accumulate, unseen
@@ -18,7 +17,7 @@ from tillhouse.tables import (
     NDS_PRODUCT,
     SUMMARY_CORRECTIONS,
 )
-from tillhouse.views import attach, current_versions
+from tillhouse.views import attach, current_versions, in_calendar
 
 # The commit whose invoices and prices the summary was built from.
 BASIS_MARK = "daily summary basis"
@@ -27,7 +26,7 @@ COUNTED_COLUMNS = ("branch_id", "product_id", "invoice_date", "quantity")
 
 def summarise(invoices: DataFrame, tables: Snapshot) -> DataFrame:
     """Invoices, units and total per branch and calendar day, each invoice times its `sign`."""
-    dated = invoices.where(in_calendar("invoice_date"))
+    dated = invoices.where(in_calendar(tables))
     return (
         attach(dated, tables, NDS_PRODUCT, "unit_price")
         .withColumn("quantity", F.col("quantity").cast("bigint") * F.col("sign"))

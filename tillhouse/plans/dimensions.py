@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +20,40 @@ from tillhouse.tables import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
-    MASTER_DATA,
+    HOLIDAYS,
     NDS_BRANCH,
+    NDS_CUSTOMER,
+    NDS_INVOICE,
     NDS_PRODUCT,
+    NDS_PRODUCT_LINE,
+    RETIERED_CUSTOMERS,
     VALIDITY,
+    Table,
+)
+from tillhouse.views import (
+    CALENDAR_MARKS,
+    calendar_range,
+    customers_with_units,
+    stacked,
+    with_holiday_flag,
+    with_line_name,
 )
-from tillhouse.views import customers_with_units, stacked, with_holiday_flag, with_line_name
 
 DIMENSIONS = {"customer": DIM_CUSTOMER, "branch": DIM_BRANCH, "product": DIM_PRODUCT}
 
-# What the dimensions were built from: a checksum of the master data's folders, and the tiers.
-SOURCE_MARK = "dimension source"
-LOW_MARK, HIGH_MARK = "low tier bound", "high tier bound"
+# A dimension is out of date once the folders of these tables no longer give its stored checksum.
+SOURCES = {
+    DIM_DATE: (HOLIDAYS,),
+    DIM_CUSTOMER: (NDS_CUSTOMER,),
+    DIM_BRANCH: (NDS_BRANCH,),
+    DIM_PRODUCT: (NDS_PRODUCT, NDS_PRODUCT_LINE),
+}
 
+# The tiers' bounds, and a checksum of the invoice folders whose units they count.
+LOW_MARK, HIGH_MARK, UNITS_MARK = "low tier bound", "high tier bound", "source of tiers"
 
-def calendar_days(
-    spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END
-) -> DataFrame:
+
+def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
     """The days from `first` through `last`, in the column `date`."""
     if first > last:
         raise ValueError(f"the calendar cannot run from {first} back to {last}")
@@ -42,9 +61,7 @@ def calendar_days(
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
 
 
-def calendar_rows(
-    tables: Snapshot, first: date = CALENDAR_START, last: date = CALENDAR_END
-) -> DataFrame:
+def calendar_rows(tables: Snapshot, first: date, last: date) -> DataFrame:
     """One row per day, in date order.
 
     `day`, `week_number` and `year` are ISO values, while `month` is the calendar month: 2016-01-01
@@ -86,38 +103,61 @@ def stored_tiers(tables: Snapshot) -> Tiers:
     return Tiers(tables.marks.get(LOW_MARK, TIERS.low), tables.marks.get(HIGH_MARK, TIERS.high))
 
 
+def stage_calendar(tx: Transaction, first: date, last: date) -> None:
+    """Replace the calendar, and note its range."""
+    _store(tx, DIM_DATE, calendar_rows(tx, first, last))
+    tx.marks.update(zip(CALENDAR_MARKS, (first.toordinal(), last.toordinal())))
+
+
+def stage_customers(tx: Transaction, tiers: Tiers | None = None, as_of: date | None = None) -> None:
+    """Replace the customer dimension and, for a stored mart, note whose tier has changed."""
+    tiers, earlier = tiers or stored_tiers(tx), tx.folders(DIM_CUSTOMER)
+    _store(tx, DIM_CUSTOMER, customer_rows(tx, tiers, as_of))
+    counted = 0 if as_of else _checksum(tx, [NDS_INVOICE])
+    tx.marks.update({LOW_MARK: tiers.low, HIGH_MARK: tiers.high, UNITS_MARK: counted})
+    if tx.has(RETIERED_CUSTOMERS):
+        old, new = tx.scan(DIM_CUSTOMER, earlier), tx.read(DIM_CUSTOMER)
+        changed = new.join(old, ["customer_id", "customer_category"], "left_anti")
+        tx.append(RETIERED_CUSTOMERS, changed)
+
+
 def stage_dimensions(
-    tx: Transaction, tiers: Tiers | None = None, as_of: date | None = None
+    tx: Transaction,
+    tiers: Tiers | None = None,
+    as_of: date | None = None,
+    which: Iterable[Table] = DIMENSIONS.values(),
 ) -> None:
-    """Replace the customer, branch and product dimensions, and note what they were built from."""
-    tiers = tiers or stored_tiers(tx)
-    side_by_side(
-        tx.spark,
-        lambda: tx.replace(DIM_CUSTOMER, customer_rows(tx, tiers, as_of)),
-        lambda: tx.replace(DIM_BRANCH, branch_rows(tx)),
-        lambda: tx.replace(DIM_PRODUCT, product_rows(tx)),
-    )
-    tx.marks.update({SOURCE_MARK: _source(tx), LOW_MARK: tiers.low, HIGH_MARK: tiers.high})
+    """Replace some dimensions: by default those of customers, branches and products."""
+    steps = {
+        DIM_DATE: lambda: stage_calendar(tx, *calendar_range(tx)),
+        DIM_CUSTOMER: partial(stage_customers, tx, tiers, as_of),
+        DIM_BRANCH: lambda: _store(tx, DIM_BRANCH, branch_rows(tx)),
+        DIM_PRODUCT: lambda: _store(tx, DIM_PRODUCT, product_rows(tx)),
+    }
+    side_by_side(tx.spark, *(steps[dimension] for dimension in which))
 
 
-def ensure_dimensions(tx: Transaction) -> None:
-    """Build the calendar if it is missing, and the dimensions if the master data has moved on.
+def ensure_dimensions(tx: Transaction, retier: bool = False) -> None:
+    """Build each dimension that is missing, or whose master data or holidays have moved on.
 
-    Without this, the mart rows of a new product or branch would lack their names for good.
+    Without this, the mart rows of a new product or branch would lack their names for good. Tiers
+    move with every invoice and take a pass over all, so they are renewed only with `retier`.
     """
-    steps = []
-    if not tx.has(DIM_DATE):
-        steps.append(lambda: tx.replace(DIM_DATE, calendar_rows(tx)))
-    if tx.marks.get(SOURCE_MARK) != _source(tx) or not all(map(tx.has, DIMENSIONS.values())):
-        steps.append(lambda: stage_dimensions(tx))
-    side_by_side(tx.spark, *steps)
+    stale = {
+        dimension
+        for dimension, sources in SOURCES.items()
+        if not tx.has(dimension) or tx.marks.get(_source_mark(dimension)) != _checksum(tx, sources)
+    }
+    if retier and tx.marks.get(UNITS_MARK) != _checksum(tx, [NDS_INVOICE]):
+        stale.add(DIM_CUSTOMER)
+    stage_dimensions(tx, which=stale)
 
 
 def load_calendar(
     warehouse: Warehouse, first: date = CALENDAR_START, last: date = CALENDAR_END
 ) -> None:
     """Replace the stored calendar."""
-    warehouse.transact(lambda tx: tx.replace(DIM_DATE, calendar_rows(tx, first, last)))
+    warehouse.transact(lambda tx: stage_calendar(tx, first, last))
 
 
 def load_dimensions(
@@ -164,5 +204,14 @@ def dimension_load(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _source(tables: Snapshot) -> int:
-    return zlib.crc32(repr([tables.folders(table) for table in MASTER_DATA]).encode())
+def _store(tx: Transaction, dimension: Table, rows: DataFrame) -> None:
+    tx.replace(dimension, rows)
+    tx.marks[_source_mark(dimension)] = _checksum(tx, SOURCES[dimension])
+
+
+def _source_mark(dimension: Table) -> str:
+    return f"source of {dimension.name}"
+
+
+def _checksum(tables: Snapshot, sources: Iterable[Table]) -> int:
+    return zlib.crc32(repr([tables.folders(table) for table in sources]).encode())

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
+from collections.abc import Container, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.money import cogs, gross_income, tax_on, with_tax
-from tillhouse.operators.constraints import ConstraintError, find_orphans, require_key
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import insert_new, upsert
+from tillhouse.functions.money import measures
+from tillhouse.functions.rules import any_of
+from tillhouse.operators.constraints import ConstraintError, flag_orphans, require_key
+from tillhouse.operators.lookup import lookup, matching
+from tillhouse.operators.merge import delete, insert_new, upsert
 from tillhouse.plans.control import LoadPlan, Mode
+from tillhouse.plans.strays import months_holding, note_foreign, start_tracing
 from tillhouse.sources.sizes import fits_broadcast
 from tillhouse.sources.warehouse import Snapshot, Transaction
 from tillhouse.tables import (
@@ -21,6 +23,7 @@ from tillhouse.tables import (
     DIM_DATE,
     DIM_PRODUCT,
     FACT,
+    FACT_ORPHANS,
     NDS_INVOICE,
     NDS_PRODUCT,
     PRICING,
@@ -33,22 +36,18 @@ FACT_PARENTS = {
     "date_id": DIM_DATE,
 }
 
+# Set while every mart row is known to lie in the same month as its fact row.
+IN_STEP_MARK = "mart in step with the fact"
+
 
 def fact_rows(invoices: DataFrame, tables: Snapshot) -> DataFrame:
     """Invoices with date key and measures, at their product's stored price and margin.
 
     An unknown product gives null measures. A measure too large for its type is an error.
     """
-    measures = {
-        "date_id": date_key("invoice_date"),
-        "time": F.col("invoice_time"),
-        "cogs": cogs(),
-        "tax": tax_on(cogs()),
-        "total": with_tax(cogs()),
-        "gross_income": gross_income(),
-    }
+    renamed = {"date_id": date_key("invoice_date"), "time": F.col("invoice_time")}
     priced = lookup(invoices, _prices(tables), "product_id")
-    return priced.withColumns(measures).to(FACT.schema)
+    return priced.withColumns(renamed | measures()).to(FACT.schema)
 
 
 def planned_facts(tables: Snapshot, plan: LoadPlan) -> tuple[DataFrame, bool]:
@@ -61,43 +60,72 @@ def planned_facts(tables: Snapshot, plan: LoadPlan) -> tuple[DataFrame, bool]:
     return fact_rows(invoices.where(plan.takes()), tables), grouped
 
 
-def stage_facts(
-    tx: Transaction,
-    plan: LoadPlan,
-    invoices: DataFrame | None = None,
-    disjoint: Container[str] = (),
-) -> list[str]:
+def stage_facts(tx: Transaction, plan: LoadPlan, invoices: DataFrame | None = None) -> list[str]:
     """Put the invoices that the plan takes into the fact, and return their folders.
 
     A full load replaces the table, an incremental one adds the invoices not stored yet, and a
     backfill adds or replaces. By default the invoices are those of `nds_invoice`; others are
-    checked for a sound key. `disjoint` names fact folders that are known to hold none of them.
+    checked for a sound key.
     """
-    if invoices is None:
-        rows, grouped = planned_facts(tx, plan)
-    else:
+    if plan.mode is Mode.FULL:
+        tx.drop(FACT)
+    replace = plan.mode is not Mode.INCREMENTAL
+    if invoices is not None:
         taken = invoices.where(plan.takes())
         require_key(FACT, taken)
-        rows, grouped = fact_rows(taken, tx), False
-    if plan.mode is Mode.FULL:
-        return tx.replace(FACT, rows, grouped)
-    merge = insert_new if plan.mode is Mode.INCREMENTAL else upsert
-    return merge(tx, FACT, rows, grouped, disjoint)
+        return merge_facts(tx, fact_rows(taken, tx), replace)
+    rows, grouped = planned_facts(tx, plan)
+    ids = tx.read(NDS_INVOICE, plan.months).where(plan.takes()).select("invoice_id")
+    return merge_facts(tx, rows, replace, grouped, stored=(ids, plan.months or ()))
+
+
+def merge_facts(
+    tx: Transaction,
+    rows: DataFrame,
+    replace: bool,
+    grouped: bool = False,
+    stored: tuple[DataFrame, Iterable[int]] | None = None,
+) -> list[str]:
+    """Add fact rows with distinct ids, and return their folders. `replace` says who wins a clash.
+
+    For rows made from `nds_invoice`, `stored` gives their ids and months, and only the months that
+    can hold those are searched. Other rows could be anywhere, so the key column of all is read.
+    """
+    if not tx.listed(FACT):
+        start_tracing(tx)
+    if replace:
+        tx.marks.pop(IN_STEP_MARK, None)
+    months = months_holding(tx, *stored) if stored else None
+    added = (upsert if replace else insert_new)(tx, FACT, rows, grouped, months)
+    if not stored:
+        note_foreign(tx, added)
+    return added
 
 
 def stage_strict_append(tx: Transaction, invoices: DataFrame) -> list[str]:
     """Append all of the invoices; raise ConstraintError if an id is null, repeated or stored."""
     require_key(FACT, invoices)
-    clashes = tx.read(FACT).select("invoice_id").join(invoices, "invoice_id", "left_semi")
+    clashes = matching(tx.read(FACT).select("invoice_id"), invoices.select("invoice_id"))
     if clash := clashes.orderBy("invoice_id").first():
         raise ConstraintError(f"{FACT.name}: invoice {clash.invoice_id!r} is stored already")
-    return tx.append(FACT, fact_rows(invoices, tx))
+    added = tx.append(FACT, fact_rows(invoices, tx))
+    note_foreign(tx, added)
+    return added
+
 
+def stage_orphans(tx: Transaction, fact_folders: Sequence[str], vacated: Container[int]) -> None:
+    """List the keys in some fact folders that lack a dimension or calendar row. Nulls pass.
 
-def fact_orphans(tables: Snapshot) -> DataFrame:
-    """The fact's keys that lack a dimension or calendar row, and how many rows hold each."""
-    parents = {key: tables.read(dim).select(*dim.key) for key, dim in FACT_PARENTS.items()}
-    return find_orphans(tables.read(FACT), parents)
+    What was listed for the same invoices in the `vacated` months no longer holds.
+    """
+    facts = tx.scan(FACT, fact_folders)
+    delete(tx, FACT_ORPHANS, facts.select("invoice_id"), vacated)
+    if fact_folders:
+        parents = {key: tx.read(dim).select(*dim.key) for key, dim in FACT_PARENTS.items()}
+        fields = "struct('{0}' AS column_name, bigint({0}) AS missing_key, orphaned.{0} AS lost)"
+        keys = F.inline(F.array(*(F.expr(fields.format(key)) for key in parents)))
+        suspects = flag_orphans(facts, parents).where(any_of(F.col("orphaned")[k] for k in parents))
+        tx.append(FACT_ORPHANS, suspects.select("invoice_id", "date_id", keys).where("lost"))
 
 
 def _prices(tables: Snapshot) -> DataFrame:

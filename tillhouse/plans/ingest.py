@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Container
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from tillhouse.functions.csv_lines import split_fields, unescape
 from tillhouse.functions.rules import all_labels, breaks_check, first_label, is_missing
 from tillhouse.functions.text_forms import FORMS, typed_field
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import delete
+from tillhouse.operators.merge import delete, unseen
 from tillhouse.operators.sequence import number_rows
 from tillhouse.session import side_by_side
-from tillhouse.sources.csv_files import read_lines
+from tillhouse.sources.csv_files import SUFFIX, read_lines, skipped_files
+from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise, measured
 from tillhouse.sources.warehouse import (
     Snapshot,
@@ -30,6 +33,7 @@ from tillhouse.tables import (
     RAW_INVOICES,
     REJECTED_LINES,
     SALE_FIELDS,
+    SKIPPED_FILES,
     Table,
 )
 from tillhouse.views import highest_key
@@ -56,6 +60,8 @@ OPTIONAL_FIELDS = ("invoice_date", "invoice_time", "payment", "rating")
 # that also takes `raw_invoices` needs their row ids to stay below it.
 ROW_IDS_PER_FILE = 10**11
 
+logger = logging.getLogger(__name__)
+
 
 def type_sales(texts: DataFrame) -> DataFrame:
     """Replace the text fields of exported sales by their values.
@@ -120,36 +126,51 @@ def parse_export(lines: DataFrame) -> DataFrame:
     return checked.select("file_name", "line_no", "status", *SALE_FIELDS, kept_text)
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def stage_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     """Store the files' good lines as `export_sales`, quarantine the rest, and return both.
 
     A file that is sent again under the same name replaces its earlier lines.
     """
     files = lines.select("file_name").distinct()
+    if tx.has(EXPORT_FILES):
+        sent_again = materialise(files.join(tx.read(EXPORT_FILES), "file_name", "left_semi"))
+        if not sent_again.isEmpty():
+            delete(tx, EXPORT_SALES, sent_again)
+            delete(tx, REJECTED_LINES, sent_again)
 
-    def stage(tx: Transaction) -> DataFrame:
-        if tx.has(EXPORT_FILES):
-            sent_again = materialise(files.join(tx.read(EXPORT_FILES), "file_name", "left_semi"))
-            if not sent_again.isEmpty():
-                delete(tx, EXPORT_SALES, sent_again)
-                delete(tx, REJECTED_LINES, sent_again)
+    def number_files() -> None:
+        numbered = number_rows(files, ["file_name"], "file_no", highest_key(tx, EXPORT_FILES))
+        tx.append(EXPORT_FILES, numbered)
 
-        def number_files() -> None:
-            numbered = number_rows(files, ["file_name"], "file_no", highest_key(tx, EXPORT_FILES))
-            tx.append(EXPORT_FILES, numbered)
+    def parse() -> DataFrame:
+        return tx.route(parse_export(lines), F.col("status") == "ok", EXPORT_SALES, REJECTED_LINES)
 
-        def parse() -> DataFrame:
-            is_ok = F.col("status") == "ok"
-            return tx.route(parse_export(lines), is_ok, EXPORT_SALES, REJECTED_LINES)
+    return side_by_side(tx.spark, parse, number_files)[0].drop("line_text")
 
-        return side_by_side(tx.spark, parse, number_files)[0]
 
-    return warehouse.transact(stage).drop("line_text")
+def stage_skipped_files(tx: Transaction, folder: str, suffix: str = SUFFIX) -> None:
+    """Warn of the folder's files that are not read, and list them in `skipped_files` once each."""
+    if paths := skipped_files(tx.spark, folder, suffix):
+        logger.warning("%d files under %s are skipped, such as %s", len(paths), folder, paths[0])
+        skipped = literal_rows(tx.spark, zip(paths), SKIPPED_FILES.schema)
+        if not (new := unseen(tx, skipped, "file_name", SKIPPED_FILES)).isEmpty():
+            tx.append(SKIPPED_FILES, new)
 
 
-def ingest_folder(warehouse: Warehouse, folder: str) -> DataFrame:
-    """`ingest_lines` for the CSV files under a folder, each named by its path."""
-    return ingest_lines(warehouse, read_lines(warehouse.spark, folder))
+def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """`stage_lines` in one commit, for files that are held in a table like `export_lines`."""
+    return warehouse.transact(lambda tx: stage_lines(tx, lines))
+
+
+def ingest_folder(warehouse: Warehouse, folder: str, suffix: str = SUFFIX) -> DataFrame:
+    """`stage_lines` in one commit for the CSV files under a folder. Other files are reported."""
+    lines = read_lines(warehouse.spark, folder, suffix)
+
+    def stage(tx: Transaction) -> DataFrame:
+        steps = partial(stage_lines, tx, lines), partial(stage_skipped_files, tx, folder, suffix)
+        return side_by_side(tx.spark, *steps)[0]
+
+    return warehouse.transact(stage)
 
 
 def typed_sales(tables: Snapshot, source: Table, skip: Container[str] = ()) -> DataFrame:
@@ -168,7 +189,7 @@ def typed_sales(tables: Snapshot, source: Table, skip: Container[str] = ()) -> D
     return sales.selectExpr("row_id", *SALE_FIELDS, "'' AS unreadable", "string(NULL) AS bad_text")
 
 
-def export_csv_ingest(spark: SparkSession, location: str) -> DataFrame:
+def export_lines_ingest(spark: SparkSession, location: str) -> DataFrame:
     """The CSV files held in `export_lines` as one typed table, with a status for each line."""
     warehouse = trial_warehouse(spark, location)
     return ingest_lines(warehouse, warehouse.read(EXPORT_LINES))

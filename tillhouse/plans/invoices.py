@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import SEED
 from tillhouse.functions.rules import all_labels, breaks_check, first_label, is_missing
-from tillhouse.operators.lookup import lookup, lookup_each
-from tillhouse.operators.merge import folders_holding, unseen
+from tillhouse.operators.lookup import lookup_each, matching, sifted
+from tillhouse.operators.merge import folders_holding, unseen, write_without
 from tillhouse.operators.versions import flag_duplicates
 from tillhouse.plans.ingest import bad_invoice_id, typed_sales
 from tillhouse.plans.matching import attach_keys
+from tillhouse.plans.strays import note_moves, trace_invoices
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
+    DATE,
     INVOICE_DETAILS,
     INVOICE_FEED,
     INVOICE_FIELDS,
@@ -41,7 +44,7 @@ from tillhouse.views import current_versions
 INVOICE_EXPORT = Table("invoice_export", NDS_INVOICE.schema)
 
 # The files that a correction writes also tell what it did. Readers of the table never see that.
-MERGED_INVOICES = replace(NDS_INVOICE, schema=schema(NDS_INVOICE, action=TEXT))
+MERGED_INVOICES = replace(NDS_INVOICE, schema=schema(NDS_INVOICE, action=TEXT, former_date=DATE))
 
 
 def is_loaded() -> Column:
@@ -61,8 +64,10 @@ def screen_sales(tx: Transaction, sales: DataFrame, fault: Column) -> DataFrame:
     return flagged.withColumn("status", status).drop("fault", "duplicate")
 
 
-def stage_sales(tx: Transaction, sales: DataFrame, seed: int = SEED) -> DataFrame:
-    """The steps of `load_sales`."""
+def stage_sales(
+    tx: Transaction, sales: DataFrame, seed: int = SEED, by_line: bool = False
+) -> DataFrame:
+    """The steps of `load_sales`. For `by_line`, see `attach_keys`."""
     faults = {
         # An invoice takes its margin from its product, so the exported one may be unreadable.
         "unreadable": ~F.col("unreadable").isin("", "gross_margin_percentage"),
@@ -71,7 +76,7 @@ def stage_sales(tx: Transaction, sales: DataFrame, seed: int = SEED) -> DataFram
         "no_match": is_missing(*INVOICE_KEYS),
     }
     fresh = unseen(tx, sales, "row_id", SCREENED_SALES)
-    outcomes = screen_sales(tx, attach_keys(fresh, tx, seed), first_label(faults))
+    outcomes = screen_sales(tx, attach_keys(fresh, tx, seed, by_line), first_label(faults))
     _append_or_quarantine(tx, outcomes, is_loaded(), REJECTED_SALES)
     return outcomes.withColumns({key: F.when(is_loaded(), F.col(key)) for key in INVOICE_KEYS})
 
@@ -128,44 +133,50 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse.transact(stage)
 
 
-def stage_corrections(tx: Transaction, versions: DataFrame, ids: DataFrame) -> DataFrame:
-    """Merge one version each of the invoices with the distinct `ids` into the folders holding them.
+def stage_corrections(tx: Transaction, versions: DataFrame) -> list[str]:
+    """Put one version each of some invoices into `nds_invoice`, and return their folders.
 
-    Returns the rows written with their `action`. One join both compares and replaces.
+    Only these are compared with their stored rows. The other rows of the folders that held them
+    are copied within their months, without a shuffle. `versions` is read several times.
     """
-    holding = tx.folders(NDS_INVOICE)
-    if len(holding) > 1:
-        holding = list(folders_holding(tx, NDS_INVOICE, ids))
-    details, old, new = F.struct(*INVOICE_DETAILS), F.col("old"), F.col("new")
-    actions = {"kept": new.isNull(), "inserted": old.isNull(), "unchanged": old == new}
-    merged = (
-        tx.scan(NDS_INVOICE, holding)
-        .select("invoice_id", details.alias("old"))
-        .join(versions.select("invoice_id", details.alias("new")), "invoice_id", "full")
-        .withColumns({"current": F.coalesce(new, old), "action": first_label(actions, "updated")})
-        .select("invoice_id", "current.*", "action")
+    is_traced, ids = trace_invoices(tx), versions.select("invoice_id")
+    holding = list(folders_holding(tx, NDS_INVOICE, ids))
+    details, old = F.struct(*INVOICE_DETAILS), F.col("old")
+    stored = sifted(tx.scan(NDS_INVOICE, holding), ids).select("invoice_id", details.alias("old"))
+    action = first_label({"inserted": old.isNull(), "unchanged": old == details}, "updated")
+    merged = versions.join(stored, "invoice_id", "left").withColumns(
+        {"action": action, "former_date": old["invoice_date"]}
     )
-    written = tx.write(MERGED_INVOICES, merged)
-    tx.swap(NDS_INVOICE, holding, written)
-    return tx.scan(MERGED_INVOICES, written)
+    written, kept = side_by_side(
+        tx.spark,
+        lambda: tx.write(MERGED_INVOICES, merged),
+        lambda: write_without(tx, NDS_INVOICE, holding, ids),
+    )
+    tx.swap(NDS_INVOICE, holding, [*kept, *written])
+    if is_traced:
+        has_moved = "action = 'updated' AND former_date IS DISTINCT FROM invoice_date"
+        moved = tx.scan(MERGED_INVOICES, written).where(has_moved)
+        note_moves(tx, moved.withColumn("invoice_date", F.col("former_date")))
+    return written
+
+
+def stage_feed(tx: Transaction, feed: DataFrame) -> list[str]:
+    """The steps of `apply_feed`. Returns the folders of the versions applied."""
+    journals, earlier = (VALID_CORRECTIONS, REJECTED_CORRECTIONS), tx.read(VALID_CORRECTIONS)
+    passes = F.col("reasons") == ""
+    valid = tx.route(check_feed(feed, tx, *journals), passes, *journals).where(passes)
+    rivals = valid.drop("reasons").unionByName(matching(earlier, valid.select("invoice_id")))
+    return stage_corrections(tx, materialise(current_versions(rivals)))
 
 
 def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert each invoice's latest valid version into `nds_invoice`; quarantine invalid rows.
 
-    Returns the rewritten rows with their `action`. Valid rows are journalled, so an older version
-    that only arrives with a later run does not undo a newer one.
+    Returns those versions with their `action`. Valid rows are journalled, so an older version that
+    only arrives with a later run does not undo a newer one.
     """
-
-    def stage(tx: Transaction) -> DataFrame:
-        journals, earlier = (VALID_CORRECTIONS, REJECTED_CORRECTIONS), tx.read(VALID_CORRECTIONS)
-        passes = F.col("reasons") == ""
-        valid = tx.route(check_feed(feed, tx, *journals), passes, *journals).where(passes)
-        ids = valid.select("invoice_id").distinct()
-        rivals = valid.drop("reasons").unionByName(lookup(earlier, ids, "invoice_id", "left_semi"))
-        return stage_corrections(tx, current_versions(rivals), ids)
-
-    return warehouse.transact(stage)
+    applied = warehouse.transact(lambda tx: tx.scan(MERGED_INVOICES, stage_feed(tx, feed)))
+    return applied.drop("former_date")
 
 
 def export_invoices(warehouse: Warehouse) -> str:
@@ -201,11 +212,11 @@ def invoice_bulk_load(spark: SparkSession, location: str) -> DataFrame:
 def nds_invoice_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The normalised invoices after the feed's late and corrected ones have been applied."""
     warehouse = trial_warehouse(spark, location)
-    before = warehouse.snapshot()
-    rewritten = apply_feed(warehouse, before.read(INVOICE_FEED))
-    untouched = set(before.folders(NDS_INVOICE)) & set(warehouse.snapshot().folders(NDS_INVOICE))
-    kept = before.scan(NDS_INVOICE, sorted(untouched)).withColumn("action", F.lit("kept"))
-    return rewritten.union(kept)
+    applied = warehouse.transact(lambda tx: stage_feed(tx, tx.read(INVOICE_FEED)))
+    after = warehouse.snapshot()
+    kept = after.scan(NDS_INVOICE, sorted(set(after.folders(NDS_INVOICE)) - set(applied)))
+    changed = after.scan(MERGED_INVOICES, applied).drop("former_date")
+    return changed.union(kept.withColumn("action", F.lit("kept")))
 
 
 def invoice_csv_export(spark: SparkSession, location: str) -> DataFrame:

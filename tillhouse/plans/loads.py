@@ -2,87 +2,87 @@
 
 The loads share these options:
 
-- `invoices`: load these instead of `nds_invoice`.
+- `invoices`: load these instead of `nds_invoice`. The fact could hold them in any month, so its
+  whole key column is read, which a load of stored invoices is spared.
 - `through`: the last day that may count as loaded. Without it, a single mistyped year moves the
   mark far ahead, and later incremental loads find nothing to do.
-- `reach_days`: a promise that no correction moves an invoice by more days than this. The search
-  for stored versions of the loaded invoices then skips the months further away, so its cost stops
-  growing with the history. By default the whole fact and mart are searched.
 - `with_mart=False`: stop at the fact, for a warehouse that rebuilds its mart separately.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, month_numbers
+from tillhouse.functions.dates import month_numbers
 from tillhouse.plans.control import (
     LoadPlan,
     Mode,
     Outcome,
     RefusedLoad,
     choose_mode,
-    loaded_through,
+    current_mark,
     plan_load,
     plan_lookback,
     run_load,
 )
 from tillhouse.plans.dimensions import ensure_dimensions
-from tillhouse.plans.facts import fact_orphans, stage_facts, stage_strict_append
-from tillhouse.plans.mart import stage_mart_range
+from tillhouse.plans.facts import IN_STEP_MARK, stage_facts, stage_orphans, stage_strict_append
+from tillhouse.plans.mart import drop_mart, ensure_mart, stage_mart_range, stage_mart_rows
 from tillhouse.session import side_by_side
-from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
-from tillhouse.tables import FACT, FACT_ORPHANS, LOAD_LOG, MART, NDS_INVOICE
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, partition_of
+from tillhouse.tables import FACT, FACT_ORPHANS, MART, NDS_INVOICE
+from tillhouse.views import calendar_range
 
 LOOKBACK_DAYS = 7
 
 
 def stage_load(
-    tx: Transaction,
-    plan: LoadPlan,
-    invoices: DataFrame | None = None,
-    with_mart: bool = True,
-    disjoint: Container[str] = (),
+    tx: Transaction, plan: LoadPlan, invoices: DataFrame | None = None, with_mart: bool = True
 ) -> list[str]:
-    """Write a load's fact rows, whose folders are returned, and then its mart rows.
+    """Write a load's fact rows, whose folders are returned, and then their orphans and mart rows.
 
-    A full load also stores the fact's keys that lack a dimension or calendar row.
+    A full load starts those afresh and renews the tiers, so it ends as a first load would.
     """
-    if not with_mart:
-        return stage_facts(tx, plan, invoices, disjoint)
-    folders, _ = side_by_side(
-        tx.spark,
-        lambda: stage_facts(tx, plan, invoices, disjoint),
-        lambda: ensure_dimensions(tx),
-    )
-    steps = []
-    if plan.has_days:
-        steps.append(lambda: stage_mart_range(tx, plan.start, plan.end, disjoint=disjoint))
+    write_facts = partial(stage_facts, tx, plan, invoices)
     if plan.mode is Mode.FULL:
-        steps.append(lambda: tx.replace(FACT_ORPHANS, fact_orphans(tx)))
-    side_by_side(tx.spark, *steps)
-    return folders
+        tx.drop(FACT_ORPHANS)
+        if with_mart:
+            drop_mart(tx)
+    return stage_star(tx, write_facts, plan) if with_mart else write_facts()
 
 
-def out_of_reach(tables: Snapshot, plan: LoadPlan, days: int | None) -> set[str]:
-    """The fact and mart folders of the calendar's months that are over `days` days from a load.
+def stage_star(
+    tx: Transaction, write_facts: Callable[[], list[str]], plan: LoadPlan | None = None
+) -> list[str]:
+    """Change the fact by `write_facts`, which returns the new folders, and let the rest follow.
 
-    Rows without a date or with one outside the calendar are always within reach.
+    The mart takes the plan's days or, without a plan, just the new rows. It and the list of orphans
+    are searched only in the months in which the fact has changed.
     """
-    if days is None or not plan.has_days:
-        return set()
-    first, last = max(plan.start, CALENDAR_START), min(plan.end, CALENDAR_END)
-    near = month_numbers(first - timedelta(days), last + timedelta(days))
-    calendar = month_numbers(CALENDAR_START, CALENDAR_END)
-    return {
-        folder
-        for table in (FACT, MART)
-        for folder in set(tables.folders(table, calendar)) - set(tables.folders(table, near))
-    }
+    was_in_step, before = IN_STEP_MARK in tx.marks, set(tx.listed(FACT))
+    retier = plan is not None and plan.mode is Mode.FULL
+    folders, _ = side_by_side(tx.spark, write_facts, lambda: ensure_dimensions(tx, retier))
+    vacated = set(map(partition_of, before - set(tx.listed(FACT))))
+    ensure_mart(tx)
+    if was_in_step:
+        tx.marks[IN_STEP_MARK] = 1
+
+    steps = [lambda: stage_orphans(tx, folders, vacated)]
+    if plan is None and folders:
+        steps.append(lambda: stage_mart_rows(tx, tx.scan(FACT, folders), vacated))
+    elif plan is not None and plan.has_days:
+        steps.append(lambda: stage_mart_range(tx, plan.start, plan.end, vacated))
+    side_by_side(tx.spark, *steps)
+    return folders
+
+
+def stage_batch(tx: Transaction, write_facts: Callable[[], list[str]]) -> list[str]:
+    """`stage_star` for a batch that is no range of days. A warehouse without a mart gets none."""
+    return stage_star(tx, write_facts) if tx.has(MART) else write_facts()
 
 
 def load_facts(
@@ -93,22 +93,31 @@ def load_facts(
     *,
     invoices: DataFrame | None = None,
     through: date | None = None,
-    reach_days: int | None = None,
     with_mart: bool = True,
     run_date: date | None = None,
 ) -> Outcome:
     """Load invoices into fact and mart, and log the run.
 
-    - `initial="1"`: a full load, which replaces the fact.
+    - `initial="1"`: a full load, which replaces both.
     - no dates: an incremental load of the days after the last good run.
     - `start` and `end`: a backfill, which merges that range by invoice and deletes nothing.
 
-    One date alone, or a backfill beyond `through`, raises RefusedLoad before anything is written.
+    One date alone raises RefusedLoad before anything is written. So does a backfill beyond
+    `through`, by default the run date, as it would mark days as loaded that are still to come.
     """
-    if choose_mode(initial, start, end) is Mode.BACKFILL and end > (through or date.max):
-        raise RefusedLoad(f"a backfill cannot end after {through}")
-    decide = partial(plan_load, initial=initial, start=start, end=end, through=through)
-    return _load(warehouse, decide, invoices, reach_days, with_mart, run_date)
+    mode, last_day = choose_mode(initial, start, end), through or run_date or date.today()
+    if mode is Mode.BACKFILL and end > last_day:
+        raise RefusedLoad(f"a backfill cannot end after {last_day}")
+
+    def decide(tables: Snapshot) -> LoadPlan:
+        if mode is Mode.BACKFILL:
+            return LoadPlan(mode, start, end)
+        mark = current_mark(tables) if mode is Mode.INCREMENTAL else None
+        since = mark and min(mark, through or date.max)
+        return plan_load(_source(tables, invoices, since), mark, initial, through=through)
+
+    stage = partial(stage_load, invoices=invoices, with_mart=with_mart)
+    return run_load(warehouse, decide, stage, run_date)
 
 
 def load_with_lookback(
@@ -116,16 +125,24 @@ def load_with_lookback(
     days: int = LOOKBACK_DAYS,
     *,
     invoices: DataFrame | None = None,
-    through: date = CALENDAR_END,
-    reach_days: int | None = None,
+    through: date | None = None,
     with_mart: bool = True,
     run_date: date | None = None,
 ) -> Outcome:
-    """An incremental load that also reopens the last `days` loaded days, for late invoices."""
+    """An incremental load that also reopens the last `days` loaded days, for late invoices.
+
+    By default it goes no further than the calendar.
+    """
     if days < 0:
         raise RefusedLoad("the lookback cannot be negative")
-    decide = partial(plan_lookback, days=days, through=through)
-    return _load(warehouse, decide, invoices, reach_days, with_mart, run_date)
+
+    def decide(tables: Snapshot) -> LoadPlan:
+        mark = current_mark(tables)
+        source = _source(tables, invoices, mark and mark - timedelta(days))
+        return plan_lookback(source, mark, days, through or calendar_range(tables)[1])
+
+    stage = partial(stage_load, invoices=invoices, with_mart=with_mart)
+    return run_load(warehouse, decide, stage, run_date)
 
 
 def append_to_fact(
@@ -138,7 +155,7 @@ def append_to_fact(
     return run_load(
         warehouse,
         lambda _: LoadPlan(Mode.INCREMENTAL),
-        lambda tx, _: stage_strict_append(tx, invoices),
+        lambda tx, _: stage_batch(tx, partial(stage_strict_append, tx, invoices)),
         run_date,
     )
 
@@ -151,30 +168,18 @@ def restore_star(warehouse: Warehouse, with_mart: bool = True) -> date | None:
     """
 
     def stage(tx: Transaction) -> date | None:
-        mark = loaded_through(tx.read(LOAD_LOG))
+        mark = current_mark(tx)
         stage_load(tx, LoadPlan(Mode.BACKFILL, date.min, mark), with_mart=with_mart)
         return mark
 
     return warehouse.transact(stage)
 
 
-def _load(
-    warehouse: Warehouse,
-    plan_from: Callable[[DataFrame, DataFrame], LoadPlan],
-    invoices: DataFrame | None,
-    reach_days: int | None,
-    with_mart: bool,
-    run_date: date | None,
-) -> Outcome:
-    """Run the load that `plan_from` makes of the invoices and the log."""
-    if reach_days is not None and reach_days < 0:
-        raise RefusedLoad("the reach cannot be negative")
-
-    def decide(tables: Snapshot) -> LoadPlan:
-        source = tables.read(NDS_INVOICE) if invoices is None else invoices
-        return plan_from(source, tables.read(LOAD_LOG))
-
-    def stage(tx: Transaction, plan: LoadPlan) -> list[str]:
-        return stage_load(tx, plan, invoices, with_mart, out_of_reach(tx, plan, reach_days))
-
-    return run_load(warehouse, decide, stage, run_date)
+def _source(tables: Snapshot, invoices: DataFrame | None, since: date | None) -> DataFrame:
+    """The given invoices, or else the stored ones from the last month that precedes `since`."""
+    if invoices is not None:
+        return invoices
+    ahead = month_numbers(since or date.min, date.max)
+    stored = (partition_of(folder) or 0 for folder in tables.listed(NDS_INVOICE))
+    first = max((month for month in stored if month < ahead.start), default=0)
+    return tables.read(NDS_INVOICE, range(first, ahead.stop))

@@ -1,43 +1,14 @@
-"""Taking over tables from elsewhere, and keeping a warehouse tidy."""
+"""Keeping a warehouse tidy."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from tillhouse.operators.compaction import compact
-from tillhouse.operators.constraints import require_key
 from tillhouse.plans.daily_summary import BASIS_MARK
-from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
-from tillhouse.sources.warehouse import Transaction, Warehouse, open_tables
-from tillhouse.tables import BY_NAME, INPUTS, Table
-
-
-def import_tables(warehouse: Warehouse, folder: str, copy: bool = True) -> list[Table]:
-    """Replace input tables by the folder's `<table>.parquet` entries, and return which they were.
-
-    Keys are checked first. A copy is laid out by month, which later loads gain from; without one,
-    the warehouse reads the files where they lie.
-    """
-    source = open_tables(warehouse.spark, folder)
-    present = Location(warehouse.spark, folder).names("*.parquet")
-    tables = [table for table in INPUTS if f"{table.name}.parquet" in present]
-    if not tables:
-        raise FileNotFoundError(f"{folder} holds no <table>.parquet of an input table")
-
-    def take_over(tx: Transaction, table: Table) -> None:
-        if table.key:
-            require_key(table, source.read(table))
-        if copy:
-            tx.replace(table, source.read(table))
-        else:
-            tx.swap(table, tx.folders(table), source.folders(table))
-
-    def stage(tx: Transaction) -> None:
-        side_by_side(tx.spark, *(partial(take_over, tx, table) for table in tables))
-
-    warehouse.transact(stage)
-    return tables
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import BY_NAME
 
 
 def compact_tables(warehouse: Warehouse) -> dict[str, int]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container
+from collections.abc import Callable, Container, Iterable
 from datetime import date
 from functools import partial
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, day_literal, month_numbers
 from tillhouse.operators.constraints import require_key
-from tillhouse.operators.lookup import lookup_each
-from tillhouse.operators.merge import update, upsert
+from tillhouse.operators.lookup import lookup, lookup_each, matching, sifted
+from tillhouse.operators.merge import delete, partitions_of, update, upsert
 from tillhouse.plans.dimensions import (
     branch_rows,
     calendar_rows,
@@ -20,11 +20,11 @@ from tillhouse.plans.dimensions import (
     ensure_dimensions,
     product_rows,
 )
-from tillhouse.plans.facts import fact_rows
+from tillhouse.plans.facts import IN_STEP_MARK, fact_rows, stage_orphans
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialise, measured
 from tillhouse.sources.sizes import fits_broadcast
-from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, partition_of
 from tillhouse.tables import (
     DAY_FIELDS,
     DIM_BRANCH,
@@ -32,11 +32,13 @@ from tillhouse.tables import (
     DIM_DATE,
     DIM_PRODUCT,
     FACT,
+    FACT_ORPHANS,
     MART,
     NDS_INVOICE,
+    RETIERED_CUSTOMERS,
     Table,
 )
-from tillhouse.views import attach
+from tillhouse.views import calendar_range
 
 LEFT_OUT_MARK = "fact rows left out of the mart"
 
@@ -70,7 +72,7 @@ def mart_of(tables: Snapshot) -> DataFrame:
     if tables.has(MART):
         return tables.read(MART)
     dimensions = {
-        DIM_DATE: calendar_rows(tables),
+        DIM_DATE: calendar_rows(tables, *calendar_range(tables)),
         DIM_CUSTOMER: customer_rows(tables),
         DIM_PRODUCT: product_rows(tables),
         DIM_BRANCH: branch_rows(tables),
@@ -81,14 +83,47 @@ def mart_of(tables: Snapshot) -> DataFrame:
     return star.mart_rows(fact_rows(invoices, tables), keys_from=invoices)
 
 
-def stage_mart_range(
-    tx: Transaction, start: date, end: date, disjoint: Container[str] = ()
-) -> None:
-    """Upsert into the mart the stored fact rows dated from `start` through `end`."""
-    star, facts = Star(tx.read), tx.read(FACT, month_numbers(start, end))
-    first, last = (date_key(day_literal(day)) for day in (start, end))
-    rows = star.mart_rows(facts.where(F.col("date_id").between(first, last)))
-    upsert(tx, MART, rows, star.joins_in_place(), disjoint)
+def drop_mart(tx: Transaction) -> None:
+    """Forget the mart, and the list of tier changes that it has yet to take over."""
+    tx.drop(MART, RETIERED_CUSTOMERS)
+
+
+def ensure_mart(tx: Transaction) -> None:
+    """Begin an empty mart if there is none."""
+    if not tx.has(MART):
+        tx.swap(MART, [], [])
+        tx.swap(RETIERED_CUSTOMERS, [], [])
+        tx.marks[IN_STEP_MARK] = 1
+
+
+def mart_months(tables: Snapshot, fact_months: Container[int]) -> Container[int] | None:
+    """The mart's months that can hold the invoices of some of the fact's; None stands for all."""
+    return fact_months if IN_STEP_MARK in tables.marks else None
+
+
+def stage_mart_rows(tx: Transaction, facts: DataFrame, months: Container[int]) -> None:
+    """Let some stored fact rows replace what the mart has of their invoices.
+
+    The fact has, or had until now, those invoices in `months`. One that no longer has a day in the
+    calendar leaves the mart.
+    """
+    star = Star(tx.read)
+    added, _ = side_by_side(
+        tx.spark,
+        lambda: tx.write(MART, star.mart_rows(facts), star.joins_in_place()),
+        lambda: delete(tx, MART, facts.select("invoice_id"), mart_months(tx, months)),
+    )
+    tx.swap(MART, [], added)
+
+
+def stage_mart_range(tx: Transaction, start: date, end: date, vacated: Iterable[int]) -> None:
+    """Upsert into the mart the fact rows from `start` through `end`, some from `vacated` months."""
+    months = month_numbers(start, end)
+    in_range = F.col("date_id").between(*(date_key(day_literal(day)) for day in (start, end)))
+    tx.watch(FACT, lambda facts: facts.where(in_range))
+    if folders := tx.listed(FACT, months):
+        own = set(map(partition_of, folders))
+        stage_mart_rows(tx, tx.scan(FACT, folders).where(in_range), own.union(vacated))
 
 
 def upsert_mart(warehouse: Warehouse, invoices: DataFrame) -> list[str]:
@@ -98,21 +133,29 @@ def upsert_mart(warehouse: Warehouse, invoices: DataFrame) -> list[str]:
     def stage(tx: Transaction) -> list[str]:
         ensure_dimensions(tx)
         rows = Star(tx.read).mart_rows(fact_rows(invoices, tx), keys_from=invoices)
+        tx.marks.pop(IN_STEP_MARK, None)
         return upsert(tx, MART, rows)
 
     return warehouse.transact(stage)
 
 
 def rebuild_mart(warehouse: Warehouse) -> int:
-    """Replace the mart from the stored star, and return how many fact rows it leaves out."""
+    """Replace the mart from the stored fact, and return how many of its rows are left out.
+
+    Holiday flags, customer tiers and the list of the fact's orphans are renewed along with it.
+    """
 
     def stage(tx: Transaction) -> int:
-        ensure_dimensions(tx)
+        drop_mart(tx)
+        tx.drop(FACT_ORPHANS)
+        ensure_dimensions(tx, retier=True)
+        ensure_mart(tx)
         star, facts = Star(tx.read), tx.read(FACT)
-        _, tx.marks[LEFT_OUT_MARK] = side_by_side(
+        tx.marks[LEFT_OUT_MARK], *_ = side_by_side(
             tx.spark,
-            lambda: tx.replace(MART, star.mart_rows(facts), star.joins_in_place()),
             lambda: facts.join(F.broadcast(star.days), "date_id", "left_anti").count(),
+            lambda: stage_mart_rows(tx, facts, ()),
+            lambda: stage_orphans(tx, tx.folders(FACT), ()),
         )
         return tx.marks[LEFT_OUT_MARK]
 
@@ -123,19 +166,31 @@ def refresh_tiers(warehouse: Warehouse) -> DataFrame:
     """Bring the mart's customer tiers into line with the customer dimension.
 
     Loads only refresh their own days, so older rows keep the tier of their time. Returns the rows
-    changed. The comparison reads three columns; only folders with a stale row are rewritten.
+    changed. Dimension loads note who has changed tier, and only their sales are compared; if there
+    is nobody, neither fact nor mart is read.
     """
 
     def stage(tx: Transaction) -> DataFrame:
-        buyers = tx.read(FACT).select("invoice_id", "customer_id")
-        tiers = attach(buyers, tx, DIM_CUSTOMER, "customer_category", how="inner")
-        stored = tx.read(MART).selectExpr("invoice_id", "date", "customer_category AS old_category")
+        tiers, months = tx.read(DIM_CUSTOMER).select("customer_id", "customer_category"), None
+        if tx.has(RETIERED_CUSTOMERS):
+            tiers = materialise(matching(tiers, tx.read(RETIERED_CUSTOMERS)))
+            months = () if tiers.isEmpty() else None
+        tx.swap(RETIERED_CUSTOMERS, tx.folders(RETIERED_CUSTOMERS), [])
+
+        facts = tx.read(FACT, months).select("invoice_id", "customer_id", "date_id")
+        theirs = sifted(facts, tiers.select("customer_id"))
+        sales = materialise(lookup(theirs, tiers, "customer_id", "inner"))
+        months = partitions_of(FACT, sales)
+        months = mart_months(tx, months) if months else ()
+        stored = tx.read(MART, months).select("invoice_id", "date", "customer_category")
         changes = materialise(
-            stored.join(tiers, "invoice_id")
+            sifted(stored, sales.select("invoice_id"))
+            .withColumnRenamed("customer_category", "old_category")
+            .join(sales, "invoice_id")
             .where(~F.equal_null("old_category", "customer_category"))
             .select("invoice_id", "customer_id", "date", "old_category", "customer_category")
         )
-        update(tx, MART, changes.select("invoice_id", "customer_category"))
+        update(tx, MART, changes.select("invoice_id", "customer_category"), months)
         return changes.withColumnRenamed("customer_category", "new_category")
 
     return warehouse.transact(stage)

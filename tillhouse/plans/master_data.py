@@ -20,6 +20,7 @@ from tillhouse.plans.ingest import typed_sales
 from tillhouse.plans.matching import CUSTOMER_TRAITS, products_with_lines
 from tillhouse.session import side_by_side
 from tillhouse.sources.frames import literal_rows
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse, trial_warehouse
 from tillhouse.tables import (
     NDS_BRANCH,
@@ -41,10 +42,21 @@ INVENTED_CUSTOMERS = 50
 CUSTOMERS_VALID_FROM = date(2018, 1, 1)
 PRODUCTS_VALID_FROM = date(2019, 1, 1)
 
-# The export's columns that identify a product.
+# The export's columns that identify a branch and a product.
+BRANCH_TRAITS = ["branch_name", "branch_city"]
 PRODUCT_TRAITS = ["product_line", *PRICING]
 
 
+def mentions_in(sales: DataFrame) -> DataFrame:
+    """In one pass, all that typed sales say about master data. It can stand in for them.
+
+    A row has the traits of a branch, a product or a kind of customer, and their lowest `row_id`.
+    """
+    entities = [BRANCH_TRAITS, PRODUCT_TRAITS, CUSTOMER_TRAITS]
+    grouped = sales.groupingSets(entities, *BRANCH_TRAITS, *PRODUCT_TRAITS, *CUSTOMER_TRAITS)
+    return materialise(grouped.agg(F.min("row_id").alias("row_id")))
+
+
 def first_mentions(sales: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Each complete combination of the `traits` in typed sales, with its `first_row_id`."""
     # Tested inside the aggregate, as a filter on the traits would have their text parsed twice.
@@ -120,14 +132,15 @@ def derive_master_data(
     tx: Transaction, sales: DataFrame, customers: int, seed: int
 ) -> dict[Table, DataFrame]:
     """The rows that the four master tables lack for the typed sales. Extends the key map too."""
-    stored_branches = tx.read(NDS_BRANCH).select("branch_name", "branch_city")
+    mentions = mentions_in(sales)
+    stored_branches = tx.read(NDS_BRANCH).select(*BRANCH_TRAITS)
     stored_lines = tx.read(NDS_PRODUCT_LINE).toDF("product_line_id", "product_line")
     branches, people, lines, _ = side_by_side(
         tx.spark,
-        lambda: new_entities(sales, stored_branches, tx, NDS_BRANCH),
-        lambda: new_customers(sales, tx, customers, seed),
-        lambda: new_entities(sales, stored_lines.select("product_line"), tx, NDS_PRODUCT_LINE),
-        lambda: stage_product_keys(tx, sales),
+        lambda: new_entities(mentions, stored_branches, tx, NDS_BRANCH),
+        lambda: new_customers(mentions, tx, customers, seed),
+        lambda: new_entities(mentions, stored_lines.select("product_line"), tx, NDS_PRODUCT_LINE),
+        lambda: stage_product_keys(tx, mentions),
     )
     line_ids = (
         stored_lines.unionByName(lines.drop("first_row_id"))
@@ -150,8 +163,12 @@ def stage_master_data(
     """Check and append the rows that the master tables lack, and return them as written."""
 
     def store(table: Table, rows: DataFrame) -> tuple[Table, DataFrame]:
-        require_constraints(table, rows)
-        return table, tx.scan(table, tx.append(table, rows))
+        folders = tx.write(table, rows)
+        # A table that gains nothing stays as it is listed, so its dimension is not built again.
+        if not (written := tx.scan(table, folders)).isEmpty():
+            require_constraints(table, written)
+            tx.swap(table, [], folders)
+        return table, written
 
     additions = derive_master_data(tx, sales, customers, seed)
     return dict(side_by_side(tx.spark, *(partial(store, *entry) for entry in additions.items())))

@@ -13,7 +13,14 @@ from tillhouse.operators.sampling import Pools
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialise, measured
 from tillhouse.sources.warehouse import Snapshot, open_tables
-from tillhouse.tables import NDS_BRANCH, NDS_CUSTOMER, NDS_PRODUCT, NDS_PRODUCT_LINE, RAW_INVOICES
+from tillhouse.tables import (
+    NDS_BRANCH,
+    NDS_CUSTOMER,
+    NDS_PRODUCT,
+    NDS_PRODUCT_LINE,
+    PRICING,
+    RAW_INVOICES,
+)
 from tillhouse.views import attach
 
 CUSTOMER_TRAITS = ["customer_type", "gender"]
@@ -47,12 +54,22 @@ def customer_pools(tables: Snapshot) -> Pools:
     return Pools(tables.read(NDS_CUSTOMER), CUSTOMER_TRAITS, "customer_id")
 
 
-def attach_keys(sales: DataFrame, tables: Snapshot, seed: int = SEED) -> DataFrame:
+def attach_keys(
+    sales: DataFrame, tables: Snapshot, seed: int = SEED, by_line: bool = False
+) -> DataFrame:
     """Add a product, customer and branch id to typed sales; null where nothing matches.
 
-    The product is the one picked for the sale's price. The customer is drawn from those of equal
-    type and gender, and the branch from those of equal name.
+    The customer is drawn from those of equal type and gender. The product is the one picked for the
+    sale's price, and the branch is drawn from those of equal name, so a sale may end up in another
+    line and city. With `by_line` it keeps both: see `own_branch_and_product`.
     """
+    if by_line:
+        keyed, pools = side_by_side(
+            tables.spark,
+            lambda: own_branch_and_product(sales, tables),
+            lambda: customer_pools(tables),
+        )
+        return pools.assign(keyed, "row_id", seed, keys_from=sales).drop("candidates")
     products, *pools = side_by_side(
         tables.spark,
         lambda: measured(pick_product_per_price(tables, seed).select("unit_price", "product_id")),
@@ -65,6 +82,26 @@ def attach_keys(sales: DataFrame, tables: Snapshot, seed: int = SEED) -> DataFra
     return keyed
 
 
+def own_branch_and_product(sales: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add the lowest branch of each sale's name and city, and a product of its line and price.
+
+    Of those products, the lowest with the sale's margin is taken, or else the lowest of all.
+    """
+    place, offer = ["branch_name", "branch_city"], ["product_line", "unit_price"]
+    branches = tables.read(NDS_BRANCH).groupBy(*place).agg(F.min("branch_id").alias("branch_id"))
+    exact = materialise(
+        products_with_lines(tables)
+        .groupBy(F.col("product_line_name").alias("product_line"), *PRICING)
+        .agg(F.min("product_id").alias("_same_margin"))
+    )
+    loose = exact.groupBy(*offer).agg(F.min("_same_margin").alias("_same_price"))
+    keyed = sales
+    for table in (branches, exact, loose):
+        keyed = lookup(keyed, table, table.columns[:-1], keys_from=sales)
+    product_id = F.coalesce("_same_margin", "_same_price").alias("product_id")
+    return keyed.select(*sales.columns, "branch_id", product_id)
+
+
 def match_products(sales: DataFrame, tables: Snapshot) -> DataFrame:
     """Add to typed sales the lowest product of their line and price, or else of their price.
 

@@ -19,6 +19,7 @@ def normalise_new_sales(
     source: Table,
     *,
     extend_master_data: bool = True,
+    by_line: bool = False,
     customers: int = INVENTED_CUSTOMERS,
     seed: int = SEED,
 ) -> DataFrame:
@@ -26,7 +27,7 @@ def normalise_new_sales(
 
     The branches and products that they need are added in the same commit. Folders that the last
     run saw are not read again. Should old rows come back in a new folder, as after a compaction,
-    the journal of sales keeps them out.
+    the journal of sales keeps them out. With `by_line`, each sale keeps its own line and city.
     """
     mark = f"normalised {source.name} of commit"
 
@@ -36,7 +37,7 @@ def normalise_new_sales(
         if extend_master_data:
             stage_master_data(tx, sales, customers, seed)
         tx.marks[mark] = tx.version
-        return stage_sales(tx, sales, seed)
+        return stage_sales(tx, sales, seed, by_line)
 
     return warehouse.transact(stage)
 

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, day_literal, day_of_key, month_start
+from tillhouse.operators.lookup import matching
+from tillhouse.operators.merge import delete
 from tillhouse.plans.control import LoadPlan, loaded_through
-from tillhouse.plans.loads import load_facts
-from tillhouse.sources.warehouse import Snapshot, Warehouse
-from tillhouse.tables import FACT, INVOICE_KEYS, LOAD_LOG, NDS_INVOICE
+from tillhouse.plans.facts import fact_rows, merge_facts
+from tillhouse.plans.loads import load_facts, stage_star
+from tillhouse.plans.mart import mart_months
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialise
+from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillhouse.tables import FACT, FACT_ORPHANS, INVOICE_KEYS, LOAD_LOG, MART, NDS_INVOICE
 
 # What the fact copies from an invoice, besides its date.
 COPIED_COLUMNS = ("invoice_id", *INVOICE_KEYS, "quantity", "time", "payment", "rating")
@@ -57,12 +64,32 @@ def stale_ranges(tables: Snapshot, invoices: DataFrame) -> DataFrame:
 def repair_star(warehouse: Warehouse, run_date: date | None = None) -> list[LoadPlan]:
     """Backfill each stale range in a commit of its own, and return the backfills.
 
-    Like any backfill, this deletes nothing: only a full load drops an invoice that is gone.
+    No backfill reaches a fact row whose invoice has lost its date, has moved beyond the mark or is
+    gone. A last commit brings those up to date too, so a second repair finds nothing.
     """
     tables = warehouse.snapshot()
-    months = sorted(stale_ranges(tables, tables.read(NDS_INVOICE)).collect())
-    backfills = (
-        load_facts(warehouse, start=month.start_date, end=month.end_date, run_date=run_date)
-        for month in months
+    ranges = sorted(stale_ranges(tables, tables.read(NDS_INVOICE)).collect())
+    backfill = partial(load_facts, warehouse, through=date.max, run_date=run_date)
+    plans = [backfill(start=days.start_date, end=days.end_date).require().plan for days in ranges]
+    if plans:
+        months = {month for plan in plans for month in plan.months}
+        warehouse.transact(partial(_settle_leftovers, months=months))
+    return plans
+
+
+def _settle_leftovers(tx: Transaction, months: set[int]) -> None:
+    """Replace or remove the fact rows of some months whose invoice is not on their day any more."""
+    place = ["invoice_id", "date_id"]
+    current = tx.read(NDS_INVOICE, months).withColumn("date_id", date_key("invoice_date"))
+    ids = materialise(tx.read(FACT, months).join(current, place, "left_anti").select("invoice_id"))
+    if ids.isEmpty():
+        return
+    side_by_side(
+        tx.spark,
+        lambda: delete(tx, FACT, ids, months),
+        lambda: delete(tx, FACT_ORPHANS, ids, months),
+        lambda: delete(tx, MART, ids, mart_months(tx, months)),
     )
-    return [outcome.require().plan for outcome in backfills]
+    elsewhere = materialise(matching(tx.read(NDS_INVOICE), ids))
+    rows = fact_rows(elsewhere, tx)
+    stage_star(tx, lambda: merge_facts(tx, rows, replace=False, stored=(ids, ())))

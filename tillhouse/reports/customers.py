@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import in_calendar, month_index, month_start
+from tillhouse.functions.dates import month_index, month_start
 from tillhouse.functions.money import ratio, revenue
 from tillhouse.functions.tiers import TIERS, Tiers
 from tillhouse.operators.sequence import quantile_scores
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, open_tables
 from tillhouse.tables import NDS_CUSTOMER, NDS_INVOICE, NDS_PRODUCT
-from tillhouse.views import attach, buyer_profiles, customers_with_units, sales
+from tillhouse.views import attach, buyer_profiles, customers_with_units, in_calendar, sales
 
 
 def customer_tiers_strict(
@@ -96,7 +96,7 @@ def customer_segment_cube(spark: SparkSession, location: str) -> DataFrame:
     add up across cells and the cube needs no distinct count.
     """
     tables = open_tables(spark, location)
-    is_sale = in_calendar("invoice_date")
+    is_sale = in_calendar(tables)
     buyers = (
         attach(tables.read(NDS_INVOICE), tables, NDS_PRODUCT, "unit_price")
         .groupBy("customer_id")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_of, month_start
+from tillhouse.functions.dates import hour_of, month_numbers, month_start
 from tillhouse.functions.money import ratio, revenue
 from tillhouse.functions.rules import any_of
 from tillhouse.operators.lookup import lookup
@@ -87,7 +87,8 @@ def dashboard_filtered_kpis(
     }
     customers = tables.read(NDS_CUSTOMER).where(F.col("customer_type") == customer_type)
     selected = F.col("payment").isin(*payments) & any_of(periods.values())
-    paid = tables.read(NDS_INVOICE).where(selected)
+    months = {month - years * 100 for month in month_numbers(start, end) for years in (0, 1)}
+    paid = tables.read(NDS_INVOICE, months).where(selected)
     chosen = lookup(paid, customers.select("customer_id"), "customer_id", "inner")
     prices = tables.read(NDS_PRODUCT).select("product_id", "unit_price")
 

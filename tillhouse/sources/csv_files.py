@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialise, measured
 
-# Plain or compressed CSV files, but not those still being uploaded under a longer name.
-CSV_FILES = "*.{csv,CSV}{,.gz,.bz2}"
+# Files are taken by their suffix in any case, plain or compressed. That leaves out those that are
+# still being uploaded under a longer name.
+SUFFIX = "csv"
+COMPRESSIONS = "", ".gz", ".bz2"
 
 # A file with line breaks inside quotes cannot be split, so each must stay a fit size for one task.
 ROWS_PER_FILE = 2_000_000
@@ -19,21 +24,41 @@ ROWS_PER_FILE = 2_000_000
 _DIALECT = {"header": False, "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
-    """The text files under a folder as (file_name, line_no, line_text), counting lines from 1.
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, suffix: str = SUFFIX
+) -> DataFrame:
+    """The lines of the files under a folder, each with its file and block, for `number_lines`."""
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in suffix)
+    pattern = f"*.{any_case}{{{','.join(COMPRESSIONS)}}}"
+    return reader.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def skipped_files(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> list[str]:
+    """The files that `scan_lines` passes over: other suffixes, and names that Spark hides."""
+    root = Location(spark, folder)
+    taken = re.compile(rf"\.(?i:{re.escape(suffix)})({'|'.join(map(re.escape, COMPRESSIONS))})$")
+    hidden, prefix = re.compile(r"/(\.|_[^/=]*(/|$))"), len(str(root))
+    return sorted(f for f in root.walk() if hidden.search(f, prefix) or not taken.search(f))
+
+
+def read_lines(spark: SparkSession, folder: str, suffix: str = SUFFIX) -> DataFrame:
+    """The text files under a folder as (file_name, line_no, line_text), counting lines from 1."""
+    return number_lines(scan_lines(spark.read, folder, suffix))
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give the rows of `scan_lines`, or of one batch of it, their `file_name` and `line_no`.
 
     A file goes by its whole path, as tills tend to use the same name day after day.
 
     Large files are read in blocks by many tasks. The lines are written down with their task's row
     counter, and the line counts of the blocks then tell by how much to shift each block's counter.
     """
-    counted = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("counter"),
-        F.col("value").alias("line_text"),
-    )
-    lines = materialise(counted)
+    lines = materialise(scanned.withColumn("counter", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file", "block").agg(
         F.count("*").alias("lines"), F.max("counter").alias("last_counter")
     )

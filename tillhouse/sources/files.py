@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,16 @@ class Location:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def walk(self) -> Iterator[str]:
+        """The paths of the files under this folder, hidden ones too."""
+        pending = [self._path]
+        while pending:
+            for entry in self._fs.listStatus(pending.pop()):
+                if entry.isFile():
+                    yield entry.getPath().toString()
+                else:
+                    pending.append(entry.getPath())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

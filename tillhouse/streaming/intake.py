@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.lookup import narrowed
-from tillhouse.operators.merge import accumulate
+from tillhouse.operators.merge import accumulate, partitions_of
 from tillhouse.plans.ingest import sale_fault, type_sales
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.runner import start_stream, stream_trial
@@ -48,8 +48,7 @@ def start_invoice_dedup(
     def apply(tx: Transaction, batch: DataFrame) -> None:
         first_deliveries = batch.distinct()
         if tx.folders(STAGED_INVOICES):
-            months = batch.selectExpr(STAGED_INVOICES.layout).distinct().collect()
-            staged = tx.read(STAGED_INVOICES, {month for (month,) in months})
+            staged = tx.read(STAGED_INVOICES, partitions_of(STAGED_INVOICES, batch))
             delivered = narrowed(staged, batch.select("feed_id"))
             first_deliveries = first_deliveries.join(delivered, "feed_id", "left_anti")
         tx.append(STAGED_INVOICES, first_deliveries)

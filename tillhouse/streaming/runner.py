@@ -11,12 +11,12 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.operators.compaction import compact
 from tillhouse.sources.files import Location
 from tillhouse.sources.warehouse import Transaction, Warehouse, trial_warehouse
-from tillhouse.tables import BY_NAME, Table
+from tillhouse.tables import BY_NAME, DIM_DATE, Table
 
 # Every batch leaves small folders behind, which are merged after this many batches.
 BATCHES_PER_COMPACTION = 50
@@ -25,15 +25,18 @@ BATCHES_PER_COMPACTION = 50
 BYTES_PER_BATCH = 256 * 2**30
 
 
+def batch_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in batches of bounded size."""
+    if files_per_batch is None:
+        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
 def read_arrivals(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, or one such file, with the table's schema."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = batch_reader(spark, files_per_batch).schema(table.schema)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the plain name of a file.
         folder, slash, name = path.rpartition("/")
@@ -65,7 +68,7 @@ def start_stream(
             apply(tx, batch)
             tx.marks[mark] = batch_id
             if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-                for changed in tx.changed():
+                for changed in tx.changed() & BY_NAME.keys():
                     compact(tx, BY_NAME[changed])
 
         warehouse.transact(stage)
@@ -83,7 +86,7 @@ def stream_trial(
     *at_rest: Table,
 ) -> Warehouse:
     """A trial warehouse with the `at_rest` tables, after all rows of `streamed` have arrived."""
-    warehouse = trial_warehouse(spark, location, streamed, *at_rest)
+    warehouse = trial_warehouse(spark, location, DIM_DATE, streamed, *at_rest)
     streams = [read_arrivals(spark, streamed, f) for f in warehouse.snapshot().folders(streamed)]
     if streams:
         start(warehouse, reduce(DataFrame.union, streams)).awaitTermination()

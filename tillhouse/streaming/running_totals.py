@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import hour_of, in_calendar
+from tillhouse.functions.dates import hour_of
 from tillhouse.functions.money import revenue
 from tillhouse.operators.merge import accumulate, patch, unseen
 from tillhouse.operators.versions import latest
@@ -24,7 +24,7 @@ from tillhouse.tables import (
     PRICING,
     PRODUCT_UPDATES,
 )
-from tillhouse.views import attach
+from tillhouse.views import attach, in_calendar
 
 
 def start_hourly_sales(
@@ -34,7 +34,7 @@ def start_hourly_sales(
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         hours = (
-            attach(batch, tx, NDS_PRODUCT, "unit_price")
+            attach(batch.where(in_calendar(tx)), tx, NDS_PRODUCT, "unit_price")
             .groupBy(*LIVE_HOURLY_SALES.key)
             .agg(
                 F.count("*").alias("invoices"),
@@ -46,11 +46,8 @@ def start_hourly_sales(
 
     midnight = F.col("invoice_date").cast("timestamp_ntz")
     hour_start = (midnight + F.make_dt_interval(hours=hour_of("invoice_time"))).alias("hour_start")
-    timed = (
-        invoices.where(in_calendar("invoice_date"))
-        .select("branch_id", hour_start, "product_id", "quantity")
-        .where(F.isnotnull("hour_start"))
-    )
+    needed = invoices.select("branch_id", "invoice_date", hour_start, "product_id", "quantity")
+    timed = needed.where(F.isnotnull("hour_start"))
     return start_stream(warehouse, "hourly_sales", timed, apply, every)
 
 

@@ -6,36 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import day_of_key, in_calendar
 from tillhouse.functions.money import cogs, with_tax
-from tillhouse.operators.lookup import lookup_each, narrowed
-from tillhouse.operators.merge import upsert
-from tillhouse.plans.control import OK, LoadPlan, Mode, date_range, log_run
-from tillhouse.plans.facts import fact_rows
+from tillhouse.operators.lookup import lookup_each, matching
+from tillhouse.operators.merge import partitions_of, upsert
+from tillhouse.operators.versions import latest
+from tillhouse.plans.control import OK, LoadPlan, Mode, log_run
+from tillhouse.plans.facts import fact_rows, merge_facts
+from tillhouse.plans.loads import stage_batch
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from tillhouse.streaming.runner import start_stream, stream_trial
 from tillhouse.tables import (
     FACT,
+    INVOICE_DETAILS,
     INVOICE_FEED,
     INVOICE_PARENTS,
     LIVE_MART,
     NDS_INVOICE,
     NDS_PRODUCT,
     NDS_PRODUCT_LINE,
+    REJECTED_INVOICES,
     VALIDITY,
 )
-from tillhouse.views import current_versions, with_line_name
+from tillhouse.views import current_versions, in_calendar, with_line_name
 
 
 def start_fact_append(
     warehouse: Warehouse, invoices: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Price newly stored invoices, append each to the fact once, and log each batch's days."""
+    """Price arriving invoices, append each to the fact once, and log each batch's days.
+
+    An invoice that the fact holds already, under whatever date, changes nothing, and one without an
+    id is quarantined. Where there is a mart, the new rows reach it in the same commit.
+    """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        written = tx.scan(FACT, tx.append(FACT, fact_rows(batch, tx)))
-        days = date_range(written.select(day_of_key("date_id").alias("invoice_date")))
-        log_run(tx, LoadPlan(Mode.INCREMENTAL, *days), OK, run_date=None)
+        nameless, repeated, *days = batch.selectExpr(
+            "count(*) - count(invoice_id)",
+            "count(invoice_id) - count(DISTINCT invoice_id)",
+            "min(invoice_date)",
+            "max(invoice_date) FILTER (WHERE invoice_date <= current_date())",
+        ).first()
+        if nameless:
+            refused = batch.selectExpr("*", "NULL feed_id", "NULL received_at", "'id' reasons")
+            tx.append(REJECTED_INVOICES, refused.where(F.isnull("invoice_id")))
+            batch = batch.dropna(subset="invoice_id")
+        if repeated:
+            batch = latest(batch, ["invoice_id"], INVOICE_DETAILS)
+        side_by_side(
+            tx.spark,
+            lambda: stage_batch(tx, lambda: merge_facts(tx, fact_rows(batch, tx), replace=False)),
+            lambda: log_run(tx, LoadPlan(Mode.INCREMENTAL, *days), OK, run_date=None),
+        )
 
     return start_stream(warehouse, "fact_append", invoices, apply, every)
 
@@ -54,17 +77,19 @@ def start_mart_upsert(
     """Keep each invoice's newest version in `live_mart`; an older one never overwrites it."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        offered = current_versions(batch)
-        stored = narrowed(tx.read(LIVE_MART), batch.select("invoice_id"))
-        newer = offered.join(
-            stored.selectExpr("invoice_id AS stored_id", "feed_id AS stored_feed_id"),
-            F.expr("invoice_id = stored_id AND feed_id <= stored_feed_id"),
-            "left_anti",
-        )
-        upsert(tx, LIVE_MART, live_mart_rows(newer, tx, keys_from=batch))
-
-    dated = feed.where(in_calendar("invoice_date"))
-    return start_stream(warehouse, "mart_upsert", dated, apply, every)
+        dated = batch.where(in_calendar(tx))
+        newer, months = current_versions(dated), None
+        if tx.folders(LIVE_MART):
+            # One search finds both the stored versions and the months that hold them.
+            known = matching(tx.read(LIVE_MART), dated.select("invoice_id"))
+            stored = materialise(known.selectExpr("invoice_id", "feed_id", "date"))
+            months = partitions_of(LIVE_MART, stored)
+            is_outdated = F.expr("invoice_id = stored_id AND feed_id <= stored_feed_id")
+            rivals = stored.toDF("stored_id", "stored_feed_id", "stored_date")
+            newer = newer.join(rivals, is_outdated, "left_anti")
+        upsert(tx, LIVE_MART, live_mart_rows(newer, tx, keys_from=dated), partitions=months)
+
+    return start_stream(warehouse, "mart_upsert", feed, apply, every)
 
 
 def stream_fact_append(spark: SparkSession, location: str) -> DataFrame:

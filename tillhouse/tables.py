@@ -149,6 +149,10 @@ PRODUCT_KEYS = Table(
 # Quarantine: rows that a load set aside, with the reason.
 
 REJECTED_LINES = Table("rejected_lines", schema(EXPORT_LINES, status=TEXT, **SALE_FIELDS))
+SKIPPED_FILES = Table("skipped_files", schema(file_name=TEXT), key=("file_name",))
+REJECTED_IMPORTS = Table(
+    "rejected_imports", schema(table_name=TEXT, row_key=TEXT, broken_columns=TEXT, row_json=TEXT)
+)
 REJECTED_SALES = Table(
     "rejected_sales",
     schema(row_id=BIGINT, **SALE_FIELDS, status=TEXT, bad_text=TEXT),
@@ -266,7 +270,24 @@ LOAD_LOG = Table(
 )
 ERROR_LOG = Table("error_log", schema(logged_on=DATE, job=TEXT, message=TEXT))
 FACT_ORPHANS = Table(
-    "fact_orphans", schema(column_name=TEXT, missing_key=BIGINT, orphan_rows=BIGINT)
+    "fact_orphans",
+    schema(invoice_id=TEXT, date_id=INT, column_name=TEXT, missing_key=BIGINT),
+    key=("invoice_id", "column_name"),
+    layout=FACT.layout,
+)
+STRAY_FACTS = Table("stray_facts", schema(invoice_id=TEXT, date_id=INT))
+RETIERED_CUSTOMERS = Table("retiered_customers", schema(customer_id=BIGINT))
+ADJUSTMENTS = Table(
+    "adjustments",
+    schema(
+        invoice_id=TEXT,
+        date=DATE,
+        customer_type=TEXT,
+        customer_gender=TEXT,
+        **PRICING,
+        total=AMOUNT,
+        total_change=AMOUNT,
+    ),
 )
 
 # Stored summaries.

@@ -6,16 +6,17 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_literal, in_calendar
+from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, day_literal
 from tillhouse.functions.money import revenue
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.versions import latest
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot
 from tillhouse.tables import (
+    DIM_DATE,
     HOLIDAYS,
     NDS_BRANCH,
     NDS_CUSTOMER,
@@ -26,6 +27,23 @@ from tillhouse.tables import (
     Table,
 )
 
+# The ordinals of the stored calendar's first and last day.
+CALENDAR_MARKS = "calendar start", "calendar end"
+
+
+def calendar_range(tables: Snapshot) -> tuple[date, date]:
+    """The first and last day of the stored calendar, or else of the usual one."""
+    if not tables.folders(DIM_DATE):
+        return CALENDAR_START, CALENDAR_END
+    if tables.marks.keys() >= set(CALENDAR_MARKS):
+        return tuple(date.fromordinal(tables.marks[mark]) for mark in CALENDAR_MARKS)
+    return tuple(tables.read(DIM_DATE).agg(F.min("date"), F.max("date")).first())
+
+
+def in_calendar(tables: Snapshot, day: Column | str = "invoice_date") -> Column:
+    """True for days that the calendar holds, null for undated rows."""
+    return F.to_date(day).between(*map(day_literal, calendar_range(tables)))
+
 
 def attach(
     rows: DataFrame, tables: Snapshot, table: Table, *columns: str, how: str = "left"
@@ -78,7 +96,7 @@ def customers_with_units(tables: Snapshot, as_of: date | None = None) -> DataFra
 
 def sales(tables: Snapshot) -> DataFrame:
     """The invoices that reports count: those dated within the calendar, as in the mart."""
-    return tables.read(NDS_INVOICE).where(in_calendar("invoice_date"))
+    return tables.read(NDS_INVOICE).where(in_calendar(tables))
 
 
 def priced_sales(tables: Snapshot, how: str = "left") -> DataFrame:
