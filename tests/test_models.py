@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 
 import numpy as np
@@ -200,6 +200,17 @@ def test_the_forecast_beats_the_mean_of_recent_weeks(spark, large_dir):
     assert error(forecast) < error(baseline)
 
 
+def test_small_cities_and_the_oldest_year_count_in_the_forecast(spark, folder_of):
+    def forecast(*more):
+        days = [date(2016, 1, 1) + timedelta(5 * number) for number in range(430)]
+        sales = [{"invoice_date": day} for day in (*days, *more)]
+        rows = rows_of(city_revenue_forecast(spark, folder_of(nds_invoice=sales)))
+        return column(rows, 3).sum()
+
+    assert forecast() == pytest.approx(28 / 5 * 10.5, rel=0.1)
+    assert forecast(*[date(2016, 12, day) for day in range(1, 32)] * 3) > 1.05 * forecast()
+
+
 def test_every_known_city_gets_a_finite_forecast(source):
     forecast = city_revenue_forecast(*source).collect()
     actual = [row[:3] for row in fetch(source[1], SAME_WEEKDAY_MEANS)]

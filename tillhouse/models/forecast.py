@@ -1,8 +1,8 @@
 """Forecasting each city's daily revenue.
 
-A day's forecast is the city's level times the chain's expected traffic on that day. Traffic is
-learnt from invoice counts of all cities together, which are far steadier than one city's revenue.
-The level is a median, so that a few very large sales do not lift it.
+A day's forecast is the chain's expected number of invoices, times the city's share of them, times
+what an invoice brings there. Traffic is learnt from all cities together, whose counts are far
+steadier than one city's revenue. Every day before the cut counts, the recent ones most.
 """
 
 from __future__ import annotations
@@ -17,57 +17,80 @@ from tillhouse.plans.dimensions import calendar_days
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot, open_tables
-from tillhouse.views import daily_city_sales, with_holiday_flag
+from tillhouse.views import calendar_range, daily_city_sales, with_holiday_flag
 
-TRAFFIC_DAYS = 3 * 364
-LEVEL_DAYS = 16 * 7
 YEAR = 365.25
-# Trend and season can only be told apart with this much history.
-DAYS_FOR_SEASON = 500
+NEWTON_STEPS = 50
 
+# A day's value per invoice is kept between these quantiles, so a few huge sales do not lift it.
+USUAL_VALUES = 0.05, 0.85
 
-def expected_traffic(daily: DataFrame, tables: Snapshot, cut: date, last: date) -> DataFrame:
-    """(date, traffic) through `last`, from a log-linear fit to the chain's days before `cut`.
 
-    The fit has weekday and holiday terms and, with enough history, a trend and a yearly wave. It
-    sees one row for each of at most TRAFFIC_DAYS days.
+def expected_traffic(
+    daily: DataFrame, tables: Snapshot, cut: date, last: date, half_life: float, penalty: float
+) -> DataFrame:
+    """(date, traffic) through `last`, from a Poisson fit to all of the chain's days before `cut`.
+
+    The terms are weekday, holiday, trend and a yearly wave. A ridge `penalty`, worth that many
+    days of evidence, keeps those near 0 that a short history cannot tell apart. The fit sees one
+    row per day of the calendar, however many sales there are.
     """
-    spark = tables.spark
+    spark, first = tables.spark, min(calendar_range(tables)[0], cut)
     counts = daily.where(F.col("date") < cut).groupBy("date").sum("invoices")
-    calendar = with_holiday_flag(calendar_days(spark, cut - timedelta(TRAFFIC_DAYS), last), tables)
+    calendar = with_holiday_flag(calendar_days(spark, first, last), tables)
     chain = calendar.join(counts, "date", "left").fillna(0)
     days, holiday, invoices = zip(*sorted(chain.collect()))
 
-    ahead = np.array([(day - cut).days for day in days])
-    known = (ahead < 0) & (np.cumsum(invoices) > 0)
-    terms = [np.eye(7)[[day.weekday() for day in days]], np.array(holiday)]
-    if known.sum() >= DAYS_FOR_SEASON:
-        angle = 2 * np.pi * ahead / YEAR
-        terms += [ahead / YEAR, *(wave(n * angle) for n in (1, 2) for wave in (np.sin, np.cos))]
-    design = np.column_stack([np.ones(len(days)), *terms])
-    effects = np.linalg.lstsq(design[known], np.log1p(invoices)[known])[0]
-    return literal_rows(spark, zip(days, np.exp(design @ effects)), "date date, traffic double")
+    ahead, invoices = np.array([(day - cut).days for day in days]), np.array(invoices)
+    weights = 2 ** (np.minimum(ahead, 0) / half_life) * (ahead < 0) * (np.cumsum(invoices) > 0)
+    weekday = np.eye(7)[[day.weekday() for day in days]]
+    waves = [wave(2 * np.pi * n * ahead / YEAR) for n in (1, 2) for wave in (np.sin, np.cos)]
+    design = np.column_stack([np.ones(len(days)), weekday, holiday, ahead / YEAR, *waves])
+
+    usual = np.average(invoices, weights=weights) if weights.any() else 1.0
+    effects = np.zeros(design.shape[1])
+    for _ in range(NEWTON_STEPS):
+        expected = np.exp(design @ effects)
+        slope = design.T @ (weights * (invoices / usual - expected)) - penalty * effects
+        curvature = design.T * (weights * expected) @ design + penalty * np.eye(len(effects))
+        step = np.linalg.solve(curvature, slope)
+        effects += step / max(abs(design[weights > 0] @ step).max(initial=0), 1)
+    traffic = usual * np.exp(design @ effects)
+    return literal_rows(spark, zip(days, traffic), "date date, traffic double")
 
 
 def city_revenue_forecast(
-    spark: SparkSession, location: str, cut: date = date(2021, 12, 4), days: int = 28
+    spark: SparkSession,
+    location: str,
+    cut: date = date(2021, 12, 4),
+    days: int = 28,
+    traffic_half_life: float = 2 * YEAR,
+    city_half_life: float = 56,
+    penalty: float = 2.0,
 ) -> DataFrame:
-    """Forecast and actual revenue per city for `days` days from `cut`, from the sales before it."""
+    """Forecast and actual revenue per city for `days` days from `cut`, from the sales before it.
+
+    A day counts half as much for every `traffic_half_life` days of its age in the chain's traffic,
+    and for every `city_half_life` days in a city's share and value per invoice.
+    """
     tables = open_tables(spark, location)
     last = cut + timedelta(days - 1)
     daily = materialise(daily_city_sales(tables).where(F.isnotnull("branch_city")))
+    traffic = expected_traffic(daily, tables, cut, last, traffic_half_life, penalty)
 
-    in_history = F.col("date") < cut
-    start = F.greatest(F.min("date"), F.lit(cut - timedelta(LEVEL_DAYS)))
+    city, in_history = Window.partitionBy("branch_city"), F.col("date") < cut
+    value = F.when(in_history, F.col("total").cast("double") / F.col("invoices"))
     series = (
         daily.where(in_history)
         .groupBy("branch_city")
-        .agg(F.explode(F.sequence(start, F.lit(last))).alias("date"))
+        .agg(F.explode(F.sequence(F.min("date"), F.lit(last))).alias("date"))
         .join(daily, ["branch_city", "date"], "left")
-        .join(F.broadcast(expected_traffic(daily, tables, cut, last)), "date")
-        .withColumn("actual_total", F.zeroifnull("total"))
+        .join(F.broadcast(traffic), "date")
+        .withColumn("usual", F.percentile(value, USUAL_VALUES).over(city))
     )
-    per_invoice = F.when(in_history, F.col("actual_total") / F.col("traffic"))
-    level = F.greatest(F.median(per_invoice).over(Window.partitionBy("branch_city")), F.lit(0.0))
-    forecast = (level * F.col("traffic")).alias("forecast_total")
-    return series.select("branch_city", "date", "actual_total", forecast).where(~in_history)
+    weight = F.when(in_history, F.pow(2, F.datediff("date", F.lit(cut)) / city_half_life))
+    steadied = F.col("invoices") * F.least(F.greatest(value, F.get("usual", 0)), F.get("usual", 1))
+    earned, passed = (F.sum(weight * figure).over(city) for figure in (steadied, F.col("traffic")))
+    forecast = F.greatest(F.try_divide(earned, passed), F.lit(0.0)) * F.col("traffic")
+    columns = F.zeroifnull("total").alias("actual_total"), forecast.alias("forecast_total")
+    return series.select("branch_city", "date", *columns).where(~in_history)
