@@ -202,7 +202,7 @@ def test_the_forecast_beats_the_mean_of_recent_weeks(spark, large_dir):
 
 def test_small_cities_and_the_oldest_year_count_in_the_forecast(spark, folder_of):
     def forecast(*more):
-        days = [date(2016, 1, 1) + timedelta(5 * number) for number in range(430)]
+        days = [date(2016, 1, 1) + timedelta(5 * number) for number in range(433)]
         sales = [{"invoice_date": day} for day in (*days, *more)]
         rows = rows_of(city_revenue_forecast(spark, folder_of(nds_invoice=sales)))
         return column(rows, 3).sum()
