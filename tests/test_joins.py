@@ -54,7 +54,8 @@ def test_no_task_gets_a_whole_hot_key_even_of_exact_copies(spark):
 )
 def test_the_checked_size_of_the_table_decides_the_kind_of_join(spark, table_rows, join):
     plan = plan_of(lookup(spark.range(10**7), spark.range(table_rows), "id"))
-    assert set(re.findall(r"\w+Join", plan)) == {join}
+    thinned_by_bitmap = ["BroadcastHashJoin LeftSemi"] * (table_rows > 10**7)
+    assert re.findall(r"\w+Join [A-Z]\w+", plan) == [f"{join} LeftOuter", *thinned_by_bitmap]
 
 
 def test_without_automatic_broadcasts_only_a_tiny_table_is_broadcast(spark):

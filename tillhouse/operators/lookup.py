@@ -48,37 +48,25 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, where)
 
     wanted = (rows if keys_from is None else keys_from).select(*keys)
-    table = narrowed(table, wanted)
-    if fits_tasks(table):
-        table = table.hint("shuffle_hash")
-    hot = hot_keys(wanted)
-    if not hot:
-        return _join(rows, table, keys, how, where)
-
-    pieces = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_key bigint, _pieces int"))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    count = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("_key", key_hash).join(pieces, "_key", "left")
-        return counted.select(*side.columns, salt.alias("_salt"))
-
-    # The number of the task that holds a row makes a good salt. Unlike a random number it is the
-    # same when a lost task is repeated, and unlike a hash of the row it also parts exact copies.
-    one_piece = F.spark_partition_id() % count
-    every_piece = F.explode(F.sequence(F.lit(0), count - 1))
-    left, right = salted(rows, one_piece), salted(table, every_piece)
-    return _join(left, right, [*keys, "_salt"], how, where).drop("_salt")
+    return _shuffled_lookup(rows, table, wanted, hot_keys(wanted), how, where)
 
 
 def lookup_each(
     rows: DataFrame, tables: Mapping[str, DataFrame], keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join several tables, each on the column under which it is listed: a star join."""
-    joined = rows
+    """Left-join several tables, each on the column under which it is listed: a star join.
+
+    One sample finds the hot keys for all tables that cannot be broadcast.
+    """
+    source = rows if keys_from is None else keys_from
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    hot = dict(zip(large, _hot_keys_each(source, [[key] for key in large]))) if large else {}
     for key, table in tables.items():
-        joined = lookup(joined, table, key, keys_from=rows if keys_from is None else keys_from)
-    return joined
+        if key in hot:
+            rows = _shuffled_lookup(rows, table, source.select(key), hot[key])
+        else:
+            rows = rows.join(F.broadcast(table), key, "left")
+    return rows
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -109,14 +97,51 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def hot_keys(keys: DataFrame) -> dict[int, int]:
     """The hashes of the hot keys, found in a sample, with the number of pieces for each."""
-    conf = keys.sparkSession.conf
+    return _hot_keys_each(keys, [keys.columns])[0]
+
+
+def _hot_keys_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    conf = rows.sparkSession.conf
     piece_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     most_pieces = 8 * int(conf.get("spark.sql.shuffle.partitions"))
     sampled = min(piece_rows, SAMPLED_ROWS_PER_PIECE)
-    sample = keys.sample(sampled / piece_rows, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys.columns)).count().where(F.col("count") > sampled)
-    hottest = counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
-    return {key: min(math.ceil(count / sampled), most_pieces) for key, count in hottest}
+    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys)))
+    sample = rows.sample(sampled / piece_rows, seed=0).select(hashes)
+    counts = sample.groupBy(*sample.columns).count().where(F.col("count") > sampled)
+    hot: list[dict[int, int]] = [{} for _ in keys]
+    for which, key, count in counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS * len(keys)):
+        hot[which][key] = min(math.ceil(count / sampled), most_pieces)
+    return hot
+
+
+def _shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    wanted: DataFrame,
+    hot: Mapping[int, int],
+    how: str = "left",
+    where: Column | None = None,
+) -> DataFrame:
+    keys, table = wanted.columns, narrowed(table, wanted)
+    if fits_tasks(table):
+        table = table.hint("shuffle_hash")
+    if not hot:
+        return _join(rows, table, keys, how, where)
+
+    pieces = F.broadcast(literal_rows(rows.sparkSession, hot.items(), "_key bigint, _pieces int"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    count = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key", key_hash).join(pieces, "_key", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    # The number of the task that holds a row makes a good salt. Unlike a random number it is the
+    # same when a lost task is repeated, and unlike a hash of the row it also parts exact copies.
+    one_piece = F.spark_partition_id() % count
+    every_piece = F.explode(F.sequence(F.lit(0), count - 1))
+    left, right = salted(rows, one_piece), salted(table, every_piece)
+    return _join(left, right, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def _join(
