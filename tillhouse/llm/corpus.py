@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import size_in_bytes
 
 # Array code needs some tens of bytes per byte of text, and is fastest while that stays in cache.
@@ -58,9 +57,11 @@ def spread(rows: DataFrame) -> DataFrame:
 def join_back(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """The rows that have a summary by its first column, with that summary.
 
-    Stored first, it is no longer tied to its grouping, so the join is free to split a hot key.
+    A join that reuses the partitions of a grouping cannot split a hot key. `coalesce` makes Spark
+    forget them, at the price of shuffling the summary once more.
     """
-    return lookup(rows, materialise(summary), summary.columns[0], "inner")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup(rows, summary.coalesce(max(partitions, 2)), summary.columns[0], "inner")
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
