@@ -133,11 +133,11 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse.transact(stage)
 
 
-def stage_corrections(tx: Transaction, versions: DataFrame) -> list[str]:
-    """Put one version each of some invoices into `nds_invoice`, and return their folders.
+def stage_corrections(tx: Transaction, versions: DataFrame) -> DataFrame:
+    """Put one version each of some invoices into `nds_invoice`; return the rows written.
 
-    Only these are compared with their stored rows. The other rows of the folders that held them
-    are copied within their months, without a shuffle. `versions` is read several times.
+    Only the versions, which are read several times, are compared with their stored rows to find
+    the `action`. The other rows of those folders are copied within their months, without a shuffle.
     """
     is_traced, ids = trace_invoices(tx), versions.select("invoice_id")
     holding = list(folders_holding(tx, NDS_INVOICE, ids))
@@ -157,26 +157,24 @@ def stage_corrections(tx: Transaction, versions: DataFrame) -> list[str]:
         has_moved = "action = 'updated' AND former_date IS DISTINCT FROM invoice_date"
         moved = tx.scan(MERGED_INVOICES, written).where(has_moved)
         note_moves(tx, moved.withColumn("invoice_date", F.col("former_date")))
-    return written
-
-
-def stage_feed(tx: Transaction, feed: DataFrame) -> list[str]:
-    """The steps of `apply_feed`. Returns the folders of the versions applied."""
-    journals, earlier = (VALID_CORRECTIONS, REJECTED_CORRECTIONS), tx.read(VALID_CORRECTIONS)
-    passes = F.col("reasons") == ""
-    valid = tx.route(check_feed(feed, tx, *journals), passes, *journals).where(passes)
-    rivals = valid.drop("reasons").unionByName(matching(earlier, valid.select("invoice_id")))
-    return stage_corrections(tx, materialise(current_versions(rivals)))
+    return tx.scan(MERGED_INVOICES, written).drop("former_date").union(_kept(tx, kept))
 
 
 def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert each invoice's latest valid version into `nds_invoice`; quarantine invalid rows.
 
-    Returns those versions with their `action`. Valid rows are journalled, so an older version that
-    only arrives with a later run does not undo a newer one.
+    Returns the rewritten rows with their `action`. Valid rows are journalled, so an older version
+    that only arrives with a later run does not undo a newer one.
     """
-    applied = warehouse.transact(lambda tx: tx.scan(MERGED_INVOICES, stage_feed(tx, feed)))
-    return applied.drop("former_date")
+
+    def stage(tx: Transaction) -> DataFrame:
+        journals, earlier = (VALID_CORRECTIONS, REJECTED_CORRECTIONS), tx.read(VALID_CORRECTIONS)
+        passes = F.col("reasons") == ""
+        valid = tx.route(check_feed(feed, tx, *journals), passes, *journals).where(passes)
+        rivals = valid.drop("reasons").unionByName(matching(earlier, valid.select("invoice_id")))
+        return stage_corrections(tx, materialise(current_versions(rivals)))
+
+    return warehouse.transact(stage)
 
 
 def export_invoices(warehouse: Warehouse) -> str:
@@ -212,11 +210,10 @@ def invoice_bulk_load(spark: SparkSession, location: str) -> DataFrame:
 def nds_invoice_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The normalised invoices after the feed's late and corrected ones have been applied."""
     warehouse = trial_warehouse(spark, location)
-    applied = warehouse.transact(lambda tx: stage_feed(tx, tx.read(INVOICE_FEED)))
-    after = warehouse.snapshot()
-    kept = after.scan(NDS_INVOICE, sorted(set(after.folders(NDS_INVOICE)) - set(applied)))
-    changed = after.scan(MERGED_INVOICES, applied).drop("former_date")
-    return changed.union(kept.withColumn("action", F.lit("kept")))
+    before = warehouse.snapshot()
+    rewritten = apply_feed(warehouse, before.read(INVOICE_FEED))
+    untouched = set(before.folders(NDS_INVOICE)) & set(warehouse.snapshot().folders(NDS_INVOICE))
+    return rewritten.union(_kept(before, sorted(untouched)))
 
 
 def invoice_csv_export(spark: SparkSession, location: str) -> DataFrame:
@@ -225,6 +222,10 @@ def invoice_csv_export(spark: SparkSession, location: str) -> DataFrame:
     return read_csv(spark, folder, INVOICE_EXPORT.schema)
 
 
+def _kept(tables: Snapshot, folders: list[str]) -> DataFrame:
+    return tables.scan(NDS_INVOICE, folders).withColumn("action", F.lit("kept"))
+
+
 def _append_or_quarantine(
     tx: Transaction, rows: DataFrame, accept: Column, quarantine: Table
 ) -> None:
