@@ -64,6 +64,7 @@ def pages_of(spark, rows):
         ("<p>a<b>b</b> \n c&nbsp;&amp;lt;&#x1F600;<p>d<br>e", ["ab c &lt;😀", "d", "e"]),
         ('<script>x="</p>"</script><!-- <p>no --><STYLE>p{}</STYLE>a', ["a"]),
         ('<p title="a>b">1 < 2', ["1 < 2"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"], id="huge reference"),
         ("<div>a<p>b</div>c</p></span>d", ["a", "b", "c", "d"]),
         ('<p hidden>a</p><div style="display: none"><p>b</div><p class="not hidden">c', ["c"]),
         ("<title>a</title><p>b<button>c</button><select><option>d</select> e<a href='", ["b e"]),

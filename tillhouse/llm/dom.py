@@ -20,6 +20,8 @@ NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']
 # Names that tell what an element is about or has beside it, and not what it is.
 TOPICS = re.compile(r"(?<![\w-])(?:tag|category)-[\w-]+|\b(?:has|with|without|no)-[\w-]+")
 NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# No character has a number this long, and Python refuses to read the longest.
+OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -123,7 +125,7 @@ class Forest:
         self._open = [("", root, 0, 0)]
         self._open_names: Counter[str] = Counter()
         self._run: list[tuple[str, int]] = []
-        pieces = [*MARKUP.split(page), None, "br", ""]
+        pieces = [*MARKUP.split(OVERLONG_REFERENCE.sub("&#0;", page)), None, "br", ""]
         for text, name, attributes in zip(pieces[::4], pieces[2::4], pieces[3::4]):
             if text and not self._open[-1][3] & UNSEEN:
                 self._run.append((html.unescape(text), self._open[-1][3]))
