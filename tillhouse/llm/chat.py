@@ -12,13 +12,13 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterable, Sequence
-from itertools import groupby, islice, pairwise, starmap
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,8 +80,8 @@ class ChatTemplate:
 
     def turns(self, ids: np.ndarray) -> list[tuple[str, str]]:
         """The roles and texts that the ids were assembled from."""
-        markers = np.flatnonzero(ids >= self.reserved[0])
-        segments = [unescape(self.render(ids[start + 1 : stop])) for start, stop in pairwise(markers)]
+        spans = pairwise(np.flatnonzero(ids >= self.reserved[0]))
+        segments = [unescape(self.render(ids[marker + 1 : stop])) for marker, stop in spans]
         return list(zip(segments[::3], segments[1::3]))
 
     def trained_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
@@ -118,9 +118,9 @@ def format_conversations(
 ) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `input_ids`, `loss_mask`.
 
-    A conversation is one row, with `part` 0. Only one of over `part_chars` characters goes on in
-    further parts of whole turns, so that none is ever held in one piece. The mask covers the texts
-    of `trained_role`, and with `train_on_end` their closing markers too.
+    A conversation of under `part_chars` characters is one row, which `is_whole`. A longer one goes
+    on in further parts of whole turns, so that it is never held in one piece. The mask covers the
+    texts of `trained_role`, and with `train_on_end` their closing markers too.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
     and a repeated row is a repeated turn. Rows without a `conv_id` form one conversation.
@@ -131,11 +131,12 @@ def format_conversations(
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
     numbered = in_sequence(sized, order, ["conv_id"], running="chars")
     parts = numbered.groupBy("conv_id", F.expr(f"(running - chars) div {part_chars} AS part")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns")
+        (F.max("running") < part_chars).alias("is_whole"),
+        F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"),
     )
 
     tokens = StructType.fromDDL("input_ids array<int>, loss_mask array<boolean>")
-    schema = StructType([*parts.schema[:2], *tokens])
+    schema = StructType([*parts.schema[:3], *tokens])
     layout, shared = to_arrow_schema(schema), broadcast(turns.sparkSession, template)
 
     def run(batches: Batches) -> Batches:
@@ -155,31 +156,35 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
 
     Per `conv_id`: `n_turns`, `turns_sha256` over each role and text followed by a line feed,
     `loss_chars` and `loss_sha256` of the trained text, `formatted_chars` and `n_tokens`. A digest
-    takes its input in order, so a conversation's parts stream through it one at a time.
+    takes its input in order, so a long conversation's parts stream through it one at a time.
     """
-    columns = """
-        n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-        formatted_chars bigint, n_tokens bigint
-    """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(columns)])
-    layout = to_arrow_schema(schema)
 
-    def digest(conv_id: object, parts: Iterable[dict]) -> tuple:
-        spoken, trained, sizes = hashlib.sha256(), hashlib.sha256(), np.zeros(4, np.int64)
-        for part in parts:
-            spoken.update("".join(f"{t['role']}\n{t['text']}\n" for t in part["turns"]).encode())
-            trained.update(part["trained"].encode())
-            sizes += len(part["turns"]), len(part["trained"]), part["chars"], part["n_tokens"]
-        return conv_id, sizes[0], spoken.hexdigest(), sizes[1], trained.hexdigest(), *sizes[2:]
+    def hashed_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    spoken = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = read_back(formatted, template).select(
+        "part",
+        "is_whole",
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        hashed_if_whole(F.array_join(spoken, "")).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        hashed_if_whole(F.col("trained")).alias("loss_sha256"),
+        F.col("chars").alias("formatted_chars"),
+        "n_tokens",
+    )
+    schema = parts.schema[2:]
+    layout = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        parts = (part for batch in _few_parts(batches) for part in batch.to_pylist())
-        rows = starmap(digest, groupby(parts, itemgetter("conv_id")))
-        while done := list(islice(rows, PARTS_AT_ONCE)):
-            yield pa.record_batch(list(zip(*done)), layout)
+        rows = (part for batch in _few_parts(batches) for part in batch.to_pylist())
+        conversations = (_joined(own) for _, own in groupby(rows, itemgetter("conv_id")))
+        while done := list(islice(conversations, PARTS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(done, layout)
 
-    in_order = read_back(formatted, template).repartition("conv_id")
-    return in_order.sortWithinPartitions("conv_id", "part").mapInArrow(run, schema)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(run, schema)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -188,8 +193,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
         turns array<struct<role: string, text: string>>, trained string,
         chars bigint, n_tokens bigint
     """
-    parts = formatted.select("conv_id", "part", "input_ids", "loss_mask")
-    schema = StructType([*parts.schema[:2], *StructType.fromDDL(columns)])
+    parts = formatted.select("conv_id", "part", "is_whole", "input_ids", "loss_mask")
+    schema = StructType([*parts.schema[:3], *StructType.fromDDL(columns)])
     layout, shared = to_arrow_schema(schema), broadcast(parts.sparkSession, template)
 
     def read(*lists: pa.ListScalar) -> tuple:
@@ -200,11 +205,24 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     def run(batches: Batches) -> Batches:
         for batch in _few_parts(batches):
             contents = zip(*map(read, batch["input_ids"], batch["loss_mask"]))
-            yield pa.record_batch([*batch.columns[:2], *contents], layout)
+            yield pa.record_batch([*batch.columns[:3], *contents], layout)
 
     return parts.mapInArrow(run, schema)
 
 
+def _joined(parts: Iterable[dict]) -> dict:
+    """Add up a conversation's parts. Unless it is whole, they still hold the texts to hash."""
+    hashes = {name: hashlib.sha256() for name in ("turns_sha256", "loss_sha256")}
+    sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
+    for part in parts:
+        if part["is_whole"]:
+            return part
+        sums = {name: total + part[name] for name, total in sums.items()}
+        for name, running in hashes.items():
+            running.update(part[name].encode())
+    return part | sums | {name: running.hexdigest() for name, running in hashes.items()}
+
+
 def _few_parts(batches: Batches) -> Batches:
     for batch in batches:
         for start in range(0, len(batch), PARTS_AT_ONCE):
