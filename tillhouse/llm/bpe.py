@@ -73,7 +73,8 @@ def encode_documents(
     32-bit integers. With `decoded`, the column `decoded` has the text that they decode to.
 
     A null or empty text has no tokens. Ids that are null or repeated do no harm, as a chunk is
-    recognised by its content. `chunk_chars` is the usual length of a chunk.
+    recognised by its content. Other columns are ignored, and no rows give no rows. `chunk_chars`,
+    the usual length of a chunk, has no effect on the ids.
     """
     docs = docs.select("doc_id", "text")
     codec = _shared_codec(docs.sparkSession, tokenizer_path)

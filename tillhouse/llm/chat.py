@@ -123,7 +123,8 @@ def format_conversations(
     texts of `trained_role`, and with `train_on_end` their closing markers too.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text,
-    and a repeated row is a repeated turn. Rows without a `conv_id` form one conversation.
+    and a repeated row is a repeated turn. Rows without a `conv_id` form one conversation. No text
+    is cut however long it is, other columns are ignored, and no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     size = F.length(role) + F.length(text) + len("".join(MARKERS))

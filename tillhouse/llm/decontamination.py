@@ -56,7 +56,8 @@ def find_contamination(
 
     Null items and those under `min_item_words` words, which clean texts hold by chance, match
     nothing, and neither do null texts. Repeated items count once. Rows with the same `doc_id`, or
-    with none, count as one document.
+    with none, count as one document. Texts of any length are searched whole, other columns are
+    ignored, and an empty benchmark leaves every document clean.
     """
     if not (0 <= edit_percent <= 33 and 0 < recall < 1):
         raise ValueError("edit_percent must be from 0 to 33, and recall between 0 and 1")

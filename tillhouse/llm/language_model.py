@@ -55,8 +55,9 @@ def score_language(
     - `base_score` is the log10 probability of the `n_tokens` words and end by their smoothed
       counts among the `train_tokens`; `n_known` of them occur there.
 
-    A repeated row is learnt from and scored each time. `block_bytes`, the text that a task holds at
-    once, has no effect on the results.
+    A repeated row is learnt from and scored each time, and one for which `held_out` is null is only
+    scored. Texts of any length count whole, other columns are ignored, and no rows give no rows.
+    `block_bytes`, the text that a task holds at once, has no effect on the results.
     """
     if not SPLIT_DEPTH <= depth <= DEEPEST:
         raise ValueError(f"depth must be from {SPLIT_DEPTH} to {DEEPEST}")

@@ -57,7 +57,8 @@ def extract_main_text(
 
     Blocks come in page order with a line feed between them; `<br>` also ends a block. References
     are decoded, and white space within a block, non-breaking too, becomes one space. The text is
-    empty if the html is null or has no article. A repeated row is extracted again.
+    empty if the html is null or has no article. A repeated row is extracted again, nulls in `keep`
+    stay null, other columns are ignored, and no rows give no rows.
     """
 
     def extract(htmls: pa.Array) -> list:

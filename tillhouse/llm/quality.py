@@ -83,7 +83,11 @@ class QualityModel:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """Each document's `doc_id` and `statistics`, which depend on nothing but its whole text."""
+    """Each row's `doc_id` and `statistics`, which depend on nothing but its whole text.
+
+    A null text counts as empty, and both are scored like any other. Repeated rows and null ids are
+    passed through, other columns are ignored, and an empty table gives no rows.
+    """
     return map_texts(
         docs, lambda texts: [rows_as_lists(text_statistics(texts))], "statistics array<float>"
     )

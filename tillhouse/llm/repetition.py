@@ -40,6 +40,7 @@ def check_repetition(
 
     `repeat_spans` is the union of those repeats, as word numbers from 0 with `stop` excluded. A
     null or empty text measures 0 throughout and is not kept; a repeated row is measured again.
+    Texts of any length are measured whole, other columns are ignored, and no rows give no rows.
     """
     measured = map_texts(docs, partial(_measure, shortest=shortest_repeat), MEASURES)
     failed = (F.col("n_words") < min_words) | (2 * F.col("n_repeat_words") > F.col("n_words"))

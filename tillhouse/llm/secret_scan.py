@@ -111,7 +111,8 @@ def scan_secrets(
     `threshold`. Its `start` (from 0) and `length` count code points. `path` names the column that
     says where a document is from, if there is one; it may be null.
 
-    A null text has no candidates and stays null. Repeated rows and values are found each time.
+    A null text has no candidates and stays null. Repeated rows and values are found each time,
+    in texts of any length. Other columns are ignored, and no rows give no rows.
     """
     judged = _judged(docs, ["doc_id"], forest, path)
     spans = F.zip_with("gaps", "values", lambda gap, value: F.length(gap) + F.length(value))

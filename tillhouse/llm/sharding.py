@@ -43,6 +43,8 @@ def record_sizes(docs: DataFrame) -> DataFrame:
     """The little that sharding needs of each document, stored so that texts are read only once.
 
     `size` is the text's UTF-8 bytes plus 8, and `text_crc32` their checksum. Null has no bytes.
+    Every row is a record, however long its text and even if it is repeated or has no id. Other
+    columns are ignored. An empty table has no records, and gets a map with evenly dealt slots.
     """
     content = _content()
     return materialise(
