@@ -1,8 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. A null text counts as empty, an empty
-table stays empty, and a row that is repeated leaves the second stage once.
+All but the last return the columns that they were given, extra ones and their nulls included. Texts
+of any length are judged whole and a null one counts as empty. An empty table stays empty, and a row
+that is repeated leaves the second stage once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import tokens_with_digests, training_labels
 from tillhouse.llm.secret_examples import example_findings
-from tillhouse.llm.secret_scan import fit_secret_forest, redact_secrets
+from tillhouse.llm.secret_scan import REPLACEMENT, fit_secret_forest, redact_secrets
 from tillhouse.sources.scratch import materialise
 
 
@@ -36,10 +37,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark and count `n_chars` anew. Every document stays."""
+    """Replace credentials by a mark and count those texts' `n_chars` anew. Every row stays."""
     forest = fit_secret_forest(example_findings(spark))
     redacted = redact_secrets(spread(docs), forest, path="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    n_chars = F.when(F.col("text").contains(REPLACEMENT), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
