@@ -92,7 +92,7 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the table's rows that have one of the `keys`. Little more than those is shuffled."""
     if fits_broadcast(keys):
         return sifted(table, keys)
-    return lookup(sifted(table, keys), keys, keys.columns, "left_semi")
+    return lookup(sifted(table, keys), keys.distinct(), keys.columns, "left_semi")
 
 
 def hot_keys(keys: DataFrame) -> dict[int, int]:
