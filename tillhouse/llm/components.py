@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import Batches
+from tillhouse.llm.corpus import Batches, join_back
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialise
 
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = _contracted(links.toDF("node", "root").hint("rebalance"))
     while not _is_settled(stars):
         lowest = stars.groupBy("node").agg(F.min("root")).toDF("root", "lower")
-        skipped = lookup(stars, lowest, "root").selectExpr("node", "coalesce(lower, root) AS root")
+        skipped = join_back(stars, lowest, "left").selectExpr("node", "coalesce(lower, root) root")
         stars = _contracted(skipped.repartition("node").sortWithinPartitions("node"))
     return stars
 

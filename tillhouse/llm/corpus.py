@@ -54,14 +54,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def join_back(rows: DataFrame, summary: DataFrame) -> DataFrame:
-    """The rows that have a summary by its first column, with that summary.
+def join_back(rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on its first column.
 
     A join that reuses the partitions of a grouping cannot split a hot key. `coalesce` makes Spark
     forget them, at the price of shuffling the summary once more.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lookup(rows, summary.coalesce(max(partitions, 2)), summary.columns[0], "inner")
+    return lookup(rows, summary.coalesce(max(partitions, 2)), summary.columns[0], how)
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, offsets_of, rows_as_lists
 from tillhouse.llm.components import connected_components, with_component
-from tillhouse.llm.corpus import Batches, map_texts
+from tillhouse.llm.corpus import Batches, join_back, map_texts
 from tillhouse.llm.shingles import band_keys, circulant_signatures, shingle_hashes, shingle_set
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sieve import Sieve
@@ -46,7 +46,7 @@ def find_near_duplicates(
 
     copied = _copied_sets(linkable)
     members = _bucket_members(linkable, copied)
-    pairs = members.select("doc_id", "leader").distinct()
+    pairs = materialise(members.select("doc_id", "leader").distinct())
     texts = _texts_of(docs, pairs)
     copies = copied.where("doc_id != original").select("doc_id", "original")
     groups = connected_components(copies.union(_similar(pairs, texts, percent, shingle_words)))
@@ -83,12 +83,11 @@ def _sign(texts: pa.Array, width: int, bands: int, band_rows: int) -> list:
 
 def _copied_sets(signed: DataFrame) -> DataFrame:
     """The documents whose set others have too, with the smallest such id and their number."""
-    prints = signed.select("fingerprint", "doc_id")
+    prints = signed.select("fingerprint", "doc_id").distinct()
     sets = prints.groupBy("fingerprint").agg(
         F.min("doc_id").alias("original"), F.count("*").alias("copies")
     )
-    copied = lookup(prints, sets.where("copies > 1"), "fingerprint", "inner")
-    return materialise(copied.distinct())
+    return materialise(join_back(prints, sets.where("copies > 1")))
 
 
 def _bucket_members(signed: DataFrame, copied: DataFrame) -> DataFrame:
@@ -105,13 +104,13 @@ def _bucket_members(signed: DataFrame, copied: DataFrame) -> DataFrame:
 
     precedence = F.struct(-F.zeroifnull("copies"), "doc_id")
     leaders = entries.groupBy("bucket").agg(F.min_by("doc_id", precedence).alias("leader"))
-    led = lookup(entries, leaders, "bucket", "inner").where("doc_id != leader")
-    return materialise(led.drop("copies"))
+    return materialise(join_back(entries, leaders).where("doc_id != leader").drop("copies"))
 
 
 def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    ids = materialise(pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct())
-    return materialise(Sieve(ids).passed(docs).join(ids, "doc_id", "left_semi").distinct())
+    ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id"))
+    wanted = Sieve(ids).passed(docs).join(ids.distinct(), "doc_id", "left_semi")
+    return materialise(wanted.distinct())
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -142,7 +141,7 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     placed = materialise(with_component(members, groups, "doc_id"))
     is_mixed = F.min("component_id") != F.max("component_id")
     mixed = placed.groupBy("bucket").agg(is_mixed.alias("mixed")).where("mixed")
-    return lookup(placed, mixed, "bucket", "left_semi").select("doc_id", "component_id").distinct()
+    return join_back(placed, mixed).select("doc_id", "component_id").distinct()
 
 
 def _prefixes(docs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -162,9 +161,8 @@ def _prefixes(docs: DataFrame, percent: int, width: int) -> DataFrame:
     shingles = materialise(sets.select(*keep, "size", F.explode("shingles").alias("shingle")))
     shared = shingles.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
-    ranked = lookup(shingles, shared, "shingle", "inner").withColumn(
-        "rest", F.row_number().over(commonest_first).cast("bigint")
-    )
+    rest = F.row_number().over(commonest_first).cast("bigint")
+    ranked = join_back(shingles, shared).withColumn("rest", rest)
     return materialise(ranked.where(100 * F.col("rest") >= percent * F.col("size")).drop("count"))
 
 
@@ -179,7 +177,7 @@ def _overlapping(prefixes: DataFrame, percent: int) -> DataFrame:
         F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
         F.count("*").alias("groups"),
     )
-    rows = materialise(lookup(prefixes, contested.where("groups > 1"), "shingle", "inner"))
+    rows = materialise(join_back(prefixes, contested.where("groups > 1")))
     in_largest = F.col("component_id") == F.col("largest")
     document = F.struct("size", "doc_id", "component_id", "rest")
 
