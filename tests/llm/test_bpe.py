@@ -22,6 +22,7 @@ from tillhouse.llm.queries import token_digests
 from tillhouse.sources.frames import literal_rows
 
 PIECES = [*"  \n\t\x1c\x85\xa0's1.!Σİ😀\N{COMBINING ACUTE ACCENT}", "<|endoftext|>", "the", "ing"]
+PIECES += [" word", " Straße", " ώρα", " мир", ",", "###"]
 awkward = st.lists(st.sampled_from(PIECES), max_size=80).map("".join)
 
 
@@ -48,7 +49,7 @@ def round_trip(tokenizer, text):
 @settings(database=None, deadline=None, max_examples=400)
 def test_joins_are_repaired_wherever_a_text_is_cut(codec, text, cuts):
     chunks = list(filter(None, (text[a:b] for a, b in pairwise([0, *sorted(cuts), None]))))
-    packed = stitch(chunks, list(map(codec.encode, chunks)), codec.encode)
+    packed = stitch(chunks, codec.encode_all(chunks), codec.encode)
     assert np.frombuffer(packed, "<u4").tolist() == round_trip(codec.tokenizer, text)[0]
 
 

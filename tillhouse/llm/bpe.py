@@ -12,8 +12,9 @@ from __future__ import annotations
 import re
 from array import array
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate, chain, compress, count, filterfalse, pairwise
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,13 @@ WORD = re.compile(f"[{BLANKS}]*+[^{BLANKS}]++|[{BLANKS}]++")
 WORD_END = re.compile(f"[^{BLANKS}](?=[{BLANKS}])")
 LAST_WORD_END = re.compile(f".*{WORD_END.pattern}", re.DOTALL)
 
+# Nor may a token join a letter to the punctuation after it. The letters are Latin to Cyrillic ones.
+PUNCTUATION = ".,;:!?#$%&*)"
+PLAIN_WORD = re.compile(" [A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u03b1-\u03c9\u0400-\u0481]{1,31}")
+
+# A word that parts plain words when they are encoded together.
+SEPARATOR = " 0"
+
 # Each worker remembers the ids of this many words of up to this length: about 100 MB.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_CHARS = 32
@@ -99,9 +107,10 @@ def encode_documents(
         known = {chunk["digest"]: chunk["ids"] for chunk in shared or ()}
         chunks = cut_chunks(text, chunk_chars)
         found = [known.get(_digest(chunk)) for chunk in chunks]
-        encode = codec.value.encode
-        parts = [encode(chunk) if ids is None else ids for chunk, ids in zip(chunks, found)]
-        return stitch(chunks, parts, encode), len(chunks), len(chunks) - found.count(None)
+        own = iter(codec.value.encode_all(c for c, ids in zip(chunks, found) if ids is None))
+        parts = [next(own) if ids is None else ids for ids in found]
+        whole = stitch(chunks, parts, codec.value.encode)
+        return whole, len(chunks), len(chunks) - found.count(None)
 
     def run(batches: Batches) -> Batches:
         for part, texts in slices(batches):
@@ -183,16 +192,17 @@ class Codec(dict):
         self.tokenizer.no_padding()
         spelled = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.spellings = pa.array(spelled, pa.string())
-        probe = "It's one of the  tests.\n\n 12 (more)\tlines "
-        if self.encode(probe) != self._encode_whole(probe):
-            raise ValueError("the tokenizer must end its tokens where white space begins")
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join(["It's one of the  tests.\n\n 12 (and more)\tlines,", *added, "too!! "])
+        if self.encode_all([probe]) != [self._encode_whole(probe)]:
+            raise ValueError("the tokenizer must end its tokens at white space and punctuation")
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode_whole(word)
-        if len(self) >= REMEMBERED_WORDS:
-            # The commonest words were met first, so the newer half goes.
-            for _ in range(REMEMBERED_WORDS // 2):
-                self.popitem()
+        stem = word.rstrip(PUNCTUATION)
+        if stem != word and PLAIN_WORD.fullmatch(stem):
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = self._encode_whole(word)
         if len(word) <= REMEMBERED_CHARS:
             self[word] = ids
         return ids
@@ -200,6 +210,18 @@ class Codec(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, WORD.findall(text)))
 
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """Encode each text. Their new plain words go to the tokenizer in a single call."""
+        worded = list(map(WORD.findall, texts))
+        words = list(chain.from_iterable(worded))
+        parts = list(map(self.get, words))
+        unknown = list(compress(count(), map(not_, parts)))
+        self._learn({words[place].rstrip(PUNCTUATION) for place in unknown})
+        for place in unknown:
+            parts[place] = self[words[place]]
+        ends = accumulate(map(len, worded), initial=0)
+        return [b"".join(parts[start:stop]) for start, stop in pairwise(ends)]
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         if self.tokenizer.decoder is None:
             # The library then only puts spaces between the tokens, which Arrow does much faster.
@@ -211,8 +233,19 @@ class Codec(dict):
             texts = pa.array(decoded, pa.string())
         return pc.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
+    def _learn(self, words: set[str]) -> None:
+        # The commonest words were met first, so the newest make room.
+        if len(self) > REMEMBERED_WORDS:
+            for _ in range(len(self) - REMEMBERED_WORDS * 3 // 4):
+                self.popitem()
+        new = list(filter(PLAIN_WORD.fullmatch, filterfalse(self.__contains__, words)))
+        parts = self._encode_whole(SEPARATOR.join(new)).split(self[SEPARATOR])
+        if len(parts) == len(new) and not any(len(part) % ID_BYTES for part in parts):
+            self.update(zip(new, parts))
+
     def _encode_whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 def _shared_codec(spark: SparkSession, path: str | None) -> Broadcast:
@@ -233,7 +266,7 @@ def _shared_chunk_uses(docs: DataFrame, chunk_chars: int) -> DataFrame:
     listed = map_texts(docs.dropna(subset="doc_id"), digests, "digests array<binary>")
     uses = materialise(listed.select(F.explode("digests").alias("digest"), "doc_id"))
     chunks = uses.groupBy("digest").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("uses"))
-    shared = join_back(uses, chunks.where("uses > 1"))
+    shared = join_back(uses, chunks.where("uses > 1")).repartition("doc_id")
     return materialise(shared.selectExpr("digest", "doc_id", "doc_id = lowest AS first").distinct())
 
 
@@ -249,7 +282,7 @@ def _encoded_once(
             digests = set(part["digests"].flatten().to_pylist())
             chunks = (cut for text in texts.to_pylist() for cut in cut_chunks(text, chunk_chars))
             shared = {key: chunk for chunk in chunks if (key := _digest(chunk)) in digests}
-            values = shared, map(codec.value.encode, shared.values())
+            values = shared, codec.value.encode_all(shared.values())
             yield pa.record_batch([pa.array(v, pa.binary()) for v in values], ["digest", "ids"])
 
     once = sources.dropDuplicates(["doc_id", "text"])
