@@ -74,6 +74,17 @@ def test_shared_and_odd_texts_get_the_ids_of_the_library(any_spark, path, codec)
     assert all(row.n_shared_chunks > 0.6 * row.n_chunks for row in quoted)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_texts_under_one_id_share_chunks_like_any_others(spark_at_scale, doc_id):
+    texts = [f"{prose(Random(n % 5), 200)} {prose(Random(100 + n), 30)}" for n in range(20)]
+
+    def encoded(ids):
+        docs = documents(spark_at_scale, texts, ids)
+        return encode_documents(docs, chunk_chars=64).drop("doc_id").collect()
+
+    assert_same_rows(encoded([doc_id] * len(texts)), encoded(range(len(texts))))
+
+
 def test_stored_ids_decode_and_odd_ones_are_skipped(spark, path, codec):
     ids, text = round_trip(codec.tokenizer, "Héllo, wörld <|endoftext|>")
     rows = [(1, ids), (2, [None, -1, *ids, 10**6]), (3, []), (4, None)]

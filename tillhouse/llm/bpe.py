@@ -84,16 +84,17 @@ def encode_documents(
     recognised by its content. Other columns are ignored, and no rows give no rows. `chunk_chars`,
     the usual length of a chunk, has no effect on the ids.
     """
-    docs = docs.select("doc_id", "text")
+    # Chunks are gathered per text, as an id that many texts have would gather those of them all.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("holder"))
     codec = _shared_codec(docs.sparkSession, tokenizer_path)
     uses = _shared_chunk_uses(docs, chunk_chars)
     encodings = lookup(uses, _encoded_once(docs, uses, codec, chunk_chars), "digest", "inner")
-    ready = encodings.groupBy("doc_id").agg(
+    ready = encodings.groupBy("holder").agg(
         F.collect_list(F.struct("digest", "ids")).alias("ready")
     )
 
-    sieve = Sieve(uses.select("doc_id").distinct())
-    sharing = sieve.passed(docs).join(ready.hint("merge"), "doc_id", "left")
+    sieve = Sieve(uses.select("holder").distinct())
+    sharing = sieve.passed(docs).join(ready.hint("merge"), "holder", "left")
     rows = sharing.unionByName(sieve.stopped(spread(docs)), allowMissingColumns=True)
 
     columns = f"""
@@ -257,25 +258,25 @@ def _digest(chunk: str) -> bytes:
 
 
 def _shared_chunk_uses(docs: DataFrame, chunk_chars: int) -> DataFrame:
-    """`digest` and `doc_id` for chunks that several rows hold, and whether it is their `first`."""
+    """`digest` and `holder` for chunks that several rows hold, and whether it is their `first`."""
 
     def digests(texts: pa.Array) -> list:
         chunked = (cut_chunks(text, chunk_chars) for text in texts.to_pylist())
         return [[sorted(set(map(_digest, chunks))) for chunks in chunked]]
 
-    listed = map_texts(docs.dropna(subset="doc_id"), digests, "digests array<binary>")
-    uses = materialise(listed.select(F.explode("digests").alias("digest"), "doc_id"))
-    chunks = uses.groupBy("digest").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("uses"))
-    shared = join_back(uses, chunks.where("uses > 1")).repartition("doc_id")
-    return materialise(shared.selectExpr("digest", "doc_id", "doc_id = lowest AS first").distinct())
+    listed = map_texts(docs, digests, "digests array<binary>", ["holder"])
+    uses = materialise(listed.select(F.explode("digests").alias("digest"), "holder"))
+    chunks = uses.groupBy("digest").agg(F.min("holder").alias("lowest"), F.count("*").alias("uses"))
+    shared = join_back(uses, chunks.where("uses > 1")).repartition("holder")
+    return materialise(shared.selectExpr("digest", "holder", "holder = lowest AS first").distinct())
 
 
 def _encoded_once(
     docs: DataFrame, uses: DataFrame, codec: Broadcast, chunk_chars: int
 ) -> DataFrame:
     """`digest` and `ids` of each shared chunk, taken from the first document that holds it."""
-    wanted = uses.where("first").groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
-    sources = Sieve(wanted.select("doc_id")).passed(docs).join(wanted.hint("merge"), "doc_id")
+    wanted = uses.where("first").groupBy("holder").agg(F.collect_list("digest").alias("digests"))
+    sources = Sieve(wanted.select("holder")).passed(docs).join(wanted.hint("merge"), "holder")
 
     def run(batches: Batches) -> Batches:
         for part, texts in slices(batches):
@@ -285,5 +286,5 @@ def _encoded_once(
             values = shared, codec.value.encode_all(shared.values())
             yield pa.record_batch([pa.array(v, pa.binary()) for v in values], ["digest", "ids"])
 
-    once = sources.dropDuplicates(["doc_id", "text"])
+    once = sources.dropDuplicates(["holder", "text"])
     return materialise(once.mapInArrow(run, "digest binary, ids binary"))
