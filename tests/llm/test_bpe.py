@@ -53,6 +53,14 @@ def test_joins_are_repaired_wherever_a_text_is_cut(codec, text, cuts):
     assert np.frombuffer(packed, "<u4").tolist() == round_trip(codec.tokenizer, text)[0]
 
 
+@pytest.mark.parametrize("around", [" a{}.", " {}!?", "a {}b", "a{} 's"])
+def test_no_character_makes_words_encode_differently_apart(codec, around):
+    texts = [around.format(chr(code)) for code in range(0x3100)]
+    found = [np.frombuffer(packed, "<u4").tolist() for packed in codec.encode_all(texts)]
+    wanted = codec.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [text for text, ids, whole in zip(texts, found, wanted) if ids != whole.ids] == []
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose(Random(0), 3000)
     alone, quoted = cut_chunks(passage, 256), cut_chunks(f"As they said: {passage} Indeed.", 256)

@@ -52,9 +52,11 @@ WORD = re.compile(f"[{BLANKS}]*+[^{BLANKS}]++|[{BLANKS}]++")
 WORD_END = re.compile(f"[^{BLANKS}](?=[{BLANKS}])")
 LAST_WORD_END = re.compile(f".*{WORD_END.pattern}", re.DOTALL)
 
-# Nor may a token join a letter to the punctuation after it. The letters are Latin to Cyrillic ones.
+# Nor may a token join a letter to the punctuation after it. The letters are Latin to Cyrillic ones,
+# but for the dotted capital I, whose lower case ends in a mark that counts as punctuation.
 PUNCTUATION = ".,;:!?#$%&*)"
-PLAIN_WORD = re.compile(" [A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u03b1-\u03c9\u0400-\u0481]{1,31}")
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f\u03b1-\u03c9\u0400-\u0481"
+PLAIN_WORD = re.compile(f" [{LETTERS}]{{1,31}}")
 
 # A word that parts plain words when they are encoded together.
 SEPARATOR = " 0"
