@@ -87,6 +87,16 @@ def test_odd_rows_match_the_sql_however_small_the_blocks(spark_at_scale):
     assert_same_rows(score_language(docs, unseen, block_bytes=100_000).collect(), rows)
 
 
+def test_a_repeated_row_is_spread_over_tasks_with_several_blocks(spark_at_scale, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.language_model.MOST_TASKS", 4)
+    text = F.lit(prose(Random(0), 20)).alias("text")
+    docs = spark_at_scale.range(0, 1200, 1, 24).select(F.lit(7).alias("doc_id"), text)
+    scores = score_language(docs, F.lit(False), block_bytes=10_000)
+    rows = rows_of(scores.withColumn("task", F.spark_partition_id()), "n_known", "score", "task")
+    known, score, tasks = map(set, zip(*rows))
+    assert (len(rows), known, len(score), tasks) == (1200, {21}, 1, {0, 1, 2, 3})
+
+
 def test_shuffled_letters_score_below_prose(spark):
     random = Random(0)
     texts = [prose(random, 200) for _ in range(41)]

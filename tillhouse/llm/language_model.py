@@ -36,6 +36,9 @@ HELD_EVENTS = 2**20
 
 BLOCK_BYTES = 16 * 2**20
 
+# Beyond this many blocks, a task takes several, one after the other.
+MOST_TASKS = 2**16
+
 SCORES = """
     n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double,
     n_bytes bigint, bits_per_byte double
@@ -161,11 +164,12 @@ def _sorted_values(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _score_in_blocks(docs: DataFrame, table: DataFrame, scorer: _Scorer, count: int) -> DataFrame:
     """Deal the documents out once into `count` blocks, which first ask and then are scored."""
 
-    def one_per_task(rows: DataFrame, block: str) -> GroupedData:
-        return rows.repartitionById(count, block).groupBy(block)
+    def dealt(rows: DataFrame, block: str) -> GroupedData:
+        return rows.repartitionById(min(count, MOST_TASKS), block).groupBy(block)
 
-    block = F.pmod(F.hash("doc_id", "text"), F.lit(count))
-    blocks = one_per_task(docs.withColumn("block", block), "block")
+    # The task's number parts a row that is repeated all over the table, and is the same on a retry.
+    block = F.pmod(F.hash("doc_id", "text", F.spark_partition_id()), F.lit(count))
+    blocks = dealt(docs.withColumn("block", block), "block")
     schema = StructType([*docs.schema[:2], *StructType.fromDDL(SCORES)])
     layout = to_arrow_schema(schema)
 
@@ -182,4 +186,4 @@ def _score_in_blocks(docs: DataFrame, table: DataFrame, scorer: _Scorer, count:
         return pa.Table.from_batches(scored, layout)
 
     answers = blocks.applyInArrow(ask, "asker int, event bigint").join(table.hint("merge"), "event")
-    return blocks.cogroup(one_per_task(answers, "asker")).applyInArrow(score, schema)
+    return blocks.cogroup(dealt(answers, "asker")).applyInArrow(score, schema)
