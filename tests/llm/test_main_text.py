@@ -21,6 +21,7 @@ from tillhouse.sources.frames import literal_rows
 
 # Layouts written by hand, unlike those that the model learns from. `@` stands for other prose.
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"
+COMMENT = "<div class=c><span>ann</span><p>@ @ @ @ @</p><p>@ @ @</p></div>"
 LAYOUTS = {
     "semantic": """<header><h1>The Daily</h1><nav>{menu}</nav></header>
         <div role=dialog><p>@</p><button>Agree</button></div>
@@ -46,6 +47,19 @@ LAYOUTS = {
     "cluttered article": """<article><h1>{title}</h1><aside><p>@</p></aside>{body}
         <form><p>@</p><input></form><div class=comments><p>@ @</p><p>@</p></div></article>""",
     "never closed": "<nav>{menu}<div class=ad>@</div><article><h1>{title}</h1>{body}<footer>@",
+    "long thread": "<nav>{menu}</nav><div class=story><h1>{title}</h1>{body}</div>"
+    f"<div id=reader-comments><h3>12 comments</h3>{12 * COMMENT}</div><footer>@</footer>",
+    "compound names": """<div id=topnav>{menu}</div><div id=maincontent><h1>{title}</h1>
+        <div class=adbox><p>@</p></div>{body}<div class=commentlist><p>@ @</p><p>@</p></div>
+        <div class=cookiebar><p>@</p></div></div><div id=pagefooter><p>@</p></div>""",
+    "inline adverts": """<nav>{menu}</nav><article><h1>{title}</h1><ins class=adsbygoogle>@</ins>
+        <p class=advert>@</p>{body}<span class=sponsored><p>@</p></span></article>""",
+    "custom elements": """<app-header>{menu}<p>@</p></app-header>
+        <app-article><h1>{title}</h1>{body}</app-article>
+        <app-comments><p>@ @</p><p>@</p></app-comments><app-footer><p>@</p></app-footer>""",
+    "boxed paragraphs": """<div id=root><div>{menu}</div><div><article>
+        <div><div><h1>{title}</h1></div></div>{boxed}</article></div><div><p>@</p></div></div>""",
+    "linked title": "<nav>{menu}</nav><article><h1><a href=/x>{title}</a></h1>{body}</article>",
 }
 
 
@@ -108,7 +122,8 @@ def test_hand_written_layouts_give_exactly_their_article(model, layout):
         title, *body = blocks = [" ".join(prose(random, count).split()) for count in lengths]
         page = re.sub("@", lambda _: prose(random, random.randint(4, 25)), LAYOUTS[layout])
         paragraphs = "".join(map("<p>{}</p>".format, body))
-        pages.append(page.format(menu=MENU, title=title, body=paragraphs))
+        boxed = "".join(map("<div><div><p>{}</p></div></div>".format, body))
+        pages.append(page.format(menu=MENU, title=title, body=paragraphs, boxed=boxed))
         wanted.append("\n".join(blocks))
     assert sum(map(str.__eq__, main_texts(pages, model), wanted)) >= 48
 

@@ -77,6 +77,12 @@ WORD_MARKS = {
     }.items()
     for word in words.split()
 }
+# Words that say nothing themselves, but are written as one with those that do: `adbox`, `topnav`.
+FILLERS = """
+    area bar block bottom box container global holder item left list page panel right section site
+    slot sub top unit user wrap wrapper
+""".split()
+COMPOUND = re.compile(2 * f"({'|'.join([*WORD_MARKS, *FILLERS])})")
 
 
 class Node(NamedTuple):
@@ -137,8 +143,8 @@ class Forest:
 
     def _describe(self, spelling: str, attributes: str) -> _Tag:
         name = spelling.lower().lstrip("/")
-        names = TOPICS.sub("", " ".join(NAMES.findall(attributes)))
-        words = [word.lower() for word in NAME_WORDS.findall(names)]
+        # A custom element, whose tag has a hyphen, says by that what others say by their class.
+        words = _name_words(" ".join([name * ("-" in name), *NAMES.findall(attributes)]))
         marks = TAG_MARKS.get(name, 0)
         for word in words * (name not in ("html", "head", "body")):
             marks |= WORD_MARKS.get(word, 0)
@@ -148,7 +154,8 @@ class Forest:
         if name in TEXTLESS or "hidden" in bare or UNSEEN_STYLE.search(attributes):
             marks |= UNSEEN * (name not in ("html", "body"))
         shape = self._shapes.setdefault((name, *words), len(self._shapes) + 1)
-        tag = _Tag(name, spelling[0] == "/", BLOCKS.get(name), marks, shape)
+        kind = BOX if "-" in name and marks & (CLUTTER | HEADER) else BLOCKS.get(name)
+        tag = _Tag(name, spelling[0] == "/", kind, marks, shape)
         return self._tags.setdefault((spelling, attributes), tag)
 
     def _enter(self, tag: _Tag) -> None:
@@ -164,7 +171,7 @@ class Forest:
         if tag.kind:
             inherited = (marks | tag.marks) & (LINK | UNSEEN)
             self._open.append((tag.name, len(self.nodes), len(self._open), inherited))
-            self.nodes.append(Node(block, tag.kind, tag.marks, tag.shape))
+            self.nodes.append(Node(block, tag.kind, tag.marks | marks & CLUTTER, tag.shape))
         elif tag.name not in VOID:
             self._open.append((tag.name, block, level, marks | tag.marks))
         self._open_names[tag.name] += tag.name not in VOID
@@ -191,3 +198,11 @@ class Forest:
             )
             self.texts[len(self.nodes)] = text
             self.nodes.append(Node(self._open[-1][1], TEXT, 0, 0, len(text), linked, cluttered))
+
+
+def _name_words(names: str) -> list[str]:
+    words = []
+    for word in map(str.lower, NAME_WORDS.findall(TOPICS.sub("", names))):
+        compound = word not in WORD_MARKS and COMPOUND.fullmatch(word)
+        words += compound.groups() if compound else [word]
+    return words

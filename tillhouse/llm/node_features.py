@@ -64,10 +64,10 @@ def node_features(forest: dom.Forest, trees: Trees) -> np.ndarray:
     chars, link_chars, clutter_chars = map(trees.below, trees.sizes)
     some = np.maximum(chars, 1)
     blocks = np.maximum(trees.below(is_text), 1)
-    stock = np.zeros(len(node), bool)
+    trite = np.zeros(len(node), bool)
     for number, text in forest.texts.items():
-        stock[number] = len(text) < SHORT_BLOCK and STOCK_PHRASES.search(text.lower()) is not None
-    share, linked, stock = chars / some[trees.root], link_chars / some, trees.below(stock) / blocks
+        trite[number] = len(text) < SHORT_BLOCK and STOCK_PHRASES.search(text.lower()) is not None
+    share, linked, stock = chars / some[trees.root], link_chars / some, trees.below(trite) / blocks
     controls = trees.below(np.bincount(forest.controls, minlength=len(node)))
     density = [
         chars,
@@ -132,6 +132,7 @@ def node_features(forest: dom.Forest, trees: Trees) -> np.ndarray:
         leads[branch],
         leads[core],
         story[core] - story,
+        (story[core] > story) & (node > core),
         depth[core] - depth[fork],
         depth[element] - depth[fork],
         trees.above((trees.kind == dom.BOX) & ~on_path),
@@ -144,7 +145,25 @@ def node_features(forest: dom.Forest, trees: Trees) -> np.ndarray:
         controls[branch],
         blocks[branch],
     ]
-    return np.array([*density, *siblings, *markup, *place], np.float32)
+
+    # Threads and widgets are boxes of several blocks, which open with a name or a stock heading.
+    is_group = (trees.kind == dom.BOX) & (blocks > 1) & ~on_path
+    groups, group = trees.above(is_group), trees.nearest(is_group | on_path)
+    opening = np.minimum.accumulate(np.where(is_text, node, node[-1])[::-1])[::-1]
+    running = offsets_of((chars - link_chars) * (is_text & (fork == core) & (groups == 0)))
+    longest = trees.best(np.diff(running))
+    grouping = [
+        groups,
+        trees.above(is_group & (twins > 1)),
+        trees.above(is_group & trite[opening]),
+        chars[opening[group]],
+        linked[opening[group]],
+        chars[opening[branch]],
+        (groups > 0) & (trees.kind[element[opening[group]]] != trees.kind[element[longest]]),
+        chars[branch] / np.maximum(running[trees.stop[core]] - running[core], 1),
+        running[trees.stop[trees.root]] - running[trees.stop],
+    ]
+    return np.array([*density, *siblings, *markup, *place, *grouping], np.float32)
 
 
 def _core(
@@ -155,16 +174,15 @@ def _core(
     Text counts for more within content and beside the headline, which the `leads` nodes hold.
     """
     chars, link_chars, _ = trees.sizes
-    in_paragraph = np.isin(trees.kind, [dom.PARAGRAPH, dom.HEADLINE, dom.HEADING])
-    is_box = (trees.kind == dom.BOX) | (trees.kind == dom.TABLE) & (
-        np.bincount(trees.parent, in_paragraph, len(trees.node)) > 0
-    )
-    box = trees.nearest(is_box)
-    running = np.bincount(box, chars - link_chars, len(box))
+    # A table cell with a paragraph or with several lines is there for the layout.
+    is_text = trees.kind == dom.TEXT
+    lines = is_text + 2 * np.isin(trees.kind, [dom.PARAGRAPH, dom.HEADLINE, dom.HEADING])
+    is_column = (trees.kind == dom.TABLE) & (np.bincount(trees.parent, lines, len(lines)) > 1)
+    is_box = (trees.kind == dom.BOX) | is_column
     # A box with a single block is a paragraph in all but name, and counts for the box around it.
-    single = is_box & ~content & (trees.below(trees.kind == dom.TEXT) == 1)
-    running *= np.where(trees.above(aside & ~leads) > 0, 0.01, 1)
-    running = running * ~single + np.bincount(box[trees.parent], running * single, len(box))
+    box = trees.nearest(is_box & (content | (trees.below(is_text) > 1)))
+    weight = np.where(trees.above(aside & ~leads) > 0, 0.01, 1)
+    running = np.bincount(box, (chars - link_chars) * weight, len(box))
 
     titled = np.bincount(box, leads & (trees.kind == dom.HEADLINE), len(box)) > 0
     titled = titled & ~aside | leads & article

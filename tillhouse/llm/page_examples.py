@@ -34,6 +34,8 @@ PARTS = {
     "wrapper": ("div", "wrapper container page row layout inner col sidebar-layout"),
 }
 
+SECTION_FRAMES = "<section>{}</section>", "<div>{}</div>", "<div class=row><div>{}</div></div>"
+
 # Articles say such things too, so the phrases alone must not condemn a block.
 STOCK_PHRASES = "All rights reserved.", "We use cookies.", "Related work", "Comments", "© 2020"
 
@@ -41,7 +43,7 @@ SYLLABLES = [consonant + vowel for consonant in ("", *"bdklmnrst") for vowel in
 WORDS = ["".join(random.Random(n).choices(SYLLABLES, k=1 + n % 5)) for n in range(2000)]
 
 
-def example_pages(spark: SparkSession, count: int = 2400) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 6000) -> DataFrame:
     """`html` and `main_text` of made-up pages, as `fit_extractor` takes them."""
 
     def make(batches: Batches) -> Batches:
@@ -63,6 +65,8 @@ class _Site(random.Random):
         self.main_blocks: list[str] = []
         by_tag, by_name = self.choice([0, 0.6, 1]), self.choice([0, 0.6, 1, 1])
         self.busy = self.choice([0.3, 0.6, 1])
+        self.paragraph_tag = self.choices(["p", "div", "br"], [12, 2, 1])[0]
+        self.paragraph_depth = self.choices([0, 1, 2, 3], [40, 2, 2, 1])[0]
         self.looks = {}
         for part, (tag, names) in PARTS.items():
             name = self.choice(names.split()) if self.chance(by_name) else f"x{self.words(1)}"
@@ -85,23 +89,27 @@ class _Site(random.Random):
     def article(self) -> str:
         tag = self.choices(["h1", "h2", "div", None], [14, 3, 1, 2])[0]
         title = self.main(tag, self.words(self.randint(1, 12))) if tag else ""
+        title = f"<a href=/>{title}</a>" if tag == "h1" and self.chance(0.1) else title
+        title = self.wrapped(title) if self.chance(0.3) else title
+        if tag and self.chance(0.12):
+            title += self.wrapped(self.main("p", self.prose(self.choice([8, 30, 50]))))
         if self.chance(0.25):
             title += self.box("byline", f"By {self.link(2)} {self.words(2)}")
         title = self.box("title", title) if self.chance(0.3) else title
 
-        self.paragraph_tag = self.choices(["p", "div", "br"], [12, 2, 1])[0]
-        if self.chance(0.15):
-            sections = (f"<section>{self.blocks()}</section>" for _ in range(self.randint(2, 4)))
+        if self.chance(0.2):
+            frame = self.choice(SECTION_FRAMES)
+            sections = (frame.format(self.blocks(3)) for _ in range(self.randint(2, 4)))
             body = self.some(self.advert).join(sections)
         else:
-            body = self.blocks()
+            body = self.blocks(30 if self.chance(0.03) else 5)
         body = self.box("body", body) if self.chance(0.35) else body
         body += self.some(self.menu, self.related, self.form, self.comments, self.footer, odds=0.15)
         if self.chance(0.1):
             return title + self.box("article", body)
         return self.box("article", title + body) if self.chance(0.93) else title + body
 
-    def blocks(self) -> str:
+    def blocks(self, typical_count: int) -> str:
         makers = {
             self.paragraph: 40,
             lambda: self.main(self.choice(["h2", "h3"]), self.words(self.randint(1, 8))): 4,
@@ -111,14 +119,16 @@ class _Site(random.Random):
             lambda: f"<figure><img>{self.main('figcaption', self.prose(8))}</figure>": 1,
             lambda: f"<table>{self.several(self.table_row, 2, 3)}</table>": 0.7,
             self.advert: 1.5 * self.busy,
+            self.interjection: 0.75 * self.busy,
             self.related: 0.75 * self.busy,
             self.form: 0.75 * self.busy,
         }
-        more = self.choices(list(makers), list(makers.values()), k=self.length(5) - 1)
+        more = self.choices(list(makers), list(makers.values()), k=self.length(typical_count) - 1)
         return self.paragraph() + "".join(make() for make in more)
 
     def paragraph(self) -> str:
-        return self.main(self.paragraph_tag, self.prose(self.choice([2, 8, 30, 40, 60])))
+        paragraph = self.main(self.paragraph_tag, self.prose(self.choice([2, 8, 30, 40, 60])))
+        return "<div>" * self.paragraph_depth + paragraph + "</div>" * self.paragraph_depth
 
     def table_row(self) -> str:
         return f"<tr>{self.several(lambda: self.main('td', self.words(self.length(2))), 2, 3)}"
@@ -157,6 +167,14 @@ class _Site(random.Random):
         pitch = self.choice([self.prose(12), self.remark(), self.link(8)])
         return self.box("advert", label + pitch + self.choice(["", self.link(2)]))
 
+    def interjection(self) -> str:
+        """An advert or notice that only its class tells from the paragraphs around it."""
+        tag = self.choice(["p", "span", "ins"])
+        _, names = PARTS[self.choice(["advert", "notice"])]
+        is_plain = tag == "p" or self.chance(0.5)
+        pitch = self.prose(14) if is_plain else self.several(self.remark, 1, 2)
+        return f'<{tag} class="{self.choice(names.split())}">{pitch}</{tag}><br>'
+
     def form(self) -> str:
         fields = f"<label>{self.words(2)}</label><input><button>{self.words(1)}</button>"
         return self.box("form", self.some(self.heading, self.remark, odds=1) + fields)
@@ -177,11 +195,12 @@ class _Site(random.Random):
 
     def widget(self) -> str:
         parts = self.sample([self.remark, self.remark, self.links], self.randint(1, 2))
-        return self.wrapped(self.some(self.heading, odds=1) + "".join(make() for make in parts))
+        inner = self.some(self.heading, odds=1) + "".join(make() for make in parts)
+        return self.wrapped(f"<div class=panel-body>{inner}</div>" if self.chance(0.1) else inner)
 
     def comments(self) -> str:
         signed, answerable, listed, boxed = map(self.chance, (0.7, 0.3, 0.2, 0.2))
-        length, author_tag = self.choice([10, 20, 20, 60]), self.choice(["div", "b", "h5", "p"])
+        length, author_tag = self.choice([10, 20, 20, 60]), self.choice(["div", "b", "h4", "p"])
 
         def comment() -> str:
             author = self.choice([self.link(2), self.words(2), f"{self.words(1)} says:"])
@@ -191,10 +210,13 @@ class _Site(random.Random):
             inner = self.wrapped(self.tagged([author_tag], author) * signed + words + reply)
             return f"<li>{inner}</li>" if listed else self.box("comment", inner)
 
-        thread = self.several(comment, 1, 6)
+        thread = self.several(comment, 1, 24 if self.chance(0.1) else 5)
         thread = f"<ol>{thread}</ol>" if listed else thread
         heading = self.choice(["", self.heading(), "<h3>Comments</h3>"])
-        return self.box("comments", heading + thread + self.some(self.form))
+        parts = self.sample([thread, self.some(self.form)], 2)
+        if signed and not listed and self.chance(0.15):
+            return "".join(parts)
+        return self.box("comments", heading + "".join(parts))
 
     def footer(self, boxed: bool = True) -> str:
         small_print = self.tagged(["p", "span"], self.choice(["&copy; ", ""]) + self.prose(10))
