@@ -33,6 +33,11 @@ SECRETS = [
     ("use {} to sign in", "ghp_" + drawn(36)),
     ("mysql://shop:{}@db.internal/shop", drawn(12)),
     ("DB_PASSWORD={}\nDB_PORT=5432", "Vu7!" + drawn(8)),
+    ("login --password {} --verbose", "k3" + drawn(12)),
+    ("define('DB_PASSWORD', '{}');", "q8" + drawn(10)),
+    ("my password is {} for now", "z5" + drawn(8)),
+    ("redis://:{}@cache/0", drawn(16)),
+    ("mail with {} instead", f"SG.{drawn(22)}.{drawn(43)}"),
     ("here it is\n{}\nthanks", KEY_BLOCK),
 ]
 HARMLESS = [
@@ -44,6 +49,8 @@ HARMLESS = [
     f"paid with {drawn(16, string.digits)} at noon",
     "write to somebodyorother78@mail6.example.com",
     "note: something happened",
+    "authors: Smith2020",
+    "key: 2021-04-05T10:00:00Z",
 ]
 
 

@@ -42,6 +42,9 @@ BRANDED = (
     "sk-{any 32+}",
     "sk_live_{any 24}",
     "xoxb-{digit 12}-{digit 12}-{any 24}",
+    "SG.{any 22}.{any 43}",
+    "{digit 10}:AA{any 33}",
+    "https://hooks.slack.com/services/T{UPPER 8}/B{UPPER 10}/{any 24}",
     "eyJ{any 17+}.eyJ{any 40+}.{any 43}",
     "-----BEGIN RSA PRIVATE KEY-----\n{base 64}\n{base 64}\n-----END RSA PRIVATE KEY-----",
     "-----BEGIN PRIVATE KEY-----\n{base 32+}\n-----END PRIVATE KEY-----",
@@ -73,6 +76,7 @@ STAND_INS = (
     "AKIA{UPPER 9}EXAMPLE",
     "{word 1}.{word 1}.{WORD 1}_{WORD 1}",
     "{word 1}_{word 1}()",
+    "{digit 4}-{digit 2}-{digit 2}T{digit 2}:{digit 2}:{digit 2}Z",
     "{word 1+}",
     "{sound 3+}",
 )
@@ -104,6 +108,8 @@ AS_CREDENTIAL = (
     "https://{sound 3}.com/{word 1}?access_token=~&page=2",
     "postgres://{word 1}:~@{sound 3}.net/{word 1}",
     "the key is ~",
+    "{word 1} --password ~",
+    'setPassword("~");',
 )
 AS_HARMLESS = (
     "commit ~",

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 REPLACEMENT = "[SECRET]"
 
 _TOKEN = r"[\w+/-]"
+# Beginnings of keys that have characters which tokens otherwise lack.
+_PREFIXES = r"SG\.|\d{8,10}:(?=AA)|https://hooks\.slack\.com/"
 CANDIDATE = "|".join(
     [
         # A private key block, which may have lost its end.
@@ -28,7 +30,11 @@ CANDIDATE = "|".join(
         # The password in a URL, and any other value after an equals sign or a colon.
         r"(?<=:)[^\s:/@\"']{4,}+(?=@\w)",
         r"(?<=[:=][ \t]{0,4}[\"'`]?)(?!//|[:=>])[^\s\"'`,;&]{6,}+",
+        # An option, argument or word that follows its name, if it has a digit or an inner capital.
+        r"(?=\S{1,15}?[0-9A-Z])(?<=(?i:password|passwd|secret|token)(?: is|[\"'],)?[ (][\"']?)"
+        r"[^\s\"'`,;&=]{6,}+(?!=)",
         # A long token with a digit or an inner capital.
+        rf"(?:{_PREFIXES})?"
         rf"(?={_TOKEN}{{16}})(?={_TOKEN}+?[0-9A-Z]){_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+={{0,2}}+",
     ]
 )
@@ -51,7 +57,7 @@ DICTIONARY = """
 """.split()
 
 # What stands before credentials, before harmless codes, and around or in stand-ins.
-CREDENTIAL_WORDS = "secret|token|passw|pwd|passphrase|credential|bearer|basic|auth|key"
+CREDENTIAL_WORDS = "secret|token|passw|pwd|passphrase|credential|bearer|basic|auth(?!or(?!i))|key"
 HARMLESS_WORDS = (
     r"commit|sha\d*|md5|hash|checksum|digest|etag|integrity|revision|version|(?:\b|_|uu|gu)id"
     r"|number|card|order|name|file|path|url|host|date|color|class|public.?key|cache.?key"
@@ -59,7 +65,10 @@ HARMLESS_WORDS = (
 STAND_IN_WORDS = "example|sample|dummy|placeholder|your|change.?me|redacted|xxxx|fake|todo"
 
 # How keys begin whose issuers mark them.
-BRANDED = r"^(?:-----BEGIN|eyJ|A[KS]IA|AIza|[a-z]{2,6}[-_](?:[\w-]*[-_])?[A-Za-z0-9]{20})"
+BRANDED = (
+    rf"^(?:-----BEGIN|eyJ|A[KS]IA|AIza|{_PREFIXES}"
+    r"|[a-z]{2,6}[-_](?:[\w-]*[-_])?[A-Za-z0-9]{20})"
+)
 
 # Paths that tend to hold samples and checksums, and paths that hold real settings.
 SAMPLE_PATHS = r"test|example|sample|fixture|mock|docs?/|readme|\.md$|lock|\.sum$|vendor"
@@ -210,7 +219,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         value.rlike(BRANDED),
         path.rlike(SAMPLE_PATHS),
         path.rlike(SETTINGS_PATHS),
-        before.rlike(rf"(?:{CREDENTIAL_WORDS})[a-z]*\W*(?:is )?$|://[^\s/:]+:$"),
+        before.rlike(rf"(?:{CREDENTIAL_WORDS})[a-z]*\W*(?:is )?$|://[^\s/:]*:$"),
         before.rlike(rf"(?:{HARMLESS_WORDS})\W*(?:is )?$"),
         before.rlike(r"[:=]\s*[\"'`]?$"),
         F.concat(before, after).rlike(rf"(?<![@./\w])(?:{STAND_IN_WORDS})\b(?!\.\w)"),
