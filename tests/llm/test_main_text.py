@@ -149,6 +149,12 @@ def test_odd_pages_have_a_defined_text(spark, model):
     assert extract_main_text(pages_of(spark, []), model).collect() == []
 
 
+def test_the_model_does_not_depend_on_partitioning(spark):
+    pages = example_pages(spark, 60)
+    one, other = (fit_extractor(pages.repartition(parts), max_nodes=1000) for parts in (1, 5))
+    assert np.array_equal(one.leaves, other.leaves)
+
+
 def test_fitting_needs_a_labelled_page(spark):
     with pytest.raises(ValueError, match="no labelled page"):
         fit_extractor(literal_rows(spark, [("<p>a", None)], "html string, main_text string"))

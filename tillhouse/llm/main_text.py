@@ -7,7 +7,6 @@ therefore picks the likeliest set of nodes in which every kept node's parent is
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +40,12 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 200_000, seed: int = 0)
     nodes = materialise(pages.mapInArrow(describe, "features array<float>, label boolean"))
     if not (count := nodes.count()):
         raise ValueError("there is no labelled page with text to learn from")
-    drawn = F.pmod(F.xxhash64("features", F.lit(seed)), F.lit(count)) < max_nodes
-    sample = nodes.where(drawn).limit(max_nodes).toArrow()
+    draw = F.xxhash64("features", F.lit(seed))
+    drawn = nodes.where(F.pmod(draw, F.lit(count)) < max_nodes)
+    # A fixed order makes the sample and the model the same however the pages were partitioned.
+    sample = drawn.orderBy(draw, "label").limit(max_nodes).toArrow()
     columns = as_matrix(sample["features"], len(sample["features"][0])).T.copy()
-    labels = sample["label"].to_numpy()
-    # A fixed order makes the model the same however the pages were partitioned.
-    order = np.lexsort([labels, np.random.default_rng(seed).random(len(columns)) @ columns])
-    return fit_boosted_trees(np.ascontiguousarray(columns[:, order]), labels[order], seed=seed)
+    return fit_boosted_trees(columns, sample["label"].to_numpy(), seed=seed)
 
 
 def extract_main_text(
