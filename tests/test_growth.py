@@ -19,6 +19,7 @@ from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import WRITE_TASK_BYTES_SETTING
 from tillhouse.sources.warehouse import Transaction, trial_warehouse
 from tillhouse.tables import CUSTOMER_UPDATES, FACT, MART, NDS_INVOICE, PRODUCT_UPDATES
+from tillhouse.views import corrected_invoices
 
 SALES = 12_000
 
@@ -90,3 +91,12 @@ def test_a_restatement_of_all_sales_is_shared_among_tasks(narrow, loaded_dir, mo
         assert rows_of(warehouse.read(table).groupBy("unit_price").count()) == [(11, SALES)]
         assert 0 < most_rows[table.name] < SALES / 2
     assert narrow.conf.getAll == settings
+
+
+def test_invoices_without_a_correction_are_not_shuffled(spark_at_scale, sales_dir):
+    invoices = trial_warehouse(spark_at_scale, sales_dir).read(NDS_INVOICE)
+    chosen = invoices.where("invoice_id LIKE '%01'")
+    feed = materialise(chosen.withColumns({"feed_id": F.lit(1), "quantity": F.lit(9)}))
+    quantities = corrected_invoices(invoices, feed).groupBy("quantity").count()
+    assert rows_shuffled(spark_at_scale, quantities.collect) < SALES / 10
+    assert rows_of(quantities) == [(0, SALES - 121), (9, 120), (70, 1)]

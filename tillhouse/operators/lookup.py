@@ -95,6 +95,15 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(sifted(table, keys), keys.distinct(), keys.columns, "left_semi")
 
 
+def unmatched(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The table's rows that have none of the `keys`. Hardly any of those is shuffled."""
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), keys.columns, "left_anti")
+    sieve = Sieve(keys)
+    doubtful = sieve.passed(table).join(keys.hint("merge"), keys.columns, "left_anti")
+    return doubtful.unionByName(sieve.stopped(table))
+
+
 def hot_keys(keys: DataFrame) -> dict[int, int]:
     """The hashes of the hot keys, found in a sample, with the number of pieces for each."""
     return _hot_keys_each(keys, [keys.columns])[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, day_literal
 from tillhouse.functions.money import revenue
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, unmatched
 from tillhouse.operators.versions import latest
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.warehouse import Snapshot
@@ -145,5 +145,4 @@ def current_versions(feed: DataFrame) -> DataFrame:
 def corrected_invoices(invoices: DataFrame, feed: DataFrame) -> DataFrame:
     """The invoices with the feed's current versions in place of, or added to, the stored ones."""
     versions = materialise(current_versions(feed).select(*invoices.columns))
-    untouched = invoices.join(versions.select("invoice_id"), "invoice_id", "left_anti")
-    return untouched.unionByName(versions)
+    return unmatched(invoices, versions.select("invoice_id")).unionByName(versions)
