@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.samples import MASTER_DATA, arrow_table, frame, invoice, write_tables
 from tests.test_costs import rows_shuffled
-from tillhouse.operators.merge import PARTITION, update
+from tillhouse.operators.merge import PARTITION, insert_new, update
+from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import trials
 from tillhouse.plans.restatement import restate_sales
 from tillhouse.sources.scratch import materialise
@@ -100,3 +101,27 @@ def test_invoices_without_a_correction_are_not_shuffled(spark_at_scale, sales_di
     quantities = corrected_invoices(invoices, feed).groupBy("quantity").count()
     assert rows_shuffled(spark_at_scale, quantities.collect) < SALES / 10
     assert rows_of(quantities) == [(0, SALES - 121), (9, 120), (70, 1)]
+
+
+@pytest.fixture
+def bitmaps(monkeypatch):
+    """The joins for which a bitmap of keys is broadcast."""
+    joins, join = [], Sieve._join
+
+    def noting(sieve, table, how):
+        joins.append(how)
+        return join(sieve, table, how)
+
+    monkeypatch.setattr(Sieve, "_join", noting)
+    return joins
+
+
+def test_a_replay_broadcasts_no_keys_and_writes_only_new_rows(
+    narrow, loaded_dir, bitmaps, most_rows
+):
+    warehouse = trial_warehouse(narrow, loaded_dir)
+    stored = warehouse.read(FACT)
+    replay = stored.union(stored.where("quantity = 70").withColumn("invoice_id", F.lit("new")))
+    added = warehouse.transact(lambda tx: insert_new(tx, FACT, replay))
+    assert rows_of(warehouse.snapshot().scan(FACT, added), "invoice_id") == [("new",)]
+    assert most_rows[FACT.name] == 1 and not bitmaps

@@ -54,9 +54,13 @@ def start_fact_append(
             batch = batch.dropna(subset="invoice_id")
         if repeated:
             batch = latest(batch, ["invoice_id"], INVOICE_DETAILS)
+
+        def write_facts() -> list[str]:
+            return merge_facts(tx, fact_rows(batch, tx), replace=False, keys_from=batch)
+
         side_by_side(
             tx.spark,
-            lambda: stage_batch(tx, lambda: merge_facts(tx, fact_rows(batch, tx), replace=False)),
+            lambda: stage_batch(tx, write_facts),
             lambda: log_run(tx, LoadPlan(Mode.INCREMENTAL, *days), OK, run_date=None),
         )
 
