@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.samples import MASTER_DATA, arrow_table, frame, invoice, write_tables
 from tests.test_costs import rows_shuffled
-from tillhouse.operators.merge import PARTITION, insert_new, update
+from tillhouse.operators.constraints import flag_orphans
+from tillhouse.operators.merge import PARTITION, delete, insert_new, update
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import trials
 from tillhouse.plans.restatement import restate_sales
+from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import WRITE_TASK_BYTES_SETTING
 from tillhouse.sources.warehouse import Transaction, trial_warehouse
@@ -125,3 +127,23 @@ def test_a_replay_broadcasts_no_keys_and_writes_only_new_rows(
     added = warehouse.transact(lambda tx: insert_new(tx, FACT, replay))
     assert rows_of(warehouse.snapshot().scan(FACT, added), "invoice_id") == [("new",)]
     assert most_rows[FACT.name] == 1 and not bitmaps
+
+
+def test_taking_out_a_whole_month_broadcasts_no_keys(narrow, loaded_dir, bitmaps):
+    warehouse = trial_warehouse(narrow, loaded_dir)
+    ids = warehouse.read(FACT).select("invoice_id")
+    warehouse.transact(lambda tx: delete(tx, MART, ids, [202103]))
+    assert rows_of(warehouse.read(MART).groupBy("month").count()) == [(8, SALES // 6)]
+    assert not bitmaps
+
+
+def test_parent_ids_are_broadcast_as_an_exact_bitmap(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    known = [n for n in range(-640, 640) if n % 7] + [-(2**63), 2**63 - 1]
+    used = [*range(-700, 700), -(2**63), 2**63 - 2, 2**63 - 1, 2**40 + 1, None]
+    parent = literal_rows(spark, zip([*known, None]), "id bigint")
+    flagged = flag_orphans(literal_rows(spark, zip(used), "id bigint"), {"id": parent})
+    expected = {n: n is not None and n not in known for n in used}
+    assert dict(flagged.select("id", "orphaned.id").collect()) == expected
+    assert 0 < max(sent) < len(known) / 20

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.rules import CHECKS, any_of, breaks_check, first_label, is_missing
 from tillhouse.operators.lookup import lookup, narrowed
@@ -58,12 +59,21 @@ def find_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame
 def flag_orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add the struct `orphaned`, which says for each column of `parents` whether its id is unknown.
 
+    A small parent's whole-number ids are broadcast as an exact bitmap, 64 neighbours to a word.
     Against a large parent, the unknown ids are worked out first. While those are few, as they
     should be, the rows themselves are not shuffled.
     """
     flagged, flags = rows, {}
     for column, parent in parents.items():
         ids, listed = parent.toDF(column), f"_listed_{column}"
+        whole = all(isinstance(side.schema[column].dataType, IntegralType) for side in (rows, ids))
+        if whole and fits_broadcast(ids):
+            word, place = F.shiftright(F.col(column).cast("bigint"), 6), f"_word_{column}"
+            bit = F.expr(f"shiftleft(1L, int(`{column}` & 63))")
+            words = ids.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(listed))
+            flagged = flagged.join(F.broadcast(words), word == F.col(place), "left")
+            flags[column] = F.isnotnull(column) & (F.zeroifnull(listed).bitwiseAND(bit) == 0)
+            continue
         if fits_broadcast(ids):
             flags[column] = F.isnotnull(column) & F.isnull(listed)
         else:

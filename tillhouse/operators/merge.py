@@ -16,7 +16,7 @@ from collections.abc import Container, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup, matching, narrowed, thinned
+from tillhouse.operators.lookup import NARROWING_RATIO, lookup, matching, narrowed, thinned
 from tillhouse.operators.sieve import Sieve
 from tillhouse.sources.files import Location
 from tillhouse.sources.sizes import fits_broadcast, size_in_bytes, write_task_bytes
@@ -61,7 +61,7 @@ def folders_holding(
     tag = F.crc32(F.substring(F.col("_metadata.file_path").cast("binary"), -from_end, TAGGED_BYTES))
     rows = tables.scan(table, folders).select(*keys.columns, tag.alias("_tag"))
     hits = keys.withColumn("_hit", F.lit(True))
-    matched = _join_sifted(table, rows, hits, keys.columns, "left")
+    matched = _join_sifted(table, rows, hits, keys.columns, "left", share=1 / NARROWING_RATIO)
     counts = matched.groupBy("_tag").agg(F.count("_hit").alias("hits"), F.count("*").alias("rows"))
     has_others = dict(counts.where("hits > 0").selectExpr("_tag", "hits < rows").collect())
 
@@ -221,18 +221,26 @@ def with_actions(
 
 
 def _join_sifted(
-    table: Table, rows: DataFrame, other: DataFrame, on: list[str], how: str, regroup: bool = False
+    table: Table,
+    rows: DataFrame,
+    other: DataFrame,
+    on: list[str],
+    how: str,
+    regroup: bool = False,
+    share: float = 1,
 ) -> DataFrame:
     """A left or anti join in which the stored `rows` that surely match nothing stay in place.
 
-    With `regroup`, the others are brought together by partition again afterwards.
+    With `regroup`, the others are brought together by partition again afterwards. Nothing is
+    sifted if `other` has more than `share` times as many rows.
     """
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), on, how)
-    sieve = Sieve(other.select(*on))
+    sieve = Sieve(other.select(*on), rows, share)
     # Stored rows differ in the table's key; on other columns they may be skewed.
     passed, is_key = sieve.passed(rows), on == list(table.key)
-    joined = passed.join(other, on, how) if is_key else lookup(passed, other, on, how)
+    # Without the hint, Spark takes the keys of a wide table for small enough to broadcast.
+    joined = passed.join(other.hint("merge"), on, how) if is_key else lookup(passed, other, on, how)
     if regroup and table.layout:
         joined = by_partition(table, joined)
     return joined.unionByName(sieve.stopped(rows), allowMissingColumns=True)
