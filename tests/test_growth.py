@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tillhouse.operators.constraints import flag_orphans
 from tillhouse.operators.merge import PARTITION, delete, insert_new, update
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import trials
+from tillhouse.plans.loads import load_facts
 from tillhouse.plans.restatement import restate_sales
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
@@ -147,3 +149,12 @@ def test_parent_ids_are_broadcast_as_an_exact_bitmap(spark, monkeypatch):
     expected = {n: n is not None and n not in known for n in used}
     assert dict(flagged.select("id", "orphaned.id").collect()) == expected
     assert 0 < max(sent) < len(known) / 20
+
+
+def test_a_backfill_and_the_next_load_are_shared_among_tasks(narrow, sales_dir, most_rows):
+    warehouse = trial_warehouse(narrow, sales_dir)
+    load_facts(warehouse, start=date.min, end=date(2021, 6, 30)).require()
+    load_facts(warehouse).require()
+    for table in (FACT, MART):
+        assert warehouse.read(table).count() == SALES
+        assert 0 < most_rows[table.name] < SALES / 2
