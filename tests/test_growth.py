@@ -14,6 +14,7 @@ from tests.compare import rows_of
 from tests.samples import MASTER_DATA, arrow_table, frame, invoice, write_tables
 from tests.test_costs import rows_shuffled
 from tillhouse.operators.constraints import flag_orphans
+from tillhouse.operators.lookup import matching
 from tillhouse.operators.merge import PARTITION, delete, insert_new, update
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import trials
@@ -158,3 +159,10 @@ def test_a_backfill_and_the_next_load_are_shared_among_tasks(narrow, sales_dir,
     for table in (FACT, MART):
         assert warehouse.read(table).count() == SALES
         assert 0 < most_rows[table.name] < SALES / 2
+
+
+def test_a_search_for_more_keys_than_there_are_rows_broadcasts_none(narrow, loaded_dir, bitmaps):
+    tables = trial_warehouse(narrow, loaded_dir).snapshot()
+    ids = tables.read(NDS_INVOICE).where("quantity = 0").select("invoice_id")
+    assert matching(tables.read(FACT, [202108]), ids).count() == SALES // 6 - 1
+    assert not bitmaps

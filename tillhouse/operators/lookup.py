@@ -96,10 +96,10 @@ def sifted(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the table's rows that have one of the `keys`. Little more than those is shuffled."""
+    """Exactly the table's rows that have one of the `keys`. If few, little else is shuffled."""
     if fits_broadcast(keys):
         return sifted(table, keys)
-    return lookup(sifted(table, keys), keys.distinct(), keys.columns, "left_semi")
+    return lookup(thinned(table, keys), keys.distinct(), keys.columns, "left_semi")
 
 
 def unmatched(table: DataFrame, keys: DataFrame) -> DataFrame:

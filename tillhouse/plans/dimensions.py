@@ -49,6 +49,12 @@ SOURCES = {
     DIM_PRODUCT: (NDS_PRODUCT, NDS_PRODUCT_LINE),
 }
 
+# Every load broadcasts these columns. Stored side by side, equal values compress on their way.
+SHOWN = {
+    DIM_CUSTOMER: ("customer_type", "gender", "customer_category"),
+    DIM_PRODUCT: ("product_line_name",),
+}
+
 # The tiers' bounds, and a checksum of the invoice folders whose units they count.
 LOW_MARK, HIGH_MARK, UNITS_MARK = "low tier bound", "high tier bound", "source of tiers"
 
@@ -205,6 +211,8 @@ def dimension_load(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _store(tx: Transaction, dimension: Table, rows: DataFrame) -> None:
+    if dimension in SHOWN:
+        rows = rows.sortWithinPartitions(*SHOWN[dimension], *dimension.key)
     tx.replace(dimension, rows)
     tx.marks[_source_mark(dimension)] = _checksum(tx, SOURCES[dimension])
 
