@@ -20,6 +20,7 @@ from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import trials
 from tillhouse.plans.loads import load_facts
 from tillhouse.plans.restatement import restate_sales
+from tillhouse.sources.csv_files import skipped_files
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import WRITE_TASK_BYTES_SETTING
@@ -166,3 +167,22 @@ def test_a_search_for_more_keys_than_there_are_rows_broadcasts_none(narrow, load
     ids = tables.read(NDS_INVOICE).where("quantity = 0").select("invoice_id")
     assert matching(tables.read(FACT, [202108]), ids).count() == SALES // 6 - 1
     assert not bitmaps
+
+
+def test_skipped_files_are_found_with_few_calls_into_the_jvm(spark, tmp_path, monkeypatch):
+    odd = ["_held/a.csv", "day 7/10:30 100%.part", "day 7/line\nbreak", "note.txt"]
+    names = [f"day {n}/till.csv" for n in range(200)] + odd
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    (tmp_path / "empty").mkdir()
+    calls, client = [], spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+
+    def noting(command, *args, **options):
+        calls.append(not command.startswith("m\n"))
+        return send(command, *args, **options)
+
+    monkeypatch.setattr(client, "send_command", noting)
+    assert skipped_files(spark, str(tmp_path)) == [f"file:{tmp_path}/{name}" for name in odd]
+    assert 0 < sum(calls) < 5 * len(names)

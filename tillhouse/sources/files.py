@@ -12,6 +12,7 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,14 +46,24 @@ class Location:
         return entries[-1].getPath().getName() if entries else None
 
     def walk(self) -> Iterator[str]:
-        """The paths of the files under this folder, hidden ones too."""
-        pending = [self._path]
-        while pending:
-            for entry in self._fs.listStatus(pending.pop()):
-                if entry.isFile():
-                    yield entry.getPath().toString()
+        """The paths of the files under this folder, hidden ones too.
+
+        Calls into the JVM cost more than the listing. So all folders of one depth are listed at
+        once, and paths cross over as one text, parted by the one character that none can hold.
+        """
+        hadoop, wrap = self._jvm.org.apache.hadoop, self._jvm.scala.Predef.genericWrapArray
+        separator = self._jvm.java.util.regex.Pattern.compile("\0")
+        folders = [str(self)]
+        while folders:
+            names = separator.split("\0".join(folders))
+            entries = self._fs.listStatus(hadoop.util.StringUtils.stringToPath(names))
+            paths = wrap(hadoop.fs.FileUtil.stat2Paths(entries)).mkString("\0").split("\0")
+            next_entry, folders = wrap(entries).iterator().next, []
+            for path in filter(None, paths):
+                if next_entry().isFile():
+                    yield path
                 else:
-                    pending.append(entry.getPath())
+                    folders.append(path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

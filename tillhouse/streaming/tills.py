@@ -21,13 +21,16 @@ from tillhouse.plans.invoices import is_loaded, screen_sales
 from tillhouse.plans.loads import stage_star
 from tillhouse.plans.master_data import stage_master_data
 from tillhouse.plans.matching import attach_keys
-from tillhouse.session import side_by_side
+from tillhouse.session import in_session, sibling_session, side_by_side
 from tillhouse.sources.csv_files import SUFFIX, number_lines, scan_lines
 from tillhouse.sources.warehouse import Transaction, Warehouse
 from tillhouse.streaming.runner import batch_reader, start_stream
 from tillhouse.tables import EXPORT_FILES, EXPORT_SALES, INVOICE_KEYS, NDS_INVOICE, REJECTED_LINES
 from tillhouse.views import attach, highest_key
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS = 64
+
 
 def start_till_files(
     warehouse: Warehouse,
@@ -51,7 +54,10 @@ def start_till_files(
             lambda: stage_skipped_files(tx, folder, suffix),
         )
 
-    arrivals = scan_lines(batch_reader(warehouse.spark, files_per_batch), folder, suffix)
+    # Left to itself, Spark starts a task for every subfolder or file each time that it lists them.
+    lister = sibling_session(warehouse.spark, {LISTING_TASKS_SETTING: str(LISTING_TASKS)})
+    lines = scan_lines(batch_reader(lister, files_per_batch), folder, suffix)
+    arrivals = in_session(warehouse.spark, lines)
     warehouse.transact(lambda tx: stage_skipped_files(tx, folder, suffix))
     return start_stream(warehouse, "till_files", arrivals, apply, every)
 
