@@ -18,7 +18,9 @@ from tillhouse.operators.lookup import matching
 from tillhouse.operators.merge import PARTITION, delete, insert_new, update
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import trials
+from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.loads import load_facts
+from tillhouse.plans.mart import refresh_tiers
 from tillhouse.plans.restatement import restate_sales
 from tillhouse.sources.csv_files import skipped_files
 from tillhouse.sources.frames import literal_rows
@@ -186,3 +188,11 @@ def test_skipped_files_are_found_with_few_calls_into_the_jvm(spark, tmp_path, mo
     monkeypatch.setattr(client, "send_command", noting)
     assert skipped_files(spark, str(tmp_path)) == [f"file:{tmp_path}/{name}" for name in odd]
     assert 0 < sum(calls) < 5 * len(names)
+
+
+def test_a_tier_refresh_of_all_sales_is_shared_among_tasks(narrow, loaded_dir, most_rows):
+    warehouse = trial_warehouse(narrow, loaded_dir)
+    load_dimensions(warehouse, as_of=date(2021, 6, 30)).require()
+    assert refresh_tiers(warehouse).count() == SALES
+    assert rows_of(warehouse.read(MART).groupBy("customer_category").count()) == [("new", SALES)]
+    assert 0 < most_rows[MART.name] < SALES / 2

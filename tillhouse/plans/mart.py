@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, day_literal, month_numbers
 from tillhouse.operators.constraints import require_key
 from tillhouse.operators.lookup import lookup, lookup_each, matching, sifted
-from tillhouse.operators.merge import delete, partitions_of, update, upsert
+from tillhouse.operators.merge import PARTITION, delete, partitions_of, update, upsert
 from tillhouse.plans.dimensions import (
     branch_rows,
     calendar_rows,
@@ -190,7 +190,8 @@ def refresh_tiers(warehouse: Warehouse) -> DataFrame:
             .where(~F.equal_null("old_category", "customer_category"))
             .select("invoice_id", "customer_id", "date", "old_category", "customer_category")
         )
-        update(tx, MART, changes.select("invoice_id", "customer_category"), months)
+        month = F.expr(MART.layout).alias(PARTITION)
+        update(tx, MART, changes.select("invoice_id", month, "customer_category"), months)
         return changes.withColumnRenamed("customer_category", "new_category")
 
     return warehouse.transact(stage)
