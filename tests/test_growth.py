@@ -196,3 +196,9 @@ def test_a_tier_refresh_of_all_sales_is_shared_among_tasks(narrow, loaded_dir, m
     assert refresh_tiers(warehouse).count() == SALES
     assert rows_of(warehouse.read(MART).groupBy("customer_category").count()) == [("new", SALES)]
     assert 0 < most_rows[MART.name] < SALES / 2
+
+
+def test_a_full_load_is_shared_among_tasks(narrow, sales_dir, most_rows):
+    facts = trials.fact_load_full(narrow, sales_dir)
+    assert facts.count() == SALES and facts.sparkSession is narrow
+    assert all(0 < most_rows[table.name] < SALES / 2 for table in (FACT, MART))
