@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.samples import MASTER_DATA, arrow_table, frame, invoice, write_tables
 from tests.test_costs import rows_shuffled
+from tillhouse.audits.load_health import layer_reconciliation
 from tillhouse.operators.constraints import flag_orphans
 from tillhouse.operators.lookup import matching
 from tillhouse.operators.merge import PARTITION, delete, insert_new, update
@@ -202,3 +203,9 @@ def test_a_full_load_is_shared_among_tasks(narrow, sales_dir, most_rows):
     facts = trials.fact_load_full(narrow, sales_dir)
     assert facts.count() == SALES and facts.sparkSession is narrow
     assert all(0 < most_rows[table.name] < SALES / 2 for table in (FACT, MART))
+
+
+def test_the_load_before_a_reconciliation_is_shared_among_tasks(narrow, sales_dir, most_rows):
+    counts = rows_of(layer_reconciliation(narrow, sales_dir), "nds_rows", "fact_rows", "mart_rows")
+    assert counts == [(SALES // 6,) * 3, (SALES * 5 // 6,) * 3]
+    assert all(0 < most_rows[table.name] < SALES / 2 for table in (FACT, MART))
