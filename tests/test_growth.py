@@ -209,3 +209,8 @@ def test_the_load_before_a_reconciliation_is_shared_among_tasks(narrow, sales_di
     counts = rows_of(layer_reconciliation(narrow, sales_dir), "nds_rows", "fact_rows", "mart_rows")
     assert counts == [(SALES // 6,) * 3, (SALES * 5 // 6,) * 3]
     assert all(0 < most_rows[table.name] < SALES / 2 for table in (FACT, MART))
+
+
+def test_a_rebuild_of_the_mart_is_shared_among_tasks(narrow, sales_dir, most_rows):
+    assert trials.mart_full_refresh(narrow, sales_dir).count() == SALES
+    assert all(0 < most_rows[table.name] < SALES / 2 for table in (FACT, MART))

@@ -150,7 +150,7 @@ def rebuild_mart(warehouse: Warehouse) -> int:
         tx.drop(FACT_ORPHANS)
         ensure_dimensions(tx, retier=True)
         ensure_mart(tx)
-        star, facts = Star(tx.read), tx.read(FACT)
+        star, facts = Star(tx.read), tx.scan_to_write(FACT, tx.folders(FACT))
         tx.marks[LEFT_OUT_MARK], *_ = side_by_side(
             tx.spark,
             lambda: facts.join(F.broadcast(star.days), "date_id", "left_anti").count(),
