@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -19,15 +21,16 @@ from tillhouse.operators.lookup import matching
 from tillhouse.operators.merge import PARTITION, delete, insert_new, update
 from tillhouse.operators.sieve import Sieve
 from tillhouse.plans import trials
-from tillhouse.plans.dimensions import load_dimensions
+from tillhouse.plans.dimensions import load_calendar, load_dimensions
 from tillhouse.plans.loads import load_facts
 from tillhouse.plans.mart import refresh_tiers
 from tillhouse.plans.restatement import restate_sales
+from tillhouse.session import sibling_session
 from tillhouse.sources.csv_files import skipped_files
 from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import WRITE_TASK_BYTES_SETTING
-from tillhouse.sources.warehouse import Transaction, trial_warehouse
+from tillhouse.sources.warehouse import Transaction, partition_of, trial_warehouse
 from tillhouse.tables import CUSTOMER_UPDATES, FACT, MART, NDS_INVOICE, PRODUCT_UPDATES
 from tillhouse.views import corrected_invoices
 
@@ -214,3 +217,70 @@ def test_the_load_before_a_reconciliation_is_shared_among_tasks(narrow, sales_di
 def test_a_rebuild_of_the_mart_is_shared_among_tasks(narrow, sales_dir, most_rows):
     assert trials.mart_full_refresh(narrow, sales_dir).count() == SALES
     assert all(0 < most_rows[table.name] < SALES / 2 for table in (FACT, MART))
+
+
+@pytest.fixture(scope="module")
+def chain_dir(narrow, tmp_path_factory):
+    """A month's calendar, and made-up sales with many customers, products and branches."""
+    parents = dict.fromkeys(("nds_customer", "nds_product", "nds_branch"), [{}] * 300)
+    folder = write_tables(tmp_path_factory.mktemp("chain"), **MASTER_DATA | parents)
+    rows = [
+        invoice(n, customer_id=1 + n % 293, product_id=1 + n % 283, branch_id=1 + n % 281)
+        for n in range(SALES)
+    ]
+    invoices = arrow_table(NDS_INVOICE, rows)
+    pq.write_table(invoices, f"{folder}/nds_invoice.parquet", row_group_size=500)
+    warehouse = trial_warehouse(narrow, folder)
+    load_calendar(warehouse, date(2021, 3, 1), date(2021, 3, 31))
+    return warehouse.root
+
+
+@pytest.fixture(scope="module")
+def narrow_at_scale(narrow):
+    """`narrow` with dimensions that are too large to broadcast."""
+    return sibling_session(narrow, {"spark.sql.autoBroadcastJoinThreshold": "0"})
+
+
+@contextmanager
+def task_metrics(spark):
+    """A list that, after the block, has the metrics of each task that ran in it."""
+    context, group, metrics = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield metrics
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, record = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = record.taskList(stage, 0, SALES)
+        metrics += (tasks.apply(index).taskMetrics().get() for index in range(tasks.size()))
+
+
+def test_rows_grouped_by_month_are_written_without_a_sort(narrow, sales_dir):
+    tx = trial_warehouse(narrow, sales_dir).begin()
+    with task_metrics(narrow) as tasks:
+        tx.write(NDS_INVOICE, tx.read_grouped(NDS_INVOICE), grouped=True)
+    writers = [task for task in tasks if task.outputMetrics().recordsWritten()]
+    assert sum(task.outputMetrics().recordsWritten() for task in writers) == SALES
+    assert max(task.peakExecutionMemory() for task in writers) == 0
+
+
+def test_a_task_with_very_many_months_puts_each_row_in_its_own(spark, warehouse):
+    rows = [invoice(n, f"{2015 + n % 5}-{1 + n % 12:02d}-01") for n in range(180)]
+    tx, invoices = warehouse.begin(), frame(spark, NDS_INVOICE, rows).coalesce(1)
+    folders = tx.append(NDS_INVOICE, invoices, grouped=True)
+    assert len(folders) == 60 and rows_of(tx.read(NDS_INVOICE)) == rows_of(invoices)
+    for folder in folders:
+        days = pq.read_table(folder.removeprefix("file:"))["invoice_date"].to_pylist()
+        assert [day.year * 100 + day.month for day in days] == [partition_of(folder)] * 3
+
+
+def test_the_joins_of_a_full_load_are_shared_among_tasks(narrow_at_scale, chain_dir):
+    settings = narrow_at_scale.conf.getAll
+    with task_metrics(narrow_at_scale) as tasks:
+        facts = trials.fact_load_full(narrow_at_scale, chain_dir)
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < SALES / 2
+    assert rows_of(facts.groupBy("cogs").count()) == [(10, SALES)]
+    assert narrow_at_scale.conf.getAll == settings
