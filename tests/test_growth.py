@@ -284,3 +284,10 @@ def test_the_joins_of_a_full_load_are_shared_among_tasks(narrow_at_scale, chain_
     assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < SALES / 2
     assert rows_of(facts.groupBy("cogs").count()) == [(10, SALES)]
     assert narrow_at_scale.conf.getAll == settings
+
+
+def test_the_joins_before_a_reconciliation_are_shared_among_tasks(narrow_at_scale, chain_dir):
+    with task_metrics(narrow_at_scale) as tasks:
+        months = rows_of(layer_reconciliation(narrow_at_scale, chain_dir))
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < SALES / 2
+    assert months == [(date(2021, 3, 1), SALES, SALES, SALES, SALES * 10.5, SALES * 10.5, None)]
