@@ -32,6 +32,7 @@ from tillhouse.llm.corpus import (
     Batches,
     broadcast,
     join_back,
+    map_batches,
     map_texts,
     read_vocabulary,
     slices,
@@ -126,7 +127,7 @@ def encode_documents(
                 values.append(codec.value.decode(lists))
             yield pa.record_batch(values, schema=layout)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -289,4 +290,4 @@ def _encoded_once(
             yield pa.record_batch([pa.array(v, pa.binary()) for v in values], ["digest", "ids"])
 
     once = sources.dropDuplicates(["holder", "text"])
-    return materialise(once.mapInArrow(run, "digest binary, ids binary"))
+    return materialise(map_batches(once, run, "digest binary, ids binary"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, offsets_of, rows_as_lists
 from tillhouse.llm.components import connected_components, with_component
-from tillhouse.llm.corpus import Batches, join_back, map_texts
+from tillhouse.llm.corpus import Batches, join_back, map_batches, map_texts
 from tillhouse.llm.shingles import band_keys, circulant_signatures, shingle_hashes, shingle_set
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sieve import Sieve
@@ -133,7 +133,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Da
     for side in pairs.columns:
         side_texts = texts.toDF(side, f"{side}_text")
         with_texts = lookup(with_texts, side_texts, side, "inner", keys_from=pairs)
-    return with_texts.mapInArrow(verify, pairs.schema)
+    return map_batches(with_texts, verify, pairs.schema)
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
