@@ -31,7 +31,14 @@ from tillhouse.sources.frames import literal_rows
 from tillhouse.sources.scratch import materialise
 from tillhouse.sources.sizes import WRITE_TASK_BYTES_SETTING
 from tillhouse.sources.warehouse import Transaction, partition_of, trial_warehouse
-from tillhouse.tables import CUSTOMER_UPDATES, FACT, MART, NDS_INVOICE, PRODUCT_UPDATES
+from tillhouse.tables import (
+    CUSTOMER_UPDATES,
+    DIM_CUSTOMER,
+    FACT,
+    MART,
+    NDS_INVOICE,
+    PRODUCT_UPDATES,
+)
 from tillhouse.views import corrected_invoices
 
 SALES = 12_000
@@ -291,3 +298,27 @@ def test_the_joins_before_a_reconciliation_are_shared_among_tasks(narrow_at_scal
         months = rows_of(layer_reconciliation(narrow_at_scale, chain_dir))
     assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < SALES / 2
     assert months == [(date(2021, 3, 1), SALES, SALES, SALES, SALES * 10.5, SALES * 10.5, None)]
+
+
+def test_the_customers_of_a_reconciliation_are_shared_among_tasks(narrow_at_scale, folder_of):
+    # Made-up sales, each to another customer. The last one's customer is unknown.
+    rows = [invoice(n, customer_id=2 + n) for n in range(SALES)]
+    folder = folder_of(nds_customer=[{}] * SALES, nds_invoice=rows)
+    warehouse = trial_warehouse(narrow_at_scale, folder)
+    with task_metrics(narrow_at_scale) as tasks:
+        load_dimensions(warehouse).require()
+        customers = warehouse.read(DIM_CUSTOMER).select("customer_id")
+        flagged = flag_orphans(warehouse.read(NDS_INVOICE), {"customer_id": customers})
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < SALES / 2
+    assert customers.count() == SALES
+    assert rows_of(flagged.where("orphaned.customer_id"), "customer_id") == [(SALES + 1,)]
+
+
+def test_a_task_of_a_reconciliation_holds_one_table_of_sums(narrow, loaded_dir):
+    with task_metrics(narrow) as plain:
+        trial_warehouse(narrow, loaded_dir).read(MART).groupBy("date").sum("total").collect()
+    with task_metrics(narrow) as tasks:
+        counts = rows_of(layer_reconciliation(narrow, loaded_dir), "nds_rows", "mart_rows")
+    assert counts == [(SALES // 6,) * 2, (SALES * 5 // 6,) * 2]
+    one_table = max(task.peakExecutionMemory() for task in plain)
+    assert 0 < max(task.peakExecutionMemory() for task in tasks) < 1.5 * one_table

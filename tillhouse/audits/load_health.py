@@ -156,22 +156,24 @@ def reconcile_layers(tables: Snapshot) -> DataFrame:
     """Rows and money per month in the stored normalised layer, fact and mart, side by side."""
 
     def figures(layer: str, rows: DataFrame, month: Column, total: Column) -> DataFrame:
-        return rows.groupBy(month.alias("month")).agg(
-            F.lit(layer).alias("layer"), F.count("*").alias("rows"), F.sum(total).alias("total")
-        )
+        return rows.select(month.alias("month"), F.lit(layer).alias("layer"), total.alias("total"))
+
+    def rows_in(layer: str) -> Column:
+        return F.count_if(F.col("layer") == layer).alias(f"{layer}_rows")
 
-    def of(layer: str, figure: str) -> Column:
-        return F.max(F.when(F.col("layer") == layer, F.col(figure)))
+    def total_in(layer: str) -> Column:
+        own = F.when(F.col("layer") == layer, F.col("total"))
+        return F.sum(own).cast(AMOUNT_SUM).alias(f"{layer}_total")
 
-    total, no_total = F.col("total"), F.lit(None).cast(AMOUNT_SUM)
+    total, no_total = F.col("total"), F.lit(None)
     layers = (
         figures("nds", tables.read(NDS_INVOICE), month_start("invoice_date"), no_total)
         .union(figures("fact", tables.read(FACT), month_start(day_of_key("date_id")), total))
         .union(figures("mart", tables.read(MART), month_start("date"), total))
     )
+    # All layers share one grouping, as each grouping in a task takes a page of memory of its own.
     months = layers.groupBy("month").agg(
-        *(F.zeroifnull(of(name, "rows")).alias(f"{name}_rows") for name in ("nds", "fact", "mart")),
-        *(of(name, "total").alias(f"{name}_total") for name in ("fact", "mart")),
+        *map(rows_in, ("nds", "fact", "mart")), *map(total_in, ("fact", "mart"))
     )
     reasons = {
         "undated": F.isnull("month"),
